@@ -10,4 +10,5 @@ POSITIONS = {"city": 2, "state": 3, "country": 4, "zipcode": 5}
 
 def address_parts(address: str = "address") -> dict[str, Column]:
     """City, state, country and zipcode, untrimmed. A missing field is '', and a null address gives nulls."""
-    return {name: F.split_part(address, F.lit("|"), F.lit(position)) for name, position in POSITIONS.items()}
+    padded = F.concat(address, F.lit("|" * len(POSITIONS)))
+    return {name: F.substring_index(F.substring_index(padded, "|", at), "|", -1) for name, at in POSITIONS.items()}

@@ -17,7 +17,9 @@ Domains = Mapping[str, OneOf | Between]
 def invalid_values(rows: DataFrame, domains: Domains) -> DataFrame:
     """Each row once per column whose value is not allowed, named in `column_name` and `bad_value`. Nulls pass."""
     entries = (
-        F.when(F.expr(domain.broken_by(name)), F.struct(F.lit(name).alias("column_name"), as_text(name).alias("bad_value")))
+        F.when(
+            F.expr(domain.broken_by(name)), F.struct(F.lit(name).alias("column_name"), as_text(name).alias("bad_value"))
+        )
         for name, domain in domains.items()
     )
     return rows.where(_outside(domains)).select("*", F.inline(F.array_compact(F.array(*entries))))

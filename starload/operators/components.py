@@ -40,7 +40,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all the roots it has, to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return salted_join(links, least, ["node"], "inner").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return salted_join(links, least, ["node"], "inner").select(moved, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -85,7 +85,8 @@ class Baskets:
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    return tiles.select("items", F.posexplode("items").alias("position", "a")).select("a", F.explode(later_items).alias("b"))
+    firsts = tiles.select("items", F.posexplode("items").alias("position", "a"))
+    return firsts.select("a", F.explode(later_items).alias("b"))
 
 
 def _pairs_across(tiles: DataFrame) -> DataFrame:

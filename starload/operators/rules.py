@@ -7,16 +7,18 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.columns import any_of
 from starload.model.schema import Feed
+from starload.operators.frames import literal_rows
 
+COLUMNS = ("audit_rule_id", "audit_rule_name", "description", "sql_constraint")
 MAX_RULES = 10_000
 
 
@@ -42,8 +44,10 @@ class Rule:
 
     def defect(self, rows: DataFrame) -> str | None:
         """Why the condition cannot be tested on `rows`, or None if it can. No data is read."""
+        if self.condition is None:
+            return None
         try:
-            result = rows.where(self.broken()).select(self.broken()).schema[0].dataType
+            result = rows.where(self.condition).select(self.broken()).schema[0].dataType
         except AnalysisException as error:
             return str(error).strip().splitlines()[0]
         return None if result == T.BooleanType() else f"it gives {result.simpleString()}, not true or false"
@@ -64,11 +68,14 @@ class RuleCatalog:
     @classmethod
     def from_rows(cls, rows: DataFrame) -> RuleCatalog:
         """Fetch a rule table. Its rules become part of query plans, so an outsized one is refused."""
-        fetched = rows.select("audit_rule_id", "audit_rule_name", "description", "sql_constraint").take(MAX_RULES + 1)
+        fetched = rows.select(*COLUMNS).take(MAX_RULES + 1)
         if len(fetched) > MAX_RULES:
             raise RuleError(f"the catalog holds more than {MAX_RULES} rules")
         return cls(Rule(*row) for row in fetched)
 
+    def to_rows(self, spark: SparkSession) -> DataFrame:
+        return literal_rows(spark, [astuple(rule) for rule in self], ", ".join(f"{name} string" for name in COLUMNS))
+
     def __iter__(self) -> Iterator[Rule]:
         return iter(self._by_id.values())
 

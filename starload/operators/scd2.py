@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -125,16 +126,19 @@ class Scd2:
         timeline = Timeline.of(keyed, self.key, START)
         spans = timeline.annotate(spans, then_by=["open", END], before=previous(F.struct(START, END)))
 
-        copies, earlier_end = F.col("copies"), F.col("before")[END]
-        follows_dated = F.col("before")[START].isNotNull()
-        overlaps_earlier = follows_dated & (earlier_end.isNull() | (earlier_end > start))
-        overlaps_its_copies = start.isNotNull() & (end.isNull() | (end > start))
+        copies = F.col("copies")
+
+        def neighbours(fault: Callable[[Column], Column]) -> Column:
+            """Count the dated pairs whose first row has a faulty end. A span's copies are each other's neighbours."""
+            with_span_before = F.count_if(F.col("before")[START].isNotNull() & fault(F.col("before")[END]))
+            return with_span_before + total(F.when(start.isNotNull() & fault(end), copies - 1))
+
         faults = {
             "undated_rows": total(F.when(start.isNull(), copies)),
             "flag_errors": total("misflagged"),
             "empty_rows": total(F.when(end <= start, copies)),
-            "overlap_count": F.count_if(overlaps_earlier) + total(F.when(overlaps_its_copies, copies - 1)),
-            "gap_count": F.count_if(follows_dated & (earlier_end < start)),
+            "overlap_count": neighbours(lambda earlier_end: earlier_end.isNull() | (earlier_end > start)),
+            "gap_count": neighbours(lambda earlier_end: earlier_end < start),
         }
         report = spans.groupBy(*self.key).agg(
             total(copies).alias("versions"),

@@ -36,7 +36,8 @@ class Scd3:
         sent = [name for name in stored.columns if name not in (*self.key, "update_time", "hash_key")]
         rank = list(dict.fromkeys([TIME, self.tracked, *sent]))
         revisions = batch.where(none_null([*self.key, self.tracked, TIME]))
-        old = stored.where(none_null(self.key)).groupBy(*self.key).agg(F.max(F.struct(*rank, "update_time")).alias("old"))
+        keyed = stored.where(none_null(self.key))
+        old = keyed.groupBy(*self.key).agg(F.max(F.struct(*rank, "update_time")).alias("old"))
         stamped = F.struct(*rank, time_literal(load_time).alias("update_time"))
         new = revisions.groupBy(*self.key).agg(F.max(stamped).alias("new"))
 

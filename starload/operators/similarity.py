@@ -26,7 +26,8 @@ def similar_texts(
     sized = salted_join(texts, texts.groupBy(*block).count().where("count > 1"), block, "inner")
 
     # Texts of a small block start from an empty remainder, under which they all meet.
-    keyed = sized.withColumns({"rest": F.when(F.col("count") > small_block, F.col("text")).otherwise(""), "at": F.lit(1)})
+    whole = F.when(F.col("count") > small_block, F.col("text")).otherwise("")
+    keyed = sized.withColumns({"rest": whole, "at": F.lit(1)})
     for _ in range(max_edits):
         # Deletions go from left to right, and the place past the end deletes nothing.
         places = F.sequence(F.col("at"), F.length("rest") + 1)

@@ -64,7 +64,7 @@ def total_before(value: Column) -> Look:
 
 @dataclass(frozen=True)
 class Timeline:
-    """How to lay out rows by key and `position`, a time or number. `cuts` is a sorted array of `cut_count` positions."""
+    """A layout of rows by key and `position`, a time or number. `cuts` is a sorted array of `cut_count` positions."""
 
     hot: HotKeys
     position: str
@@ -89,7 +89,7 @@ class Timeline:
         return self.hot.key
 
     def annotate(self, rows: DataFrame, then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
-        """Add one column per look. Key, position and `then_by` must tell the rows apart.
+        """Add one column per look. The key must not be null, and with position and `then_by` must tell rows apart.
 
         With hot keys the result keeps a `_slice` column, which lets a further call reuse the partitioning.
         """

@@ -14,7 +14,7 @@ from starload.plans.deliveries import delivered_after, read_delivery, split_by_d
 from starload.plans.dimensions.staging import stage_and_publish
 from starload.plans.feeds import with_address
 from starload.sources.inputs import Inputs
-from starload.sources.warehouse import Commit, Warehouse
+from starload.sources.warehouse import Snapshot, Warehouse
 
 CUSTOMER_HISTORY = Scd2(CUSTOMERS.key, CUSTOMER_TRACKED)
 LAST_MERGED = "dim_customer/last_delivery"
@@ -32,7 +32,7 @@ def customer_scd2_load(
     """Merge the whole customer feed into the dimension as one batch, splicing late records into history."""
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, warehouse_dir).start_from(inputs, DIM_CUSTOMER).commit() as commit:
-        return merge_customers(commit, inputs.feed(CUSTOMERS), load_time)
+        return stage_and_publish(commit, DIM_CUSTOMER, merged_customers(commit, inputs.feed(CUSTOMERS), load_time))
 
 
 def customer_scd2_by_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,8 @@ def customer_scd2_by_delivery(spark: SparkSession, data_dir: str, warehouse_dir:
         deliveries = split_by_delivery(commit, CUSTOMERS.working_copy, pending)
     for delivery in deliveries:
         with warehouse.commit() as commit:
-            merge_customers(commit, read_delivery(commit, CUSTOMERS.working_copy, delivery), delivery)
+            records = read_delivery(commit, CUSTOMERS.working_copy, delivery)
+            stage_and_publish(commit, DIM_CUSTOMER, merged_customers(commit, records, delivery))
             commit.record_progress(LAST_MERGED, delivery.isoformat())
     return warehouse.read(DIM_CUSTOMER)
 
@@ -85,7 +86,6 @@ def inferred_customer_members(spark: SparkSession, data_dir: str, warehouse_dir:
         return commit.replace(INFERRED_CUSTOMERS, placeholders).drop("is_unresolved")
 
 
-def merge_customers(commit: Commit, records: DataFrame, load_time: date | datetime) -> DataFrame:
-    """Merge customer records into the dimension as one batch, and return it as published."""
-    merged = CUSTOMER_HISTORY.merge(commit.read(DIM_CUSTOMER), with_address(records), load_time)
-    return stage_and_publish(commit, DIM_CUSTOMER, merged)
+def merged_customers(snapshot: Snapshot, records: DataFrame, load_time: date | datetime) -> DataFrame:
+    """The snapshot's customer dimension after merging `records` into it as one batch."""
+    return CUSTOMER_HISTORY.merge(snapshot.read(DIM_CUSTOMER), with_address(records), load_time)

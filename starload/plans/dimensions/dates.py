@@ -7,23 +7,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_from_key
+from starload.functions.dates import date_key, day_of
 from starload.model.retail import DIM_DATE, SALES, YEAR_END, YEAR_START
 from starload.operators.calendar import calendar
+from starload.operators.frames import conform_strictly
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Warehouse
 
 
 def calendar_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write a calendar of whole years that covers the business year and every real day on which a sale is booked."""
-    booked = Inputs(spark, data_dir).feed(SALES).select("sales_date_key").distinct()
-    year = F.year(day_from_key("sales_date_key"))
-    span = booked.agg(F.least(F.min(year), F.lit(YEAR_START.year)), F.greatest(F.max(year), F.lit(YEAR_END.year)))
-    first_year, last_year = span.first()
+    """Write a calendar of whole years that covers the business year and every sale."""
+    span = years_of_sale(Inputs(spark, data_dir).feed(SALES))
     with Warehouse(spark, warehouse_dir).commit() as commit:
-        return write_calendar(commit, date(first_year, 1, 1), date(last_year, 12, 31))
+        return write_calendar(commit, *span)
 
 
-def write_calendar(commit: Commit, first: date = YEAR_START, last: date = YEAR_END) -> DataFrame:
+def years_of_sale(sales: DataFrame) -> tuple[date, date]:
+    """The first and last day of the years that the business year and `sales` span.
+
+    Only a sale whose date key and timestamp agree counts, so that a placeholder such as 99991231 cannot stretch them.
+    """
+    sold_on = day_of("sales_timestamp")
+    years = sales.where(F.col("sales_date_key") == date_key(sold_on)).select(F.year(sold_on).alias("year"))
+    first, last = years.agg(F.min("year"), F.max("year")).first()
+    if first is None:
+        return YEAR_START, YEAR_END
+    return min(YEAR_START, date(first, 1, 1)), max(YEAR_END, date(last, 12, 31))
+
+
+def write_calendar(commit: Commit, first: date, last: date) -> DataFrame:
     """Replace the calendar with the days from `first` to `last`, both included, and return it as written."""
-    return commit.replace(DIM_DATE, calendar(commit.spark, first, last))
+    return commit.replace(DIM_DATE, conform_strictly(calendar(commit.spark, first, last), DIM_DATE))

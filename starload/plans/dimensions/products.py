@@ -13,7 +13,7 @@ from starload.operators.timeline import Timeline, periods
 from starload.plans.dimensions.staging import stage_and_publish
 from starload.plans.feeds import price_points
 from starload.sources.inputs import Inputs
-from starload.sources.warehouse import Commit, Warehouse
+from starload.sources.warehouse import Snapshot, Warehouse
 
 PRODUCT_PRICES = Scd3(PRODUCTS.key, tracked="price", remembered="last_price")
 
@@ -24,7 +24,7 @@ def product_scd3_load(
     """Overwrite each product with its latest revision, keep its previous price and ignore stale revisions."""
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, warehouse_dir).start_from(inputs, DIM_PRODUCT).commit() as commit:
-        return merge_products(commit, inputs.feed(PRODUCTS), load_time)
+        return stage_and_publish(commit, DIM_PRODUCT, merged_products(commit, inputs.feed(PRODUCTS), load_time))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +32,13 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_periods(Inputs(spark, data_dir).feed(PRODUCTS))
 
 
-def merge_products(commit: Commit, revisions: DataFrame, load_time: date | datetime) -> DataFrame:
-    """Merge product revisions into the dimension as one batch, and return it as published."""
-    return stage_and_publish(commit, DIM_PRODUCT, PRODUCT_PRICES.merge(commit.read(DIM_PRODUCT), revisions, load_time))
+def merged_products(snapshot: Snapshot, revisions: DataFrame, load_time: date | datetime) -> DataFrame:
+    """The snapshot's product dimension after merging `revisions` into it as one batch."""
+    return PRODUCT_PRICES.merge(snapshot.read(DIM_PRODUCT), revisions, load_time)
 
 
 def price_periods(revisions: DataFrame) -> DataFrame:
-    """The periods from `valid_from` (included) to `valid_to` (excluded, null while in force) of each product's price."""
+    """Each product's prices, from `valid_from` (included) to `valid_to` (excluded, null while in force)."""
     timeline = Timeline.of(revisions, PRODUCTS.key, "created_time")
     return periods(price_points(revisions), timeline, ["price"], end="valid_to").select(
         *PRODUCTS.key,

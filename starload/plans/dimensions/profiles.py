@@ -12,14 +12,14 @@ from starload.operators.scd1 import scd1_merge
 from starload.operators.skew import salted_join
 from starload.plans.dimensions.staging import stage_and_publish
 from starload.sources.inputs import Inputs
-from starload.sources.warehouse import Commit, Warehouse
+from starload.sources.warehouse import Snapshot, Warehouse
 
 
 def customer_profile_scd1_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Overwrite known customers' profiles and insert new ones. Profiles keep no time, so the later delivery wins."""
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, warehouse_dir).start_from(inputs, DIM_PROFILE).commit() as commit:
-        return merge_profiles(commit, inputs.feed(CUSTOMERS))
+        return stage_and_publish(commit, DIM_PROFILE, merged_profiles(commit, inputs.feed(CUSTOMERS)))
 
 
 def profile_snapshot_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -48,7 +48,6 @@ def profile_snapshot_publish(spark: SparkSession, data_dir: str, warehouse_dir:
     )
 
 
-def merge_profiles(commit: Commit, records: DataFrame) -> DataFrame:
-    """Apply any number of deliveries to the profiles, as if one after another, and return them as published."""
-    merged = scd1_merge(commit.read(DIM_PROFILE), records, CUSTOMERS.key, recency=["load_date", "created_time"])
-    return stage_and_publish(commit, DIM_PROFILE, merged)
+def merged_profiles(snapshot: Snapshot, records: DataFrame) -> DataFrame:
+    """The snapshot's profiles after any number of deliveries, applied at once but as if one after another."""
+    return scd1_merge(snapshot.read(DIM_PROFILE), records, CUSTOMERS.key, recency=["load_date", "created_time"])

@@ -65,7 +65,8 @@ def customers_by_delivery() -> str:
     """Common table expressions `customers_1`, `customers_2`, ... for the dimension after each delivery."""
     steps = ["customers_0 AS (FROM dim_customer)"]
     for number, delivery in enumerate(DELIVERIES):
-        merged = merged_customers(f"customers_{number}", f"(FROM customer_load WHERE load_date = '{delivery}')", delivery)
+        records = f"(FROM customer_load WHERE load_date = '{delivery}')"
+        merged = merged_customers(f"customers_{number}", records, delivery)
         steps.append(f"customers_{number + 1} AS MATERIALIZED {merged}")
     return ", ".join(steps)
 
@@ -98,13 +99,15 @@ SCD2_HISTORY_REPAIR_SQL = rebuilt_history("dim_customer")
 SCD2_CHANGE_PLAN_SQL = f"""
 WITH active AS (
     SELECT customer_id, effective_start_date AS since, row({TRACKED}) AS active_values FROM dim_customer
-    WHERE is_active = 1 AND effective_start_date IS NOT NULL {greatest("customer_id", f"effective_start_date, {TRACKED}")}
+    WHERE is_active = 1 AND effective_start_date IS NOT NULL
+    {greatest("customer_id", f"effective_start_date, {TRACKED}")}
 ), known AS (
     SELECT customer_id, count(*) FILTER (is_active = 0 AND effective_end_date IS NOT NULL) AS closed
     FROM dim_customer WHERE customer_id IS NOT NULL GROUP BY ALL
 ), sent AS (
     SELECT customer_id, count(*) AS n, bool_or(row({TRACKED}) IS DISTINCT FROM active_values) AS differs,
-           min(created_time) FILTER (row({TRACKED}) IS DISTINCT FROM active_values AND created_time > since) AS expires_at
+           min(created_time) FILTER (row({TRACKED}) IS DISTINCT FROM active_values AND created_time > since)
+               AS expires_at
     FROM {with_address()} LEFT JOIN active USING (customer_id) WHERE {filled("customer_id, created_time")} GROUP BY ALL
 )
 SELECT customer_id,
@@ -182,7 +185,8 @@ WHERE customer_id IS NOT NULL {greatest("customer_id", f"load_date, created_time
 """
 
 PROFILE_SNAPSHOT_PUBLISH_SQL = f"""
-SELECT customer_id, {PROFILE}, count(*) FILTER (snapshot = 1) AS rows_before, count(*) FILTER (snapshot = 2) AS rows_after
+SELECT customer_id, {PROFILE},
+       count(*) FILTER (snapshot = 1) AS rows_before, count(*) FILTER (snapshot = 2) AS rows_after
 FROM (
     SELECT *, 1 AS snapshot FROM dim_customer_profile
     UNION ALL SELECT *, 2 FROM dim_customer_profile ANTI JOIN customer_load USING (customer_id)
@@ -223,13 +227,14 @@ PRODUCT_PRICE_HISTORY_SQL = f"""
 SELECT product_id, sku, created_time AS valid_from, lead(created_time) OVER history AS valid_to, price,
        lag(price) OVER history AS previous_price
 FROM (
-    FROM {PRICE_POINTS} QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id, sku ORDER BY created_time)
+    FROM {PRICE_POINTS}
+    QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id, sku ORDER BY created_time)
 ) WINDOW history AS (PARTITION BY product_id, sku ORDER BY created_time)
 """
 
 CALENDAR_DIMENSION_LOAD_SQL = """
 WITH years AS (
-    SELECT year(try_strptime(sales_date_key::VARCHAR, '%Y%m%d')) AS y FROM sales_load WHERE sales_date_key >= 10000101
+    SELECT year(sales_timestamp) AS y FROM sales_load WHERE sales_date_key = strftime(sales_timestamp, '%Y%m%d')::INT
     UNION SELECT 2023
 ), days AS (
     SELECT unnest(generate_series(make_date(min(y), 1, 1), make_date(max(y), 12, 31), INTERVAL 1 DAY))::DATE AS d

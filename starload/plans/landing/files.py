@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.model.schema import LANDING_LAYER, LOAD_DATE, Feed, Table, bigint, text
+from starload.operators.skew import salted_join
 from starload.plans.feeds import fingerprint
 from starload.plans.parallel import concurrently
-from starload.sources.csv_files import read_lines, records_of
+from starload.sources.csv_files import in_read_order, read_lines, records_of
 from starload.sources.csv_records import parse_records
 from starload.sources.scratch import materialize
-from starload.sources.warehouse import Commit
+from starload.sources.warehouse import Commit, Snapshot
 
 FILE_REGISTER = Table(
     LANDING_LAYER,
@@ -42,8 +43,7 @@ def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date
     A file with a bad record is 'refused': the register names it, and its bad records go to the reject table. A file
     that the register knows is skipped, so a corrected file must come under a new name.
     """
-    known = commit.read(FILE_REGISTER, batch=feed.name)
-    checked = materialize(check_records(records.join(known, "source_file", "left_anti"), feed))
+    checked = materialize(check_records(unregistered(commit, feed, records), feed))
     checked = checked.withColumn("load_date", F.lit(load_date))
     is_data, is_bad = F.col("record_no") != 1, F.col("reason").isNotNull()
 
@@ -53,7 +53,9 @@ def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date
     status = F.when(F.col("bad_records") > 0, "refused").otherwise("landed")
     verdicts = commit.append(FILE_REGISTER, counts.withColumn("status", status), batch=feed.name)
 
-    good = checked.where(is_data).join(verdicts.where("status = 'refused'"), "source_file", "left_anti")
+    refused = verdicts.where("status = 'refused'").select("source_file")
+    typed = checked.where(is_data).select("source_file", *feed.delivered.columns)
+    good = salted_join(typed, refused, ["source_file"], "left_anti")
     if feed.fingerprint:
         good = good.withColumn(feed.fingerprint, fingerprint(feed))
     concurrently(
@@ -66,5 +68,13 @@ def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date
 
 def land_folder(commit: Commit, feed: Feed, path: str, load_date: date, line_end: str = "\n") -> DataFrame:
     """Land the CSV files under `path` that were not seen before, and return their new register rows."""
-    records = records_of(read_lines(commit.spark.read, path, line_end), line_end)
-    return land_records(commit, feed, records, load_date)
+    lines = unregistered(commit, feed, in_read_order(read_lines(commit.spark.read, path, line_end)))
+    return land_records(commit, feed, records_of(lines, line_end), load_date)
+
+
+def unregistered(snapshot: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
+    """The rows whose `source_file` the register does not know for this feed."""
+    if feed.name not in snapshot.batches(FILE_REGISTER):
+        return rows
+    known = snapshot.read(FILE_REGISTER, batch=feed.name).select("source_file")
+    return salted_join(rows, known, ["source_file"], "left_anti")

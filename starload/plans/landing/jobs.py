@@ -55,7 +55,9 @@ def waiting_records(inputs: Inputs, feed: Feed) -> DataFrame:
     return records.select(F.col("file_id").cast("string").alias("source_file"), "record_no", "record_text")
 
 
-def land_waiting_files(inputs: Inputs, warehouse: Warehouse, feed: Feed, load_date: date = YEAR_CLOSE.date()) -> DataFrame:
+def land_waiting_files(
+    inputs: Inputs, warehouse: Warehouse, feed: Feed, load_date: date = YEAR_CLOSE.date()
+) -> DataFrame:
     """Land the feed's files and read its landing table back."""
     with warehouse.commit() as commit:
         land_records(commit, feed, waiting_records(inputs, feed), load_date)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starload.model.retail import CUSTOMERS, FEEDS, PRODUCTS, SALES
 from starload.model.schema import Feed, Field
-from starload.plans.sql import CUSTOMER_COLUMNS, each, uuid_md5, with_address
+from starload.plans.sql import CUSTOMER_COLUMNS, TRACKED, each, uuid_md5, with_address
 
 _FIELD = r'("([^"]|"")*"|[^",\r\n]*)'
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -57,7 +57,7 @@ def _fault(field: Field, text: str) -> str:
     return f"WHEN {text} IS NOT NULL AND {_typed(field, text)} IS NULL THEN ['type', '{field.name}']"
 
 
-_HASHED = "customer_id, account_status, customer_type, name, gender, email, dob, phone_number, city, state, country, zipcode"
+_HASHED = f"customer_id, {TRACKED}"
 
 LAND_CUSTOMER_FEED_SQL = f"""
 SELECT file_id, {CUSTOMER_COLUMNS}, {uuid_md5(each("{0}::VARCHAR", _HASHED, " || "))} AS hash_key_dim_customer

@@ -1,8 +1,9 @@
-"""Scoring sale lines that are complete, yet unlike what is usual for their product or customer."""
+"""Scoring sale lines that look valid, yet are unlike what is usual for their product or customer."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,71 +19,69 @@ from starload.sources.scratch import materialize
 # A group's norm is mixed with this many lines' worth of the overall norm, so a few lines cannot set their own.
 PRIOR_LINES = 5
 
-# The least spread, in natural logarithms. Most products always sell at list price, and a usual discount is no alarm.
-MIN_SPREAD = 0.15
+# What this share of all lines does is usual. Quartiles would miss a customary discount, as most lines sell at list.
+USUAL_TAIL = 0.01
 
-# The interquartile range of a normal distribution, in standard deviations.
-NORMAL_IQR = 1.349
-QUARTILE_ACCURACY = 1_000
+# The least spread, in natural logarithms, for signals that hardly vary at all.
+MIN_SPREAD = 0.15
 
+QUANTILE_ACCURACY = 1_000
 ALARM_SCORE = 4.0
 
 
 def sales_anomaly_scores(spark: SparkSession, data_dir: str, alarm: float = ALARM_SCORE) -> DataFrame:
-    """Score each complete sale line with a price and a quantity by its most unusual signal, which `reason` names.
+    """Score each valid sale line by its most unusual signal, which `reason` names.
 
-    The signals are its price against the list price in force, its cost against its price, and its quantity, each
-    compared with its product's other lines; and its value, compared with its customer's. A score is the distance from
-    the group's median in robust standard deviations of the logarithm. `is_anomaly` marks scores from `alarm` up.
+    Its 'price' against the list price in force and its 'cost' against its price are compared with its product's other
+    lines. Its 'quantity' is compared with what product and customer together lead one to expect, so a wholesaler's
+    habits raise no alarm. A score is the distance from the median in robust standard deviations of the logarithm.
+    `is_anomaly` marks scores from `alarm` up.
     """
     inputs = Inputs(spark, data_dir)
-    complete = none_null([*FEED_CONSTRAINTS[SALES].required, *SOLD_PRODUCT])
-    sales = inputs.feed(SALES).where(complete & (F.col("quantity") != 0) & (F.col("unit_price") != 0))
-    lines = materialize(with_list_price(inputs, sales, SALES.columns))
-
-    price, quantity = F.abs("unit_price").cast("double"), F.abs(F.col("quantity").cast("double"))
-    signals = {
-        SOLD_PRODUCT: {
-            "price_for_product": F.ln(price) - F.ln("list_price"),
-            "cost_for_product": F.ln("unit_cost") - F.ln(price),
-            "quantity_for_product": F.ln(quantity),
-        },
-        CUSTOMERS.key: {"value_for_customer": F.ln(price * quantity)},
-    }
-    named = {name: signal for group in signals.values() for name, signal in group.items()}
-    overall = lines.agg(*(_quartiles(signal).alias(name) for name, signal in named.items())).first().asDict()
-
-    scored = lines
-    for key, group in signals.items():
-        scored = HotKeys.of(lines, key).join(scored, _norms(lines, key, group, overall))
-    distances = (
-        F.struct((F.abs(signal - F.col(f"{name}.centre")) / F.col(f"{name}.spread")).alias("score"), F.lit(name).alias("reason"))
-        for name, signal in named.items()
+    lines = materialize(with_list_price(inputs, inputs.feed(SALES).where(_is_valid()), SALES.columns))
+
+    price, quantity = F.ln(F.abs("unit_price")), F.ln(F.abs(F.col("quantity").cast("double")))
+    signals = {"price": price - F.ln("list_price"), "cost": F.ln("unit_cost") - price, "quantity": quantity}
+    found = lines.agg(*(_quantiles(signal, USUAL_TAIL) for signal in signals.values())).first()
+    overall = {name: quantiles or [0.0, 0.0, 0.0] for name, quantiles in zip(signals, found)}
+
+    of_product = lines.groupBy(*SOLD_PRODUCT).agg(
+        *(_norm(signal, overall[name]).alias(f"usual_{name}") for name, signal in signals.items())
     )
-    return scored.withColumn("worst", F.greatest(*distances)).select(
-        *SALES.columns,
-        "list_price",
-        F.col("worst.score").alias("anomaly_score"),
-        "worst.reason",
-        (F.col("worst.score") >= alarm).alias("is_anomaly"),
+    of_customer = lines.groupBy("customer_id").agg(_norm(quantity, overall["quantity"]).alias("habit"))
+    normed = HotKeys.of(lines, CUSTOMERS.key).join(HotKeys.of(lines, SOLD_PRODUCT).join(lines, of_product), of_customer)
+    for_both = F.struct(
+        (F.col("usual_quantity.centre") + F.col("habit.centre") - overall["quantity"][1]).alias("centre"),
+        F.greatest("usual_quantity.spread", "habit.spread").alias("spread"),
     )
 
+    def distance(name: str) -> Column:
+        usual = for_both if name == "quantity" else F.col(f"usual_{name}")
+        score = F.abs(signals[name] - usual["centre"]) / usual["spread"]
+        return F.struct(score.alias("anomaly_score"), F.lit(name).alias("reason"))
+
+    scored = normed.withColumn("worst", F.greatest(*map(distance, signals)))
+    is_anomaly = (F.col("worst.anomaly_score") >= alarm).alias("is_anomaly")
+    return scored.select(*SALES.columns, "list_price", "worst.*", is_anomaly)
+
 
-def _quartiles(signal: Column) -> Column:
-    return F.percentile_approx(signal, [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+def _is_valid() -> Column:
+    """Lines that are incomplete, empty or recorded before they were sold are the audits' business."""
+    sound = F.expr("quantity != 0 AND unit_price != 0 AND (created_time < sales_timestamp) IS NOT TRUE")
+    return none_null([*FEED_CONSTRAINTS[SALES].required, *SOLD_PRODUCT]) & sound
 
 
-def _norms(
-    lines: DataFrame, key: Sequence[str], signals: Mapping[str, Column], overall: Mapping[str, list[float] | None]
-) -> DataFrame:
-    """Per key and signal, a struct of the usual `centre` and `spread`."""
+def _quantiles(signal: Column, tail: float) -> Column:
+    return F.percentile_approx(signal, [tail, 0.5, 1 - tail], QUANTILE_ACCURACY)
 
-    def norm(name: str) -> Column:
-        low, median, high = overall[name] or (0.0, 0.0, 0.0)
-        own, weight = _quartiles(signals[name]), F.count(signals[name]) / (F.count(signals[name]) + PRIOR_LINES)
-        centre = weight * own[1] + (1 - weight) * median
-        # A group may vary more than lines do in general, but a uniform past does not make every deviation an alarm.
-        spread = F.greatest((own[2] - own[0]) * weight / NORMAL_IQR, F.lit(max((high - low) / NORMAL_IQR, MIN_SPREAD)))
-        return F.struct(centre.alias("centre"), spread.alias("spread")).alias(name)
 
-    return lines.groupBy(*key).agg(*map(norm, signals))
+def _norm(signal: Column, overall: Sequence[float]) -> Column:
+    """An aggregate: the group's usual `centre` and `spread`, given the signal's quantiles over all lines."""
+    deviations = NormalDist().inv_cdf
+    low, median, high = overall
+    own, weight = _quantiles(signal, 0.25), F.count(signal) / (F.count(signal) + PRIOR_LINES)
+    centre = weight * own[1] + (1 - weight) * median
+    # A group may vary more than lines do in general, but a uniform past does not make every deviation an alarm.
+    general = max(median - low, high - median) / deviations(1 - USUAL_TAIL)
+    spread = F.greatest(weight * (own[2] - own[0]) / (2 * deviations(0.75)), F.lit(max(general, MIN_SPREAD)))
+    return F.struct(centre.alias("centre"), spread.alias("spread"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.model.constraints import CREDIT_SCORES
-from starload.model.retail import CUSTOMERS, PROFILE_ATTRIBUTES
+from starload.model.retail import CUSTOMERS
 from starload.operators.dedup import greatest_per_key
-from starload.plans.learning.features import feature_vector, holdout_role, profile_features
+from starload.plans.learning.features import PROFILE_INPUTS, feature_vector, holdout_role, profile_features
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 
@@ -20,13 +20,11 @@ PENALTY = 5.0
 def credit_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each customer's credit score from the rest of their newest profile, by ridge regression.
 
-    `role` is 'impute' without a valid score. Otherwise it is 'train', or 'test' for customers held out to judge by.
+    `role` is 'impute' without a valid score. Otherwise it is 'train', or 'test' for customers held out to measure it.
     """
     low, high = float(CREDIT_SCORES.low), float(CREDIT_SCORES.high)
     records = Inputs(spark, data_dir).feed(CUSTOMERS).where(F.col("customer_id").isNotNull())
-    newest = greatest_per_key(
-        records, CUSTOMERS.key, ["created_time", "credit_score", *PROFILE_ATTRIBUTES, "customer_type", "dob"]
-    )
+    newest = greatest_per_key(records, CUSTOMERS.key, ["created_time", "credit_score", *PROFILE_INPUTS])
     is_valid = F.col("credit_score").between(low, high)
     customers = materialize(
         newest.select(
@@ -43,6 +41,7 @@ def credit_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         # There is nothing to regress on: use the one score seen, or the middle of the range.
         scored = customers.withColumn("prediction", F.lit((low + high) / 2 if least is None else float(least)))
     else:
-        scored = LinearRegression(labelCol="known_score", regParam=PENALTY, solver="normal").fit(training).transform(customers)
+        model = LinearRegression(labelCol="known_score", regParam=PENALTY, solver="normal").fit(training)
+        scored = model.transform(customers)
     in_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     return scored.select("customer_id", "role", "known_score", in_range.alias("predicted_score"))

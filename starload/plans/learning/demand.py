@@ -24,7 +24,11 @@ HALF_TREND_LINES = 200
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, learn_from: date = YEAR_START, forecast_from: date = FORECAST_FROM, days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    learn_from: date = YEAR_START,
+    forecast_from: date = FORECAST_FROM,
+    days: int = 28,
 ) -> DataFrame:
     """Forecast each category's sale lines for `days` days from `forecast_from`, beside the lines it really had.
 

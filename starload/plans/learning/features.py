@@ -9,7 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starload.model.constraints import BANDS, CUSTOMER_TYPES, FLAG, LEVELS, OCCUPATIONS, sql_literal
+from starload.model.retail import PROFILE_ATTRIBUTES
 
+PROFILE_INPUTS = (*PROFILE_ATTRIBUTES, "customer_type", "dob")
 LEVEL_VALUES = tuple(range(LEVELS.low, LEVELS.high + 1))
 BIRTH_DECADES = tuple(range(193, 202))
 
@@ -26,14 +28,16 @@ PROFILE_INDICATORS = {
 
 
 def holdout_role() -> Column:
-    """'test' for three customers in sixteen, else 'train'. It depends on the id alone, so never changes between runs."""
+    """'test' for three customers in sixteen, else 'train'. It depends on the id alone, so it never changes."""
     return F.when(F.substring(F.md5("customer_id"), 1, 1).isin("0", "1", "2"), "test").otherwise("train")
 
 
 def profile_features() -> list[Column]:
-    """One indicator per allowed value. A null or invalid value sets none, so no customer is lost and the width is fixed."""
+    """One indicator per allowed value. A null or invalid value sets none, so dirty data adds no columns."""
     return [
-        F.expr(f"{expression} = {sql_literal(value)}") for expression, values in PROFILE_INDICATORS.items() for value in values
+        F.expr(f"{expression} = {sql_literal(value)}")
+        for expression, values in PROFILE_INDICATORS.items()
+        for value in values
     ]
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import none_null
 from starload.functions.dates import day_of, time_literal
-from starload.model.retail import CUSTOMERS, PROFILE_ATTRIBUTES, SALES
+from starload.model.retail import CUSTOMERS, SALES
 from starload.operators.dedup import greatest_per_key
-from starload.plans.learning.features import feature_vector, holdout_role, profile_features
+from starload.plans.learning.features import PROFILE_INPUTS, feature_vector, holdout_role, profile_features
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def customer_lapse_model(spark: SparkSession, data_dir: str, cutoff: date = CUTO
     """
     inputs = Inputs(spark, data_dir)
     earlier_records = inputs.feed(CUSTOMERS).where(F.col("created_time") < time_literal(cutoff))
-    profiles = greatest_per_key(earlier_records, CUSTOMERS.key, ["created_time", *PROFILE_ATTRIBUTES, "customer_type", "dob"])
+    profiles = greatest_per_key(earlier_records, CUSTOMERS.key, ["created_time", *PROFILE_INPUTS])
     features = feature_vector([*_habit_features(), *profile_features()])
     buyers = materialize(
         _habits(inputs.feed(SALES), cutoff)

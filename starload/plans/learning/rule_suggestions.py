@@ -60,7 +60,7 @@ def audit_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_rules(rows: DataFrame, feed: Feed, present: Sequence[Rule]) -> list[tuple]:
-    """The proposals for one feed, at most two per column, from three scans that each return a few numbers per column."""
+    """The proposals for one feed, at most two per column, from three scans that return a few numbers per column."""
     size, profiles = _profile(rows, feed)
     members = _common_values(rows, feed, profiles)
     candidates = [

@@ -38,7 +38,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
         fits = (partial(KMeans(k=segments, seed=seed, maxIter=20, tol=0.02).fit, training) for seed in SEEDS)
         model = min(concurrently(spark, *fits), key=lambda fitted: fitted.summary.trainingCost)
 
-    centres = model.clusterCenters()
-    by_spend = sorted(range(len(centres)), key=lambda cluster: tuple(reversed(centres[cluster])))
+    clustered = model.transform(points)
+    spending = clustered.groupBy("prediction").agg(F.avg(logs[-1]).alias("spend")).select("spend", "prediction")
+    by_spend = [cluster for _, cluster in sorted(spending.collect())]
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
-    return model.transform(points).select(*buyers.columns, segment.alias("segment"))
+    return clustered.select(*buyers.columns, segment.alias("segment"))

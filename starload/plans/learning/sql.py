@@ -1,4 +1,4 @@
-"""The parts of the models' results that can be stated exactly, in DuckDB SQL. Predictions are judged on held-out rows."""
+"""The parts of the models' results that can be stated exactly, in DuckDB SQL."""
 
 from starload.plans.sql import CATEGORY_LINES, greatest
 
@@ -23,5 +23,6 @@ WITH daily AS (
     SELECT category, sum(n) / 337 AS daily_mean, DATE '2023-12-04' + unnest(range(28))::INT AS sales_date
     FROM daily WHERE daily.sales_date BETWEEN '2023-01-01' AND '2023-12-03' GROUP BY category
 )
-SELECT category, sales_date, coalesce(n, 0) AS actual_lines, daily_mean FROM ahead LEFT JOIN daily USING (category, sales_date)
+SELECT category, sales_date, coalesce(n, 0) AS actual_lines, daily_mean
+FROM ahead LEFT JOIN daily USING (category, sales_date)
 """

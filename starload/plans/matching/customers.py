@@ -7,12 +7,12 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.address import address_parts
 from starload.model.retail import CUSTOMERS
 from starload.operators.components import connected_components
 from starload.operators.frames import union_all
 from starload.operators.similarity import similar_texts
 from starload.operators.skew import salted_join
+from starload.plans.feeds import with_address
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 
@@ -24,9 +24,9 @@ BLOCK = ["dob", "zipcode"]
 
 def similar_customer_pairs(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Pairs of customers with one birth date and zipcode whose names, ignoring case, are at most `max_edits` apart."""
-    records = Inputs(spark, data_dir).feed(CUSTOMERS)
+    records = with_address(Inputs(spark, data_dir).feed(CUSTOMERS))
     people = materialize(
-        records.select("customer_id", "dob", address_parts()["zipcode"].alias("zipcode"), F.lower(F.trim("name")).alias("name"))
+        records.select("customer_id", "dob", "zipcode", F.lower(F.trim("name")).alias("name"))
         .where("customer_id != '' AND dob IS NOT NULL AND zipcode != '' AND name != ''")
         .distinct()
     )
@@ -69,6 +69,8 @@ def _contact_links(records: DataFrame) -> DataFrame:
     }
     given = records.withColumns(usable).unpivot("customer_id", list(usable), "kind", "contact")
     contacts = materialize(given.where(F.col("contact").isNotNull()).distinct())
-    holders = contacts.groupBy("kind", "contact").agg(F.min("customer_id").alias("least"), F.count("*").alias("holders"))
+    holders = contacts.groupBy("kind", "contact").agg(
+        F.min("customer_id").alias("least"), F.count("*").alias("holders")
+    )
     linked = salted_join(contacts, holders.where("holders > 1"), ["kind", "contact"], "inner")
     return linked.where("customer_id != least").select("customer_id", "least").distinct()

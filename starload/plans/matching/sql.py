@@ -22,7 +22,8 @@ CUSTOMER_IDENTITY_CLUSTERS_SQL = """
 WITH RECURSIVE contacts AS MATERIALIZED (
     SELECT * FROM (
         SELECT customer_id,
-               'email:' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
+               'email:' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                   AS contact
         FROM customer_load
         UNION SELECT customer_id, 'phone:' || regexp_replace(phone_number, '[^0-9]', '', 'g') FROM customer_load
     ) WHERE customer_id IS NOT NULL AND NOT regexp_full_match(contact, 'email:(none@shop[.]example)?|phone:0*')

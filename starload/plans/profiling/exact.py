@@ -14,7 +14,7 @@ from starload.sources.inputs import Inputs
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed column: its nulls, distinct values and most frequent value's rows; for text, blanks and greatest length."""
+    """Per feed column: its nulls, distinct values and commonest value's rows; for text, blanks and greatest length."""
     inputs = Inputs(spark, data_dir)
     cells = union_all(long_form(inputs.feed(feed), feed.columns).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
     frequencies = cells.groupBy("feed", "column_name", "value").agg(F.count("*").alias("rows"))

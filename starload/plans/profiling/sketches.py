@@ -108,7 +108,8 @@ def _hot_values(rows: DataFrame, feed: Feed, columns: Sequence[str], one_in: int
         for name in columns
     )
     cells = long_form(rows, columns).where(F.col("value").isNotNull())
-    marked = cells.join(F.broadcast(candidates.withColumn("key_value", F.col("value"))), ["column_name", "value"], "left")
+    candidates = candidates.withColumn("key_value", F.col("value"))
+    marked = cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
     # All other values are counted together under a null, so the list of a column is as short as its summary.
     per_column = (
         marked.groupBy("column_name", "key_value")

@@ -37,7 +37,9 @@ def audit_sales_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return _audit(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), SALES)
 
 
-def audit_rows(commit: Commit, feed: Feed, rows: DataFrame, rules: Sequence[Rule], deliveries: Sequence[date]) -> DataFrame:
+def audit_rows(
+    commit: Commit, feed: Feed, rows: DataFrame, rules: Sequence[Rule], deliveries: Sequence[date]
+) -> DataFrame:
     """Log and quarantine from one scan of `rows`, which came in `deliveries`. Returns the log entries as written."""
     with cached(failing_rows(rows, rules)) as failing:
         quarantine_failures(commit, feed, failing, rules)

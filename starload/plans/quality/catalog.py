@@ -39,7 +39,7 @@ def rule_catalog_refresh(spark: SparkSession, data_dir: str, store_dir: str | No
 def starter_rules() -> RuleCatalog:
     """The catalog that a new warehouse starts with, derived from the feeds' declared constraints."""
     uniqueness = (
-        Rule(unique.rule_id, f"shared_{unique.column}", f"Several {unique.feed.subject}s have this {unique.column}.", None)
+        Rule(unique.rule_id, f"shared_{unique.column}", f"Several {unique.feed.subject}s share this value.", None)
         for unique in (UNIQUE_EMAIL, UNIQUE_SKU)
     )
     return RuleCatalog([*(rule for feed in FEEDS for rule in _rules_of(feed)), *uniqueness])

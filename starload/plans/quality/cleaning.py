@@ -45,7 +45,8 @@ def clean_customer_feed(spark: SparkSession, data_dir: str, warehouse_dir: str |
     passing = distinct.where("NOT fails")
     shared, hot = materialize(shared_values(passing, "email", CUSTOMERS.key)), HotKeys.of(passing, ["email"])
 
-    stages = {"repeat": repeats, "rule": distinct.where("fails"), "shared_email": hot.join(passing, shared, "left_semi")}
+    sharing = hot.join(passing, shared, "left_semi")
+    stages = {"repeat": repeats, "rule": distinct.where("fails"), "shared_email": sharing}
     removed = union_all(rows.withColumn("removed_by", F.lit(stage)) for stage, rows in stages.items())
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.commit() as commit:

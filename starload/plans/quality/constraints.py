@@ -48,7 +48,9 @@ def required_field_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's rows by the required columns that they lack together. Only null is missing."""
     inputs = Inputs(spark, data_dir)
     gaps = union_all(
-        incomplete_rows(inputs.feed(feed), constraints.required).select(F.lit(feed.name).alias("feed"), "missing_columns")
+        incomplete_rows(inputs.feed(feed), constraints.required).select(
+            F.lit(feed.name).alias("feed"), "missing_columns"
+        )
         for feed, constraints in FEED_CONSTRAINTS.items()
     )
     return gaps.groupBy("feed", "missing_columns").agg(F.count("*").alias("row_count"))

@@ -58,7 +58,9 @@ def remove_duplicates(commit: Commit, feed: Feed, rows: DataFrame, compared: Seq
     return kept
 
 
-def _dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed, compared: Sequence[str]) -> DataFrame:
+def _dedup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed, compared: Sequence[str]
+) -> DataFrame:
     with Warehouse(spark, warehouse_dir).commit() as commit:
         return remove_duplicates(commit, feed, Inputs(spark, data_dir).feed(feed), compared)
 

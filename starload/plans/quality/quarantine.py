@@ -40,7 +40,7 @@ def sales_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def quarantine_release(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Judge each quarantined customer by their newer records, and take out those whose latest ones pass.
+    """Check each quarantined customer against their newer records, and take out those whose latest ones pass.
 
     The verdict is 'no_news' without a newer record, 'still_failing' if one at the latest time fails, else 'released'.
     """
@@ -48,9 +48,9 @@ def quarantine_release(spark: SparkSession, data_dir: str, warehouse_dir: str |
     records = inputs.feed(CUSTOMERS)
     rules = inputs.rules().checked(CUSTOMERS, records)
     with Warehouse(spark, warehouse_dir).start_from(inputs, CUSTOMER_QUARANTINE).commit() as commit:
-        judged = materialize(_judge(commit.read(CUSTOMER_QUARANTINE), records, rules))
-        commit.replace(CUSTOMER_QUARANTINE, judged.where("verdict != 'released'"))
-    return judged.select("customer_id", "verdict", "latest_time", "newer_rows", "failing_rows")
+        checked = materialize(_with_verdicts(commit.read(CUSTOMER_QUARANTINE), records, rules))
+        commit.replace(CUSTOMER_QUARANTINE, checked.where("verdict != 'released'"))
+    return checked.select("customer_id", "verdict", "latest_time", "newer_rows", "failing_rows")
 
 
 def quarantine_failures(commit: Commit, feed: Feed, failing: DataFrame, rules: Sequence[Rule]) -> None:
@@ -94,7 +94,7 @@ def _fill(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.read(QUARANTINES[feed])
 
 
-def _judge(quarantine: DataFrame, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_verdicts(quarantine: DataFrame, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     sent = records.where(none_null(["customer_id", "created_time"])).select(
         "customer_id", F.col("created_time").alias("sent_at"), breaks_any(rules).alias("fails")
     )
@@ -114,5 +114,5 @@ def _judge(quarantine: DataFrame, records: DataFrame, rules: Sequence[Rule]) ->
         .when(F.col("latest_failure") == F.col("latest_time"), "still_failing")
         .otherwise("released")
     )
-    judged = quarantine.join(news, "customer_id", "left").withColumn("verdict", verdict)
-    return judged.fillna(0, ["newer_rows", "failing_rows"])
+    checked = quarantine.join(news, "customer_id", "left").withColumn("verdict", verdict)
+    return checked.fillna(0, ["newer_rows", "failing_rows"])

@@ -78,7 +78,7 @@ def sales_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_customer = sale_lines(sales).groupBy("customer_id", "load_date", breaks_any(rules).alias("fails")).agg(*amounts)
 
-    # Double entry: every delivered row is booked as a repeat, and each distinct line is moved from there to its outcome.
+    # Double entry: every delivered row is booked as a repeat, and each distinct line moves from there to its outcome.
     delivered = sales.groupBy("load_date").agg(*amounts).withColumn("outcome", F.lit("repeat"))
     transfers = (
         per_customer.join(known, "customer_id", "left")

@@ -77,7 +77,10 @@ CUSTOMER_QUARANTINE_MERGE_SQL = "SELECT * FROM " + customer_quarantine(
 
 PRODUCT_QUARANTINE_SQL = f"""
 WITH failing AS (FROM product_load WHERE {fails("product_load")})
-(FROM failing WHERE {filled("product_id, sku")} {least("product_id, sku", f"load_date, created_time, {PRODUCT_COLUMNS}")})
+(
+    FROM failing WHERE {filled("product_id, sku")}
+    {least("product_id, sku", f"load_date, created_time, {PRODUCT_COLUMNS}")}
+)
 UNION ALL
 SELECT {PRODUCT_COLUMNS}, min(load_date) FROM failing WHERE product_id IS NULL OR sku IS NULL GROUP BY ALL
 """
@@ -217,11 +220,13 @@ SELECT *, rows_failed / rows_checked AS failure_rate,
 FROM ({_FAILURES})
 """
 
-_BREAKERS = f"(SELECT DISTINCT audit_rule_id, customer_id FROM {violations('customer_load')} WHERE customer_id IS NOT NULL)"
+_BREAKERS = f"""(
+    SELECT DISTINCT audit_rule_id, customer_id FROM {violations("customer_load")} WHERE customer_id IS NOT NULL
+)"""
 
 AUDIT_REVIEW_SAMPLE_SQL = f"""
 SELECT *,
-       row_number() OVER (PARTITION BY audit_rule_id ORDER BY md5(audit_rule_id || ':' || customer_id), customer_id)::INT
+       rank() OVER (PARTITION BY audit_rule_id ORDER BY md5(audit_rule_id || ':' || customer_id), customer_id)::INT
            AS pick,
        count(*) OVER (PARTITION BY audit_rule_id) AS population
 FROM {_BREAKERS} QUALIFY pick <= 20

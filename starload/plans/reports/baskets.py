@@ -16,7 +16,12 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> Da
     baskets = _baskets(spark, data_dir)
     lift = F.col("baskets") * float(baskets.count()) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return baskets.frequent_pairs(min_baskets).select(
-        F.col("a").alias("product_a"), F.col("b").alias("product_b"), "baskets", "baskets_a", "baskets_b", lift.alias("lift")
+        F.col("a").alias("product_a"),
+        F.col("b").alias("product_b"),
+        "baskets",
+        "baskets_a",
+        "baskets_b",
+        lift.alias("lift"),
     )
 
 
@@ -28,4 +33,5 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int =
 
 def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
     sales = Inputs(spark, data_dir).feed(SALES)
-    return Baskets(sales.where(none_null(["order_id", "product_id"]) & (F.col("quantity") > 0)), "order_id", "product_id")
+    bought = sales.where(none_null(["order_id", "product_id"]) & (F.col("quantity") > 0))
+    return Baskets(bought, "order_id", "product_id")

@@ -1,4 +1,4 @@
-"""Sales by product category. Lines are summed per product before they meet its category, so best sellers skew no join."""
+"""Sales by product category. Lines are summed per product before they meet its category, so no join is skewed."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(product_categories(inputs), list(SOLD_PRODUCT), "left")
     )
     levels = per_product.selectExpr(
-        "stack(3, 'month', category, month, 'category', category, NULL, 'total', NULL, NULL) AS (level, category, month)",
+        "stack(3, 'month', category, month, 'category', category, NULL, 'total', NULL, NULL)"
+        " AS (level, category, month)",
         "line_count",
         *measures,
     )
@@ -39,7 +40,9 @@ def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_sales_to_date(spark: SparkSession, data_dir: str, first: date = YEAR_START, last: date = YEAR_END) -> DataFrame:
+def daily_sales_to_date(
+    spark: SparkSession, data_dir: str, first: date = YEAR_START, last: date = YEAR_END
+) -> DataFrame:
     """Each category's sales on every day from `first` to `last`, with week, month, quarter and year to date."""
     inputs = Inputs(spark, data_dir)
     booked = inputs.feed(SALES).where(F.col("sales_date_key").between(date_key(F.lit(first)), date_key(F.lit(last))))

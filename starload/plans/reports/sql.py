@@ -147,7 +147,9 @@ LEFT JOIN {LINES} l ON l.product_id = c.product_id AND product_sku = sku
 GROUP BY ALL
 """
 
-_BASKETS = f"(SELECT DISTINCT order_id, product_id FROM sales_load WHERE {filled('order_id, product_id')} AND quantity > 0)"
+_BASKETS = f"""(
+    SELECT DISTINCT order_id, product_id FROM sales_load WHERE {filled("order_id, product_id")} AND quantity > 0
+)"""
 
 BASKET_PAIRS_SQL = f"""
 WITH members AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS support FROM {_BASKETS})

@@ -12,6 +12,7 @@ from starload.sources.warehouse import Commit
 
 BUCKETS_SETTING = "spark.starload.keyBuckets"
 BUCKETS = "key_buckets"
+MAX_PIECES = 16
 
 
 def rewrite_touched(
@@ -39,8 +40,11 @@ def replace_partitions(
 
 
 def append_partitions(commit: Commit, table: Table, partition: Column, rows: DataFrame) -> DataFrame:
-    """Add `rows` to the partitions that they fall in, and return them as written."""
-    return commit.append(table, _balanced(rows, partition), partition_by=F.col("_partition"))
+    """Add `rows` to their partitions and return them as written. A partition in too many pieces is rewritten as one."""
+    written = commit.append(table, _balanced(rows, partition), partition_by=F.col("_partition"))
+    if fragmented := [name for name, pieces in commit.partitions(table).items() if pieces > MAX_PIECES]:
+        replace_partitions(commit, table, partition, fragmented, commit.read(table, partitions=fragmented))
+    return written
 
 
 def key_bucket(commit: Commit, key: Sequence[str]) -> Column:
@@ -52,5 +56,5 @@ def key_bucket(commit: Commit, key: Sequence[str]) -> Column:
 
 
 def _balanced(rows: DataFrame, partition: Column) -> DataFrame:
-    """Gather each partition's rows to write few files; unlike `repartition`, this splits a large one over many tasks."""
+    """Gather each partition's rows to write few files; unlike `repartition`, this splits a large one over tasks."""
     return rows.withColumn("_partition", partition).hint("rebalance", "_partition")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +21,19 @@ from starload.model.retail import (
     QUARANTINES,
     SALES,
     YEAR_CLOSE,
+    YEAR_END,
+    YEAR_START,
 )
 from starload.model.schema import Feed
-from starload.plans.dimensions.customers import merge_customers
+from starload.plans.dimensions.customers import merged_customers
 from starload.plans.dimensions.dates import write_calendar
-from starload.plans.dimensions.products import merge_products
-from starload.plans.dimensions.profiles import merge_profiles
+from starload.plans.dimensions.staging import stage_and_publish
 from starload.plans.facts.sales import FACT_STAGE, append_facts, stage_new_lines
 from starload.plans.landing.files import land_records
 from starload.plans.landing.jobs import waiting_records
 from starload.plans.parallel import concurrently
 from starload.plans.quality.duplicates import remove_duplicates
+from starload.plans.warehouse.dimensions import publish_dimensions, stage_dimensions
 from starload.plans.warehouse.inspection import Inspection
 from starload.plans.warehouse.layers import create_missing_tables, row_counts
 from starload.sources.inputs import Inputs
@@ -40,6 +42,30 @@ from starload.sources.warehouse import Commit, Warehouse
 LOADED_TABLES = (AUDIT_LOG, *QUARANTINES.values(), *DIMENSIONS, FACT_SALES, DIM_DATE)
 
 
+class BacklogLoad:
+    """One run over all rows of the three `feeds`. Making it checks the rules, so a bad one stops it before a write."""
+
+    def __init__(self, feeds: Mapping[Feed, DataFrame], catalog: RuleCatalog):
+        self.feeds = feeds
+        self.inspections = {feed: Inspection.prepare(catalog, feed, rows) for feed, rows in feeds.items()}
+
+    def run(self, warehouse: Warehouse, load_time: datetime, calendar_span: tuple[date, date]) -> DataFrame:
+        """Load, and return the number of rows in each table that the load writes."""
+        with warehouse.commit() as commit:
+            create_missing_tables(commit)
+            cleanups = (partial(remove_duplicates, commit, feed, rows) for feed, rows in self.feeds.items())
+            distinct = dict(zip(self.feeds, concurrently(commit.spark, *cleanups)))
+            concurrently(
+                commit.spark,
+                partial(_load_facts, commit, distinct[SALES]),
+                partial(stage_dimensions, commit, distinct[CUSTOMERS], distinct[PRODUCTS], load_time),
+                partial(write_calendar, commit, *calendar_span),
+                *(partial(self.inspections[feed].run, commit, rows) for feed, rows in distinct.items()),
+            )
+            publish_dimensions(commit)
+        return row_counts(warehouse, LOADED_TABLES, "row_count").drop("layer")
+
+
 def warehouse_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_time: datetime = YEAR_CLOSE
 ) -> DataFrame:
@@ -49,24 +75,9 @@ def warehouse_load(
     the number of rows in each table that the load writes.
     """
     inputs = Inputs(spark, data_dir)
-    catalog = inputs.rules()
-    feeds = {feed: inputs.feed(feed) for feed in FEEDS}
-    inspections = [Inspection.prepare(catalog, feed, rows) for feed, rows in feeds.items()]
-
+    load = BacklogLoad({feed: inputs.feed(feed) for feed in FEEDS}, inputs.rules())
     warehouse = Warehouse(spark, warehouse_dir).start_from(inputs, *DIMENSIONS, CUSTOMER_QUARANTINE)
-    with warehouse.commit() as commit:
-        create_missing_tables(commit)
-        distinct = _without_duplicates(commit, feeds)
-        concurrently(
-            spark,
-            partial(_load_facts, commit, distinct[SALES]),
-            partial(merge_customers, commit, distinct[CUSTOMERS], load_time),
-            partial(merge_profiles, commit, distinct[CUSTOMERS]),
-            partial(merge_products, commit, distinct[PRODUCTS], load_time),
-            partial(write_calendar, commit),
-            *(partial(inspection.run, commit, distinct[inspection.feed]) for inspection in inspections),
-        )
-    return row_counts(warehouse, LOADED_TABLES, "row_count").drop("layer")
+    return load.run(warehouse, load_time, calendar_span=(YEAR_START, YEAR_END))
 
 
 def customer_files_to_dimension(
@@ -78,15 +89,14 @@ def customer_files_to_dimension(
     with warehouse.start_from(inputs, DIM_CUSTOMER, CUSTOMER_QUARANTINE).commit() as commit:
         land_records(commit, CUSTOMERS, waiting_records(inputs, CUSTOMERS), load_time.date())
         records = remove_duplicates(commit, CUSTOMERS, commit.read(CUSTOMERS.delivered))
-        concurrently(spark, partial(inspection.run, commit, records), partial(merge_customers, commit, records, load_time))
+        concurrently(
+            spark,
+            lambda: inspection.run(commit, records),
+            lambda: stage_and_publish(commit, DIM_CUSTOMER, merged_customers(commit, records, load_time)),
+        )
     return warehouse.read(DIM_CUSTOMER)
 
 
-def _without_duplicates(commit: Commit, feeds: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    steps = (partial(remove_duplicates, commit, feed, rows) for feed, rows in feeds.items())
-    return dict(zip(feeds, concurrently(commit.spark, *steps)))
-
-
 def _load_facts(commit: Commit, sales: DataFrame) -> None:
     stage_new_lines(commit, sales)
     append_facts(commit, commit.read(FACT_STAGE), batch="backlog")

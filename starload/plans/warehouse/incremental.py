@@ -15,12 +15,10 @@ from starload.operators.dedup import drop_duplicates
 from starload.operators.frames import literal_rows
 from starload.operators.rules import RuleCatalog
 from starload.plans.deliveries import read_delivery, split_by_delivery
-from starload.plans.dimensions.customers import merge_customers
-from starload.plans.dimensions.products import merge_products
-from starload.plans.dimensions.profiles import merge_profiles
 from starload.plans.facts.sales import append_delivery, stage_new_lines
 from starload.plans.parallel import concurrently
 from starload.plans.quality.audit_log import log_violations
+from starload.plans.warehouse.dimensions import publish_dimensions, stage_dimensions
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Snapshot, Warehouse
 
@@ -57,24 +55,25 @@ class DeliveryLoader:
         return pending
 
     def load(self, delivery: date) -> None:
-        self.write_log_and_facts(delivery)
-        self.publish_dimensions(delivery)
+        self.write(delivery)
+        self.publish(delivery)
 
-    def write_log_and_facts(self, delivery: date) -> None:
+    def write(self, delivery: date) -> None:
+        """Write a staged delivery's log and facts, and stage the dimensions that follow from it."""
         with self.warehouse.commit() as commit:
-            logs = (partial(self._log, commit, feed, delivery) for feed in FEEDS)
-            concurrently(commit.spark, partial(append_delivery, commit, delivery), *logs)
-
-    def publish_dimensions(self, delivery: date) -> None:
-        with self.warehouse.commit() as commit:
-            customers = read_delivery(commit, CUSTOMERS.working_copy, delivery)
-            products = read_delivery(commit, PRODUCTS.working_copy, delivery)
-            sizes = concurrently(
+            rows = {feed: read_delivery(commit, feed.working_copy, delivery) for feed in FEEDS}
+            concurrently(
                 commit.spark,
-                lambda: merge_customers(commit, customers, delivery).count(),
-                lambda: merge_profiles(commit, customers).count(),
-                lambda: merge_products(commit, products, delivery).count(),
+                partial(stage_dimensions, commit, rows[CUSTOMERS], rows[PRODUCTS], delivery),
+                partial(append_delivery, commit, delivery),
+                *(partial(log_violations, commit, feed, rows[feed], self.rules[feed], [delivery]) for feed in FEEDS),
             )
+
+    def publish(self, delivery: date) -> None:
+        """Publish the dimensions of the delivery just written, and record it as complete with their sizes."""
+        with self.warehouse.commit() as commit:
+            publish_dimensions(commit)
+            sizes = concurrently(commit.spark, *(commit.read(dimension).count for dimension in DIMENSIONS))
             commit.record_progress(COMPLETE, {**commit.progress(COMPLETE, {}), delivery.isoformat(): sizes})
 
     def _split(self, commit: Commit, feed: Feed) -> list[date]:
@@ -82,12 +81,9 @@ class DeliveryLoader:
         pending = self.feeds[feed].where(~F.col("load_date").isin(complete))
         return split_by_delivery(commit, feed.working_copy, drop_duplicates(pending, pending.columns))
 
-    def _log(self, commit: Commit, feed: Feed, delivery: date) -> None:
-        log_violations(commit, feed, read_delivery(commit, feed.working_copy, delivery), self.rules[feed], [delivery])
-
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """A recovery drill: abandon the load inside its last delivery, let a new run finish it, and report each delivery."""
+    """A recovery drill: abandon the load inside its last delivery, let a new run finish, and report each delivery."""
     inputs = Inputs(spark, data_dir)
     feeds, catalog = {feed: inputs.feed(feed) for feed in FEEDS}, inputs.rules()
 
@@ -97,7 +93,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str, warehouse_dir: st
     for delivery in pending[:-1]:
         abandoned.load(delivery)
     if pending:
-        abandoned.write_log_and_facts(pending[-1])
+        abandoned.write(pending[-1])
 
     reopened = Warehouse(spark, abandoned.warehouse.root)
     DeliveryLoader(reopened, feeds, catalog).run()

@@ -42,7 +42,8 @@ def _layer(layer: str, copied: str = "", empty: str = "", kept: bool = False) ->
 
 CREATE_WAREHOUSE_LAYERS_SQL = " UNION ALL ".join(
     [
-        _layer("load_schema", "customer_load product_load sales_load customer_audit", "product_audit sales_audit audit_logs"),
+        _layer("load_schema", "customer_load product_load sales_load customer_audit"),
+        _layer("load_schema", empty="product_audit sales_audit audit_logs"),
         _layer("foreign_schema", "audit_rules", kept=True),
         _layer("sales_mart_stage", empty="dim_customer_stage dim_customer_profile_stage dim_product_stage fact_sales"),
         _layer("sales_mart", "dim_customer dim_customer_profile dim_product", "fact_sales", kept=True),
@@ -50,7 +51,9 @@ CREATE_WAREHOUSE_LAYERS_SQL = " UNION ALL ".join(
     ]
 )
 
-CUSTOMER_FILES_TO_DIMENSION_SQL = published_customers(merged_customers("dim_customer", landed(CUSTOMERS), DELIVERIES[-1]))
+CUSTOMER_FILES_TO_DIMENSION_SQL = published_customers(
+    merged_customers("dim_customer", landed(CUSTOMERS), DELIVERIES[-1])
+)
 
 _SHARED_SKUS = f"SELECT DISTINCT product_id, sku FROM product_load WHERE {shared('product_load', 'sku', 'product_id')}"
 
@@ -61,7 +64,10 @@ _LOADED = {
         _SHARED_SKUS,
     ],
     "customer_audit": [f"FROM {customer_quarantine(f'({CUSTOMER_QUARANTINE_MERGE_SQL})', SHARING_EMAIL)}"],
-    "product_audit": [PRODUCT_QUARANTINE_SQL, f"{_SHARED_SKUS} EXCEPT SELECT product_id, sku FROM ({PRODUCT_QUARANTINE_SQL})"],
+    "product_audit": [
+        PRODUCT_QUARANTINE_SQL,
+        f"{_SHARED_SKUS} EXCEPT SELECT product_id, sku FROM ({PRODUCT_QUARANTINE_SQL})",
+    ],
     "sales_audit": [SALES_QUARANTINE_SQL],
     "dim_customer": [CUSTOMER_SCD2_LOAD_SQL],
     "dim_customer_profile": [CUSTOMER_PROFILE_SCD1_LOAD_SQL],
@@ -76,7 +82,8 @@ WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
 
 
 def _after_delivery(number: int, delivery: date) -> str:
-    logged = (violations(feed, f"(SELECT DISTINCT * FROM {feed} WHERE load_date = '{delivery}')") for feed in FEED_COLUMNS)
+    delivered = {feed: f"(SELECT DISTINCT * FROM {feed} WHERE load_date = '{delivery}')" for feed in FEED_COLUMNS}
+    logged = (violations(feed, rows) for feed, rows in delivered.items())
     return f"""
         SELECT DATE '{delivery}' AS load_date, {" + ".join(_count(f"FROM {rows}") for rows in logged)} AS log_rows,
                (SELECT count(*) FROM lines WHERE load_date = '{delivery}') AS fact_rows,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from starload.model.schema import Table
 from starload.sources.warehouse import Snapshot
@@ -12,16 +12,20 @@ def register_views(snapshot: Snapshot, tables: Iterable[Table]) -> None:
     """Create or replace a view `layer.table` for each table. The views show this snapshot until registered again."""
     for table in tables:
         snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.layer}`")
-        selects = [_select(snapshot, table, location) for location in snapshot.locations(table)]
-        body = " UNION ALL ".join(selects) or f"SELECT {_columns(table, present=())} LIMIT 0"
+        body = " UNION ALL ".join(_selects(snapshot, table))
         snapshot.spark.sql(f"CREATE OR REPLACE VIEW `{table.layer}`.`{table.name}` AS {body}")
 
 
-def _select(snapshot: Snapshot, table: Table, location: str) -> str:
-    # Only adopted data, which lies outside the warehouse, can lack columns.
-    present = table.columns if location.startswith(snapshot.root) else snapshot.spark.read.parquet(location).columns
-    return f"SELECT {_columns(table, present)} FROM parquet.`{location.replace('`', '``')}`"
+def _selects(snapshot: Snapshot, table: Table) -> Iterator[str]:
+    def select(present: Iterable[str]) -> str:
+        return f"SELECT {', '.join(table.select_list(present))}"
 
+    def source(location: str) -> str:
+        return f"FROM parquet.`{location.replace('`', '``')}`"
 
-def _columns(table: Table, present: Iterable[str]) -> str:
-    return ", ".join(table.select_list(present))
+    yield f"({select(())} LIMIT 0)"
+    prefix, locations = f"{snapshot.root}/", snapshot.locations(table)
+    if own := ",".join(location.removeprefix(prefix) for location in locations if location.startswith(prefix)):
+        yield f"{select(table.columns)} {source(prefix + '{' + own + '}')}"
+    for adopted in (location for location in locations if not location.startswith(prefix)):
+        yield f"{select(snapshot.spark.read.parquet(adopted).columns)} {source(adopted)}"

@@ -29,8 +29,13 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end:
     )
 
 
+def in_read_order(lines: DataFrame) -> DataFrame:
+    """Note the order in which `read_lines` read each block. Call it before any shuffle, on a batch or micro-batch."""
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
+
+
 def records_of(lines: DataFrame, line_end: str = "\n", max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """(source_file, record_no, record_text) of whole files that `read_lines` read. The header is record 1."""
+    """(source_file, record_no, record_text) from the lines of whole files, `in_read_order`. The header is record 1."""
     placed = _place_in_records(lines)
     is_whole = F.col("starts") & (F.col("toggles") == 0)
     whole = placed.where(is_whole).select(*RECORD, F.col("line").alias("record_text"))
@@ -46,13 +51,13 @@ def records_of(lines: DataFrame, line_end: str = "\n", max_record_bytes: int = M
 
 def _place_in_records(lines: DataFrame) -> DataFrame:
     """Add each line's `record_no`, whether it `starts` that record, and whether it `toggles` the quoting."""
-    in_block = Window.partitionBy(*BLOCK).orderBy("_read_order")
+    in_block = Window.partitionBy(*BLOCK).orderBy("read_order")
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     counted = materialize(
-        lines.withColumns({"_read_order": F.monotonically_increasing_id(), "toggles": quotes % 2})
+        lines.withColumn("toggles", quotes % 2)
         .withColumns({"line_no": F.row_number().over(in_block), "even": _sum_before("toggles", in_block) % 2 == 0})
         .withColumn("even_lines", F.count_if("even").over(in_block))
-        .drop("_read_order")
+        .drop("read_order")
     )
 
     # In a block that opens inside a quoted field, the odd lines start records instead of the even ones.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -60,8 +61,9 @@ class Snapshot:
         newest_first = dict.fromkeys(folder["batch"] for folder in reversed(self._folders(table)))
         return list(reversed(newest_first))
 
-    def partitions(self, table: Table) -> list[str]:
-        return sorted({folder["partition"] for folder in self._folders(table)} - {None})
+    def partitions(self, table: Table) -> dict[str, int]:
+        """The table's partition labels in order, each with its number of folders."""
+        return Counter(sorted(folder["partition"] for folder in self._folders(table) if folder["partition"]))
 
     def progress(self, name: str, default: Any = None) -> Any:
         """What a job noted under `name` with `Commit.record_progress`."""
@@ -186,6 +188,17 @@ class Warehouse(Snapshot):
         """Make an earlier snapshot current again, as a new version."""
         self._save(self._load(version))
 
+    def expired_folders(self, keep_from: int) -> list[str]:
+        """The folders that only snapshots before version `keep_from` use. Deleting them is left to the caller."""
+
+        def paths(versions: range) -> set[str]:
+            tables = (table for version in versions for table in self._load(version)["tables"].values())
+            return {folder["path"] for table in tables for folder in table["folders"] if "path" in folder}
+
+        keep_from = min(keep_from, self.version)
+        expired = paths(range(keep_from)) - paths(range(keep_from, self.version + 1))
+        return [f"{self.root}/{path}" for path in sorted(expired)]
+
     def _load(self, version: int) -> dict[str, Any]:
         if version == 0:
             return {"tables": {}, "progress": {}}

@@ -12,20 +12,22 @@ from starload.model.retail import SALES
 from starload.model.schema import Feed
 from starload.operators.frames import union_all
 from starload.plans.landing.files import FILE_REGISTER, land_records
-from starload.sources.csv_files import read_lines, records_of
+from starload.sources.csv_files import in_read_order, read_lines, records_of
 from starload.sources.inputs import file_stream
 from starload.sources.warehouse import Commit, Snapshot, Warehouse
 from starload.streaming.flow import Flow
 
 
-def landing_flow(warehouse: Warehouse, feed: Feed, inbox: str, load_date: date | None = None, line_end: str = "\n") -> Flow:
+def landing_flow(
+    warehouse: Warehouse, feed: Feed, inbox: str, load_date: date | None = None, line_end: str = "\n"
+) -> Flow:
     """Land the files that appear in `inbox`, under `load_date` or else the day they are seen.
 
     Senders must put a file in place whole, by renaming it. A file with a bad record is refused and lands nothing.
     """
 
     def land(commit: Commit, lines: DataFrame) -> None:
-        land_records(commit, feed, records_of(lines, line_end), load_date or date.today())
+        land_records(commit, feed, records_of(in_read_order(lines), line_end), load_date or date.today())
 
     return Flow(f"{feed.subject}_files", warehouse, read_lines(file_stream(warehouse.spark), inbox, line_end), land)
 
@@ -36,5 +38,9 @@ def sales_file_totals(snapshot: Snapshot) -> DataFrame:
     return (
         union_all([snapshot.read(FILE_REGISTER, batch=SALES.name), landed])
         .groupBy("source_file")
-        .agg(F.max("status").alias("status"), F.count("row").alias("rows_landed"), money_total("value").alias("sales_value"))
+        .agg(
+            F.max("status").alias("status"),
+            F.count("row").alias("rows_landed"),
+            money_total("value").alias("sales_value"),
+        )
     )

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.frames import cached
 from starload.sources.warehouse import Commit, Warehouse
 
 # State that never expires must not live on the heap. These apply unless the session has made its own choice.
+STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,8 +52,8 @@ class Flow:
             # The rows are in the warehouse already, but stateful operators still have to see them.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch) as rows, self.warehouse.commit() as commit:
-            self.apply(commit, rows)
+        with self.warehouse.commit() as commit:
+            self.apply(commit, batch)
             commit.record_progress(last_batch, number)
 
 
@@ -63,7 +64,8 @@ def first_arrivals(stream: DataFrame, compared: Sequence[str], arrival: str) ->
     touches it, and the group is new if all its sightings carry one batch's timestamp.
     """
     stamped = stream.withColumn("_seen", F.current_timestamp())
-    sightings = stamped.groupBy(*compared).agg(F.min(arrival).alias(arrival), (F.min("_seen") == F.max("_seen")).alias("_new"))
+    is_new = F.min("_seen") == F.max("_seen")
+    sightings = stamped.groupBy(*compared).agg(F.min(arrival).alias(arrival), is_new.alias("_new"))
     return sightings.where("_new").drop("_new")
 
 

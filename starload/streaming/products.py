@@ -16,7 +16,9 @@ from starload.streaming.keyed import KeyedView
 
 PRICE_POINTS = Table(LIVE_LAYER, "price_points", PRODUCTS.delivered.pick(*PRODUCTS.key, "created_time", "price"))
 LIVE_PRICES = Table(
-    LIVE_LAYER, "product_prices", (*PRODUCTS.delivered.pick(*PRODUCTS.key, "price", "last_price"), timestamp("price_since"))
+    LIVE_LAYER,
+    "product_prices",
+    (*PRODUCTS.delivered.pick(*PRODUCTS.key, "price", "last_price"), timestamp("price_since")),
 )
 
 

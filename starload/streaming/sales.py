@@ -1,4 +1,4 @@
-"""Streams of sale lines. Spark's state store remembers every line, so one that is sent again is dropped however late."""
+"""Streams of sale lines. Spark's state store remembers every line, so one sent again is dropped however late."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from starload.functions.dates import day_of, hour_of, month_label
 from starload.functions.measures import line_measures, margin, money_total, sales_value, total
 from starload.model.retail import FACT_SALES, LIVE_LAYER, SALES
 from starload.model.schema import Table, bigint, money, timestamp
-from starload.operators.frames import union_all
+from starload.operators.frames import cached, union_all
 from starload.plans.facts.sales import append_facts, as_facts
 from starload.plans.upserts import rewrite_touched
 from starload.sources.inputs import Inputs
@@ -33,7 +33,8 @@ def stream_sales_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep lines, units, sales and margin per hour of sale current while lines stream in."""
-    return hourly_flow(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).stream(SALES)).drain().read(HOURLY_SALES)
+    sales = Inputs(spark, data_dir).stream(SALES)
+    return hourly_flow(Warehouse(spark, warehouse_dir), sales).drain().read(HOURLY_SALES)
 
 
 def fact_flow(warehouse: Warehouse, sales: DataFrame) -> Flow:
@@ -57,12 +58,13 @@ def hourly_flow(warehouse: Warehouse, sales: DataFrame) -> Flow:
     )
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        rewrite_touched(commit, HOURLY_SALES, month_label(day_of("hour_start")), batch, _add_up)
+        with cached(_add_up(batch)) as hours:
+            rewrite_touched(commit, HOURLY_SALES, month_label(day_of("hour_start")), hours, _add_up)
 
     return Flow("hourly_sales", warehouse, increments, add)
 
 
-def _add_up(stored: DataFrame, increments: DataFrame) -> DataFrame:
+def _add_up(*parts: DataFrame) -> DataFrame:
     counts = (total(name).alias(name) for name in ("line_count", "units"))
     amounts = (money_total(name).alias(name) for name in ("sales_value", "margin"))
-    return union_all([stored, increments]).groupBy("hour_start").agg(*counts, *amounts)
+    return union_all(parts).groupBy("hour_start").agg(*counts, *amounts)

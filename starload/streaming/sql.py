@@ -1,10 +1,22 @@
 """The final results of the streams in DuckDB SQL, as batch queries over all rows."""
 
 from starload.plans.dimensions.sql import rebuilt_history
-from starload.plans.sql import LINES, MARGIN, PRICE_POINTS, PROFILE, VALUE, greatest, money, units, violations, with_address
+from starload.plans.sql import (
+    LINES,
+    MARGIN,
+    PRICE_POINTS,
+    PROFILE,
+    VALUE,
+    greatest,
+    money,
+    units,
+    violations,
+    with_address,
+)
 
 STREAM_CUSTOMER_AUDIT_SQL = f"""
-SELECT customer_id, audit_rule_id, count(*) AS violations, min(created_time) AS first_time, max(created_time) AS last_time
+SELECT customer_id, audit_rule_id, count(*) AS violations,
+       min(created_time) AS first_time, max(created_time) AS last_time
 FROM {violations("customer_load")} GROUP BY ALL
 """
 
@@ -18,7 +30,9 @@ WHERE customer_id IS NOT NULL {greatest("customer_id", f"created_time, {PROFILE}
 
 STREAM_EMAIL_CONFLICTS_SQL = """
 SELECT email, count(*) AS holders, list_sort(list(first_time))[2] AS conflict_since
-FROM (SELECT email, customer_id, min(created_time) AS first_time FROM customer_load WHERE email IS NOT NULL GROUP BY ALL)
+FROM (
+    SELECT email, customer_id, min(created_time) AS first_time FROM customer_load WHERE email IS NOT NULL GROUP BY ALL
+)
 GROUP BY email HAVING holders > 1
 """
 

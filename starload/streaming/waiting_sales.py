@@ -50,7 +50,8 @@ def _release(commit: Commit, batch: DataFrame) -> None:
     bucket = key_bucket(commit, CUSTOMERS.key)
     named = batch.where(F.col("customer_id").isNotNull())
     touched = partitions_of(named, bucket)
-    newcomers = _ids(named.where("NOT is_sale")).join(commit.read(KNOWN_CUSTOMERS, partitions=touched), "customer_id", "left_anti")
+    known_before = commit.read(KNOWN_CUSTOMERS, partitions=touched)
+    newcomers = _ids(named.where("NOT is_sale")).join(known_before, "customer_id", "left_anti")
     concurrently(
         commit.spark,
         lambda: append_partitions(commit, KNOWN_CUSTOMERS, bucket, newcomers),
