@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starload.operators.frames import literal_rows
 
 MAX_BROADCAST_FILES = 1_000_000
+MIN_ROWS_PER_TASK = 20_000
 
 
 def number_rows(written: DataFrame, column: str, after: int = 0, order: Sequence[str] = ()) -> DataFrame:
@@ -31,4 +32,6 @@ def number_rows(written: DataFrame, column: str, after: int = 0, order: Sequence
     if len(sizes) <= MAX_BROADCAST_FILES:
         by_file = F.broadcast(by_file)
     numbered = placed.join(by_file, "_file").withColumn(column, F.col("_offset") + F.col("_index") + 1)
-    return numbered.drop("_file", "_index", "_offset")
+    # Many small files would otherwise make as many small tasks, and each of those its own small output files.
+    tasks = 1 + sum(size["count"] for size in sizes) // MIN_ROWS_PER_TASK
+    return numbered.drop("_file", "_index", "_offset").coalesce(tasks)

@@ -19,6 +19,7 @@ from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Snapshot, Warehouse
 
 FACT_STAGE = STAGES[FACT_SALES]
+BACKLOG = "backlog"
 
 
 def sales_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -48,6 +49,17 @@ def append_delivery(commit: Commit, delivery: date) -> DataFrame:
     return append_facts(commit, read_delivery(commit, FACT_STAGE, delivery), delivery.isoformat())
 
 
+def append_backlog(commit: Commit, lines: DataFrame) -> DataFrame:
+    """Append as one batch what is new among `lines`, which are distinct and were written with a partition per delivery.
+
+    On a first load all of them are new, so they are numbered where they lie and need no staging.
+    """
+    if not commit.locations(FACT_SALES):
+        return append_facts(commit, as_facts(lines), BACKLOG)
+    stage_new_lines(commit, lines)
+    return append_facts(commit, commit.read(FACT_STAGE), BACKLOG)
+
+
 def append_facts(commit: Commit, staged: DataFrame, batch: str, table: Table = FACT_SALES) -> DataFrame:
     """Number staged lines on from the stored maximum, the files of earlier deliveries first, and append them."""
     numbered = number_rows(staged, "sales_line_number", after=_last_line_number(commit, table), order=["load_date"])

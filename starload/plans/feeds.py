@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ from starload.operators.frames import union_all
 from starload.sources.inputs import Inputs
 
 
+def by_feed(results: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The results for several feeds as one table, with the feed's name as its first column."""
+    return union_all(rows.select(F.lit(feed.name).alias("feed"), "*") for feed, rows in results.items())
+
+
 def delivery_dates(*feeds: DataFrame) -> list[date]:
     """The days on which any of the feeds was delivered, ascending."""
     days = union_all(rows.select("load_date") for rows in feeds).distinct()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from statistics import NormalDist
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import none_null
@@ -16,51 +17,49 @@ from starload.plans.reports.prices import with_list_price
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 
+SIGNALS = ("price", "cost", "quantity")
+
 # A group's norm is mixed with this many lines' worth of the overall norm, so a few lines cannot set their own.
-PRIOR_LINES = 5
+PRIOR_LINES = 2
 
 # What this share of all lines does is usual. Quartiles would miss a customary discount, as most lines sell at list.
 USUAL_TAIL = 0.01
 
-# The least spread, in natural logarithms, for signals that hardly vary at all.
-MIN_SPREAD = 0.15
+# The least spread, in log points, for signals that hardly vary at all.
+MIN_SPREAD = 15.0
 
-QUANTILE_ACCURACY = 1_000
 ALARM_SCORE = 4.0
 
 
+class Norm(NamedTuple):
+    centre: Column | float
+    spread: Column | float
+
+
 def sales_anomaly_scores(spark: SparkSession, data_dir: str, alarm: float = ALARM_SCORE) -> DataFrame:
     """Score each valid sale line by its most unusual signal, which `reason` names.
 
     Its 'price' against the list price in force and its 'cost' against its price are compared with its product's other
     lines. Its 'quantity' is compared with what product and customer together lead one to expect, so a wholesaler's
-    habits raise no alarm. A score is the distance from the median in robust standard deviations of the logarithm.
-    `is_anomaly` marks scores from `alarm` up.
+    habits raise no alarm. A score counts standard deviations of the logarithm, and `is_anomaly` marks those from
+    `alarm` up.
     """
     inputs = Inputs(spark, data_dir)
-    lines = materialize(with_list_price(inputs, inputs.feed(SALES).where(_is_valid()), SALES.columns))
-
-    price, quantity = F.ln(F.abs("unit_price")), F.ln(F.abs(F.col("quantity").cast("double")))
-    signals = {"price": price - F.ln("list_price"), "cost": F.ln("unit_cost") - price, "quantity": quantity}
-    found = lines.agg(*(_quantiles(signal, USUAL_TAIL) for signal in signals.values())).first()
-    overall = {name: quantiles or [0.0, 0.0, 0.0] for name, quantiles in zip(signals, found)}
-
-    of_product = lines.groupBy(*SOLD_PRODUCT).agg(
-        *(_norm(signal, overall[name]).alias(f"usual_{name}") for name, signal in signals.items())
-    )
-    of_customer = lines.groupBy("customer_id").agg(_norm(quantity, overall["quantity"]).alias("habit"))
-    normed = HotKeys.of(lines, CUSTOMERS.key).join(HotKeys.of(lines, SOLD_PRODUCT).join(lines, of_product), of_customer)
-    for_both = F.struct(
-        (F.col("usual_quantity.centre") + F.col("habit.centre") - overall["quantity"][1]).alias("centre"),
-        F.greatest("usual_quantity.spread", "habit.spread").alias("spread"),
-    )
-
-    def distance(name: str) -> Column:
-        usual = for_both if name == "quantity" else F.col(f"usual_{name}")
-        score = F.abs(signals[name] - usual["centre"]) / usual["spread"]
-        return F.struct(score.alias("anomaly_score"), F.lit(name).alias("reason"))
-
-    scored = normed.withColumn("worst", F.greatest(*map(distance, signals)))
+    lines = materialize(_with_signals(with_list_price(inputs, inputs.feed(SALES).where(_is_valid()), SALES.columns)))
+    overall = _overall_norms(lines)
+
+    summed = HotKeys.of(lines, SOLD_PRODUCT).join(lines, _sums(lines, SOLD_PRODUCT, SIGNALS, "product"))
+    summed = HotKeys.of(lines, CUSTOMERS.key).join(summed, _sums(lines, CUSTOMERS.key, ["quantity"], "customer"))
+    norms = {signal: _norm_of_others("product", signal, overall[signal]) for signal in SIGNALS}
+    usual, habit = norms["quantity"], _norm_of_others("customer", "quantity", overall["quantity"])
+    expected = usual.centre + habit.centre - overall["quantity"].centre
+    norms["quantity"] = Norm(expected, F.greatest(usual.spread, habit.spread))
+
+    def distance(signal: str) -> Column:
+        score = F.abs(F.col("signals")[signal] - norms[signal].centre) / norms[signal].spread
+        return F.struct(score.alias("anomaly_score"), F.lit(signal).alias("reason"))
+
+    scored = summed.withColumn("worst", F.greatest(*map(distance, SIGNALS)))
     is_anomaly = (F.col("worst.anomaly_score") >= alarm).alias("is_anomaly")
     return scored.select(*SALES.columns, "list_price", "worst.*", is_anomaly)
 
@@ -71,17 +70,43 @@ def _is_valid() -> Column:
     return none_null([*FEED_CONSTRAINTS[SALES].required, *SOLD_PRODUCT]) & sound
 
 
-def _quantiles(signal: Column, tail: float) -> Column:
-    return F.percentile_approx(signal, [tail, 0.5, 1 - tail], QUANTILE_ACCURACY)
+def _with_signals(lines: DataFrame) -> DataFrame:
+    """Add the struct `signals` in whole log points (hundredths of a natural logarithm), which sum exactly."""
+    price = F.ln(F.abs("unit_price"))
+    logs = (price - F.ln("list_price"), F.ln("unit_cost") - price, F.ln(F.abs(F.col("quantity").cast("double"))))
+    points = (F.rint(100 * log).cast("bigint").alias(signal) for signal, log in zip(SIGNALS, logs))
+    return lines.withColumn("signals", F.struct(*points))
+
+
+def _overall_norms(lines: DataFrame) -> dict[str, Norm]:
+    """Each signal's median and a spread from its tails, read off a histogram of a few thousand log points at most."""
+    histogram = lines.select("signals.*").unpivot([], SIGNALS, "signal", "value").dropna().groupBy("signal", "value")
+    of_signal = Window.partitionBy("signal")
+    share = F.sum("count").over(of_signal.orderBy("value")) / F.sum("count").over(of_signal)
+    quantiles = (F.min(F.when(F.col("share") >= rank, F.col("value"))) for rank in (USUAL_TAIL, 0.5, 1 - USUAL_TAIL))
+    found = histogram.count().withColumn("share", share).groupBy("signal").agg(*quantiles)
+
+    norms = dict.fromkeys(SIGNALS, Norm(0.0, MIN_SPREAD))
+    for signal, low, median, high in found.collect():
+        spread = max(median - low, high - median) / NormalDist().inv_cdf(1 - USUAL_TAIL)
+        norms[signal] = Norm(float(median), max(spread, MIN_SPREAD))
+    return norms
+
+
+def _sums(lines: DataFrame, key: Sequence[str], signals: Sequence[str], group: str) -> DataFrame:
+    """Per key, a struct `<group>_<signal>` of each signal's count, sum and sum of squares."""
+
+    def sums(value: Column) -> Column:
+        return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
+
+    return lines.groupBy(*key).agg(*(sums(F.col("signals")[name]).alias(f"{group}_{name}") for name in signals))
 
 
-def _norm(signal: Column, overall: Sequence[float]) -> Column:
-    """An aggregate: the group's usual `centre` and `spread`, given the signal's quantiles over all lines."""
-    deviations = NormalDist().inv_cdf
-    low, median, high = overall
-    own, weight = _quantiles(signal, 0.25), F.count(signal) / (F.count(signal) + PRIOR_LINES)
-    centre = weight * own[1] + (1 - weight) * median
+def _norm_of_others(group: str, signal: str, overall: Norm) -> Norm:
+    """The norm of the group's other lines. A line is left out of its own, so that it cannot make itself look usual."""
+    sums, own = F.col(f"{group}_{signal}"), F.col("signals")[signal]
+    weight = sums["n"] - 1 + PRIOR_LINES
+    centre = (sums["sum"] - own + PRIOR_LINES * overall.centre) / weight
+    variance = (sums["squares"] - own**2 + PRIOR_LINES * overall.centre**2) / weight - centre**2
     # A group may vary more than lines do in general, but a uniform past does not make every deviation an alarm.
-    general = max(median - low, high - median) / deviations(1 - USUAL_TAIL)
-    spread = F.greatest(weight * (own[2] - own[0]) / (2 * deviations(0.75)), F.lit(max(general, MIN_SPREAD)))
-    return F.struct(centre.alias("centre"), spread.alias("spread"))
+    return Norm(centre, F.sqrt(F.greatest(variance, F.lit(overall.spread**2))))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from decimal import Decimal
 from functools import partial
+from itertools import accumulate, count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,19 +18,20 @@ from starload.model.retail import FEEDS
 from starload.model.schema import Feed, Field
 from starload.operators.frames import literal_rows, long_form
 from starload.operators.rules import Rule, breaks_any
+from starload.operators.sketches import column_cardinalities
 from starload.plans.parallel import concurrently
 from starload.sources.inputs import Inputs
 
 # A proposed rule may fail at most this share of the rows.
 TOLERANCE = 0.03
 
+# A column with at most about this many distinct values may be a code, and is counted value by value.
+MAX_CODE_VALUES = 1_000
+
 # A value set has at most this many members, each with at least this share of the column's values.
 MAX_SET_SIZE = 16
 MIN_MEMBER_SHARE = 0.01
 
-# Only columns with about this many distinct values or fewer are counted value by value.
-MAX_COUNTED_VALUES = 1_000
-
 # A range covers all but this share of the values at either end, before it is widened to plain numbers.
 RANGE_TAIL = 0.005
 
@@ -60,86 +62,87 @@ def audit_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_rules(rows: DataFrame, feed: Feed, present: Sequence[Rule]) -> list[tuple]:
-    """The proposals for one feed, at most two per column, from three scans that return a few numbers per column."""
-    size, profiles = _profile(rows, feed)
-    members = _common_values(rows, feed, profiles)
-    candidates = [
-        candidate
-        for field in feed.fields
-        if profiles[field.name].filled
-        for candidate in _candidates(field, size, profiles[field.name], members.get(field.name, {}))
-    ]
-    if not candidates:
-        return []
-
+    """The proposals for one feed, at most two per column, from three scans of it."""
+    histograms = _histograms(rows, feed)
+    candidates = [candidate for field in feed.fields for candidate in _candidates(field, histograms[field.name])]
     tests = [F.expr(candidate.condition) for candidate in candidates]
     trials = rows.withColumn("_known", breaks_any(present)).agg(
-        *(F.struct(F.count_if(test), F.count_if(test & ~F.col("_known"))) for test in tests)
+        F.count("*"), *(F.struct(F.count_if(test), F.count_if(test & ~F.col("_known"))) for test in tests)
     )
-    taken = {rule.id.lower() for rule in present}
-    numbers = range(1, len(taken) + len(candidates) + 1)
-    free_ids = (rule_id for number in numbers if (rule_id := f"{feed.rule_prefix}{number:02d}") not in taken)
-    conditions = {rule.condition for rule in present}
+    size, *outcomes = trials.first()
+
+    taken_ids, taken_conditions = {rule.id.lower() for rule in present}, {rule.condition for rule in present}
+    free_ids = (rule_id for number in count(1) if (rule_id := f"{feed.rule_prefix}{number:02d}") not in taken_ids)
     return [
         (next(free_ids), f"{column}_{kind}", description, condition, feed.name, column, kind, size, failed, newly)
-        for (column, kind, condition, description), (failed, newly) in zip(candidates, trials.first())
-        if failed <= TOLERANCE * size and (newly or not failed) and condition not in conditions
+        for (column, kind, condition, description), (failed, newly) in zip(candidates, outcomes)
+        if failed <= TOLERANCE * size and (newly or not failed) and condition not in taken_conditions
     ]
 
 
-def _profile(rows: DataFrame, feed: Feed) -> tuple[int, dict[str, Row]]:
-    """The number of rows, and per column its filled rows, distinct values and the quantiles at both tails."""
-
-    def summary(field: Field):
-        value = F.col(field.name)
-        if isinstance(field.dtype, T.NumericType):
-            number = value.cast("double")
-        else:
-            number = (F.lit(None) if field.dtype == T.StringType() else F.year(value.cast("date"))).cast("double")
-        return F.struct(
-            F.count(value).alias("filled"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value))).alias("distinct"),
-            F.percentile_approx(number, [RANGE_TAIL, 1 - RANGE_TAIL], 2_000).alias("tails"),
-        )
-
-    size, *summaries = rows.agg(F.count("*"), *map(summary, feed.fields)).first()
-    return size, dict(zip(feed.columns, summaries))
-
-
-def _common_values(rows: DataFrame, feed: Feed, profiles: dict[str, Row]) -> dict[str, dict[str, int]]:
-    """Per code-like column, the rows of each value that is common enough for a set: at most 1 / its least share."""
-    least_rows = {
-        field.name: max(2.0, MIN_MEMBER_SHARE * profiles[field.name].filled)
-        for field in feed.fields
-        if field.dtype in (T.StringType(), T.IntegerType()) and profiles[field.name].distinct <= MAX_COUNTED_VALUES
-    }
-    members: dict[str, dict[str, int]] = {name: {} for name in least_rows}
-    if least_rows:
-        floor = F.map_from_arrays(F.lit(list(least_rows)), F.lit(list(least_rows.values())))[F.col("column_name")]
-        counted = long_form(rows, list(least_rows)).dropna().groupBy("column_name", "value").count()
-        for name, value, count in counted.where(F.col("count") >= floor).collect():
-            members[name][value] = count
-    return members
-
-
-def _candidates(field: Field, size: int, profile: Row, members: dict[str, int]) -> Iterator[Candidate]:
+def _histograms(rows: DataFrame, feed: Feed) -> dict[str, Counter]:
+    """Per column, the rows in each of its bins, as text, with the nulls under None. No column has many bins."""
+    cardinalities = column_cardinalities(rows, feed.columns)
+    codes = {row.column_name for row in cardinalities.collect() if row.distinct_estimate <= MAX_CODE_VALUES}
+    binned = rows.withColumns({field.name: _bin(field, field.name in codes) for field in feed.fields})
+    histograms = defaultdict(Counter)
+    for name, value, size in long_form(binned, feed.columns).groupBy("column_name", "value").count().collect():
+        histograms[name][value] = size
+    return histograms
+
+
+def _bin(field: Field, is_code: bool) -> Column:
+    """A time's year, a code itself, any other number to three significant digits, and for free text one bin."""
+    value = F.col(field.name)
+    if _is_temporal(field):
+        return F.year(value.cast("date"))
+    if is_code:
+        return value
+    if field.dtype == T.StringType():
+        return F.when(value.isNotNull(), "text")
+    unit = F.pow(10, F.floor(F.log10(F.greatest(F.abs(value.cast("double")), F.lit(100)))) - 2)
+    return (F.round(value / unit) * unit).cast("bigint")
+
+
+def _candidates(field: Field, histogram: Counter) -> Iterator[Candidate]:
     name = field.name
-    if profile.filled >= (1 - TOLERANCE) * size:
-        yield Candidate(name, "required", f"{name} IS NULL", f"The {name} is missing.")
+    filled = Counter({value: rows for value, rows in histogram.items() if value is not None})
+    if not filled:
+        return
+    yield Candidate(name, "required", f"{name} IS NULL", f"The {name} is missing.")
 
-    if len(members) <= MAX_SET_SIZE and sum(members.values()) >= (1 - TOLERANCE) * profile.filled:
-        allowed = OneOf(tuple(sorted(members if field.dtype == T.StringType() else map(int, members))))
-        yield Candidate(name, "value_set", allowed.broken_by(name), f"The {name} is none of its usual values.")
-    elif profile.tails and isinstance(field.dtype, T.NumericType):
-        usual = _plain_range(*profile.tails)
-        yield Candidate(name, "range", usual.broken_by(name), f"The {name} lies outside {usual.low} to {usual.high}.")
-    elif profile.tails:
+    if _is_temporal(field):
         # Times move on, so only their lower end makes a lasting rule.
-        year = int(profile.tails[0])
+        year = int(_quantile(filled, RANGE_TAIL))
         yield Candidate(name, "range", f"year({name}) < {year}", f"The {name} lies before {year}.")
+    elif allowed := _value_set(field, filled):
+        yield Candidate(name, "value_set", allowed.broken_by(name), f"The {name} is none of its usual values.")
+    elif field.dtype != T.StringType():
+        usual = _plain_range(_quantile(filled, RANGE_TAIL), _quantile(filled, 1 - RANGE_TAIL))
+        yield Candidate(name, "range", usual.broken_by(name), f"The {name} lies outside {usual.low} to {usual.high}.")
+
+
+def _value_set(field: Field, filled: Counter) -> OneOf | None:
+    """The common values of a text or integer column, if they are a choice among few that nearly every row keeps to."""
+    parse = {T.StringType(): str, T.IntegerType(): int}.get(field.dtype)
+    members = Counter({value: rows for value, rows in filled.items() if rows >= MIN_MEMBER_SHARE * filled.total()})
+    if parse and 2 <= len(members) <= MAX_SET_SIZE and members.total() >= (1 - TOLERANCE) * filled.total():
+        return OneOf(tuple(sorted(map(parse, members))))
+    return None
+
+
+def _quantile(filled: Counter, share: float) -> float:
+    in_order = sorted(filled, key=float)
+    so_far = accumulate(filled[value] for value in in_order)
+    wanted = share * filled.total()
+    return next(float(value) for value, rows in zip(in_order, so_far) if rows >= wanted)
 
 
 def _plain_range(low: float, high: float) -> Between:
-    """Widen to whole multiples of the span's leading decimal place, so that 312 to 787 becomes 300 to 800."""
-    step = 10 ** max(0, Decimal(high - low).adjusted())
+    """Widen to the leading decimal place of the larger end, so that 312 to 787 becomes 300 to 800."""
+    step = 10 ** (len(str(int(max(abs(low), abs(high))))) - 1)
     return Between(math.floor(low / step) * step, math.ceil(high / step) * step)
+
+
+def _is_temporal(field: Field) -> bool:
+    return field.dtype in (T.DateType(), T.TimestampNTZType())

@@ -10,13 +10,14 @@ from starload.functions.dates import day_of
 from starload.functions.measures import total
 from starload.model.retail import FEEDS
 from starload.operators.frames import literal_rows, long_form, union_all
+from starload.plans.feeds import by_feed
 from starload.sources.inputs import Inputs
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed column: its nulls, distinct values and commonest value's rows; for text, blanks and greatest length."""
     inputs = Inputs(spark, data_dir)
-    cells = union_all(long_form(inputs.feed(feed), feed.columns).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+    cells = by_feed({feed: long_form(inputs.feed(feed), feed.columns) for feed in FEEDS})
     frequencies = cells.groupBy("feed", "column_name", "value").agg(F.count("*").alias("rows"))
     declared = literal_rows(
         spark,
@@ -45,7 +46,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     delay = F.datediff("load_date", day_of("created_time")).alias("delay")
-    delays = union_all(inputs.feed(feed).select(F.lit(feed.name).alias("feed"), "load_date", delay) for feed in FEEDS)
+    delays = by_feed({feed: inputs.feed(feed).select("load_date", delay) for feed in FEEDS})
 
     dated_rows = F.sum(F.when(F.col("delay").isNotNull(), F.col("count")))
     delivery = Window.partitionBy("feed", "load_date")

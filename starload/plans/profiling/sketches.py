@@ -1,26 +1,29 @@
-"""Estimates from summaries of fixed size. Tasks exchange only the summaries, never the values."""
+"""Estimates for feeds too large to profile exactly."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import none_null
 from starload.functions.dates import day_of
-from starload.functions.measures import sales_value
+from starload.functions.measures import LINE_MONEY, sales_value
 from starload.model.retail import CUSTOMERS, FEEDS, MART_LAYER, SALES
-from starload.model.schema import Feed, Table, bigint, binary, day
-from starload.operators.frames import long_form, union_all
+from starload.model.schema import Table, bigint, binary, day
+from starload.operators.sketches import (
+    column_cardinalities,
+    distinct_sketch,
+    frequent_values,
+    integer_quantiles,
+    merged_estimate,
+)
+from starload.plans.feeds import by_feed
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Warehouse
 
-# HyperLogLog with 2**14 registers: at most 16 KB, and a standard error of 0.8%.
-REGISTER_BITS = 14
-
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 5_000
 PERCENTS = (1, 25, 50, 75, 99)
 
 # The columns that joins and uniqueness checks shuffle by.
@@ -32,93 +35,37 @@ DAILY_BUYERS = Table(MART_LAYER, "daily_buyer_sketches", (day("day"), bigint("ro
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct non-null values of every feed column, from one scan of each feed."""
     inputs = Inputs(spark, data_dir)
-    return union_all(_cardinalities(inputs.feed(feed), feed) for feed in FEEDS)
+    return by_feed({feed: column_cardinalities(inputs.feed(feed), feed.columns) for feed in FEEDS})
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate buyers per day, month, quarter and year from those alone."""
     sales = Inputs(spark, data_dir).feed(SALES).where(none_null(["customer_id", "sales_timestamp"]))
     daily = sales.groupBy(day_of("sales_timestamp").alias("day")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("customer_id"), REGISTER_BITS).alias("buyers")
+        F.count("*").alias("row_count"), distinct_sketch("customer_id").alias("buyers")
     )
     with Warehouse(spark, warehouse_dir).commit() as commit:
         return buyers_by_period(commit.replace(DAILY_BUYERS, daily))
 
 
-def buyers_by_period(daily: DataFrame) -> DataFrame:
-    """Merge stored daily sketches, so that a customer who buys on several days of a period counts once."""
-    starts = {"day": F.col("day"), **{grain: F.trunc("day", grain) for grain in ("month", "quarter", "year")}}
-    periods = daily.withColumns(starts).unpivot(["row_count", "buyers"], list(starts), "grain", "period_start")
-    return periods.groupBy("grain", "period_start").agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate")
-    )
-
-
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Estimate quantiles of the sale lines' values in each delivery. Every estimate is a value that occurs.
-
-    The sketch holds doubles, which lose the cents of very large values, so a second scan fetches the exact ones.
-    """
-    sales = Inputs(spark, data_dir).feed(SALES)
-    values = sales.select("load_date", sales_value().alias("value")).where(F.col("value").isNotNull())
-    values = values.withColumn("roughly", F.col("value").cast("double"))
-    quantiles = F.percentile_approx("roughly", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    sketched = (
-        values.groupBy("load_date")
-        .agg(F.count("*").alias("value_count"), F.lit(list(percents)).alias("pct"), quantiles.alias("roughly"))
-        .select("load_date", "value_count", F.inline(F.arrays_zip("pct", "roughly")))
-    )
-    # The broadcast has one row per delivery and percent, however many sales there are.
-    return (
-        values.join(F.broadcast(sketched), ["load_date", "roughly"])
-        .groupBy("load_date", "pct", "value_count")
-        .agg(F.min("value").alias("estimate"))
-    )
+    """Estimate quantiles of the sale lines' values in each delivery. Every estimate is a value that occurs."""
+    in_cents = Inputs(spark, data_dir).feed(SALES).withColumn("cents", (sales_value() * 100).cast("bigint"))
+    quantiles = integer_quantiles(in_cents, ["load_date"], "cents", percents)
+    return quantiles.withColumn("estimate", (F.col("estimate") * Decimal("0.01")).cast(LINE_MONEY))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
-    """Find the values of the shuffle keys that hold at least one in `one_in` of their column's non-null rows.
-
-    A frequent-items summary of 2 * `one_in` counters per column cannot miss such a value. A second scan counts its
-    candidates, so no false one is reported, and neither scan shuffles more than those few values.
-    """
+    """Find the keys and placeholders that hold at least one in `one_in` of their column's non-null rows."""
     inputs = Inputs(spark, data_dir)
-    return union_all(_hot_values(inputs.feed(feed), feed, columns, one_in) for feed, columns in SHUFFLE_KEYS.items())
-
-
-def _cardinalities(rows: DataFrame, feed: Feed) -> DataFrame:
-    def profile(name: str):
-        # Hashing first lets one kind of sketch take any type, and the empty string, which it would ignore.
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), REGISTER_BITS)
-        return F.struct(
-            F.lit(feed.name).alias("feed"),
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("filled_rows"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        )
+    found = by_feed({feed: frequent_values(inputs.feed(feed), keys, one_in) for feed, keys in SHUFFLE_KEYS.items()})
+    return found.withColumnsRenamed({"value": "key_value", "rows": "rows_estimate"})
 
-    return rows.agg(F.array(*map(profile, feed.columns)).alias("profiles")).select(F.inline("profiles"))
 
-
-def _hot_values(rows: DataFrame, feed: Feed, columns: Sequence[str], one_in: int) -> DataFrame:
-    candidates = union_all(
-        rows.where(F.col(name).isNotNull())
-        .freqItems([name], support=0.5 / one_in)
-        .select(F.lit(name).alias("column_name"), F.explode(f"{name}_freqItems").alias("value"))
-        for name in columns
-    )
-    cells = long_form(rows, columns).where(F.col("value").isNotNull())
-    candidates = candidates.withColumn("key_value", F.col("value"))
-    marked = cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
-    # All other values are counted together under a null, so the list of a column is as short as its summary.
-    per_column = (
-        marked.groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("rows_estimate"))
-        .groupBy("column_name")
-        .agg(
-            F.collect_list(F.struct("key_value", "rows_estimate")).alias("counted"),
-            F.sum("rows_estimate").alias("filled_rows"),
-        )
+def buyers_by_period(daily: DataFrame) -> DataFrame:
+    """Merge stored daily sketches, so that a customer who buys on several days of a period counts once."""
+    starts = {"day": F.col("day"), **{grain: F.trunc("day", grain) for grain in ("month", "quarter", "year")}}
+    periods = daily.withColumns(starts).unpivot(["row_count", "buyers"], list(starts), "grain", "period_start")
+    return periods.groupBy("grain", "period_start").agg(
+        F.sum("row_count").alias("row_count"), merged_estimate("buyers").alias("buyers_estimate")
     )
-    counted = per_column.select(F.lit(feed.name).alias("feed"), "column_name", F.inline("counted"), "filled_rows")
-    return counted.where(F.col("key_value").isNotNull() & (F.col("rows_estimate") * one_in >= F.col("filled_rows")))

@@ -22,6 +22,7 @@ from starload.model.retail import (
 from starload.operators.calendar import calendar
 from starload.operators.checks import constraint_violations, incomplete_rows, invalid_values, missing_parents
 from starload.operators.frames import union_all
+from starload.plans.feeds import by_feed
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 from starload.sources.warehouse import Warehouse
@@ -30,13 +31,8 @@ from starload.sources.warehouse import Warehouse
 def invalid_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values outside their column's allowed set or range, how often they came, and from when to when."""
     inputs = Inputs(spark, data_dir)
-    invalid = union_all(
-        invalid_values(inputs.feed(feed), constraints.domains).select(
-            F.lit(feed.name).alias("feed"), "column_name", "bad_value", "load_date"
-        )
-        for feed, constraints in FEED_CONSTRAINTS.items()
-        if constraints.domains
-    )
+    domains = {feed: declared.domains for feed, declared in FEED_CONSTRAINTS.items() if declared.domains}
+    invalid = by_feed({feed: invalid_values(inputs.feed(feed), allowed) for feed, allowed in domains.items()})
     return invalid.groupBy("feed", "column_name", "bad_value").agg(
         F.count("*").alias("row_count"),
         F.min("load_date").alias("first_load_date"),
@@ -47,11 +43,8 @@ def invalid_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_field_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's rows by the required columns that they lack together. Only null is missing."""
     inputs = Inputs(spark, data_dir)
-    gaps = union_all(
-        incomplete_rows(inputs.feed(feed), constraints.required).select(
-            F.lit(feed.name).alias("feed"), "missing_columns"
-        )
-        for feed, constraints in FEED_CONSTRAINTS.items()
+    gaps = by_feed(
+        {feed: incomplete_rows(inputs.feed(feed), declared.required) for feed, declared in FEED_CONSTRAINTS.items()}
     )
     return gaps.groupBy("feed", "missing_columns").agg(F.count("*").alias("row_count"))
 

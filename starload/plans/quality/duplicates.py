@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import total
 from starload.model.retail import CUSTOMERS, FEEDS, PRODUCTS, SALES
 from starload.model.schema import Feed
 from starload.operators.dedup import drop_duplicates
-from starload.operators.frames import union_all
+from starload.plans.feeds import by_feed
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Warehouse
 
@@ -42,16 +42,22 @@ def dedup_product_revisions(
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and delivery: its rows, its distinct rows, and how many of those an earlier delivery had brought."""
     inputs = Inputs(spark, data_dir)
-    return union_all(_count_duplicates(inputs.feed(feed), feed) for feed in FEEDS)
+    return by_feed({feed: _count_duplicates(inputs.feed(feed), feed) for feed in FEEDS})
 
 
-def remove_duplicates(commit: Commit, feed: Feed, rows: DataFrame, compared: Sequence[str] | None = None) -> DataFrame:
+def remove_duplicates(
+    commit: Commit,
+    feed: Feed,
+    rows: DataFrame,
+    compared: Sequence[str] | None = None,
+    partition_by: Column | None = None,
+) -> DataFrame:
     """Replace the feed's working copy with one row per value of `compared` (default: all feed columns).
 
     The number of rows removed is logged, and kept in the warehouse as progress `duplicates_removed/<feed>`.
     """
     distinct = drop_duplicates(rows.select(*feed.delivered.columns), compared or feed.columns)
-    kept = commit.replace(feed.working_copy, distinct)
+    kept = commit.replace(feed.working_copy, distinct, partition_by=partition_by)
     removed = kept.agg(total(F.col("copies") - 1)).first()[0]
     commit.record_progress(f"duplicates_removed/{feed.name}", removed)
     log.info("removed %d repeated rows from %s", removed, feed.name)
@@ -74,11 +80,6 @@ def _count_duplicates(rows: DataFrame, feed: Feed) -> DataFrame:
         .agg(F.count("*").alias("rows_kept"), F.count_if(F.col("earlier") > 0).alias("rows_seen_before"))
     )
     delivered = rows.groupBy("load_date").agg(F.count("*").alias("rows_in"))
-    return delivered.join(distinct, "load_date").select(
-        F.lit(feed.name).alias("feed"),
-        "load_date",
-        "rows_in",
-        "rows_kept",
-        (F.col("rows_in") - F.col("rows_kept")).alias("rows_removed"),
-        "rows_seen_before",
-    )
+    removed = (F.col("rows_in") - F.col("rows_kept")).alias("rows_removed")
+    counts = delivered.join(distinct, "load_date")
+    return counts.select("load_date", "rows_in", "rows_kept", removed, "rows_seen_before")

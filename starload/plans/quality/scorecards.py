@@ -12,7 +12,7 @@ from starload.model.retail import CUSTOMERS, DIM_CUSTOMER, FEEDS, SALES
 from starload.model.schema import Feed
 from starload.operators.frames import literal_rows, union_all
 from starload.operators.rules import Rule, RuleCatalog, breaks_any, violations
-from starload.plans.feeds import sale_lines
+from starload.plans.feeds import by_feed, sale_lines
 from starload.sources.inputs import Inputs
 
 
@@ -20,7 +20,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's failure rate in each delivery of its feed, beside its rate in the delivery before."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.rules()
-    counts = union_all(_failures_by_delivery(inputs.feed(feed), feed, catalog) for feed in FEEDS)
+    counts = by_feed({feed: _failures_by_delivery(inputs.feed(feed), feed, catalog) for feed in FEEDS})
     over_deliveries = Window.partitionBy("feed", "audit_rule_id").orderBy("load_date")
     rated = counts.withColumn("failure_rate", F.col("rows_failed") / F.col("rows_checked"))
     return rated.withColumn("previous_rate", F.lag("failure_rate").over(over_deliveries))
@@ -104,6 +104,5 @@ def _failures_by_delivery(rows: DataFrame, feed: Feed, catalog: RuleCatalog) ->
         F.count("*").alias("rows_checked"),
         failures.cast("array<struct<audit_rule_id: string, rows_failed: bigint>>").alias("failures"),
     )
-    return per_delivery.select("*", F.inline("failures")).select(
-        F.lit(feed.name).alias("feed"), "load_date", "audit_rule_id", "rows_checked", "rows_failed"
-    )
+    per_rule = per_delivery.select("*", F.inline("failures"))
+    return per_rule.select("load_date", "audit_rule_id", "rows_checked", "rows_failed")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.model.retail import (
     AUDIT_LOG,
@@ -28,7 +29,7 @@ from starload.model.schema import Feed
 from starload.plans.dimensions.customers import merged_customers
 from starload.plans.dimensions.dates import write_calendar
 from starload.plans.dimensions.staging import stage_and_publish
-from starload.plans.facts.sales import FACT_STAGE, append_facts, stage_new_lines
+from starload.plans.facts.sales import append_backlog
 from starload.plans.landing.files import land_records
 from starload.plans.landing.jobs import waiting_records
 from starload.plans.parallel import concurrently
@@ -53,18 +54,31 @@ class BacklogLoad:
         """Load, and return the number of rows in each table that the load writes."""
         with warehouse.commit() as commit:
             create_missing_tables(commit)
-            cleanups = (partial(remove_duplicates, commit, feed, rows) for feed, rows in self.feeds.items())
-            distinct = dict(zip(self.feeds, concurrently(commit.spark, *cleanups)))
             concurrently(
                 commit.spark,
-                partial(_load_facts, commit, distinct[SALES]),
-                partial(stage_dimensions, commit, distinct[CUSTOMERS], distinct[PRODUCTS], load_time),
+                partial(self._load_sales, commit),
+                partial(self._load_dimensions, commit, load_time),
                 partial(write_calendar, commit, *calendar_span),
-                *(partial(self.inspections[feed].run, commit, rows) for feed, rows in distinct.items()),
             )
             publish_dimensions(commit)
         return row_counts(warehouse, LOADED_TABLES, "row_count").drop("layer")
 
+    def _load_sales(self, commit: Commit) -> None:
+        lines = remove_duplicates(commit, SALES, self.feeds[SALES], partition_by=F.col("load_date"))
+        concurrently(
+            commit.spark, partial(append_backlog, commit, lines), partial(self.inspections[SALES].run, commit, lines)
+        )
+
+    def _load_dimensions(self, commit: Commit, load_time: datetime) -> None:
+        cleanups = (partial(remove_duplicates, commit, feed, self.feeds[feed]) for feed in (CUSTOMERS, PRODUCTS))
+        customers, products = concurrently(commit.spark, *cleanups)
+        concurrently(
+            commit.spark,
+            partial(stage_dimensions, commit, customers, products, load_time),
+            partial(self.inspections[CUSTOMERS].run, commit, customers),
+            partial(self.inspections[PRODUCTS].run, commit, products),
+        )
+
 
 def warehouse_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_time: datetime = YEAR_CLOSE
@@ -95,8 +109,3 @@ def customer_files_to_dimension(
             lambda: stage_and_publish(commit, DIM_CUSTOMER, merged_customers(commit, records, load_time)),
         )
     return warehouse.read(DIM_CUSTOMER)
-
-
-def _load_facts(commit: Commit, sales: DataFrame) -> None:
-    stage_new_lines(commit, sales)
-    append_facts(commit, commit.read(FACT_STAGE), batch="backlog")

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from starload.model.retail import AUDIT_LOG, CUSTOMERS, DIMENSIONS, FACT_SALES, FEEDS, PRODUCTS, SALES
 from starload.model.schema import Feed
-from starload.operators.dedup import drop_duplicates
 from starload.operators.frames import literal_rows
-from starload.operators.rules import RuleCatalog
+from starload.operators.rules import RuleCatalog, failing_rows
 from starload.plans.deliveries import read_delivery, split_by_delivery
 from starload.plans.facts.sales import append_delivery, stage_new_lines
+from starload.plans.feeds import delivery_dates
 from starload.plans.parallel import concurrently
 from starload.plans.quality.audit_log import log_violations
 from starload.plans.warehouse.dimensions import publish_dimensions, stage_dimensions
 from starload.sources.inputs import Inputs
-from starload.sources.warehouse import Commit, Snapshot, Warehouse
+from starload.sources.warehouse import Snapshot, Warehouse
 
 COMPLETE = "complete_deliveries"
 
@@ -45,13 +45,19 @@ class DeliveryLoader:
         return pending
 
     def stage_pending(self) -> list[date]:
-        """Split what is not complete into deliveries without repeats, reading each feed once."""
+        """Split what is not complete into deliveries without repeats, so that none has to scan the whole backlog."""
+        complete = [date.fromisoformat(delivery) for delivery in self.warehouse.progress(COMPLETE, {})]
+        backlog = {feed: rows.where(~F.col("load_date").isin(complete)) for feed, rows in self.feeds.items()}
+        pending = delivery_dates(*backlog.values())
+        # The facts have a stage of their own, so of the sales only those to be logged are needed again.
+        needed = {**backlog, SALES: failing_rows(backlog[SALES], self.rules[SALES])}
         with self.warehouse.commit() as commit:
-            split = concurrently(commit.spark, *(partial(self._split, commit, feed) for feed in FEEDS))
-            pending = sorted(set().union(*split))
             for delivery in pending:
                 commit.clear(FACT_SALES, batch=delivery.isoformat())
-            stage_new_lines(commit, commit.read(SALES.working_copy))
+            splits = (
+                partial(split_by_delivery, commit, feed.working_copy, rows.distinct()) for feed, rows in needed.items()
+            )
+            concurrently(commit.spark, partial(stage_new_lines, commit, backlog[SALES]), *splits)
         return pending
 
     def load(self, delivery: date) -> None:
@@ -76,11 +82,6 @@ class DeliveryLoader:
             sizes = concurrently(commit.spark, *(commit.read(dimension).count for dimension in DIMENSIONS))
             commit.record_progress(COMPLETE, {**commit.progress(COMPLETE, {}), delivery.isoformat(): sizes})
 
-    def _split(self, commit: Commit, feed: Feed) -> list[date]:
-        complete = [date.fromisoformat(delivery) for delivery in commit.progress(COMPLETE, {})]
-        pending = self.feeds[feed].where(~F.col("load_date").isin(complete))
-        return split_by_delivery(commit, feed.working_copy, drop_duplicates(pending, pending.columns))
-
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A recovery drill: abandon the load inside its last delivery, let a new run finish, and report each delivery."""
