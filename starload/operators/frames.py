@@ -36,7 +36,7 @@ def conform_strictly(rows: DataFrame, table: Table) -> DataFrame:
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """The table without rows, in a form that lets Spark drop it from joins and unions."""
-    return conform(spark.range(0).select(), table).limit(0)
+    return conform(spark.range(1).select(), table).where(F.lit(False))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | T.StructType) -> DataFrame:

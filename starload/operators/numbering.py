@@ -22,7 +22,7 @@ def number_rows(written: DataFrame, column: str, after: int = 0, order: Sequence
     numbers rise with those columns if the files are partitioned by them.
     """
     if not written.inputFiles():
-        return written.withColumn(column, F.lit(None).cast("bigint")).limit(0)
+        return written.withColumn(column, F.lit(None).cast("bigint"))
     placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
     # One row per file: no more than the file listing that Spark holds to plan the scan.
     per_file = placed.groupBy("_file").agg(*(F.min(name).alias(name) for name in order), F.count("*").alias("count"))

@@ -40,8 +40,8 @@ class Scd2:
         """The next state of `stored`, with an extra column `outcome` that says what the merge did to each row.
 
         Stored versions and batch rows of a key form one timeline, so a late record is spliced into history. A stored
-        version wins a tie on the start, and a batch row that repeats its predecessor opens nothing. Keys that the
-        batch does not touch are never sorted.
+        version wins a tie on the start, and a batch row that repeats its predecessor opens nothing. Stored rows
+        without a start, and those of keys that the batch does not touch, pass through as they are.
 
         Outcomes of stored rows: 'history' (closed before), 'untouched' (active and left aside), 'unchanged' (still
         active), 'expired' and 'reopened'. Outcomes of added rows: 'new_version' and 'new_key'.
@@ -56,7 +56,7 @@ class Scd2:
         left_aside = marked.where(~involved).withColumn(
             "outcome", F.when(F.col(ACTIVE) == 1, "untouched").otherwise("history")
         )
-        merged = union_all([left_aside, self._splice(marked.where(involved), records, timeline)])
+        merged = union_all([left_aside, self._splice(marked.where(involved).drop("_touched"), records, timeline)])
         hashed = merged.withColumn("hash_key", F.coalesce("hash_key", self._fingerprint()))
         return hashed.select(*stored.columns, "outcome")
 
@@ -157,9 +157,9 @@ class Scd2:
 
     def _splice(self, stored: DataFrame, records: DataFrame, timeline: Timeline) -> DataFrame:
         rivals = union_all([stored.withColumn("_stored", F.lit(True)), records.withColumn("_stored", F.lit(False))])
-        points = greatest_per_key(
-            rivals, [*self.key, START], ["_stored", *self.tracked, "update_time", ACTIVE], _earliest=F.min(CREATED)
-        )
+        carried = [name for name in stored.columns if name not in (CREATED, END, "hash_key")]
+        rank = ["_stored", *self.tracked, "update_time", *carried]
+        points = greatest_per_key(rivals, [*self.key, START], rank, _earliest=F.min(CREATED))
         values, was_stored = F.struct(*self.tracked), F.col("_stored")
         points = timeline.annotate(
             points, _before=previous(values), _new_key=minimum(~was_stored), **{CREATED: minimum(F.col("_earliest"))}

@@ -14,14 +14,17 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Keys beyond the largest thousand hold under a thousandth of the rows each and take the ordinary path.
 MAX_HOT_KEYS = 1_000
-MAX_WAYS = 4_096
-WAYS_AT_THRESHOLD = 4
 PROBES_AT_THRESHOLD = 200
 
+# Hot keys are split finely enough to even out over the shuffle partitions, and no further.
+WAYS_AT_THRESHOLD = 4
+WAYS_PER_PARTITION = 8
+MAX_WAYS = 16_384
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `key` that hold very many rows, and the number of ways to split them.
+    """The values of `key` that hold very many rows, the number of ways to split them, and their rows in all.
 
     They are estimated from a probe of the rows and remembered by hash. Neither can change a result: every row is
     processed either way, and being hot only decides in which task.
@@ -30,7 +33,7 @@ class HotKeys:
     key: tuple[str, ...]
     hashes: tuple[int, ...]
     ways: int
-    probe_fraction: float
+    estimated_rows: float
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -39,9 +42,10 @@ class HotKeys:
         fraction = min(1.0, PROBES_AT_THRESHOLD / threshold)
         hits = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
         hot = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        thresholds = sum(row["count"] for row in hot) / fraction / threshold
-        ways = min(MAX_WAYS, math.ceil(thresholds * WAYS_AT_THRESHOLD))
-        return cls(tuple(key), tuple(row["hash"] for row in hot), ways, fraction)
+        size = sum(row["count"] for row in hot) / fraction
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ways = min(math.ceil(WAYS_AT_THRESHOLD * size / threshold), WAYS_PER_PARTITION * partitions, MAX_WAYS)
+        return cls(tuple(key), tuple(row["hash"] for row in hot), ways, size)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

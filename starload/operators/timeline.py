@@ -19,6 +19,9 @@ from starload.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# The cuts come from a probe of bounded size. They balance the slices, and no result depends on where they fall.
+PROBES_PER_SLICE = 20
+
 
 @dataclass(frozen=True)
 class Look:
@@ -77,10 +80,11 @@ class Timeline:
         hot = HotKeys.of(rows, key)
         if not hot:
             return cls(hot, position)
-        probe = rows.select(*key, position).sample(hot.probe_fraction, seed=0).where(hot.is_hot())
-        shares = ", ".join(f"{step / hot.ways}D" for step in range(1, hot.ways))
-        quantiles = F.percentile_approx(position, F.expr(f"array({shares})")).cast("array<string>")
-        texts = probe.agg(quantiles).first()[0] or []
+        wanted = PROBES_PER_SLICE * hot.ways
+        positions = rows.where(hot.is_hot()).select(position)
+        probe = positions.sample(min(1.0, wanted / hot.estimated_rows), seed=0).limit(2 * wanted)
+        in_order = probe.agg(F.sort_array(F.collect_list(position)).cast("array<string>")).first()[0]
+        texts = in_order[:: max(1, len(in_order) // hot.ways)]
         cuts = F.split(F.lit("|".join(texts)), r"\|") if texts else F.array()
         return cls(hot, position, cuts.cast(f"array<{dict(rows.dtypes)[position]}>"), len(texts))
 

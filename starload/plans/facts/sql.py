@@ -1,6 +1,7 @@
 """The results of the fact jobs in DuckDB SQL."""
 
-from starload.plans.sql import COST, LINES, MARGIN, VALUE, money, newest_products, newest_profiles, units
+from starload.plans.dimensions.sql import CUSTOMER_SCD2_LOAD_SQL
+from starload.plans.sql import COST, LINES, MARGIN, SALES_COLUMNS, VALUE, money, newest_products, newest_profiles, units
 
 # The order of lines within a delivery is open, so this leaves out their numbers.
 UNNUMBERED_FACTS_SQL = f"""
@@ -26,3 +27,12 @@ LEFT JOIN (SELECT DATE '2023-01-01' + range::INT AS d FROM range(365)) ON sales_
 LEFT JOIN {newest_products("product_category, brand_name")} USING (product_id, product_sku)
 LEFT JOIN {newest_profiles("customer_band, income_level")} USING (customer_id)
 """
+
+# The value of a surrogate key is open, so this names each line's version by its start.
+VERSIONS_OF_SALES_SQL = f"""
+SELECT {SALES_COLUMNS}, (
+    SELECT max(effective_start_date) FROM ({CUSTOMER_SCD2_LOAD_SQL}) v
+    WHERE v.customer_id = l.customer_id AND effective_start_date <= l.sales_timestamp
+) AS version_start
+FROM {LINES} l
+"""

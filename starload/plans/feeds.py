@@ -56,5 +56,5 @@ def customer_records(inputs: Inputs) -> DataFrame:
     """All that is known of each customer over time: stored versions and feed records, `dated` and marked `stored`."""
     stored = inputs.table(DIM_CUSTOMER).withColumns({"dated": F.col("effective_start_date"), "stored": F.lit(True)})
     sent = with_address(inputs.feed(CUSTOMERS)).withColumns({"dated": F.col("created_time"), "stored": F.lit(False)})
-    records = union_all(rows.select("customer_id", "dated", "stored", *CUSTOMER_TRACKED) for rows in (stored, sent))
+    records = union_all([stored, sent]).select("customer_id", "dated", "stored", *CUSTOMER_TRACKED, "load_date")
     return records.where(none_null(["customer_id", "dated"]))

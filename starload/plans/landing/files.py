@@ -11,7 +11,7 @@ from starload.model.schema import LANDING_LAYER, LOAD_DATE, Feed, Table, bigint,
 from starload.operators.skew import salted_join
 from starload.plans.feeds import fingerprint
 from starload.plans.parallel import concurrently
-from starload.sources.csv_files import in_read_order, read_lines, records_of
+from starload.sources.csv_files import list_files, read_lines, records_of
 from starload.sources.csv_records import parse_records
 from starload.sources.scratch import materialize
 from starload.sources.warehouse import Commit, Snapshot
@@ -43,7 +43,7 @@ def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date
     A file with a bad record is 'refused': the register names it, and its bad records go to the reject table. A file
     that the register knows is skipped, so a corrected file must come under a new name.
     """
-    checked = materialize(check_records(unregistered(commit, feed, records), feed))
+    checked = materialize(check_records(_unregistered(commit, feed, records), feed))
     checked = checked.withColumn("load_date", F.lit(load_date))
     is_data, is_bad = F.col("record_no") != 1, F.col("reason").isNotNull()
 
@@ -68,11 +68,13 @@ def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date
 
 def land_folder(commit: Commit, feed: Feed, path: str, load_date: date, line_end: str = "\n") -> DataFrame:
     """Land the CSV files under `path` that were not seen before, and return their new register rows."""
-    lines = unregistered(commit, feed, in_read_order(read_lines(commit.spark.read, path, line_end)))
+    # Spark holds the listing of the folder anyway, and skips the files that a filter on their names rules out.
+    new_files = [row.source_file for row in _unregistered(commit, feed, list_files(commit.spark, path)).collect()]
+    lines = read_lines(commit.spark.read, path, line_end).where(F.col("source_file").isin(new_files))
     return land_records(commit, feed, records_of(lines, line_end), load_date)
 
 
-def unregistered(snapshot: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
+def _unregistered(snapshot: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
     """The rows whose `source_file` the register does not know for this feed."""
     if feed.name not in snapshot.batches(FILE_REGISTER):
         return rows

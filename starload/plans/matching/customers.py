@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import string
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.model.retail import CUSTOMERS
 from starload.operators.components import connected_components
 from starload.operators.frames import union_all
+from starload.operators.rules import breaks_any
 from starload.operators.similarity import similar_texts
 from starload.operators.skew import salted_join
 from starload.plans.feeds import with_address
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 
-# What the shop enters for a customer who gives no email.
+# What the shop enters for a customer who gives no email or birth date.
 PLACEHOLDER_EMAIL = "none@shop.example"
+PLACEHOLDER_BIRTH = date(1970, 1, 1)
 
 BLOCK = ["dob", "zipcode"]
 
@@ -59,14 +62,46 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return everyone.withColumn("cluster_id", F.coalesce("cluster_id", "customer_id")).fillna(1, ["cluster_size"])
 
 
-def _contact_links(records: DataFrame) -> DataFrame:
-    """Link each customer to the least one with the same email or phone: a star per contact, rather than all pairs."""
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each cluster of linked customers into one record, field by field.
+
+    A field takes its value from the cluster's newest record that has a real one, neither blank nor a placeholder.
+    Records that break no rule come first, and ties go to the greatest value.
+    """
+    inputs = Inputs(spark, data_dir)
+    records = inputs.feed(CUSTOMERS)
+    rules = inputs.rules().checked(CUSTOMERS, records)
+    contacts = _usable_contacts()
+    is_real = {
+        "name": F.trim("name") != "",
+        "email": contacts["email"].isNotNull(),
+        "phone_number": contacts["phone"].isNotNull(),
+        "dob": F.col("dob") != PLACEHOLDER_BIRTH,
+        "address": F.col("address").rlike("[^ |]"),
+    }
+    clusters = customer_identity_clusters(spark, data_dir)
+    best = (
+        F.max(F.when(real, F.struct("passes", "created_time", name)))[name].alias(name)
+        for name, real in is_real.items()
+    )
+    marked = records.select("customer_id", "created_time", *is_real, (~breaks_any(rules)).alias("passes"))
+    members = salted_join(marked, clusters, CUSTOMERS.key, "inner")
+    return members.groupBy("cluster_id", "cluster_size").agg(F.count("*").alias("source_rows"), *best)
+
+
+def _usable_contacts() -> dict[str, Column]:
+    """A record's email and phone in the form in which they are compared, or null where they identify nobody."""
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     digits = F.regexp_replace("phone_number", "[^0-9]", "")
-    usable = {
+    return {
         "email": F.when(~email.isin("", PLACEHOLDER_EMAIL), email),
         "phone": F.when(F.col("phone_number").rlike("[1-9]"), digits),
     }
+
+
+def _contact_links(records: DataFrame) -> DataFrame:
+    """Link each customer to the least one with the same email or phone: a star per contact, rather than all pairs."""
+    usable = _usable_contacts()
     given = records.withColumns(usable).unpivot("customer_id", list(usable), "kind", "contact")
     contacts = materialize(given.where(F.col("contact").isNotNull()).distinct())
     holders = contacts.groupBy("kind", "contact").agg(

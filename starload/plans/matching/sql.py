@@ -1,5 +1,7 @@
 """The results of the matching jobs in DuckDB SQL."""
 
+from starload.plans.sql import fails
+
 # DuckDB measures edit distance in bytes, so each pair of names is first respelt with one byte per character.
 SIMILAR_CUSTOMER_PAIRS_SQL = """
 WITH people AS (
@@ -36,3 +38,22 @@ WITH RECURSIVE contacts AS MATERIALIZED (
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM (SELECT customer_id, min(origin) AS cluster_id FROM reached GROUP BY ALL)
 """
+
+_REAL_VALUES = {
+    "name": "trim(name, ' ') != ''",
+    "email": "lower(trim(email, ' ')) NOT IN ('', 'none@shop.example')",
+    "phone_number": "regexp_matches(phone_number, '[1-9]')",
+    "dob": "dob != '1970-01-01'",
+    "address": "trim(address, ' |') != ''",
+}
+_BEST_VALUES = ", ".join(
+    f"first({name} ORDER BY bad, created_time DESC NULLS LAST, {name} DESC) FILTER ({real}) AS {name}"
+    for name, real in _REAL_VALUES.items()
+)
+
+CUSTOMER_GOLDEN_RECORDS_SQL = f"""
+SELECT cluster_id, cluster_size, count(*) AS source_rows, {_BEST_VALUES}
+FROM (SELECT *, {fails("customer_load")} AS bad FROM customer_load)
+JOIN ({CUSTOMER_IDENTITY_CLUSTERS_SQL}) USING (customer_id)
+GROUP BY cluster_id, cluster_size
+"""

@@ -1,5 +1,6 @@
 """Profiles of the feeds: exact ones, and estimates from sketches where exactness costs a shuffle of every value."""
 
+from starload.plans.profiling.drift import feed_value_drift
 from starload.plans.profiling.exact import feed_column_profile, late_arrival_report
 from starload.plans.profiling.sketches import (
     approx_distinct_buyers,
@@ -14,5 +15,6 @@ __all__ = [
     "approx_hot_keys",
     "approx_line_value_quantiles",
     "feed_column_profile",
+    "feed_value_drift",
     "late_arrival_report",
 ]

@@ -1,7 +1,7 @@
 """The results of the exact profiles in DuckDB SQL, and the exact figures that the sketches estimate."""
 
 from starload.model.retail import FEEDS
-from starload.plans.sql import FEED_COLUMNS, filled
+from starload.plans.sql import FEED_COLUMNS, VALUE_CONDITIONS, filled
 
 FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
@@ -49,3 +49,28 @@ APPROX_HOT_KEYS_SQL = " UNION ALL ".join(
     for feed, columns in _SHUFFLE_KEYS.items()
     for column in columns
 )
+
+_BINS = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, '{column}' AS column_name, load_date,
+           CASE WHEN {column} IS NULL THEN '(null)' WHEN {condition} THEN '(invalid)'
+                ELSE ({"credit_score // 81 * 81" if column == "credit_score" else column})::VARCHAR END AS bin
+    FROM {feed}"""
+    for feed, column, condition in VALUE_CONDITIONS
+)
+
+FEED_VALUE_DRIFT_SQL = f"""
+WITH cells AS (SELECT *, dense_rank() OVER (PARTITION BY feed ORDER BY load_date) AS step FROM ({_BINS})),
+bins AS (
+    SELECT feed, column_name, step + later AS compared, bin, max(load_date) FILTER (later = 0) AS load_date,
+           count(*) FILTER (later = 0) AS n, count(*) FILTER (later = 1) AS n_before,
+           sum(n) OVER mix AS total, sum(n_before) OVER mix AS total_before
+    FROM (SELECT *, unnest([0, 1]) AS later FROM cells) GROUP BY feed, column_name, compared, bin
+    WINDOW mix AS (PARTITION BY feed, column_name, compared)
+)
+SELECT feed, column_name, max(load_date) AS load_date, total::BIGINT AS row_count,
+       sum(abs(shift)) / (2 * total * total_before) AS drift, first(bin ORDER BY abs(shift) DESC, bin) AS moved_most,
+       first(shift ORDER BY abs(shift) DESC, bin) / (total * total_before) AS share_change
+FROM (SELECT *, n * total_before - n_before * total AS shift FROM bins WHERE total > 0 AND total_before > 0)
+GROUP BY feed, column_name, compared, total, total_before
+"""

@@ -10,6 +10,7 @@ from starload.plans.sql import (
     RULE_CONDITIONS,
     SALES_COLUMNS,
     VALUE,
+    VALUE_CONDITIONS,
     distinct_rows,
     each,
     fails,
@@ -126,19 +127,12 @@ WITH passing AS (FROM {distinct_rows("customer_load")} WHERE NOT {fails("custome
 SELECT * FROM passing WHERE NOT {shared("passing", "email", "customer_id")}
 """
 
-_VALUE_CONDITIONS = [
-    (feed, condition.split()[0], condition)
-    for feed in ("customer_load", "product_load")
-    for condition in RULE_CONDITIONS[feed].values()
-    if " NOT " in condition
-]
-
 INVALID_VALUE_COUNTS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS feed, '{column}' AS column_name, {column}::VARCHAR AS bad_value, count(*) AS row_count,
            min(load_date) AS first_load_date, max(load_date) AS last_load_date
     FROM {feed} WHERE {condition} GROUP BY {column}"""
-    for feed, column, condition in _VALUE_CONDITIONS
+    for feed, column, condition in VALUE_CONDITIONS
 )
 
 _REQUIRED = {

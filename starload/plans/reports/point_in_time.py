@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import money_total, sales_value, total
-from starload.model.retail import CUSTOMERS, SALES, SOLD_PRODUCT
-from starload.operators.dedup import greatest_per_key
+from starload.model.retail import CUSTOMER_TRACKED, CUSTOMERS, SALES, SOLD_PRODUCT
+from starload.operators.dedup import greatest_per_key, least_per_key
 from starload.operators.frames import union_all
-from starload.operators.timeline import Timeline
+from starload.operators.timeline import Timeline, changes
 from starload.plans.feeds import customer_records, sale_lines
 from starload.sources.inputs import Inputs
 
+MOMENT = ("customer_id", "sales_timestamp")
+
 
 def sales_point_in_time_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one row per sale line, with its customer's status, type and country at the time, if `matched`."""
@@ -45,10 +47,39 @@ def regional_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_customer.unpivot(["lines", "value"], ["then", "now"], "view", "country").groupBy("country").agg(*totals)
 
 
+def late_change_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sales that were reported with an outdated customer, because the change in force was delivered later.
+
+    One row per delivery of the sales, `reported_on`, and later delivery of the change, `corrected_on`. A record that
+    changes no tracked value restates nothing.
+    """
+    inputs = Inputs(spark, data_dir)
+    sales, records, timeline = _timeline(inputs)
+    # A stored version has no delivery: it was known before any sale.
+    sightings = least_per_key(records, [*MOMENT, "stored", *CUSTOMER_TRACKED], ["load_date"])
+    points = greatest_per_key(sightings, MOMENT, ["stored", *CUSTOMER_TRACKED, "load_date"])
+    known = changes(points, timeline, CUSTOMER_TRACKED).withColumn("change", F.struct("load_date"))
+    lines = sale_lines(sales).select(*MOMENT, "load_date", sales_value().alias("value"))
+    return (
+        timeline.as_of(lines, known, "change")
+        .where("change.load_date > load_date")
+        .groupBy(F.col("load_date").alias("reported_on"), F.col("change.load_date").alias("corrected_on"))
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count("*").alias("line_count"),
+            money_total("value").alias("sales_value"),
+        )
+    )
+
+
 def _with_customer_then(inputs: Inputs, kept: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """The `kept` columns of the sale lines, and the customer's attributes at the time as the struct `then`."""
-    moment = ["customer_id", "sales_timestamp"]
+    sales, records, timeline = _timeline(inputs)
+    states = greatest_per_key(records, MOMENT, ["stored", *attributes]).withColumn("then", F.struct(*attributes))
+    return timeline.as_of(sale_lines(sales).withColumn("sales_value", sales_value()).select(*kept), states, "then")
+
+
+def _timeline(inputs: Inputs) -> tuple[DataFrame, DataFrame, Timeline]:
+    """The sales, the customer records dated in the same column, and the layout of the two together."""
     sales, records = inputs.feed(SALES), customer_records(inputs).withColumnRenamed("dated", "sales_timestamp")
-    states = greatest_per_key(records, moment, ["stored", *attributes]).withColumn("then", F.struct(*attributes))
-    lines = sale_lines(sales).withColumn("sales_value", sales_value()).select(*kept)
-    return Timeline.of(union_all([sales, records]), CUSTOMERS.key, "sales_timestamp").as_of(lines, states, "then")
+    return sales, records, Timeline.of(union_all([sales, records]), CUSTOMERS.key, "sales_timestamp")

@@ -7,6 +7,7 @@ from starload.plans.sql import (
     LINES,
     MARGIN,
     PRICE_POINTS,
+    TRACKED,
     VALUE,
     filled,
     greatest,
@@ -114,6 +115,22 @@ FROM (
 ) GROUP BY country
 """
 
+LATE_CHANGE_RESTATEMENTS_SQL = f"""
+WITH points AS (
+    SELECT customer_id, dated, is_stored, {TRACKED}, min(known_on) AS known_on FROM {CUSTOMER_RECORDS}
+    GROUP BY customer_id, dated, is_stored, {TRACKED} {greatest("customer_id, dated", f"is_stored, {TRACKED}")}
+), spans AS (
+    SELECT *, lead(dated, 1, 'infinity') OVER (PARTITION BY customer_id ORDER BY dated) AS replaced FROM (
+        FROM points
+        QUALIFY row({TRACKED}) IS DISTINCT FROM lag(row({TRACKED})) OVER (PARTITION BY customer_id ORDER BY dated)
+    )
+)
+SELECT load_date AS reported_on, known_on AS corrected_on, count(DISTINCT customer_id) AS customers,
+       count(*) AS line_count, {money(VALUE)} AS sales_value
+FROM {LINES} JOIN spans USING (customer_id)
+WHERE sales_timestamp >= dated AND sales_timestamp < replaced AND known_on > load_date GROUP BY ALL
+"""
+
 SALES_PRICE_CHECK_SQL = f"""
 WITH prices AS (
     SELECT product_id, sku, created_time AS since, max(price) AS price,

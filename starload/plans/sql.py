@@ -54,6 +54,14 @@ RULE_CONDITIONS = {
     },
 }
 
+# (feed, column, condition) for the rules that hold one column to a set or range.
+VALUE_CONDITIONS = [
+    (feed, condition.split()[0], condition)
+    for feed, rules in RULE_CONDITIONS.items()
+    for condition in rules.values()
+    if " NOT " in condition
+]
+
 
 def each(template: str, columns: str, separator: str = ", ") -> str:
     """`template` once per column of a comma-separated list, with the column in place of {0}."""
@@ -118,9 +126,10 @@ LINES = distinct_rows("sales_load")
 
 CUSTOMER_RECORDS = f"""(
     SELECT * FROM (
-        SELECT customer_id, effective_start_date AS dated, true AS is_stored, {TRACKED} FROM dim_customer
+        SELECT customer_id, effective_start_date AS dated, true AS is_stored, {TRACKED}, NULL::DATE AS known_on
+        FROM dim_customer
         UNION ALL
-        SELECT customer_id, created_time, false, {TRACKED} FROM {with_address()}
+        SELECT customer_id, created_time, false, {TRACKED}, load_date FROM {with_address()}
     ) WHERE {filled("customer_id, dated")}
 )"""
 

@@ -6,7 +6,7 @@ starts a record exactly if an even number of quotes precedes it in its file, whi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -29,13 +29,13 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end:
     )
 
 
-def in_read_order(lines: DataFrame) -> DataFrame:
-    """Note the order in which `read_lines` read each block. Call it before any shuffle, on a batch or micro-batch."""
-    return lines.withColumn("read_order", F.monotonically_increasing_id())
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `source_file` names that `read_lines` would give, without opening a file."""
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source_file"))
 
 
 def records_of(lines: DataFrame, line_end: str = "\n", max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """(source_file, record_no, record_text) from the lines of whole files, `in_read_order`. The header is record 1."""
+    """(source_file, record_no, record_text) from whole files' lines, not yet shuffled. The header is record 1."""
     placed = _place_in_records(lines)
     is_whole = F.col("starts") & (F.col("toggles") == 0)
     whole = placed.where(is_whole).select(*RECORD, F.col("line").alias("record_text"))
@@ -54,7 +54,7 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy(*BLOCK).orderBy("read_order")
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     counted = materialize(
-        lines.withColumn("toggles", quotes % 2)
+        lines.withColumns({"read_order": F.monotonically_increasing_id(), "toggles": quotes % 2})
         .withColumns({"line_no": F.row_number().over(in_block), "even": _sum_before("toggles", in_block) % 2 == 0})
         .withColumn("even_lines", F.count_if("even").over(in_block))
         .drop("read_order")

@@ -11,8 +11,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._make_path = self._jvm.org.apache.hadoop.fs.Path
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,6 +24,9 @@ class Folder:
         """False also where the path names a plain file."""
         return self._system.isDirectory(self._path)
 
+    def holds(self, child: str) -> bool:
+        return self._system.exists(self._child(child))
+
     def make(self, child: str) -> None:
         self._system.mkdirs(self._child(child))
 

@@ -46,4 +46,6 @@ class Inputs:
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works through a backlog of files in micro-batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+    # By default Spark silently skips a file that was last changed a week before the newest it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

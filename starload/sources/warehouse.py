@@ -156,15 +156,27 @@ class Commit(Snapshot):
 
 
 class Warehouse(Snapshot):
-    """The newest snapshot under `root` at the time of opening, moved on by its own commits.
+    """The newest snapshot under `root` at the time of opening, moved on by its own commits and by `refresh`.
 
     It takes one writer at a time and any number of readers. Without a root it is a new one in scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self._files = Folder(spark, root or scratch_folder(spark, "warehouse"))
-        self.version = max((int(name.removesuffix(".json")) for name in self._files.names(MANIFESTS)), default=0)
-        super().__init__(spark, self._files.uri, self._load(self.version))
+        self.version = 0
+        super().__init__(spark, self._files.uri, self._load(0))
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest snapshot. Versions have no gaps, so a few probes find it without listing them all."""
+        newest, stride = self.version, 1
+        while stride:
+            if self._files.holds(_manifest_name(newest + stride)):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        if newest != self.version:
+            self.version, self._manifest = newest, self._load(newest)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:

@@ -47,6 +47,7 @@ class Flow:
         return self.warehouse
 
     def _commit_once(self, batch: DataFrame, number: int) -> None:
+        self.warehouse.refresh()
         last_batch = f"stream/{self.name}"
         if number <= self.warehouse.progress(last_batch, -1):
             # The rows are in the warehouse already, but stateful operators still have to see them.

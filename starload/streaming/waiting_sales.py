@@ -43,7 +43,12 @@ def waiting_flow(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, k
     arrivals = union_all(
         [sales.withColumn("is_sale", F.lit(True)), customers.select("customer_id", F.lit(False).alias("is_sale"))]
     )
-    return Flow("waiting_sales", warehouse, arrivals, _release)
+
+    def apply(commit: Commit, batch: DataFrame) -> None:
+        with cached(batch):
+            _release(commit, batch)
+
+    return Flow("waiting_sales", warehouse, arrivals, apply)
 
 
 def _release(commit: Commit, batch: DataFrame) -> None:

@@ -17,7 +17,7 @@ from starload.operators.frames import literal_rows
 from starload.plans.landing import feed_schema_misfits
 from starload.plans.landing.files import FILE_REGISTER, REJECTED_RECORDS, land_folder
 from starload.plans.landing.jobs import SCHEMA_MISFITS
-from starload.sources.csv_files import in_read_order, read_lines, records_of
+from starload.sources.csv_files import read_lines, records_of
 from starload.sources.csv_records import parse_records
 from starload.sources.warehouse import Warehouse
 from tests.support import FEBRUARY, MARCH, assert_rows, bag, duck
@@ -90,7 +90,7 @@ def test_records_are_numbered_in_order_and_a_runaway_quote_gathers_nothing(spark
     configure("spark.sql.files.maxPartitionBytes", 64)
     records = [f'{number},"a\n\nb"' if number % 3 else str(number) for number in range(30)]
     (tmp_path / "file.csv").write_text("\n".join([*records, '"open', *["more"] * 50]) + "\n")
-    found = records_of(in_read_order(read_lines(spark.read, str(tmp_path))), max_record_bytes=100)
+    found = records_of(read_lines(spark.read, str(tmp_path)), max_record_bytes=100)
     assert_rows(found.select("record_no", "record_text"), enumerate([*records, '"open'], start=1))
 
 
@@ -103,18 +103,18 @@ def test_files_land_whole_or_not_at_all_and_never_twice(spark, tmp_path, warehou
     with warehouse.commit() as commit:
         land_folder(commit, SALES, str(inbox), FEBRUARY)
     (inbox / "bare.csv").write_text("header\n")
-    (inbox / "next.csv").write_text(f"header\n{SALE}")
+    (inbox / "a [1].csv").write_text(f"header\n{SALE}")
     with warehouse.commit() as commit:
         assert land_folder(commit, SALES, str(inbox), MARCH).count() == 2
 
-    name = "substring_index(source_file, '/', -1)"
+    name = "url_decode(substring_index(source_file, '/', -1))"
     assert_rows(
         warehouse.read(SALES.landing).selectExpr(name, "load_date"),
-        [("good.csv", FEBRUARY), ("good.csv", FEBRUARY), ("next.csv", MARCH)],
+        [("good.csv", FEBRUARY), ("good.csv", FEBRUARY), ("a [1].csv", MARCH)],
     )
     assert_rows(
         warehouse.read(FILE_REGISTER).selectExpr(name, "status", "data_records"),
-        [("good.csv", "landed", 2), ("bad.csv", "refused", 2), ("bare.csv", "landed", 0), ("next.csv", "landed", 1)],
+        [("good.csv", "landed", 2), ("bad.csv", "refused", 2), ("bare.csv", "landed", 0), ("a [1].csv", "landed", 1)],
     )
     assert_rows(
         warehouse.read(REJECTED_RECORDS).selectExpr(name, "record_no", "reason", "record_text"),

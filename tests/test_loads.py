@@ -13,7 +13,7 @@ from starload.plans.dimensions import customers
 from starload.plans.dimensions.customer_history import REJECTED_VERSIONS
 from starload.plans.dimensions.sql import CUSTOMER_SCD2_BY_DELIVERY_SQL
 from starload.plans.facts.extract import STAR_EXTRACT
-from starload.plans.facts.sql import DAILY_SUMMARY_UPSERT_SQL, UNNUMBERED_FACTS_SQL
+from starload.plans.facts.sql import DAILY_SUMMARY_UPSERT_SQL, UNNUMBERED_FACTS_SQL, VERSIONS_OF_SALES_SQL
 from starload.plans.warehouse import backlog, warehouse_load
 from starload.plans.warehouse.incremental import DeliveryLoader
 from starload.sources.inputs import Inputs
@@ -96,6 +96,22 @@ def test_deliveries_loaded_in_separate_runs_give_the_same_facts_and_summary(spar
     assert_matches_sql(summary, odd_dir, DAILY_SUMMARY_UPSERT_SQL)
 
 
+def test_each_line_gets_the_one_key_of_its_customer_version(spark, odd_dir, hot_keys):
+    lines = facts.sales_customer_key_lookup(spark, odd_dir)
+    assert_matches_sql(lines.drop("customer_key"), odd_dir, VERSIONS_OF_SALES_SQL)
+    keyed = set(bag(lines.where("version_start IS NOT NULL"), "customer_key", "customer_id", "version_start"))
+    assert len(keyed) == len({row[0] for row in keyed if row[0] > 0}) == len({row[1:] for row in keyed})
+
+
+def test_a_version_keeps_its_key_when_a_late_one_is_spliced_in_before_it(spark, tmp_path, warehouse_dir):
+    sales = [sale("early", sales_timestamp=at(3)), sale("later"), sale("walk-in", customer_id=None)]
+    for start, early_key in ((5, -2), (2, 2)):
+        records = [customer(name=f"since {start}", created_time=at(start))]
+        data_dir = write_inputs(tmp_path / str(start), sales_load=sales, customer_load=records)
+        lines = facts.sales_customer_key_lookup(spark, data_dir, warehouse_dir)
+        assert_rows(lines.select("order_id", "customer_key"), [("early", early_key), ("later", 1), ("walk-in", -1)])
+
+
 def test_a_restart_rewrites_only_the_unfinished_delivery(spark, tmp_path, warehouse_dir):
     def inputs(name, march_order):
         sales = [sale("early", quantity=0), sale(march_order, quantity=0, load_date=MARCH)]

@@ -89,6 +89,12 @@ def test_type_2_outcomes_and_times(spark):
     )
 
 
+def test_type_2_keeps_columns_that_it_does_not_know(spark):
+    stored = frame(spark, VERSIONS, [{"key": "k", "value": "A", START: at(1)}]).selectExpr("*", "'kept' AS note")
+    batch = frame(spark, VERSIONS, [{"key": "k", "value": "B", "created_time": at(2)}])
+    assert_rows(HISTORY.merge(stored, batch, NOW).select("value", "note"), [("A", "kept"), ("B", None)])
+
+
 def test_random_batches_keep_history_sound_lose_nothing_and_can_be_replayed(spark, hot_keys):
     draw = random.Random(3)
     stored = frame(spark, VERSIONS, [])

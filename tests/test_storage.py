@@ -116,6 +116,11 @@ def test_views_show_adopted_written_and_empty_tables(spark, warehouse, rows, tmp
     assert spark.table("test_layer.right_side").dtypes == [("id", "int"), ("tag", "string")]
 
 
+def test_a_table_that_was_never_written_drops_out_of_joins(warehouse, rows, capsys):
+    materialize(rows((1, "a"))).join(warehouse.read(LEFT), "id", "left_anti").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri() in file

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, the cuts between micro-batches, and the crashes."""
 
+import os
 import random
 from dataclasses import replace
 
@@ -95,6 +96,17 @@ def test_a_crash_before_the_commit_shows_nothing_and_loses_nothing(spark, config
     assert flow.warehouse.progress("stream/sales_facts") == 2
 
 
+def test_a_stream_keeps_what_others_commit_between_its_batches(spark, tmp_path, warehouse_dir):
+    inputs = Inputs(spark, Arrivals(tmp_path / "in").send(sales_load=[sale()]))
+    flow = fact_flow(Warehouse(spark, warehouse_dir), inputs.stream(SALES))
+    for number in range(5):
+        with Warehouse(spark, warehouse_dir).commit() as commit:
+            commit.record_progress("other job", number)
+    flow.drain()
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert (warehouse.version, warehouse.progress("other job"), warehouse.read(LIVE_FACTS).count()) == (6, 4, 1)
+
+
 def test_a_late_record_turns_an_earlier_re_send_into_a_version(spark, tmp_path, warehouse_dir):
     arrivals = Arrivals(tmp_path / "in")
     arrivals.send(customer_load=[customer(name="A", created_time=at(day)) for day in (1, 5)])
@@ -122,6 +134,9 @@ def test_a_watched_folder_lands_each_file_once_across_restarts(spark, tmp_path,
     # The unclosed quote is put in on purpose.
     for name, records in {"good": [SALE, SALE], "bad": [SALE, f'"{SALE}', SALE], "bare": []}.items():
         (inbox / name).write_text("".join(f"{record}\n" for record in ["header", *records]))
+        if name != "good":
+            # A file that is moved into place keeps its age.
+            os.utime(inbox / name, (1, 1))
         warehouse = landing_flow(Warehouse(spark, warehouse_dir), SALES, str(inbox)).drain()
     totals = sales_file_totals(warehouse).selectExpr(
         "substring_index(source_file, '/', -1)", "status", "rows_landed", "string(sales_value)"
