@@ -23,6 +23,7 @@ from starload.session import build_session
 from starload.sources.catalog import register_views
 from starload.sources.rule_store import RuleStore
 from starload.sources.warehouse import ConcurrentCommitError, Warehouse
+from starload.streaming.files import landing_flow
 
 SHOWN_ROWS = 50
 FEEDS_BY_SUBJECT = {feed.subject: feed for feed in FEEDS}
@@ -52,13 +53,19 @@ def init(args: argparse.Namespace) -> None:
 
 def land(args: argparse.Namespace) -> None:
     """Land the new CSV files of a feed, and list them with the refused ones first."""
-    warehouse, line_end = _open(args), "\r\n" if args.crlf else "\n"
+    warehouse = _open(args)
     with warehouse.commit() as commit:
-        verdicts = land_folder(commit, FEEDS_BY_SUBJECT[args.feed], args.files, args.load_date, line_end)
+        verdicts = land_folder(commit, FEEDS_BY_SUBJECT[args.feed], args.files, args.load_date, args.line_end)
     _show(verdicts.orderBy("bad_records", ascending=False))
     _print_version(warehouse)
 
 
+def watch(args: argparse.Namespace) -> None:
+    """Keep landing the CSV files that appear in a folder, each under the day it is seen, until stopped."""
+    flow = landing_flow(_open(args), FEEDS_BY_SUBJECT[args.feed], args.files, line_end=args.line_end)
+    flow.start(processingTime=args.every).awaitTermination()
+
+
 def load(args: argparse.Namespace) -> None:
     """Load the landed feeds into the mart."""
     warehouse = _open(args)
@@ -124,11 +131,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add(init).add_argument("--reset", action="store_true", help="also empty all layers but the mart and the rules")
 
-    options = add(land)
-    options.add_argument("feed", choices=FEEDS_BY_SUBJECT)
-    options.add_argument("files", help="a CSV file, a folder of them, or a pattern")
-    options.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    options.add_argument("--crlf", action="store_true", help="records end in CR LF rather than LF")
+    once, ongoing = add(land), add(watch)
+    for options in (once, ongoing):
+        options.add_argument("feed", choices=FEEDS_BY_SUBJECT)
+        options.add_argument("files", help="a folder of CSV files, or a pattern")
+        options.add_argument(
+            "--crlf", dest="line_end", action="store_const", const="\r\n", default="\n", help="records end in CR LF"
+        )
+    once.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    ongoing.add_argument("--every", default="5 minutes", help="how often to look; default: %(default)s")
 
     options = add(load)
     options.add_argument("--rules", help="root folder of a rule store; by default, the warehouse's own rules")

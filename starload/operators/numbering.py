@@ -1,4 +1,4 @@
-"""Surrogate keys without gaps, assigned without a shuffle or a sort."""
+"""Surrogate keys without gaps, assigned without sorting the rows."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.frames import literal_rows
+from starload.operators.timeline import Timeline, total_before
+from starload.sources.scratch import materialize
 
-MAX_BROADCAST_FILES = 1_000_000
+MAX_BROADCAST_FILES = 500_000
 MIN_ROWS_PER_TASK = 20_000
 
 
@@ -21,17 +23,27 @@ def number_rows(written: DataFrame, column: str, after: int = 0, order: Sequence
     reruns gives the same numbers. Files are taken in order of their least `order` values, which must not be null, so
     numbers rise with those columns if the files are partitioned by them.
     """
-    if not written.inputFiles():
-        return written.withColumn(column, F.lit(None).cast("bigint"))
+    file_count = len(written.inputFiles())
+    if not file_count:
+        return written.withColumn(column, F.raise_error(F.lit("only written rows can be numbered")).cast("bigint"))
     placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
-    # One row per file: no more than the file listing that Spark holds to plan the scan.
-    per_file = placed.groupBy("_file").agg(*(F.min(name).alias(name) for name in order), F.count("*").alias("count"))
-    sizes = sorted(per_file.select(*order, "_file", "count").collect())
-    offsets = zip((size["_file"] for size in sizes), accumulate((size["count"] for size in sizes), initial=after))
-    by_file = literal_rows(written.sparkSession, list(offsets), "_file string, _offset bigint")
-    if len(sizes) <= MAX_BROADCAST_FILES:
-        by_file = F.broadcast(by_file)
-    numbered = placed.join(by_file, "_file").withColumn(column, F.col("_offset") + F.col("_index") + 1)
+    files = placed.groupBy("_file").agg(*(F.min(name).alias(name) for name in order), F.count("*").alias("_rows"))
+    add_offsets = _broadcast_offsets if file_count <= MAX_BROADCAST_FILES else _shuffle_offsets
+    numbered = add_offsets(placed, files, order).withColumn(column, F.col("_offset") + F.col("_index") + after + 1)
+    return numbered.drop("_file", "_index", "_offset")
+
+
+def _broadcast_offsets(placed: DataFrame, files: DataFrame, order: Sequence[str]) -> DataFrame:
+    in_order = sorted(files.select(*order, "_file", "_rows").collect())
+    offsets = list(accumulate((file["_rows"] for file in in_order), initial=0))
+    pairs = [(file["_file"], offset) for file, offset in zip(in_order, offsets)]
+    by_file = literal_rows(placed.sparkSession, pairs, "_file string, _offset bigint")
     # Many small files would otherwise make as many small tasks, and each of those its own small output files.
-    tasks = 1 + sum(size["count"] for size in sizes) // MIN_ROWS_PER_TASK
-    return numbered.drop("_file", "_index", "_offset").coalesce(tasks)
+    return placed.join(F.broadcast(by_file), "_file").coalesce(1 + offsets[-1] // MIN_ROWS_PER_TASK)
+
+
+def _shuffle_offsets(placed: DataFrame, files: DataFrame, order: Sequence[str]) -> DataFrame:
+    files = materialize(files.withColumns({"_all": F.lit(0), "_hash": F.xxhash64("_file")}))
+    position, *then_by = (*order, "_hash", "_file")
+    by_file = Timeline.of(files, ["_all"], position).annotate(files, then_by, _offset=total_before(F.col("_rows")))
+    return placed.join(by_file.select("_file", "_offset"), "_file")

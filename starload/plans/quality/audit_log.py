@@ -54,4 +54,6 @@ def _record_id(feed: Feed) -> Column:
 
 def _store(commit: Commit, entries: DataFrame, check: str, deliveries: Sequence[date]) -> DataFrame:
     audited = [delivery.isoformat() for delivery in deliveries]
-    return commit.replace(AUDIT_LOG, entries, batch=check, partition_by=F.col("load_date"), partitions=audited)
+    # Violations are rare, so without gathering them every task of the scan would write tiny files.
+    gathered = entries.select(*AUDIT_LOG.columns).hint("rebalance", "load_date")
+    return commit.replace(AUDIT_LOG, gathered, batch=check, partition_by=F.col("load_date"), partitions=audited)

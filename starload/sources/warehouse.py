@@ -186,10 +186,10 @@ class Warehouse(Snapshot):
         self._save(pending._manifest)
 
     def start_from(self, inputs: Inputs, *tables: Table) -> Warehouse:
-        """Adopt the input tables of the same names as the first state of those `tables` that do not exist yet."""
+        """Adopt the input tables of the same names as the first state of those `tables` that were never filled."""
         with self.commit() as commit:
             for table in tables:
-                if not commit.has(table):
+                if not commit.locations(table):
                     commit.adopt(table, inputs.path(table))
         return self
 

@@ -26,7 +26,7 @@ class Flow:
     """Feeds the micro-batches of `rows` to `apply`, each in one commit that also records the batch's number.
 
     After a crash Spark replays the last batch, and the number tells whether it had been committed. The checkpoint
-    lies inside the warehouse, so the two cannot be parted.
+    lies inside the warehouse. If the two disagree, as after a rollback, the stream stops rather than skip rows.
     """
 
     name: str
@@ -49,7 +49,10 @@ class Flow:
     def _commit_once(self, batch: DataFrame, number: int) -> None:
         self.warehouse.refresh()
         last_batch = f"stream/{self.name}"
-        if number <= self.warehouse.progress(last_batch, -1):
+        committed = self.warehouse.progress(last_batch, -1)
+        if number not in (committed, committed + 1):
+            raise RuntimeError(f"stream {self.name} is at batch {number}, but its warehouse at batch {committed}")
+        if number == committed:
             # The rows are in the warehouse already, but stateful operators still have to see them.
             batch.write.format("noop").mode("append").save()
             return

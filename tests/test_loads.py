@@ -16,6 +16,7 @@ from starload.plans.facts.extract import STAR_EXTRACT
 from starload.plans.facts.sql import DAILY_SUMMARY_UPSERT_SQL, UNNUMBERED_FACTS_SQL, VERSIONS_OF_SALES_SQL
 from starload.plans.warehouse import backlog, warehouse_load
 from starload.plans.warehouse.incremental import DeliveryLoader
+from starload.plans.warehouse.layers import reset
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -155,6 +156,13 @@ def test_a_repair_leaves_sound_history_and_keeps_what_it_sets_aside(spark, odd_d
     assert bag(warehouse.read(REJECTED_VERSIONS)) == bag(unplaceable)
 
 
+def test_a_warehouse_that_was_only_set_up_still_starts_from_the_stored_tables(spark, tmp_path, warehouse_dir):
+    reset(Warehouse(spark, warehouse_dir))
+    data_dir = write_inputs(tmp_path / "in", dim_customer_profile=[customer("old")], customer_load=[customer("new")])
+    profiles = dimensions.customer_profile_scd1_load(spark, data_dir, warehouse_dir)
+    assert_rows(profiles.select("customer_id"), [("old",), ("new",)])
+
+
 def test_the_old_profile_snapshot_stays_for_rollback(spark, odd_dir, warehouse_dir):
     assert not dimensions.profile_snapshot_publish(spark, odd_dir, warehouse_dir).isEmpty()
     warehouse = Warehouse(spark, warehouse_dir)

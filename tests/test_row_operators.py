@@ -71,10 +71,17 @@ def test_conforming_strictly_fails_on_a_misfit(spark, column, value):
         conform_strictly(literal_rows(spark, [(value,)], f"{column} string"), PRICED).collect()
 
 
-def test_numbers_have_no_gaps_and_do_not_depend_on_how_files_are_split(spark, configure):
+@pytest.mark.parametrize("broadcast_files", [3, 2])
+def test_numbers_have_no_gaps_however_files_are_split(spark, configure, either_layout, monkeypatch, broadcast_files):
+    monkeypatch.setattr("starload.operators.numbering.MAX_BROADCAST_FILES", broadcast_files)
     configure("parquet.block.size", 2048)
     written = materialize(spark.range(0, 5000, numPartitions=3))
     whole = bag(number_rows(written, "number", after=10, order=["id"]))
     configure("spark.sql.files.maxPartitionBytes", 2048)
     assert bag(number_rows(written, "number", after=10, order=["id"])) == whole
     assert sorted(whole.elements()) == [(value, value + 11) for value in range(5000)]
+
+
+def test_rows_that_lie_in_no_file_cannot_be_numbered(spark):
+    with pytest.raises(PySparkException, match="only written rows"):
+        number_rows(spark.range(3), "number").collect()

@@ -130,3 +130,10 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_a_single_machine_without_a_shared_folder_makes_one_once():
+    made = []
+    context = SimpleNamespace(master="local[2]", setCheckpointDir=made.append, getCheckpointDir=lambda: "".join(made))
+    folders = {scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table") for _ in range(2)}
+    assert len(folders) == 2 and [str(Path(folder).parent) for folder in folders] == made * 2

@@ -107,6 +107,14 @@ def test_a_stream_keeps_what_others_commit_between_its_batches(spark, tmp_path,
     assert (warehouse.version, warehouse.progress("other job"), warehouse.read(LIVE_FACTS).count()) == (6, 4, 1)
 
 
+def test_a_stream_stops_rather_than_skip_batches_that_were_rolled_back(spark, tmp_path, warehouse_dir):
+    arrivals = Arrivals(tmp_path / "in")
+    streaming.stream_customer_audit(spark, arrivals.send(customer_load=[customer()]), warehouse_dir)
+    Warehouse(spark, warehouse_dir).roll_back(0)
+    with pytest.raises(StreamingQueryException, match="is at batch 1, but its warehouse at batch -1"):
+        streaming.stream_customer_audit(spark, arrivals.send(customer_load=[customer()]), warehouse_dir)
+
+
 def test_a_late_record_turns_an_earlier_re_send_into_a_version(spark, tmp_path, warehouse_dir):
     arrivals = Arrivals(tmp_path / "in")
     arrivals.send(customer_load=[customer(name="A", created_time=at(day)) for day in (1, 5)])
