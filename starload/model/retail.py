@@ -30,6 +30,7 @@ YEAR_START = date(2023, 1, 1)
 YEAR_END = date(2023, 12, 31)
 YEAR_CLOSE = datetime(2024, 1, 1)
 
+# The three feeds, each with its columns in CSV order and their declared types and lengths.
 CUSTOMERS = Feed(
     subject="customer",
     fields=(

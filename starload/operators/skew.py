@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,51 +25,70 @@ MAX_WAYS = 16_384
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `key` that hold very many rows, the number of ways to split them, and their rows in all.
+    """The values of `key` that hold very many rows, and the number of `ways` to split all those rows.
 
-    They are estimated from a probe of the rows and remembered by hash. Neither can change a result: every row is
-    processed either way, and being hot only decides in which task.
+    `sizes` maps the hash of each such value to its rows, as estimated from a probe. Neither the estimate nor a hash
+    collision can change a result: every row is processed either way, and being hot only decides in which task.
     """
 
     key: tuple[str, ...]
-    hashes: tuple[int, ...]
+    sizes: Mapping[int, float]
     ways: int
-    estimated_rows: float
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         """Measure `rows` with one job that reads only the key columns. Null counts as a value."""
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        settings = rows.sparkSession.conf
+        threshold = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, PROBES_AT_THRESHOLD / threshold)
         hits = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
-        hot = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        size = sum(row["count"] for row in hot) / fraction
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ways = min(math.ceil(WAYS_AT_THRESHOLD * size / threshold), WAYS_PER_PARTITION * partitions, MAX_WAYS)
-        return cls(tuple(key), tuple(row["hash"] for row in hot), ways, size)
+        hot = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        sizes = {row["hash"]: row["count"] / fraction for row in hot}
+        useful = WAYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        needed = math.ceil(WAYS_AT_THRESHOLD * sum(sizes.values()) / threshold)
+        return cls(tuple(key), sizes, min(needed, useful, MAX_WAYS))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
+
+    @property
+    def estimated_rows(self) -> float:
+        return sum(self.sizes.values())
 
     def renamed(self, *key: str) -> HotKeys:
         """The same values, for rows that hold them in other columns."""
         return replace(self, key=key)
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin(*self.hashes)
+        return self._is_among(self.sizes)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` to `lookup`, which has few rows per key; `how` is inner, left, left_semi or left_anti.
 
         The rows of a hot key are salted over many tasks, and its lookup rows are repeated for each salt.
         """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would show the repeated lookup rows")
         if not self:
             return rows.join(lookup, list(self.key), how)
         if rows.select(*self.key).dtypes != lookup.select(*self.key).dtypes:
             raise TypeError(f"both sides need the same types in {self.key}, or their hashes would differ")
-        salted = rows.withColumn("_salt", F.when(self.is_hot(), scatter(rows, F.lit(self.ways))).otherwise(0))
-        salts = F.sequence(F.lit(0), F.when(self.is_hot(), self.ways - 1).otherwise(0))
-        return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*self.key, "_salt"], how).drop("_salt")
+        salts = self._salt_count()
+        salted = rows.withColumn("_salt", F.when(self.is_hot(), scatter(rows, salts)).otherwise(0))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
+
+    def _salt_count(self) -> Column:
+        """Each hot key's share of the ways, raised to a power of two to keep the expression short; 1 for other keys."""
+        rows_per_way, tiers = self.estimated_rows / self.ways, defaultdict(list)
+        for key_hash, size in self.sizes.items():
+            tiers[2 ** max(0, math.ceil(math.log2(size / rows_per_way)))].append(key_hash)
+        return F.coalesce(*(F.when(self._is_among(hashes), salts) for salts, hashes in tiers.items()), F.lit(1))
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        """As SQL text, because `isin` would make several calls to the JVM for every value."""
+        key, values = ", ".join(f"`{name}`" for name in self.key), ", ".join(f"{value}L" for value in hashes)
+        return F.expr(f"xxhash64({key}) IN ({values})")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -23,6 +23,7 @@ from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Snapshot, Warehouse
 
 COMPLETE = "complete_deliveries"
+LAST_WRITTEN = "last_written_delivery"
 
 
 class DeliveryLoader:
@@ -52,8 +53,8 @@ class DeliveryLoader:
         # The facts have a stage of their own, so of the sales only those to be logged are needed again.
         needed = {**backlog, SALES: failing_rows(backlog[SALES], self.rules[SALES])}
         with self.warehouse.commit() as commit:
-            for delivery in pending:
-                commit.clear(FACT_SALES, batch=delivery.isoformat())
+            if (unfinished := commit.progress(LAST_WRITTEN)) in map(date.isoformat, pending):
+                commit.clear(FACT_SALES, batch=unfinished)
             splits = (
                 partial(split_by_delivery, commit, feed.working_copy, rows.distinct()) for feed, rows in needed.items()
             )
@@ -74,6 +75,7 @@ class DeliveryLoader:
                 partial(append_delivery, commit, delivery),
                 *(partial(log_violations, commit, feed, rows[feed], self.rules[feed], [delivery]) for feed in FEEDS),
             )
+            commit.record_progress(LAST_WRITTEN, delivery.isoformat())
 
     def publish(self, delivery: date) -> None:
         """Publish the dimensions of the delivery just written, and record it as complete with their sizes."""

@@ -132,6 +132,16 @@ def test_a_restart_rewrites_only_the_unfinished_delivery(spark, tmp_path, wareho
     assert restarted.warehouse.read(DIM_CUSTOMER).count() == 1
 
 
+def test_the_loaders_can_take_turns_without_changing_a_stored_fact(spark, tmp_path, warehouse_dir):
+    def by_delivery(spark, data_dir, warehouse_dir):
+        loader(spark, data_dir, warehouse_dir).run()
+
+    for orders, load in (("A", facts.sales_fact_load), ("B", by_delivery), ("ABC", warehouse_load)):
+        load(spark, write_inputs(tmp_path / orders, sales_load=[sale(order) for order in orders]), warehouse_dir)
+    lines = Warehouse(spark, warehouse_dir).read(FACT_SALES)
+    assert_rows(lines.select("sales_line_number", "order_id"), [(1, "A"), (2, "B"), (3, "C")])
+
+
 def test_merging_by_delivery_goes_on_after_the_last_published_one(spark, odd_dir, warehouse_dir, monkeypatch):
     merge, attempts = customers.merged_customers, []
 

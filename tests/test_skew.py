@@ -33,7 +33,7 @@ def test_salted_join_equals_a_plain_join(spark, hot_keys, how):
     keys = ["hot"] * 90 + [None] * 40 + ["unmatched"] * 40 + ["cold", "other"]
     rows = literal_rows(spark, [(key, number % 3) for number, key in enumerate(keys)], "key string, n int")
     lookup = literal_rows(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, found int")
-    assert len(HotKeys.of(rows, ["key"]).hashes) == 3
+    assert len(HotKeys.of(rows, ["key"]).sizes) == 3
     assert bag(salted_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
@@ -42,6 +42,11 @@ def test_salted_join_refuses_keys_that_would_hash_differently(spark, hot_keys):
         salted_join(literal_rows(spark, [(1,)] * 40, "key int"), literal_rows(spark, [(1,)], "key bigint"), ["key"])
 
 
+def test_salted_join_refuses_to_keep_unmatched_lookup_rows(spark):
+    with pytest.raises(ValueError):
+        salted_join(spark.range(1), spark.range(1), ["id"], "full")
+
+
 def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, wide_shuffle):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     lookup = spark.range(30_000).toDF("key")
