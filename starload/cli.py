@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from starload.jobs import JOBS
 from starload.model.retail import AUDIT_RULES, CORE_TABLES, FEEDS, SALES
 from starload.operators.rules import RuleError
-from starload.plans.dimensions.dates import years_of_sale
+from starload.plans.dimensions.dates import write_calendar, years_of_sale
 from starload.plans.landing.files import land_folder
 from starload.plans.quality.catalog import starter_rules
 from starload.plans.warehouse.backlog import BacklogLoad
@@ -71,11 +71,14 @@ def load(args: argparse.Namespace) -> None:
     warehouse = _open(args)
     feeds = {feed: warehouse.read(feed.delivered) for feed in FEEDS}
     catalog = RuleStore(warehouse.spark, args.rules or warehouse.root).catalog()
+    calendar_span = years_of_sale(feeds[SALES])
     if args.by_delivery:
-        DeliveryLoader(warehouse, feeds, catalog).run()
+        DeliveryLoader(warehouse, feeds, catalog, quarantine=True).run()
+        with warehouse.commit() as commit:
+            write_calendar(commit, *calendar_span)
         _show(delivery_report(warehouse).orderBy("load_date", ascending=False))
     else:
-        _show(BacklogLoad(feeds, catalog).run(warehouse, datetime.now(), years_of_sale(feeds[SALES])))
+        _show(BacklogLoad(feeds, catalog).run(warehouse, datetime.now(), calendar_span))
     _print_version(warehouse)
 
 
@@ -143,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(load)
     options.add_argument("--rules", help="root folder of a rule store; by default, the warehouse's own rules")
-    options.add_argument("--by-delivery", action="store_true", help="log and load each new delivery on its own")
+    options.add_argument("--by-delivery", action="store_true", help="audit and load each new delivery on its own")
 
     add(sql).add_argument("query")
     add(rollback).add_argument("version", type=int)

@@ -51,7 +51,8 @@ class Scd2:
         timeline = Timeline.of(starts, self.key, START)
         touched = records.select(*self.key).distinct().withColumn("_touched", F.lit(True))
         marked = timeline.hot.join(stored, touched)
-        involved = none_null(["_touched", START])
+        # Spark cannot push this condition below the join, so both halves share one scan and shuffle of the dimension.
+        involved = F.coalesce(F.col("_touched") & F.col(START).isNotNull(), F.lit(False))
 
         left_aside = marked.where(~involved).withColumn(
             "outcome", F.when(F.col(ACTIVE) == 1, "untouched").otherwise("history")
@@ -157,8 +158,7 @@ class Scd2:
 
     def _splice(self, stored: DataFrame, records: DataFrame, timeline: Timeline) -> DataFrame:
         rivals = union_all([stored.withColumn("_stored", F.lit(True)), records.withColumn("_stored", F.lit(False))])
-        carried = [name for name in stored.columns if name not in (CREATED, END, "hash_key")]
-        rank = ["_stored", *self.tracked, "update_time", *carried]
+        rank = ["_stored", *self.tracked, "update_time", ACTIVE, *stored.columns]
         points = greatest_per_key(rivals, [*self.key, START], rank, _earliest=F.min(CREATED))
         values, was_stored = F.struct(*self.tracked), F.col("_stored")
         points = timeline.annotate(

@@ -127,7 +127,7 @@ class Timeline:
         """
         records = records.select(*self.key, self.position, value)
         if self.hot:
-            rows = rows.withColumn(SLICE, self._any_slice(rows))
+            rows = rows.withColumn(SLICE, self._first_slice()).withColumn(SLICE, self._scattered_slice(rows))
             records = records.withColumn(SLICE, self._first_slice())
             records = union_all([records, self._carried_over(records, value)])
         window = (
@@ -154,18 +154,18 @@ class Timeline:
         position = F.col(self.position)
         return F.when(self.hot.is_hot(), self._count_cuts(lambda cut: cut < position)).otherwise(0)
 
-    def _any_slice(self, rows: DataFrame) -> Column:
-        """A crowded position is cut several times, and its rows are scattered over all slices that it spans.
+    def _scattered_slice(self, rows: DataFrame) -> Column:
+        """A crowded position is cut several times, and its rows move on from its first slice to any that it spans.
 
         Rows without a position match nothing, so they are scattered over negative slices that hold no records.
         """
-        position = F.col(self.position)
-        first = self._count_cuts(lambda cut: cut < position)
+        position, first = F.col(self.position), F.col(SLICE)
         last = self._count_cuts(lambda cut: cut <= position)
         return (
-            F.when(~self.hot.is_hot(), 0)
+            F.when(~self.hot.is_hot(), first)
             .when(position.isNull(), -1 - scatter(rows, F.lit(self.hot.ways)))
-            .otherwise(first + scatter(rows, last - first + 1))
+            .when(F.get(self.cuts, first) == position, first + scatter(rows, last - first + 1))
+            .otherwise(first)
         )
 
     def _count_cuts(self, passed: Callable[[Column], Column]) -> Column:

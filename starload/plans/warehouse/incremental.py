@@ -18,6 +18,7 @@ from starload.plans.facts.sales import append_delivery, stage_new_lines
 from starload.plans.feeds import delivery_dates
 from starload.plans.parallel import concurrently
 from starload.plans.quality.audit_log import log_violations
+from starload.plans.quality.audits import audit_rows
 from starload.plans.warehouse.dimensions import publish_dimensions, stage_dimensions
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Snapshot, Warehouse
@@ -30,13 +31,17 @@ class DeliveryLoader:
     """Loads the deliveries of `feeds` that the warehouse has not recorded as complete, oldest first.
 
     A delivery takes two commits. The first writes its log and facts. The second publishes the dimensions and records
-    it as complete. A delivery that was left between the two is written again, in place of its own rows only.
+    it as complete. A delivery that was left between the two is written again, in place of its own rows only. With
+    `quarantine`, the first commit also quarantines what it logs.
     """
 
-    def __init__(self, warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], catalog: RuleCatalog):
+    def __init__(
+        self, warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], catalog: RuleCatalog, quarantine: bool = False
+    ):
         self.warehouse = warehouse
         self.feeds = feeds
         self.rules = {feed: catalog.checked(feed, rows) for feed, rows in feeds.items()}
+        self.audit = audit_rows if quarantine else log_violations
 
     def run(self) -> list[date]:
         """Load all pending deliveries and return them."""
@@ -73,7 +78,7 @@ class DeliveryLoader:
                 commit.spark,
                 partial(stage_dimensions, commit, rows[CUSTOMERS], rows[PRODUCTS], delivery),
                 partial(append_delivery, commit, delivery),
-                *(partial(log_violations, commit, feed, rows[feed], self.rules[feed], [delivery]) for feed in FEEDS),
+                *(partial(self.audit, commit, feed, rows[feed], self.rules[feed], [delivery]) for feed in FEEDS),
             )
             commit.record_progress(LAST_WRITTEN, delivery.isoformat())
 

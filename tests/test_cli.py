@@ -6,7 +6,7 @@ import pytest
 
 from starload import cli
 from starload.jobs import JOBS
-from starload.model.retail import CUSTOMERS, FACT_SALES, PRODUCTS, SALES
+from starload.model.retail import AUDIT_LOG, CUSTOMER_QUARANTINE, CUSTOMERS, DIM_DATE, FACT_SALES, PRODUCTS, SALES
 from starload.sources.warehouse import Warehouse
 from tests.support import customer, product, sale
 
@@ -26,7 +26,8 @@ def command(spark, monkeypatch, capsys):
 def test_from_files_to_the_mart_and_back(spark, command, tmp_path, warehouse_dir, mode):
     there = ("--warehouse", warehouse_dir)
     command("init", *there)
-    for feed, rows in {CUSTOMERS: [customer()], PRODUCTS: [product()], SALES: [sale(), sale("O2", quantity=3)]}.items():
+    sales = [sale(), sale("O2", quantity=3)]
+    for feed, rows in {CUSTOMERS: [customer(gender="x")], PRODUCTS: [product()], SALES: sales}.items():
         with open(tmp_path / f"{feed.subject}.csv", "w", newline="") as file:
             writer = csv.DictWriter(file, feed.columns, extrasaction="ignore")
             writer.writeheader()
@@ -38,6 +39,8 @@ def test_from_files_to_the_mart_and_back(spark, command, tmp_path, warehouse_dir
     star = "sales_mart.fact_sales JOIN sales_mart.dim_customer USING (customer_id)"
     query = f"SELECT city, sum(margin) FROM {star} GROUP BY city"
     assert "|Town|16.00" in command("sql", query, *there)
+    loaded = Warehouse(spark, warehouse_dir)
+    assert [loaded.read(table).count() for table in (AUDIT_LOG, CUSTOMER_QUARANTINE, DIM_DATE)] == [1, 1, 365]
 
     command("rollback", landed, *there)
     assert Warehouse(spark, warehouse_dir).read(FACT_SALES).isEmpty()

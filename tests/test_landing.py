@@ -5,6 +5,7 @@ All records here are made up for the tests, and many are corrupted on purpose.
 
 import csv
 import io
+import itertools
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -62,6 +63,35 @@ def test_bad_records_get_the_first_reason_that_applies(spark):
     assert_rows(parsed(spark, [row[0] for row in expected]).select("record_text", "reason", "column_name"), expected)
 
 
+def split_by_hand(record):
+    """The fields of a record, read character by character, or None if its quoting is wrong."""
+    fields, state = [None], "start"
+    for mark in record:
+        if state == "quoted" and mark == '"':
+            state = "closed"
+        elif state == "quoted" or (state == "closed" and mark == '"'):
+            fields[-1], state = fields[-1] + mark, "quoted"
+        elif mark == ",":
+            fields, state = [*fields, None], "start"
+        elif state == "start" and mark == '"':
+            fields[-1], state = "", "quoted"
+        elif state == "closed" or mark in '"\r\n':
+            return None
+        else:
+            fields[-1], state = (fields[-1] or "") + mark, "plain"
+    return None if state == "quoted" else fields
+
+
+def test_every_short_record_splits_as_it_does_by_hand(spark):
+    records = ["".join(marks) for length in range(7) for marks in itertools.product('",\n\\😀', repeat=length)]
+    results = bag(parsed(spark, records, [text("left"), text("right")]), "record_text", "reason", "left", "right")
+    assert results.total() == len(records)
+    for record, reason, *values in results:
+        fields = split_by_hand(record)
+        assert reason == ("quoting" if fields is None else "field_count" if len(fields) != 2 else None), record
+        assert reason or values == fields, record
+
+
 def test_a_very_long_quoted_field_is_kept_whole(spark):
     note = 'say "hi",\n' * 50_000
     record = '"' + note.replace('"', '""') + '"'

@@ -95,6 +95,14 @@ def test_type_2_keeps_columns_that_it_does_not_know(spark):
     assert_rows(HISTORY.merge(stored, batch, NOW).select("value", "note"), [("A", "kept"), ("B", None)])
 
 
+def test_type_2_scans_the_stored_dimension_once(spark, configure, capsys):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = frame(spark, VERSIONS, [{"key": "k", "value": "A", "created_time": at(1), START: at(1)}])
+    HISTORY.merge(materialize(rows), rows, NOW).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_random_batches_keep_history_sound_lose_nothing_and_can_be_replayed(spark, hot_keys):
     draw = random.Random(3)
     stored = frame(spark, VERSIONS, [])
