@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.functions.dates import day_of
+from starload.functions.dates import day_of, time_literal
 from starload.functions.measures import total
-from starload.model.retail import FEEDS
-from starload.operators.frames import literal_rows, long_form, union_all
+from starload.model.retail import FEEDS, YEAR_START
+from starload.model.schema import Feed, Field
+from starload.operators.frames import literal_rows, union_all
 from starload.plans.feeds import by_feed
 from starload.sources.inputs import Inputs
 
@@ -17,24 +18,24 @@ from starload.sources.inputs import Inputs
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed column: its nulls, distinct values and commonest value's rows; for text, blanks and greatest length."""
     inputs = Inputs(spark, data_dir)
-    cells = by_feed({feed: long_form(inputs.feed(feed), feed.columns) for feed in FEEDS})
-    frequencies = cells.groupBy("feed", "column_name", "value").agg(F.count("*").alias("rows"))
+    cells = by_feed({feed: _cells(inputs.feed(feed), feed) for feed in FEEDS})
+    frequencies = cells.groupBy("feed", "column_name", "text", "number").agg(F.count("*").alias("rows"))
     declared = literal_rows(
         spark,
         [(feed.name, field.name, field.dtype == T.StringType()) for feed in FEEDS for field in feed.fields],
         "feed string, column_name string, is_text boolean",
     )
-    value, rows, is_text = F.col("value"), F.col("rows"), F.bool_or("is_text")
+    rows, is_text, is_null = F.col("rows"), F.bool_or("is_text"), F.col("text").isNull() & F.col("number").isNull()
     return (
         union_all([frequencies, declared])
         .groupBy("feed", "column_name")
         .agg(
             total(rows).alias("row_count"),
-            total(F.when(value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.when(value.isNotNull(), rows).otherwise(0)).alias("top_count"),
-            F.when(is_text, total(F.when(F.trim(value) == "", rows))).alias("blank_count"),
-            F.when(is_text, F.max(F.length(value))).alias("max_length"),
+            total(F.when(is_null, rows)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.when(~is_null, rows).otherwise(0)).alias("top_count"),
+            F.when(is_text, total(F.when(F.trim("text") == "", rows))).alias("blank_count"),
+            F.max(F.length("text")).alias("max_length"),
         )
     )
 
@@ -74,3 +75,29 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         quantile(99).alias("p99_delay"),
         F.max("delay").alias("max_delay"),
     )
+
+
+def _cells(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One row per cell, with its value as `text` or else as a `number`, which is much cheaper to make and to group."""
+
+    def cell(field: Field) -> Column:
+        text = F.col(field.name) if field.dtype == T.StringType() else F.lit(None).cast("string")
+        return F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), _as_number(field).alias("number"))
+
+    return rows.select(F.inline(F.array(*map(cell, feed.fields))))
+
+
+def _as_number(field: Field) -> Column:
+    """An integer that differs exactly where the values do; null for text."""
+    match field.dtype:
+        case T.StringType():
+            number = F.lit(None)
+        case T.DecimalType(scale=scale):
+            number = F.col(field.name) * 10**scale
+        case T.DateType():
+            number = F.unix_date(field.name)
+        case T.TimestampNTZType():
+            number = F.timestamp_diff("MICROSECOND", time_literal(YEAR_START), field.name)
+        case _:
+            number = F.col(field.name)
+    return number.cast("bigint")
