@@ -29,7 +29,10 @@ def profile_snapshot_publish(spark: SparkSession, data_dir: str, warehouse_dir:
     `Warehouse.roll_back`.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir).start_from(inputs, DIM_PROFILE)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.locations(DIM_PROFILE):
+        with warehouse.commit() as commit:
+            stage_and_publish(commit, DIM_PROFILE, inputs.table(DIM_PROFILE))
     old_version = warehouse.version
 
     sent = inputs.feed(CUSTOMERS).where(F.col("customer_id").isNotNull())

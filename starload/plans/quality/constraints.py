@@ -15,13 +15,14 @@ from starload.model.retail import (
     PRODUCTS,
     SALES,
     SOLD_PRODUCT,
-    STAGES,
     YEAR_END,
     YEAR_START,
 )
+from starload.model.schema import Table
 from starload.operators.calendar import calendar
 from starload.operators.checks import constraint_violations, incomplete_rows, invalid_values, missing_parents
 from starload.operators.frames import union_all
+from starload.plans.dimensions.staging import stage_and_publish
 from starload.plans.feeds import by_feed
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
@@ -50,19 +51,19 @@ def required_field_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_constraint_check(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the three dimensions, count their key, null and value violations, and publish those that have none."""
+    """Count the key, null and value violations of the three dimensions, and publish those that have none."""
     inputs = Inputs(spark, data_dir)
+
+    def check(table: Table) -> DataFrame:
+        counts = constraint_violations(inputs.table(table), MART_CONSTRAINTS[table])
+        return counts.select(F.lit(table.name).alias("table_name"), "*")
+
+    report = materialize(union_all(map(check, DIMENSIONS)))
+    passed = {row.table_name for row in report.where("may_publish").collect()}
     with Warehouse(spark, warehouse_dir).commit() as commit:
-        checks = []
-        for table in DIMENSIONS:
-            commit.adopt(STAGES[table], inputs.path(table))
-            counts = constraint_violations(commit.read(STAGES[table]), MART_CONSTRAINTS[table])
-            checks.append(counts.select(F.lit(table.name).alias("table_name"), "*"))
-        report = materialize(union_all(checks))
-        passed = {row.table_name for row in report.where("may_publish").collect()}
         for table in DIMENSIONS:
             if table.name in passed:
-                commit.publish(STAGES[table], table)
+                stage_and_publish(commit, table, inputs.table(table))
     return report
 
 

@@ -47,7 +47,7 @@ def quarantine_release(spark: SparkSession, data_dir: str, warehouse_dir: str |
     inputs = Inputs(spark, data_dir)
     records = inputs.feed(CUSTOMERS)
     rules = inputs.rules().checked(CUSTOMERS, records)
-    with Warehouse(spark, warehouse_dir).start_from(inputs, CUSTOMER_QUARANTINE).commit() as commit:
+    with start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS).commit() as commit:
         checked = materialize(_with_verdicts(commit.read(CUSTOMER_QUARANTINE), records, rules))
         commit.replace(CUSTOMER_QUARANTINE, checked.where("verdict != 'released'"))
     return checked.select("customer_id", "verdict", "latest_time", "newer_rows", "failing_rows")
@@ -82,8 +82,11 @@ def quarantined_customers(snapshot: Snapshot) -> DataFrame:
 
 
 def start_quarantine(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> Warehouse:
-    """Let a new customer quarantine start from the stored one among the inputs. The others start empty."""
-    return warehouse.start_from(inputs, CUSTOMER_QUARANTINE) if feed == CUSTOMERS else warehouse
+    """Let a new customer quarantine start as a copy of the stored one among the inputs. The others start empty."""
+    if feed == CUSTOMERS and not warehouse.locations(CUSTOMER_QUARANTINE):
+        with warehouse.commit() as commit:
+            commit.replace(CUSTOMER_QUARANTINE, inputs.table(CUSTOMER_QUARANTINE))
+    return warehouse
 
 
 def _fill(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import key_text
 from starload.model.constraints import UNIQUE_EMAIL, UNIQUE_SKU, Unique
-from starload.model.retail import CUSTOMER_QUARANTINE, CUSTOMERS, PRODUCTS, SALES
+from starload.model.retail import CUSTOMERS, PRODUCTS, SALES
 from starload.operators.checks import shared_values
 from starload.operators.frames import cached
 from starload.operators.rules import Rule
 from starload.operators.skew import HotKeys, salted_join
 from starload.plans.feeds import delivery_dates
 from starload.plans.quality.audit_log import log_conflicts
-from starload.plans.quality.quarantine import add_to_quarantine, quarantined_customers, record_identity
+from starload.plans.quality.quarantine import (
+    add_to_quarantine,
+    quarantined_customers,
+    record_identity,
+    start_quarantine,
+)
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 from starload.sources.warehouse import Commit, Warehouse
@@ -29,7 +34,7 @@ def unique_email_check(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Warn about emails that several customers give: log and quarantine them, and return the log entries."""
     inputs = Inputs(spark, data_dir)
     customers, rule = inputs.feed(CUSTOMERS), inputs.rules()[UNIQUE_EMAIL.rule_id]
-    with Warehouse(spark, warehouse_dir).start_from(inputs, CUSTOMER_QUARANTINE).commit() as commit:
+    with start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS).commit() as commit:
         return check_unique(commit, UNIQUE_EMAIL, customers, rule, delivery_dates(customers)).drop("load_date")
 
 
@@ -38,7 +43,7 @@ def unique_email_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: s
     inputs = Inputs(spark, data_dir)
     customers = inputs.feed(CUSTOMERS)
     sharing = salted_join(customers, shared_values(customers, "email", CUSTOMERS.key), ["email"], "left_semi")
-    warehouse = Warehouse(spark, warehouse_dir).start_from(inputs, CUSTOMER_QUARANTINE)
+    warehouse = start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS)
     with warehouse.commit() as commit:
         add_to_quarantine(commit, CUSTOMERS, sharing, record_identity(CUSTOMERS))
     return quarantined_customers(warehouse)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starload.model.retail import (
     AUDIT_LOG,
-    CUSTOMER_QUARANTINE,
     CUSTOMERS,
     DIM_CUSTOMER,
     DIM_DATE,
@@ -34,6 +33,7 @@ from starload.plans.landing.files import land_records
 from starload.plans.landing.jobs import waiting_records
 from starload.plans.parallel import concurrently
 from starload.plans.quality.duplicates import remove_duplicates
+from starload.plans.quality.quarantine import start_quarantine
 from starload.plans.warehouse.dimensions import publish_dimensions, stage_dimensions
 from starload.plans.warehouse.inspection import Inspection
 from starload.plans.warehouse.layers import create_missing_tables, row_counts
@@ -90,7 +90,7 @@ def warehouse_load(
     """
     inputs = Inputs(spark, data_dir)
     load = BacklogLoad({feed: inputs.feed(feed) for feed in FEEDS}, inputs.rules())
-    warehouse = Warehouse(spark, warehouse_dir).start_from(inputs, *DIMENSIONS, CUSTOMER_QUARANTINE)
+    warehouse = start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS).start_from(inputs, *DIMENSIONS)
     return load.run(warehouse, load_time, calendar_span=(YEAR_START, YEAR_END))
 
 
@@ -100,7 +100,7 @@ def customer_files_to_dimension(
     """Take the customer CSV files through landing, duplicate removal and audits to the published dimension."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     inspection = Inspection.prepare(inputs.rules(), CUSTOMERS, warehouse.read(CUSTOMERS.delivered))
-    with warehouse.start_from(inputs, DIM_CUSTOMER, CUSTOMER_QUARANTINE).commit() as commit:
+    with start_quarantine(inputs, warehouse, CUSTOMERS).start_from(inputs, DIM_CUSTOMER).commit() as commit:
         land_records(commit, CUSTOMERS, waiting_records(inputs, CUSTOMERS), load_time.date())
         records = remove_duplicates(commit, CUSTOMERS, commit.read(CUSTOMERS.delivered))
         concurrently(

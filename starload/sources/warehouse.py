@@ -186,7 +186,10 @@ class Warehouse(Snapshot):
         self._save(pending._manifest)
 
     def start_from(self, inputs: Inputs, *tables: Table) -> Warehouse:
-        """Adopt the input tables of the same names as the first state of those `tables` that were never filled."""
+        """Adopt the input tables of the same names as the first state of those `tables` that were never filled.
+
+        Nothing is copied, so this suits tables that the job is about to replace.
+        """
         with self.commit() as commit:
             for table in tables:
                 if not commit.locations(table):

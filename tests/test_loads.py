@@ -7,13 +7,24 @@ from pathlib import Path
 import pytest
 
 from starload.jobs import JOBS
-from starload.model.retail import CORE_TABLES, DIM_CUSTOMER, DIM_PROFILE, DIMENSIONS, FACT_SALES, FEEDS, STAGE_LAYER
+from starload.model.retail import (
+    CORE_TABLES,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_PROFILE,
+    DIMENSIONS,
+    FACT_SALES,
+    FEEDS,
+    SALES_QUARANTINE,
+    STAGE_LAYER,
+)
 from starload.plans import dimensions, facts
 from starload.plans.dimensions import customers
 from starload.plans.dimensions.customer_history import REJECTED_VERSIONS
-from starload.plans.dimensions.sql import CUSTOMER_SCD2_BY_DELIVERY_SQL
+from starload.plans.dimensions.sql import CUSTOMER_SCD2_BY_DELIVERY_SQL, CUSTOMER_SCD2_LOAD_SQL, PRODUCT_SCD3_LOAD_SQL
 from starload.plans.facts.extract import STAR_EXTRACT
 from starload.plans.facts.sql import DAILY_SUMMARY_UPSERT_SQL, UNNUMBERED_FACTS_SQL, VERSIONS_OF_SALES_SQL
+from starload.plans.quality.sql import SALES_QUARANTINE_SQL
 from starload.plans.warehouse import backlog, warehouse_load
 from starload.plans.warehouse.incremental import DeliveryLoader
 from starload.plans.warehouse.layers import reset
@@ -38,6 +49,11 @@ def loader(spark, data_dir, warehouse_dir):
     return DeliveryLoader(Warehouse(spark, warehouse_dir), {feed: inputs.feed(feed) for feed in FEEDS}, inputs.rules())
 
 
+def assert_numbered_by_delivery(lines):
+    in_order = sorted(bag(lines, "load_date", "sales_line_number").elements())
+    assert [number for _, number in in_order] == list(range(1, len(in_order) + 1))
+
+
 def stop(*_):
     raise InterruptedError
 
@@ -66,6 +82,27 @@ def test_a_second_run_changes_nothing_and_inputs_stay_untouched(spark, odd_dir,
     assert digests(odd_dir) == inputs_before
 
 
+def test_a_loaded_warehouse_no_longer_depends_on_its_inputs(spark, tmp_path, warehouse_dir):
+    warehouse_load(spark, write_inputs(tmp_path / "in", **odd_tables()), warehouse_dir)
+    loaded = contents(spark, warehouse_dir)
+    write_inputs(tmp_path / "in")
+    assert contents(spark, warehouse_dir) == loaded
+
+
+def test_a_whole_load_writes_the_rows_that_its_single_jobs_would(spark, odd_dir, warehouse_dir):
+    warehouse_load(spark, odd_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    expected = {
+        DIM_CUSTOMER: CUSTOMER_SCD2_LOAD_SQL,
+        DIM_PRODUCT: PRODUCT_SCD3_LOAD_SQL,
+        FACT_SALES: UNNUMBERED_FACTS_SQL,
+        SALES_QUARANTINE: SALES_QUARANTINE_SQL,
+    }
+    for table, sql in expected.items():
+        assert_matches_sql(warehouse.read(table).drop("sales_line_number"), odd_dir, sql)
+    assert_numbered_by_delivery(warehouse.read(FACT_SALES))
+
+
 def test_a_load_that_fails_at_its_last_step_shows_nothing(spark, odd_dir, warehouse_dir, monkeypatch):
     monkeypatch.setattr(backlog, "publish_dimensions", stop)
     with pytest.raises(InterruptedError):
@@ -81,8 +118,7 @@ def test_facts_are_numbered_without_gaps_in_order_of_delivery(spark, request, da
     data_dir = request.getfixturevalue(data)
     loaded = facts.sales_fact_load(spark, data_dir)
     assert_matches_sql(loaded.drop("sales_line_number"), data_dir, UNNUMBERED_FACTS_SQL)
-    in_order = sorted(bag(loaded, "load_date", "sales_line_number").elements())
-    assert [number for _, number in in_order] == list(range(1, len(in_order) + 1))
+    assert_numbered_by_delivery(loaded)
 
 
 def test_deliveries_loaded_in_separate_runs_give_the_same_facts_and_summary(spark, odd_dir, tmp_path, warehouse_dir):
