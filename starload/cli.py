@@ -28,6 +28,17 @@ from starload.streaming.files import landing_flow
 SHOWN_ROWS = 50
 FEEDS_BY_SUBJECT = {feed.subject: feed for feed in FEEDS}
 
+# How to read a job's argument from text, by the annotation that it is declared with.
+OPTION_TYPES: dict[str, Callable[[str], object]] = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "Sequence[str]": lambda text: text.split(","),
+    "Sequence[int]": lambda text: [int(item) for item in text.split(",")],
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -111,9 +122,12 @@ def jobs(_: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run one job over a folder of input tables."""
     job = JOBS[args.job]
-    if args.warehouse and "warehouse_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"starload: {args.job} writes to no warehouse")
-    result = job(build_session(args.master), args.input, *([args.warehouse] if args.warehouse else []))
+    options = dict(_job_option(args.job, setting) for setting in args.set)
+    if args.warehouse:
+        if "warehouse_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"starload: {args.job} writes to no warehouse")
+        options["warehouse_dir"] = args.warehouse
+    result = job(build_session(args.master), args.input, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -158,9 +172,22 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
     options.add_argument("--warehouse", help="where a job that writes keeps its tables; by default, scratch space")
     options.add_argument("--output", help="a new folder to write the result to, instead of showing its first rows")
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
     return parser
 
 
+def _job_option(job: str, setting: str) -> tuple[str, object]:
+    """NAME=VALUE as an argument of the job, typed by its annotation. Commas separate the items of a list."""
+    name, _, text = setting.partition("=")
+    parameters = dict(list(inspect.signature(JOBS[job]).parameters.items())[2:])
+    if name not in parameters:
+        raise SystemExit(f"starload: {job} takes {', '.join(parameters) or 'no arguments'}, not {name}")
+    try:
+        return name, OPTION_TYPES[parameters[name].annotation.removesuffix(" | None")](text)
+    except ValueError as error:
+        raise SystemExit(f"starload: {setting}: {error}") from error
+
+
 def _open(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(args.master), args.warehouse)
 

@@ -1,6 +1,7 @@
 """The command line, from CSV files to a query on the mart. The files are made up for the test."""
 
 import csv
+import inspect
 
 import pytest
 
@@ -8,7 +9,7 @@ from starload import cli
 from starload.jobs import JOBS
 from starload.model.retail import AUDIT_LOG, CUSTOMER_QUARANTINE, CUSTOMERS, DIM_DATE, FACT_SALES, PRODUCTS, SALES
 from starload.sources.warehouse import Warehouse
-from tests.support import customer, product, sale
+from tests.support import bag, customer, product, sale
 
 
 @pytest.fixture
@@ -53,8 +54,20 @@ def test_running_a_job_by_name(spark, command, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["feed", "missing_columns", "row_count"]
 
 
+def test_every_argument_of_every_job_can_be_set(spark, command, small_dir, tmp_path):
+    for job in JOBS.values():
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            assert parameter.annotation.removesuffix(" | None") in cli.OPTION_TYPES
+    span = ("--set", "first=2023-03-01", "--set", "last=2023-03-02")
+    command("run", "daily_sales_to_date", "--input", small_dir, *span, "--output", tmp_path / "out")
+    assert set(bag(spark.read.parquet(str(tmp_path / "out")), "date_key")) == {(20230301,), (20230302,)}
+
+
 def test_mistakes_end_with_a_message(command, small_dir, warehouse_dir):
     with pytest.raises(SystemExit, match="no rules are stored"):
         command("load", "--warehouse", warehouse_dir)
     with pytest.raises(SystemExit, match="writes to no warehouse"):
         command("run", "basket_pairs", "--input", small_dir, "--warehouse", warehouse_dir)
+    for setting, message in (("size=1", "takes min_baskets"), ("min_baskets=few", "invalid literal")):
+        with pytest.raises(SystemExit, match=message):
+            command("run", "basket_pairs", "--input", small_dir, "--set", setting)
