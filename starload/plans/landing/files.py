@@ -32,9 +32,9 @@ REJECTED_RECORDS = Table(
 def check_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Type the records as `feed`. Bad ones get a `reason` and keep their text; a header is never bad."""
     reason = F.when(F.col("record_no") != 1, F.col("reason"))
-    return parse_records(records, feed.fields).withColumns(
-        {"feed": F.lit(feed.subject), "reason": reason, "record_text": F.when(reason.isNotNull(), F.col("record_text"))}
-    )
+    text_if_bad = F.when(reason.isNotNull(), F.make_valid_utf8("record_text"))
+    parsed = parse_records(records, feed.fields)
+    return parsed.withColumns({"feed": F.lit(feed.subject), "reason": reason, "record_text": text_if_bad})
 
 
 def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date) -> DataFrame:

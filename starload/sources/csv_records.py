@@ -32,13 +32,15 @@ SPELLINGS = {
 def parse_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a typed column per field, bound by position in `record_text`, and say what is wrong with a bad record.
 
-    `reason` is null for a good record. Otherwise it is 'quoting', 'field_count', or 'length' or 'type' with the
-    leftmost such field in `column_name`. An unquoted empty field is null, and a quoted one is the empty string.
+    `reason` is null for a good record. Otherwise it is 'encoding' (not UTF-8), 'quoting', 'field_count', or 'length'
+    or 'type' with the leftmost such field in `column_name`. An unquoted empty field is null, and a quoted one is the
+    empty string.
     """
     split = records.withColumn("_fields", _split(F.col("record_text")))
     texts = split.withColumns({_given(field): _unquote(F.get("_fields", index)) for index, field in enumerate(fields)})
     typed = texts.withColumns({field.name: _typed(field) for field in fields})
     fault = F.coalesce(
+        F.when(~F.is_valid_utf8("record_text"), _fault("encoding")),
         F.when(F.col("_fields").isNull(), _fault("quoting")),
         F.when(F.size("_fields") != len(fields), _fault("field_count")),
         *(_field_fault(field) for field in fields if field.max_length or field.dtype != T.StringType()),

@@ -152,6 +152,20 @@ def test_files_land_whole_or_not_at_all_and_never_twice(spark, tmp_path, warehou
     )
 
 
+def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_path, warehouse_dir):
+    (tmp_path / "latin.csv").write_text(f"header\n{SALE.replace('C1', 'Zoë')}\n", encoding="latin-1")
+    with Warehouse(spark, warehouse_dir).commit() as commit:
+        land_folder(commit, SALES, str(tmp_path / "latin.csv"), FEBRUARY)
+    assert commit.read(SALES.landing).isEmpty()
+    rejected = commit.read(REJECTED_RECORDS).select("reason", "record_text")
+    assert_rows(rejected, [("encoding", SALE.replace("C1", "Zo\N{REPLACEMENT CHARACTER}"))])
+
+
+def test_an_empty_folder_lands_nothing(spark, tmp_path):
+    with Warehouse(spark).commit() as commit:
+        assert land_folder(commit, SALES, str(tmp_path), FEBRUARY).isEmpty()
+
+
 def test_misfits_are_written_with_their_raw_text(spark, odd_dir, warehouse_dir):
     misfits = feed_schema_misfits(spark, odd_dir, warehouse_dir)
     written = bag(Warehouse(spark, warehouse_dir).read(SCHEMA_MISFITS), "source_file", "record_no", "record_text")
