@@ -11,14 +11,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from starload.jobs import JOBS
-from starload.model.retail import AUDIT_RULES, CORE_TABLES, FEEDS, SALES
+from starload.model.retail import AUDIT_RULES, FEEDS, SALES
 from starload.operators.rules import RuleError
 from starload.plans.dimensions.dates import write_calendar, years_of_sale
 from starload.plans.landing.files import land_folder
 from starload.plans.quality.catalog import starter_rules
 from starload.plans.warehouse.backlog import BacklogLoad
 from starload.plans.warehouse.incremental import DeliveryLoader, delivery_report
-from starload.plans.warehouse.layers import LANDING_COMPANIONS, create_missing_tables, reset
+from starload.plans.warehouse.layers import create_missing_tables, reset
 from starload.session import build_session
 from starload.sources.catalog import register_views
 from starload.sources.rule_store import RuleStore
@@ -96,7 +96,7 @@ def load(args: argparse.Namespace) -> None:
 def sql(args: argparse.Namespace) -> None:
     """Query the warehouse in Spark SQL, naming tables as layer.table."""
     warehouse = _open(args)
-    register_views(warehouse, (*CORE_TABLES, *LANDING_COMPANIONS))
+    register_views(warehouse)
     _show(warehouse.spark.sql(args.query))
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +14,10 @@ def as_text(value: Column | str) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True if any condition is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """True if any condition is; false if there are none. The tree is balanced, as Spark plans a deep one slowly."""
+    terms = list(conditions) or [F.lit(False)]
+    half = len(terms) // 2
+    return any_of(terms[:half]) | any_of(terms[half:]) if half else terms[0]
 
 
 def any_null(columns: Iterable[str]) -> Column:

@@ -61,6 +61,11 @@ class Table:
     name: str
     fields: tuple[Field, ...]
 
+    @classmethod
+    def from_schema(cls, qualified_name: str, schema: T.StructType) -> Table:
+        layer, name = qualified_name.split(".")
+        return cls(layer, name, tuple(Field(field.name, field.dataType) for field in schema))
+
     @property
     def qualified_name(self) -> str:
         return f"{self.layer}.{self.name}"

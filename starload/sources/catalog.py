@@ -8,9 +8,9 @@ from starload.model.schema import Table
 from starload.sources.warehouse import Snapshot
 
 
-def register_views(snapshot: Snapshot, tables: Iterable[Table]) -> None:
+def register_views(snapshot: Snapshot) -> None:
     """Create or replace a view `layer.table` for each table. The views show this snapshot until registered again."""
-    for table in tables:
+    for table in snapshot.tables():
         snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.layer}`")
         body = " UNION ALL ".join(_selects(snapshot, table))
         snapshot.spark.sql(f"CREATE OR REPLACE VIEW `{table.layer}`.`{table.name}` AS {body}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.model.retail import AUDIT_RULES, feed_named
-from starload.model.schema import Field, Table
+from starload.model.schema import Table
 from starload.operators.frames import conform
 from starload.operators.rules import Rule, RuleCatalog, RuleError
 from starload.sources.warehouse import Warehouse
@@ -21,9 +21,8 @@ class RuleStore:
     def write(self, rules: DataFrame) -> None:
         """Replace the stored rules, with whatever columns `rules` has. A null or repeated id is a RuleError."""
         _catalog(rules)
-        fields = tuple(Field(field.name, field.dataType) for field in rules.schema)
         with Warehouse(self.spark, self.root).commit() as commit:
-            commit.replace(Table(AUDIT_RULES.layer, AUDIT_RULES.name, fields), rules)
+            commit.replace(Table.from_schema(AUDIT_RULES.qualified_name, rules.schema), rules)
 
     def read(self) -> DataFrame:
         locations = Warehouse(self.spark, self.root).locations(AUDIT_RULES)

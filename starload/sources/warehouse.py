@@ -18,6 +18,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starload.model.schema import Table
 from starload.operators.frames import conform, no_rows
@@ -46,6 +47,11 @@ class Snapshot:
         self.root = root
         self._manifest = manifest
 
+    def tables(self) -> list[Table]:
+        """Every table, with the schema that it was last declared or written with."""
+        entries = self._manifest["tables"].items()
+        return [Table.from_schema(name, StructType.fromJson(entry["schema"])) for name, entry in entries]
+
     def has(self, table: Table) -> bool:
         return table.qualified_name in self._manifest["tables"]
 
@@ -151,7 +157,7 @@ class Commit(Snapshot):
         dropped = set(map(self._location, drop))
         with self._lock:
             kept = [folder for folder in self._folders(table) if self._location(folder) not in dropped]
-            entry = {"schema": table.schema.simpleString(), "folders": [*kept, *add]}
+            entry = {"schema": table.schema.jsonValue(), "folders": [*kept, *add]}
             self._manifest["tables"][table.qualified_name] = entry
 
 

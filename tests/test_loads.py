@@ -17,6 +17,7 @@ from starload.model.retail import (
     FEEDS,
     SALES_QUARANTINE,
     STAGE_LAYER,
+    STAGES,
 )
 from starload.plans import dimensions, facts
 from starload.plans.dimensions import customers
@@ -202,6 +203,13 @@ def test_a_repair_leaves_sound_history_and_keeps_what_it_sets_aside(spark, odd_d
     assert bag(warehouse.read(REJECTED_VERSIONS)) == bag(unplaceable)
 
 
+def test_setup_declares_typed_tables_and_gives_stages_the_columns_of_the_mart(spark, warehouse_dir):
+    reset(Warehouse(spark, warehouse_dir))
+    stored = {table.qualified_name: table.schema for table in Warehouse(spark, warehouse_dir).tables()}
+    assert stored == {table.qualified_name: table.schema for table in CORE_TABLES} and len(stored) == 17
+    assert all(stored[stage.qualified_name] == stored[table.qualified_name] for table, stage in STAGES.items())
+
+
 def test_a_warehouse_that_was_only_set_up_still_starts_from_the_stored_tables(spark, tmp_path, warehouse_dir):
     reset(Warehouse(spark, warehouse_dir))
     data_dir = write_inputs(tmp_path / "in", dim_customer_profile=[customer("old")], customer_load=[customer("new")])

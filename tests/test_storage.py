@@ -111,7 +111,8 @@ def test_views_show_adopted_written_and_empty_tables(spark, warehouse, rows, tmp
         commit.adopt(LEFT, str(tmp_path / "outside"))
         commit.append(LEFT, rows((2, "a"), (3, "b")), partition_by=F.col("tag"))
         commit.append(LEFT, rows((4, "c")))
-    register_views(warehouse, [LEFT, RIGHT])
+        commit.create(RIGHT)
+    register_views(reopened(warehouse))
     assert_rows(spark.table("test_layer.left_side"), [(1, None), (2, "a"), (3, "b"), (4, "c")])
     assert spark.table("test_layer.right_side").dtypes == [("id", "int"), ("tag", "string")]
 
