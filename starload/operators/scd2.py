@@ -51,7 +51,8 @@ class Scd2:
         timeline = Timeline.of(starts, self.key, START)
         touched = records.select(*self.key).distinct().withColumn("_touched", F.lit(True))
         marked = timeline.hot.join(stored, touched)
-        # Spark cannot push this condition below the join, so both halves share one scan and shuffle of the dimension.
+        # Spark cannot push this condition below the join, so both halves share one scan and shuffle of the dimension,
+        # unless hot keys make the splice a job of its own.
         involved = F.coalesce(F.col("_touched") & F.col(START).isNotNull(), F.lit(False))
 
         left_aside = marked.where(~involved).withColumn(

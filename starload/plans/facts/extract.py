@@ -56,6 +56,7 @@ def sales_star_extract(
     """
     inputs = Inputs(spark, data_dir)
     sales = inputs.feed(SALES)
+    # One year of days, which is safe to broadcast however many sales there are.
     days = calendar(spark, YEAR_START, YEAR_END).withColumnRenamed("date_key", "sales_date_key")
     lines = (
         sale_lines(sales)
