@@ -18,15 +18,17 @@ from starload.operators.frames import union_all
 from starload.operators.skew import salted_join
 from starload.sources.scratch import materialize
 
+LINKS_PER_MERGE = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for each node that is linked to a lesser one; `root` is the least node of its component.
 
     `edges` has two columns of one type, without nulls. Roots themselves and unlinked nodes get no row.
     """
-    links = _merge_locally(edges.toDF("node", "root"))
+    links = _merge_locally(materialize(edges.toDF("node", "root")))
     while not _are_stars(links):
-        links = _merge_locally(_small_star(materialize(_large_star(links))))
+        links = _merge_locally(materialize(_small_star(materialize(_large_star(links)))))
     return links
 
 
@@ -51,19 +53,29 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _merge_locally(links: DataFrame) -> DataFrame:
-    """Replace the links of each Arrow batch by stars that connect the same nodes and point to the least."""
-
-    # Defined here so that it is shipped with the task, and executors need no copy of this package.
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each run of about `LINKS_PER_MERGE` links by stars that connect the same nodes and point to the least."""
+    run_length = LINKS_PER_MERGE
+
+    # Defined here so that they are shipped with the task, and executors need no copy of this package.
+    def to_stars(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
+        left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+            while (root != root[root]).any():
+                root = root[root]
+        linked = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.RecordBatch.from_arrays([nodes.take(linked), nodes.take(root[linked])], schema=batch.schema)
+
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
         for batch in batches:
-            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root != root[root]).any():
-                    root = root[root]
-            linked = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.RecordBatch.from_arrays([nodes.take(linked), nodes.take(root[linked])], schema=batch.schema)
-
-    return materialize(links.mapInArrow(to_stars, links.schema))
+            run.append(batch)
+            if sum(map(len, run)) >= run_length:
+                yield to_stars(pa.concat_batches(run))
+                run = []
+        if run:
+            yield to_stars(pa.concat_batches(run))
+
+    return materialize(links.coalesce(1 + links.count() // run_length).mapInArrow(merge_runs, links.schema))

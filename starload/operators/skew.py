@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.starload.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+BROADCAST_SETTING = "spark.starload.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+BYTES_PER_CELL = 32
+
 # Keys beyond the largest thousand hold under a thousandth of the rows each and take the ordinary path.
 MAX_HOT_KEYS = 1_000
 PROBES_AT_THRESHOLD = 200
@@ -96,6 +100,26 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return HotKeys.of(rows, key).join(rows, lookup, how)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join without moving `rows` if `lookup` is measured to be small, and as a salted join otherwise."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """`lookup`, marked for broadcast if it is measured to be small. For joins on keys that cannot be hot."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure `lookup` with one job, so it should be a written table. Nested columns must be of fixed size."""
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(lengths, F.lit(BYTES_PER_CELL * len(lookup.columns)).cast("bigint"))
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def scatter(rows: DataFrame, ways: Column) -> Column:
     """A number below `ways` that also spreads exact copies and, unlike a random one, is the same if a task reruns."""
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways).cast("int")
