@@ -29,12 +29,12 @@ def number_rows(written: DataFrame, column: str, after: int = 0, order: Sequence
     placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
     files = placed.groupBy("_file").agg(*(F.min(name).alias(name) for name in order), F.count("*").alias("_rows"))
     add_offsets = _broadcast_offsets if file_count <= MAX_BROADCAST_FILES else _shuffle_offsets
-    numbered = add_offsets(placed, files, order).withColumn(column, F.col("_offset") + F.col("_index") + after + 1)
-    return numbered.drop("_file", "_index", "_offset")
+    offset = add_offsets(placed, files.withColumn("_hash", F.xxhash64("_file")), (*order, "_hash", "_file"))
+    return offset.withColumn(column, F.col("_offset") + F.col("_index") + after + 1).drop("_file", "_index", "_offset")
 
 
 def _broadcast_offsets(placed: DataFrame, files: DataFrame, order: Sequence[str]) -> DataFrame:
-    in_order = sorted(files.select(*order, "_file", "_rows").collect())
+    in_order = sorted(files.select(*order, "_rows").collect())
     offsets = list(accumulate((file["_rows"] for file in in_order), initial=0))
     pairs = [(file["_file"], offset) for file, offset in zip(in_order, offsets)]
     by_file = literal_rows(placed.sparkSession, pairs, "_file string, _offset bigint")
@@ -43,7 +43,7 @@ def _broadcast_offsets(placed: DataFrame, files: DataFrame, order: Sequence[str]
 
 
 def _shuffle_offsets(placed: DataFrame, files: DataFrame, order: Sequence[str]) -> DataFrame:
-    files = materialize(files.withColumns({"_all": F.lit(0), "_hash": F.xxhash64("_file")}))
-    position, *then_by = (*order, "_hash", "_file")
+    files = materialize(files.withColumn("_all", F.lit(0)))
+    position, *then_by = order
     by_file = Timeline.of(files, ["_all"], position).annotate(files, then_by, _offset=total_before(F.col("_rows")))
     return placed.join(by_file.select("_file", "_offset"), "_file")

@@ -7,9 +7,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.sources.scratch import materialize
+
 HOT_KEY_SETTING = "spark.starload.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -26,6 +28,8 @@ WAYS_AT_THRESHOLD = 4
 WAYS_PER_PARTITION = 8
 MAX_WAYS = 16_384
 
+TILE_ROWS = 256
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -100,6 +104,23 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return HotKeys.of(rows, key).join(rows, lookup, how)
 
 
+def tiled_join(tiled: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join that spreads a key with many rows on both sides, whose small input hides its large output.
+
+    Such a key's `tiled` rows, which must be distinct, are cut into tiles, and its other rows visit each tile.
+    """
+    sizes = tiled.groupBy(*key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
+    crowded = materialize(sizes.where("_tiles > 1"))
+    if crowded.isEmpty():
+        return tiled.join(other.hint("merge"), list(key))
+    tiles = lookup_join(tiled, crowded, key).withColumn("_tile", F.pmod(F.xxhash64(*tiled.columns), "_tiles"))
+    visitors = lookup_join(other, crowded, key).withColumn("_tile", F.explode_outer(F.expr("sequence(0, _tiles - 1)")))
+    # An explicit count keeps Spark from merging the partitions because of their small input.
+    ways = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("_tiles").fillna(0, "_tile").repartition(ways, *key, "_tile") for side in (tiles, visitors))
+    return left.join(right.hint("merge"), [*key, "_tile"]).drop("_tile")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join without moving `rows` if `lookup` is measured to be small, and as a salted join otherwise."""
     if fits_broadcast(lookup):
@@ -114,10 +135,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure `lookup` with one job, so it should be a written table. Nested columns must be of fixed size."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
     row_bytes = sum(lengths, F.lit(BYTES_PER_CELL * len(lookup.columns)).cast("bigint"))
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(lookup.sparkSession)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def scatter(rows: DataFrame, ways: Column) -> Column:

@@ -38,6 +38,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, child: str) -> int:
+        """The bytes of all files under `child`."""
+        return self._system.getContentSummary(self._child(child)).getLength()
+
+    def delete(self, child: str) -> None:
+        self._system.delete(self._child(child), True)
+
     def read_text(self, child: str) -> str:
         stream = self._system.open(self._child(child))
         try:

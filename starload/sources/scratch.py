@@ -6,26 +6,49 @@ import atexit
 import re
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, inside the shared checkpoint folder."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts their lineage and tells Spark their true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    if (written := _scope.get()) is not None:
+        parent, _, name = folder.rpartition("/")
+        written.append((Folder(spark, parent), name))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the tables that `materialize` writes inside the block when it ends. Nothing else is ever deleted."""
+    written = []
+    outer = _scope.set(written)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for parent, name in written:
+            parent.delete(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

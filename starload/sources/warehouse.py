@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import copy
 import json
-from collections import Counter
-from collections.abc import Collection, Iterator
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from operator import itemgetter
 from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.model.schema import Table
@@ -29,6 +32,7 @@ from starload.sources.scratch import scratch_folder
 MANIFESTS = "_manifests"
 PARTITION = "part"
 ADOPTED = "adopted"
+MERGED_AT_ONCE = 8
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -134,6 +138,21 @@ class Commit(Snapshot):
         """Make the stage's content the whole of the target. No data is copied."""
         self._edit(target, drop=self._folders(target), add=self._folders(stage))
 
+    def attach(self, stage: Table, target: Table, batch: str, partitions: Mapping[str, str]) -> None:
+        """Append `partitions` of the stage to the target, each under the label that it maps to. No data is copied."""
+        staged = self._folders(stage, partitions=partitions)
+        self._edit(target, add=[part | {"batch": batch, "partition": partitions[part["partition"]]} for part in staged])
+
+    def compact(self, table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite folders as one, with the rows to `keep`, wherever `MERGED_AT_ONCE` have like labels and sizes.
+
+        So the number of folders, and how often a row is rewritten, grow only with the logarithm of the table's size.
+        """
+        for (batch, partition), alike in _crowds(self._folders(table), itemgetter("batch", "partition")):
+            for _, pieces in _crowds(alike, lambda part: int(math.log(1 + self._files.size(part["path"]), 8))):
+                rows = keep(self._scan(table, pieces)).hint("rebalance")
+                self._write(table, rows, batch, None if partition is None else F.lit(partition), drop=pieces)
+
     def record_progress(self, name: str, value: Any) -> None:
         """Note a JSON value that becomes durable together with the rows."""
         self._manifest["progress"][name] = value
@@ -236,5 +255,12 @@ class Warehouse(Snapshot):
         self._manifest = manifest
 
 
+def _crowds(folders: list[dict], label: Callable[[dict], Any]) -> list[tuple[Any, list[dict]]]:
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[label(folder)].append(folder)
+    return [(shared, group) for shared, group in groups.items() if len(group) >= MERGED_AT_ONCE]
+
+
 def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:010d}.json"

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from starload.model.constraints import CREDIT_SCORES, GENDERS, OneOf
 from starload.model.schema import Table, integer, money, text
+from starload.operators.bloom import possible_matches
 from starload.operators.checks import invalid_values, missing_parents, shared_values
 from starload.operators.dedup import absent_rows, drop_duplicates, unseen_rows
 from starload.operators.frames import conform_strictly, literal_rows
 from starload.operators.numbering import number_rows
+from starload.operators.skew import BROADCAST_SETTING
 from starload.sources.scratch import materialize
 from tests.support import assert_rows, bag
 
@@ -82,6 +84,22 @@ def test_numbers_have_no_gaps_however_files_are_split(spark, configure, either_l
     assert sorted(whole.elements()) == [(value, value + 11) for value in range(5000)]
 
 
+def test_files_get_the_same_numbers_whether_or_not_their_offsets_are_broadcast(spark, monkeypatch):
+    written = materialize(spark.range(0, 60, numPartitions=6))
+    broadcast = bag(number_rows(written, "number"))
+    monkeypatch.setattr("starload.operators.numbering.MAX_BROADCAST_FILES", 1)
+    assert bag(number_rows(written, "number")) == broadcast
+
+
+@pytest.mark.parametrize("filter_bytes, most_passed", [(1 << 20, 1_010), (2_048, 6_000), (1, 100_000)])
+def test_a_bloom_filter_of_any_size_passes_every_match(spark, configure, filter_bytes, most_passed):
+    configure(BROADCAST_SETTING, filter_bytes)
+    rows = spark.range(100_000).selectExpr("id", "nullif(id % 3, 0) AS sometimes_null")
+    wanted = rows.where("id % 100 = 0")
+    passed = bag(possible_matches(rows, wanted, rows.columns))
+    assert bag(wanted) <= passed and passed.total() <= most_passed
+
+
 def test_rows_that_lie_in_no_file_cannot_be_numbered(spark):
     with pytest.raises(PySparkException, match="only written rows"):
         number_rows(spark.range(3), "number").collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.frames import literal_rows
 from starload.operators.quantiles import equal_share_limits
-from starload.operators.skew import HOT_KEY_SETTING, HotKeys, salted_join
+from starload.operators.skew import HOT_KEY_SETTING, HotKeys, salted_join, tiled_join
 from starload.operators.timeline import SLICE, Timeline, following, minimum, previous, total_before
 from tests.support import assert_rows, bag
 
@@ -110,3 +110,10 @@ def test_equal_share_limits_are_order_statistics(spark, either_layout, values):
     limits = equal_share_limits(rows, {"only": F.col("value")}, 5)["only"]
     for value in values:
         assert sum(value > limit for limit in limits) == 5 * sum(other < value for other in values) // len(values)
+
+
+def test_the_pairs_of_a_key_that_is_crowded_on_both_sides_come_from_many_tasks(spark, wide_shuffle):
+    left, right = (spark.range(2_010).selectExpr("greatest(id, 1999) AS key", f"id AS {name}") for name in "ab")
+    pairs = tiled_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
+    per_task = [row["count"] for row in pairs.collect()]
+    assert sum(per_task) == 2_000**2 + 10 and max(per_task) < 0.4 * sum(per_task)
