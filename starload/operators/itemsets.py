@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.frames import union_all
-from starload.operators.skew import HotKeys, salted_join
+from starload.operators.skew import HotKeys, salted_join, tiled_join
 from starload.sources.scratch import materialize
 
 TILE_ITEMS = 256
@@ -101,7 +101,8 @@ def _candidates(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """(items, item) where the item is frequent both with the set's last item and with the rest of the set."""
     stem = F.slice("items", 1, F.size("items") - 1).alias("stem")
     followers = pairs.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("item"))
-    proposed = sets.select("items", stem, F.element_at("items", -1).alias("last")).join(followers, "last")
+    ending = sets.select("items", stem, F.element_at("items", -1).alias("last"))
+    proposed = tiled_join(ending, followers, ["last"])
     siblings = _split_last(sets).withColumnRenamed("items", "stem")
     return materialize(proposed.join(siblings, ["stem", "item"], "left_semi").select("items", "item"))
 

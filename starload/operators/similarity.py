@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.skew import salted_join
+from starload.operators.skew import salted_join, tiled_join
 from starload.sources.scratch import materialize
 
 # Up to this many texts, comparing a text with the others of its block is cheaper than listing its deletions.
@@ -32,8 +32,9 @@ def similar_texts(
         # Deletions go from left to right, and the place past the end deletes nothing.
         places = F.sequence(F.col("at"), F.length("rest") + 1)
         keyed = keyed.withColumn("at", F.explode(places)).withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
-    keyed = keyed.select(*block, "text", F.xxhash64("rest").alias("rest"))
+    # A text with repeated letters leaves the same remainder in many ways.
+    keyed = materialize(keyed.select(*block, "text", F.xxhash64("rest").alias("rest")).distinct())
 
     left, right = keyed.withColumnRenamed("text", "text_a"), keyed.withColumnRenamed("text", "text_b")
-    met = left.join(right.hint("merge"), [*block, "rest"]).where("text_a < text_b").drop("rest").distinct()
+    met = tiled_join(left, right, [*block, "rest"]).where("text_a < text_b").drop("rest").distinct()
     return met.withColumn("distance", F.levenshtein("text_a", "text_b", max_edits)).where("distance >= 0")

@@ -13,7 +13,7 @@ from starload.operators.components import connected_components
 from starload.operators.frames import union_all
 from starload.operators.rules import breaks_any
 from starload.operators.similarity import similar_texts
-from starload.operators.skew import salted_join
+from starload.operators.skew import salted_join, tiled_join
 from starload.plans.feeds import with_address
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
@@ -42,7 +42,7 @@ def similar_customer_pairs(spark: SparkSession, data_dir: str, max_edits: int =
     )
     for side in ("a", "b"):
         bearers = people.withColumnsRenamed({"name": f"text_{side}", "customer_id": side})
-        matches = matches.join(bearers, [*BLOCK, f"text_{side}"])
+        matches = tiled_join(bearers, matches, [*BLOCK, f"text_{side}"])
     return (
         matches.where("a != b")
         .groupBy(F.least("a", "b").alias("customer_a"), F.greatest("a", "b").alias("customer_b"))

@@ -71,10 +71,16 @@ def test_similar_texts(spark, hot_keys, small_block, max_edits):
     assert_rows(similar_texts(rows, ["block"], "name", max_edits, small_block), expected)
 
 
+def test_long_runs_of_one_letter_meet_once_per_remainder(spark):
+    rows = literal_rows(spark, [(1, "x" * length) for length in range(80, 97)], "block int, name string")
+    assert_rows(similar_texts(rows, ["block"], "name", 2).groupBy("distance").count(), [(1, 16), (2, 15)])
+
+
 @pytest.mark.parametrize("batch_rows", [10_000, 3])
-def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark, configure, hot_keys, batch_rows):
+def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark, configure, monkeypatch, hot_keys, batch_rows):
     # With tiny Arrow batches a task can merge next to nothing, and the distributed steps have to do the work.
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    monkeypatch.setattr("starload.operators.components.LINKS_PER_MERGE", batch_rows)
     draw = random.Random(6)
     names = [f"n{number:03d}" for number in draw.sample(range(1000), 150)]
     chain, star, ring = names[:80], names[80:140], names[140:]
