@@ -9,9 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.columns import none_null
-from starload.model.constraints import FEED_CONSTRAINTS
 from starload.model.retail import CUSTOMERS, SALES, SOLD_PRODUCT
+from starload.operators.rules import breaks_any
 from starload.operators.skew import HotKeys
 from starload.plans.reports.prices import with_list_price
 from starload.sources.inputs import Inputs
@@ -30,6 +29,10 @@ MIN_SPREAD = 15.0
 
 ALARM_SCORE = 4.0
 
+# An amount at or below zero has no logarithm. It takes no part in any norm, and gets this score instead.
+AMOUNTS = {"price": "unit_price", "cost": "unit_cost"}
+NOT_POSITIVE_SCORE = 100.0
+
 
 class Norm(NamedTuple):
     centre: Column | float
@@ -37,15 +40,17 @@ class Norm(NamedTuple):
 
 
 def sales_anomaly_scores(spark: SparkSession, data_dir: str, alarm: float = ALARM_SCORE) -> DataFrame:
-    """Score each valid sale line by its most unusual signal, which `reason` names.
+    """Score each sale line that passes the rules by its most unusual signal, which `reason` names.
 
     Its 'price' against the list price in force and its 'cost' against its price are compared with its product's other
     lines. Its 'quantity' is compared with what product and customer together lead one to expect, so a wholesaler's
     habits raise no alarm. A score counts standard deviations of the logarithm, and `is_anomaly` marks those from
-    `alarm` up.
+    `alarm` up. A line is scored on the signals that it has; without any it scores 0 and has no reason.
     """
     inputs = Inputs(spark, data_dir)
-    lines = materialize(_with_signals(with_list_price(inputs, inputs.feed(SALES).where(_is_valid()), SALES.columns)))
+    sales = inputs.feed(SALES)
+    passing = sales.where(~breaks_any(inputs.rules().checked(SALES, sales)))
+    lines = materialize(_with_signals(with_list_price(inputs, passing, SALES.columns)))
     overall = _overall_norms(lines)
 
     summed = HotKeys.of(lines, SOLD_PRODUCT).join(lines, _sums(lines, SOLD_PRODUCT, SIGNALS, "product"))
@@ -57,19 +62,16 @@ def sales_anomaly_scores(spark: SparkSession, data_dir: str, alarm: float = ALAR
 
     def distance(signal: str) -> Column:
         score = F.abs(F.col("signals")[signal] - norms[signal].centre) / norms[signal].spread
+        if signal in AMOUNTS:
+            score = F.when(F.col(AMOUNTS[signal]) <= 0, NOT_POSITIVE_SCORE).otherwise(score)
         return F.struct(score.alias("anomaly_score"), F.lit(signal).alias("reason"))
 
-    scored = summed.withColumn("worst", F.greatest(*map(distance, SIGNALS)))
+    no_signal = F.struct(F.lit(0.0).alias("anomaly_score"), F.lit(None).cast("string").alias("reason"))
+    scored = summed.withColumn("worst", F.greatest(no_signal, *map(distance, SIGNALS)))
     is_anomaly = (F.col("worst.anomaly_score") >= alarm).alias("is_anomaly")
     return scored.select(*SALES.columns, "list_price", "worst.*", is_anomaly)
 
 
-def _is_valid() -> Column:
-    """Lines that are incomplete, empty or recorded before they were sold are the audits' business."""
-    sound = F.expr("quantity != 0 AND unit_price != 0 AND (created_time < sales_timestamp) IS NOT TRUE")
-    return none_null([*FEED_CONSTRAINTS[SALES].required, *SOLD_PRODUCT]) & sound
-
-
 def _with_signals(lines: DataFrame) -> DataFrame:
     """Add the struct `signals` in whole log points (hundredths of a natural logarithm), which sum exactly."""
     price = F.ln(F.abs("unit_price"))
@@ -103,10 +105,13 @@ def _sums(lines: DataFrame, key: Sequence[str], signals: Sequence[str], group: s
 
 
 def _norm_of_others(group: str, signal: str, overall: Norm) -> Norm:
-    """The norm of the group's other lines. A line is left out of its own, so that it cannot make itself look usual."""
+    """The norm of the group's other lines. A line is left out of its own, so that it cannot make itself look usual.
+
+    A line with a null in the group's key has no group, and gets the overall norm.
+    """
     sums, own = F.col(f"{group}_{signal}"), F.col("signals")[signal]
     weight = sums["n"] - 1 + PRIOR_LINES
     centre = (sums["sum"] - own + PRIOR_LINES * overall.centre) / weight
     variance = (sums["squares"] - own**2 + PRIOR_LINES * overall.centre**2) / weight - centre**2
     # A group may vary more than lines do in general, but a uniform past does not make every deviation an alarm.
-    return Norm(centre, F.sqrt(F.greatest(variance, F.lit(overall.spread**2))))
+    return Norm(F.coalesce(centre, F.lit(overall.centre)), F.sqrt(F.greatest(variance, F.lit(overall.spread**2))))

@@ -13,24 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.functions.columns import as_text
 from starload.model.constraints import Between, OneOf
 from starload.model.retail import FEEDS
 from starload.model.schema import Feed, Field
 from starload.operators.frames import literal_rows, long_form
 from starload.operators.rules import Rule, breaks_any
-from starload.operators.sketches import column_cardinalities
+from starload.operators.sketches import frequent_values
 from starload.plans.parallel import concurrently
 from starload.sources.inputs import Inputs
 
 # A proposed rule may fail at most this share of the rows.
 TOLERANCE = 0.03
 
-# A column with at most about this many distinct values may be a code, and is counted value by value.
-MAX_CODE_VALUES = 1_000
-
-# A value set has at most this many members, each with at least this share of the column's values.
+# A value set has at most this many members, each with at least one in so many of the column's values.
 MAX_SET_SIZE = 16
-MIN_MEMBER_SHARE = 0.01
+MEMBER_ONE_IN = 100
+CODE_TYPES = {T.StringType(): str, T.IntegerType(): int}
 
 # A range covers all but this share of the values at either end, before it is widened to plain numbers.
 RANGE_TAIL = 0.005
@@ -62,9 +61,9 @@ def audit_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_rules(rows: DataFrame, feed: Feed, present: Sequence[Rule]) -> list[tuple]:
-    """The proposals for one feed, at most two per column, from three scans of it."""
-    histograms = _histograms(rows, feed)
-    candidates = [candidate for field in feed.fields for candidate in _candidates(field, histograms[field.name])]
+    """The proposals for one feed, at most two per column. Each column is read four times at most."""
+    histograms, common = _histograms(rows, feed), _common_values(rows, feed)
+    candidates = [rule for field in feed.fields for rule in _candidates(field, histograms[field.name], common[field.name])]
     tests = [F.expr(candidate.condition) for candidate in candidates]
     trials = rows.withColumn("_known", breaks_any(present)).agg(
         F.count("*"), *(F.struct(F.count_if(test), F.count_if(test & ~F.col("_known"))) for test in tests)
@@ -82,29 +81,34 @@ def suggest_rules(rows: DataFrame, feed: Feed, present: Sequence[Rule]) -> list[
 
 def _histograms(rows: DataFrame, feed: Feed) -> dict[str, Counter]:
     """Per column, the rows in each of its bins, as text, with the nulls under None. No column has many bins."""
-    cardinalities = column_cardinalities(rows, feed.columns)
-    codes = {row.column_name for row in cardinalities.collect() if row.distinct_estimate <= MAX_CODE_VALUES}
-    binned = rows.withColumns({field.name: _bin(field, field.name in codes) for field in feed.fields})
+    binned = rows.withColumns({field.name: _bin(field) for field in feed.fields})
     histograms = defaultdict(Counter)
     for name, value, size in long_form(binned, feed.columns).groupBy("column_name", "value").count().collect():
         histograms[name][value] = size
     return histograms
 
 
-def _bin(field: Field, is_code: bool) -> Column:
-    """A time's year, a code itself, any other number to three significant digits, and for free text one bin."""
+def _common_values(rows: DataFrame, feed: Feed) -> dict[str, Counter]:
+    """Per text or integer column, the exact rows of each value that could be a member, however many others it has."""
+    codes = rows.select(*(as_text(field.name).alias(field.name) for field in feed.fields if field.dtype in CODE_TYPES))
+    common = defaultdict(Counter)
+    for name, value, size, _ in frequent_values(codes, codes.columns, MEMBER_ONE_IN).collect():
+        common[name][value] = size
+    return common
+
+
+def _bin(field: Field) -> Column:
+    """A time's year, a number to three significant digits, and one bin for all text."""
     value = F.col(field.name)
     if _is_temporal(field):
         return F.year(value.cast("date"))
-    if is_code:
-        return value
     if field.dtype == T.StringType():
         return F.when(value.isNotNull(), "text")
     unit = F.pow(10, F.floor(F.log10(F.greatest(F.abs(value.cast("double")), F.lit(100)))) - 2)
     return (F.round(value / unit) * unit).cast("bigint")
 
 
-def _candidates(field: Field, histogram: Counter) -> Iterator[Candidate]:
+def _candidates(field: Field, histogram: Counter, common: Counter) -> Iterator[Candidate]:
     name = field.name
     filled = Counter({value: rows for value, rows in histogram.items() if value is not None})
     if not filled:
@@ -115,19 +119,17 @@ def _candidates(field: Field, histogram: Counter) -> Iterator[Candidate]:
         # Times move on, so only their lower end makes a lasting rule.
         year = int(_quantile(filled, RANGE_TAIL))
         yield Candidate(name, "range", f"year({name}) < {year}", f"The {name} lies before {year}.")
-    elif allowed := _value_set(field, filled):
+    elif allowed := _value_set(field, common, filled.total()):
         yield Candidate(name, "value_set", allowed.broken_by(name), f"The {name} is none of its usual values.")
     elif field.dtype != T.StringType():
         usual = _plain_range(_quantile(filled, RANGE_TAIL), _quantile(filled, 1 - RANGE_TAIL))
         yield Candidate(name, "range", usual.broken_by(name), f"The {name} lies outside {usual.low} to {usual.high}.")
 
 
-def _value_set(field: Field, filled: Counter) -> OneOf | None:
-    """The common values of a text or integer column, if they are a choice among few that nearly every row keeps to."""
-    parse = {T.StringType(): str, T.IntegerType(): int}.get(field.dtype)
-    members = Counter({value: rows for value, rows in filled.items() if rows >= MIN_MEMBER_SHARE * filled.total()})
-    if parse and 2 <= len(members) <= MAX_SET_SIZE and members.total() >= (1 - TOLERANCE) * filled.total():
-        return OneOf(tuple(sorted(map(parse, members))))
+def _value_set(field: Field, common: Counter, filled_rows: int) -> OneOf | None:
+    """The column's common values, if they are a choice among few that nearly every row keeps to."""
+    if 2 <= len(common) <= MAX_SET_SIZE and common.total() >= (1 - TOLERANCE) * filled_rows:
+        return OneOf(tuple(sorted(map(CODE_TYPES[field.dtype], common))))
     return None
 
 

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starload.model.retail import AUDIT_RULES, feed_named
+from starload.model.retail import AUDIT_RULES, PRODUCTS, feed_named
+from starload.operators.frames import conform
 from starload.operators.rules import RuleCatalog
 from starload.plans import learning
+from starload.plans.learning.rule_suggestions import suggest_rules
 from starload.plans.learning.sql import ACTUAL_DEMAND_SQL, KNOWN_CREDIT_SCORES_SQL, LAPSE_OUTCOMES_SQL
 from starload.plans.reports.sql import BUYER_ACTIVITY_SQL
 from starload.sources.inputs import Inputs
@@ -105,10 +107,15 @@ def test_planted_anomalies_are_the_ones_flagged(spark, tmp_path):
         for n in range(4000)
     ]
     usual += [sale(f"bulk {n}", customer_id="wholesaler", quantity=500) for n in range(20)]
+    usual += [sale("no price", unit_price=None), sale("no signal", unit_price=None, quantity=None)]
     planted = [
         sale("slipped price", unit_price=Decimal("1.00"), unit_cost=Decimal("0.60")),
         sale("wrong cost", unit_cost=Decimal("60.00")),
         sale("huge quantity", quantity=500),
+        sale("huge without a SKU", quantity=90_000, product_sku=None),
+        sale("zero cost", unit_cost=Decimal(0)),
+        sale("negative cost", unit_cost=Decimal(-6)),
+        sale("negative price", unit_price=Decimal(-10)),
     ]
     unscored = [sale("free", unit_price=Decimal(0)), sale("nameless", customer_id=None), usual[0]]
     data_dir = write_inputs(tmp_path, sales_load=usual + planted + unscored, product_load=[product()])
@@ -116,7 +123,9 @@ def test_planted_anomalies_are_the_ones_flagged(spark, tmp_path):
     assert scores.count() == len(usual) + len(planted)
     assert_rows(
         scores.where("is_anomaly").select("order_id", "reason"),
-        [("slipped price", "price"), ("wrong cost", "cost"), ("huge quantity", "quantity")],
+        zip(
+            (line["order_id"] for line in planted), ("price", "cost", "quantity", "quantity", "cost", "cost", "price")
+        ),
     )
 
 
@@ -138,6 +147,13 @@ def test_suggested_rules_can_join_the_catalog_and_fail_the_rows_they_say(spark,
     assert set(bag(suggestions, "kind")) == {("required",), ("value_set",), ("range",)}
 
 
+def test_a_value_set_is_found_among_any_number_of_typos(spark):
+    code = "CASE WHEN id % 100 = 0 THEN 'typo ' || id WHEN id % 2 = 0 THEN 'Box' ELSE 'Tin' END AS package_type"
+    for size in (20_000, 120_000):
+        suggestions = suggest_rules(conform(spark.range(size).selectExpr(code), PRODUCTS.delivered), PRODUCTS, [])
+        assert "package_type NOT IN ('Box', 'Tin')" in [condition for _, _, _, condition, *_ in suggestions]
+
+
 def test_rules_are_learnt_only_where_the_catalog_misses_something(spark, tmp_path):
     records = [customer(f"C{n}", customer_occupation_category=["Job", "Student"][n % 2]) for n in range(200)]
     strays = [customer("odd job", customer_occupation_category="jbo"), customer("odd gender", gender="x")]
