@@ -3,80 +3,152 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starload.functions.measures import money_total, total
+from starload.model.retail import FEEDS
 from starload.model.schema import LANDING_LAYER, LOAD_DATE, Feed, Table, bigint, text
-from starload.operators.skew import salted_join
+from starload.operators.frames import no_rows, union_all
+from starload.operators.skew import lookup_join
 from starload.plans.feeds import fingerprint
 from starload.plans.parallel import concurrently
-from starload.sources.csv_files import list_files, read_lines, records_of
+from starload.sources.csv_files import read_lines, records_of
 from starload.sources.csv_records import parse_records
+from starload.sources.folders import Folder
 from starload.sources.scratch import materialize
-from starload.sources.warehouse import Commit, Snapshot
+from starload.sources.warehouse import Commit, Snapshot, Warehouse
+
+FILE = (text("feed"), text("source_file"))
 
 FILE_REGISTER = Table(
     LANDING_LAYER,
     "file_register",
-    (text("feed"), text("source_file"), text("status"), bigint("data_records"), bigint("bad_records"), LOAD_DATE),
+    (*FILE, text("status"), bigint("data_records"), bigint("bad_records"), bigint("first_bad_record"), LOAD_DATE),
 )
 
 REJECTED_RECORDS = Table(
     LANDING_LAYER,
     "rejected_records",
-    (text("feed"), text("source_file"), bigint("record_no"), text("reason"), text("column_name"), text("record_text")),
+    (*FILE, bigint("record_no"), text("reason"), text("column_name"), text("record_text")),
 )
 
 
+class Landed(NamedTuple):
+    """What one landing added to the file register, and to the feed's landing table."""
+
+    verdicts: DataFrame
+    rows: DataFrame
+
+
+def land_csv_folder(
+    spark: SparkSession, inbox: str, warehouse_dir: str | None = None, load_date: date | None = None
+) -> DataFrame:
+    """Land the new files of all feeds in one commit, under `load_date` or today, and return the `file_report`."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.commit() as commit:
+        land_inbox(commit, inbox, load_date or date.today())
+    return file_report(warehouse)
+
+
+def land_inbox(commit: Commit, inbox: str, load_date: date, line_end: str = "\n") -> dict[Feed, Landed]:
+    """Land the new files in the subfolders customer, product and sales of `inbox`. Some of the three may be absent."""
+    folder = Folder(commit.spark, inbox)
+    if not folder.exists():
+        raise FileNotFoundError(folder.uri)
+
+    def land(feed: Feed) -> Landed:
+        if folder.holds(feed.subject):
+            return land_folder(commit, feed, f"{inbox}/{feed.subject}", load_date, line_end)
+        return Landed(no_rows(commit.spark, FILE_REGISTER), no_rows(commit.spark, feed.landing))
+
+    return dict(zip(FEEDS, concurrently(commit.spark, *(partial(land, feed) for feed in FEEDS))))
+
+
+def land_folder(commit: Commit, feed: Feed, path: str, load_date: date, line_end: str = "\n") -> Landed:
+    """Land the CSV files under `path` that were not seen before. The others are scanned, but not parsed."""
+    return land_lines(commit, feed, read_lines(commit.spark.read, path, line_end), load_date, line_end)
+
+
+def land_lines(commit: Commit, feed: Feed, lines: DataFrame, load_date: date, line_end: str) -> Landed:
+    """Land the files whose `read_lines` are given, as `land_records` does."""
+    return _land(commit, feed, records_of(lines, line_end, skipped=_registered(commit, feed)), load_date)
+
+
+def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date) -> Landed:
+    """Land the files whose (source_file, record_no, record_text, unclosed) are given.
+
+    A file with a bad record is 'refused': the register names it, and its bad records go to the reject table. A file
+    that the register knows is skipped, so a corrected file must come under a new name.
+    """
+    if (known := _registered(commit, feed)) is not None:
+        records = lookup_join(records, known, ["source_file"], "left_anti")
+    return _land(commit, feed, records, load_date)
+
+
 def check_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Type the records as `feed`. Bad ones get a `reason` and keep their text; a header is never bad."""
-    reason = F.when(F.col("record_no") != 1, F.col("reason"))
+    """Type the records as `feed`. Bad ones get a `reason` and keep their text; a header is bad only if unclosed."""
+    reason = F.when(F.col("unclosed"), "quoting").when(F.col("record_no") != 1, F.col("reason"))
     text_if_bad = F.when(reason.isNotNull(), F.make_valid_utf8("record_text"))
     parsed = parse_records(records, feed.fields)
     return parsed.withColumns({"feed": F.lit(feed.subject), "reason": reason, "record_text": text_if_bad})
 
 
-def land_records(commit: Commit, feed: Feed, records: DataFrame, load_date: date) -> DataFrame:
-    """Land the files whose (source_file, record_no, record_text) are given, and return their new register rows.
+def file_report(snapshot: Snapshot) -> DataFrame:
+    """Each file's status, with control totals of its rows in the landing table for the sender to compare."""
+
+    def controls(feed: Feed) -> DataFrame:
+        texts = [field.name for field in feed.fields if field.dtype == T.StringType()]
+        amounts = [field.name for field in feed.fields if isinstance(field.dtype, T.DecimalType)]
+        return snapshot.read(feed.landing).select(
+            F.lit(feed.subject).alias("feed"),
+            "source_file",
+            sum(F.isnull(name).cast("int") for name in feed.columns).alias("nulls"),
+            sum(F.zeroifnull(F.length(name)).cast("bigint") for name in texts).alias("length"),
+            sum(map(F.zeroifnull, amounts), F.lit(0)).cast("decimal(20,2)").alias("money"),
+        )
+
+    files = union_all([snapshot.read(FILE_REGISTER), *map(controls, FEEDS)]).groupBy("feed", "source_file")
+    return files.agg(
+        *(F.max(name).alias(name) for name in ("status", "first_bad_record")),
+        F.count("nulls").alias("rows_landed"),
+        total("nulls").alias("null_fields"),
+        total("length").alias("text_length"),
+        money_total("money").alias("money_total"),
+    )
 
-    A file with a bad record is 'refused': the register names it, and its bad records go to the reject table. A file
-    that the register knows is skipped, so a corrected file must come under a new name.
-    """
-    checked = materialize(check_records(_unregistered(commit, feed, records), feed))
-    checked = checked.withColumn("load_date", F.lit(load_date))
+
+def _land(commit: Commit, feed: Feed, records: DataFrame, load_date: date) -> Landed:
+    checked = materialize(check_records(records, feed)).withColumn("load_date", F.lit(load_date))
     is_data, is_bad = F.col("record_no") != 1, F.col("reason").isNotNull()
 
     counts = checked.groupBy("feed", "source_file", "load_date").agg(
-        F.count_if(is_data).alias("data_records"), F.count_if(is_bad).alias("bad_records")
+        F.count_if(is_data).alias("data_records"),
+        F.count_if(is_bad).alias("bad_records"),
+        F.min(F.when(is_bad, F.col("record_no"))).alias("first_bad_record"),
     )
     status = F.when(F.col("bad_records") > 0, "refused").otherwise("landed")
     verdicts = commit.append(FILE_REGISTER, counts.withColumn("status", status), batch=feed.name)
 
     refused = verdicts.where("status = 'refused'").select("source_file")
     typed = checked.where(is_data).select("source_file", *feed.delivered.columns)
-    good = salted_join(typed, refused, ["source_file"], "left_anti")
+    good = lookup_join(typed, refused, ["source_file"], "left_anti")
     if feed.fingerprint:
         good = good.withColumn(feed.fingerprint, fingerprint(feed))
-    concurrently(
+    rows, _ = concurrently(
         commit.spark,
         lambda: commit.append(feed.landing, good, batch=load_date.isoformat()),
         lambda: commit.append(REJECTED_RECORDS, checked.where(is_bad), batch=feed.name),
     )
-    return verdicts
-
-
-def land_folder(commit: Commit, feed: Feed, path: str, load_date: date, line_end: str = "\n") -> DataFrame:
-    """Land the CSV files under `path` that were not seen before, and return their new register rows."""
-    # Spark holds the listing of the folder anyway, and skips the files that a filter on their names rules out.
-    new_files = [row.source_file for row in _unregistered(commit, feed, list_files(commit.spark, path)).collect()]
-    lines = read_lines(commit.spark.read, path, line_end).where(F.col("source_file").isin(new_files))
-    return land_records(commit, feed, records_of(lines, line_end), load_date)
+    return Landed(verdicts, rows)
 
 
-def _unregistered(snapshot: Snapshot, feed: Feed, rows: DataFrame) -> DataFrame:
-    """The rows whose `source_file` the register does not know for this feed."""
+def _registered(snapshot: Snapshot, feed: Feed) -> DataFrame | None:
+    """The names of the feed's files in the register, if it has any."""
     if feed.name not in snapshot.batches(FILE_REGISTER):
-        return rows
-    known = snapshot.read(FILE_REGISTER, batch=feed.name).select("source_file")
-    return salted_join(rows, known, ["source_file"], "left_anti")
+        return None
+    return snapshot.read(FILE_REGISTER, batch=feed.name).select("source_file")

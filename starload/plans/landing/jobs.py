@@ -52,7 +52,8 @@ def feed_schema_misfits(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def waiting_records(inputs: Inputs, feed: Feed) -> DataFrame:
     """The records of the feed's files, each file named by its id."""
     records = inputs.table(FEED_RECORDS).where(F.col("feed") == feed.subject)
-    return records.select(F.col("file_id").cast("string").alias("source_file"), "record_no", "record_text")
+    source_file = F.col("file_id").cast("string").alias("source_file")
+    return records.select(source_file, "record_no", "record_text", F.lit(False).alias("unclosed"))
 
 
 def land_waiting_files(

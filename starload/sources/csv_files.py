@@ -1,78 +1,114 @@
 """Cutting CSV files into records in parallel, even where quoted fields hold line breaks.
 
 Spark's multi-line mode reads each file in one task. Here files are split into blocks and read as plain lines. A line
-starts a record exactly if an even number of quotes precedes it in its file, which running counts per block decide.
+starts a record unless it begins inside a quoted field. Each line, and from them each block, tells how it would end if
+it began outside such a field and if it began inside one. Chaining the blocks of a file then says which case holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starload.operators.frames import union_all
+from starload.operators.skew import lookup_join
 from starload.sources.scratch import materialize
 
 BLOCK = ["source_file", "block"]
 RECORD = ["source_file", "record_no"]
+CASES = {"outside": False, "inside": True}
 
-# A quote that stays open for longer than this is taken to be unclosed, rather than gather a whole file in one row.
-MAX_RECORD_BYTES = 64 << 20
+# A quote opens a field only as its first character. Anywhere else it is misplaced, and spoils only its own record.
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+ENDS_QUOTED = rf'\A(?:(?:{OPEN_FIELD}"|(?!"))[^,]*+,)*+{OPEN_FIELD}\z'
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str, line_end: str = "\n") -> DataFrame:
     """The lines of the files under `path`, each with its `source_file` and `block`, as a batch or as a stream."""
-    return reader.text(path, lineSep=line_end).select(
+    return reader.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `source_file` names that `read_lines` would give, without opening a file."""
-    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source_file"))
+def records_of(lines: DataFrame, line_end: str = "\n", skipped: DataFrame | None = None) -> DataFrame:
+    """(source_file, record_no, record_text, unclosed) from the lines of whole files, just as they were read.
 
+    The header is record 1. If a file ends inside a quoted field, every line from the start of that record on is an
+    `unclosed` record of its own, so the rest of the file is neither gathered nor lost. `skipped` names files to omit.
+    """
+    lines = lines.withColumn("read_order", F.monotonically_increasing_id())
+    placed = _place_in_records(lines if skipped is None else lookup_join(lines, skipped, ["source_file"], "left_anti"))
+    stands_alone = F.col("unclosed") | (F.col("starts") & ~F.col("ends_quoted.outside"))
+    alone = placed.where(stands_alone).select(*RECORD, F.col("line").alias("record_text"), "unclosed")
 
-def records_of(lines: DataFrame, line_end: str = "\n", max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """(source_file, record_no, record_text) from whole files' lines, not yet shuffled. The header is record 1."""
-    placed = _place_in_records(lines)
-    is_whole = F.col("starts") & (F.col("toggles") == 0)
-    whole = placed.where(is_whole).select(*RECORD, F.col("line").alias("record_text"))
-
-    pieces = placed.where(~is_whole)
-    sizes = pieces.groupBy(*RECORD).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
-    # A runaway record is represented by its first line, whose open quote makes it a bad record.
-    bounded = pieces.join(sizes, RECORD).where(F.col("starts") | (F.col("bytes") <= max_record_bytes))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = bounded.groupBy(*RECORD).agg(F.array_join(in_order["line"], line_end).alias("record_text"))
-    return union_all([whole, joined])
+    joined = placed.where(~stands_alone).groupBy(*RECORD, "unclosed")
+    return union_all([alone, joined.agg(F.array_join(in_order["line"], line_end).alias("record_text"))])
 
 
 def _place_in_records(lines: DataFrame) -> DataFrame:
-    """Add each line's `record_no`, whether it `starts` that record, and whether it `toggles` the quoting."""
+    """Add each line's `record_no`, whether it `starts` that record, and whether it is `unclosed`."""
     in_block = Window.partitionBy(*BLOCK).orderBy("read_order")
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    texts = {"outside": F.col("line"), "inside": F.concat(F.lit('"'), "line")}
+    ends = {case: F.when(F.col("line").contains('"'), texts[case].rlike(ENDS_QUOTED)) for case in CASES}
     counted = materialize(
-        lines.withColumns({"read_order": F.monotonically_increasing_id(), "toggles": quotes % 2})
-        .withColumns({"line_no": F.row_number().over(in_block), "even": _sum_before("toggles", in_block) % 2 == 0})
-        .withColumn("even_lines", F.count_if("even").over(in_block))
+        lines.withColumn("ends_quoted", F.struct(*(ends[case].otherwise(CASES[case]).alias(case) for case in CASES)))
+        .transform(_with_beginnings, in_block)
+        .withColumn("line_no", F.row_number().over(in_block))
+        .withColumns({f"starts_{case}": F.count_if(~F.col(f"quoted_{case}")).over(in_block) for case in CASES})
         .drop("read_order")
     )
-
-    # In a block that opens inside a quoted field, the odd lines start records instead of the even ones.
-    starts_so_far = F.when(F.col("opens_quoted"), F.col("line_no") - F.col("even_lines")).otherwise(F.col("even_lines"))
+    placed = counted.join(_blocks(counted), BLOCK)
+    lines_unclosed = F.col("earlier_lines") + F.col("line_no") - F.col("unclosed_from")
+    record_no = F.col("earlier_records") + _actual("starts") + F.greatest(lines_unclosed, F.lit(0))
+    is_unclosed = (lines_unclosed >= 0).eqNullSafe(True)
+    return placed.withColumns({"record_no": record_no, "starts": ~_actual("quoted"), "unclosed": is_unclosed})
+
+
+def _blocks(counted: DataFrame) -> DataFrame:
+    """Per block: if it `opens_quoted`, its file's lines and records before it, and where an unclosed record starts."""
+    summaries = counted.groupBy(*BLOCK).agg(
+        F.max("line_no").alias("lines"),
+        F.struct(*(F.max_by(_ends_quoted(f"quoted_{case}"), "line_no").alias(case) for case in CASES)).alias("ends"),
+        *(F.max(f"starts_{case}").alias(f"starts_{case}") for case in CASES),
+        *(F.max(F.when(~F.col(f"quoted_{case}"), F.col("line_no"))).alias(f"last_start_{case}") for case in CASES),
+    )
     in_file = Window.partitionBy("source_file").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
-        counted.groupBy(*BLOCK)
-        .agg(F.sum("toggles").alias("toggles"), *(F.max(name).alias(name) for name in ("line_no", "even_lines")))
-        .withColumn("opens_quoted", _sum_before("toggles", in_file) % 2 == 1)
-        .select(*BLOCK, "opens_quoted", _sum_before(starts_so_far, in_file).alias("earlier_records"))
-    )
-    return counted.join(blocks, BLOCK).withColumns(
-        {"record_no": F.col("earlier_records") + starts_so_far, "starts": F.col("even") != F.col("opens_quoted")}
+        _with_beginnings(summaries.withColumnRenamed("ends", "ends_quoted"), in_file)
+        .withColumn("opens_quoted", F.col("quoted_outside"))
+        .withColumn("earlier_lines", F.zeroifnull(F.sum("lines").over(_earlier(in_file))))
+        .withColumn("earlier_records", F.zeroifnull(F.sum(_actual("starts")).over(_earlier(in_file))))
     )
+    last_start = F.max(F.col("earlier_lines") + _actual("last_start")).over(whole_file)
+    unclosed_from = F.when(F.last(_ends_quoted("opens_quoted")).over(whole_file), last_start)
+    return blocks.select(*BLOCK, "opens_quoted", "earlier_lines", "earlier_records", unclosed_from.alias("unclosed_from"))
+
+
+def _with_beginnings(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add `quoted_<case>`: whether a line or block begins inside a quoted field, for both cases of the window's first.
+
+    Each row keeps the state, flips it or sets it. So the state is the last that was set, turned by the flips since.
+    """
+    from_outside, from_inside = (F.col("ends_quoted")[case] for case in CASES)
+    flipped = rows.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(_earlier(window)) % 2 == 1)
+    set_to = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
+    anchored = flipped.withColumn("last_set", F.last(set_to, ignorenulls=True).over(_earlier(window)))
+    states = {f"quoted_{case}": F.coalesce("last_set", F.lit(first)) != F.col("flipped") for case, first in CASES.items()}
+    return anchored.withColumns(states).drop("flipped", "last_set")
+
+
+def _ends_quoted(begins_quoted: str) -> Column:
+    return F.when(F.col(begins_quoted), F.col("ends_quoted.inside")).otherwise(F.col("ends_quoted.outside"))
+
+
+def _actual(name: str) -> Column:
+    return F.when(F.col("opens_quoted"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
 
 
-def _sum_before(value: Column | str, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,8 +11,8 @@ from starload.functions.measures import money_total, sales_value
 from starload.model.retail import SALES
 from starload.model.schema import Feed
 from starload.operators.frames import union_all
-from starload.plans.landing.files import FILE_REGISTER, land_records
-from starload.sources.csv_files import read_lines, records_of
+from starload.plans.landing.files import FILE_REGISTER, land_lines
+from starload.sources.csv_files import read_lines
 from starload.sources.inputs import file_stream
 from starload.sources.warehouse import Commit, Snapshot, Warehouse
 from starload.streaming.flow import Flow
@@ -27,7 +27,7 @@ def landing_flow(
     """
 
     def land(commit: Commit, lines: DataFrame) -> None:
-        land_records(commit, feed, records_of(lines, line_end), load_date or date.today())
+        land_lines(commit, feed, lines, load_date or date.today(), line_end)
 
     return Flow(f"{feed.subject}_files", warehouse, read_lines(file_stream(warehouse.spark), inbox, line_end), land)
 

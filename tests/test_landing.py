@@ -16,7 +16,7 @@ from starload.model.retail import PRODUCTS, SALES
 from starload.model.schema import day, integer, money, text, timestamp
 from starload.operators.frames import literal_rows
 from starload.plans.landing import feed_schema_misfits
-from starload.plans.landing.files import FILE_REGISTER, REJECTED_RECORDS, land_folder
+from starload.plans.landing.files import FILE_REGISTER, REJECTED_RECORDS, land_csv_folder, land_folder
 from starload.plans.landing.jobs import SCHEMA_MISFITS
 from starload.sources.csv_files import read_lines, records_of
 from starload.sources.csv_records import parse_records
@@ -116,12 +116,61 @@ def test_multi_line_files_survive_being_split_into_many_blocks(spark, configure,
     assert_rows(warehouse.read(PRODUCTS.landing).select("package_weight", "product_description"), enumerate(notes))
 
 
-def test_records_are_numbered_in_order_and_a_runaway_quote_gathers_nothing(spark, configure, tmp_path):
+def records_by_hand(content):
+    """(text, unclosed) for each record of a file, read character by character."""
+    records, state = [""], "start"
+    for mark in content:
+        if state == "quoted":
+            state = "closed" if mark == '"' else "quoted"
+        else:
+            state = "start" if mark in ",\n" else "quoted" if mark == '"' and state != "plain" else "plain"
+        if mark == "\n" and state == "start":
+            records.append("")
+        else:
+            records[-1] += mark
+    *closed, rest = records
+    return [(record, False) for record in closed] + [(line, True) for line in rest.split("\n")[:-1]]
+
+
+def test_any_text_is_cut_into_records_as_it_is_by_hand(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 64)
-    records = [f'{number},"a\n\nb"' if number % 3 else str(number) for number in range(30)]
-    (tmp_path / "file.csv").write_text("\n".join([*records, '"open', *["more"] * 50]) + "\n")
-    found = records_of(read_lines(spark.read, str(tmp_path)), max_record_bytes=100)
-    assert_rows(found.select("record_no", "record_text"), enumerate([*records, '"open'], start=1))
+    draw, expected = random.Random(3), []
+    for number in range(25):
+        content = "".join(draw.choices('",\na', [2, 2, 2, 1], k=draw.choice([5, 40, 300]))) + "\n"
+        (tmp_path / str(number)).write_text(content)
+        expected += [(str(number), at, *record) for at, record in enumerate(records_by_hand(content), start=1)]
+    found = records_of(read_lines(spark.read, str(tmp_path)))
+    assert_rows(found.selectExpr("substring_index(source_file, '/', -1)", *found.columns[1:]), expected)
+
+
+def test_a_stray_quote_spoils_one_record_and_an_unclosed_one_loses_no_line(spark, tmp_path, warehouse_dir):
+    stray = SALE.replace("C1", 'C"1')
+    files = {
+        "inches": ['date,size 5",x', SALE, SALE, SALE],
+        "strays": ["header", SALE, stray, SALE, SALE, stray, SALE],
+        "unclosed": ["header", SALE, f'"{SALE}', SALE],
+        "headless": ['"header', SALE],
+    }
+    (tmp_path / "in" / "sales").mkdir(parents=True)
+    for name, records in files.items():
+        (tmp_path / "in" / "sales" / name).write_text("".join(f"{record}\n" for record in records))
+    name = "substring_index(source_file, '/', -1)"
+    for _ in range(2):
+        report = land_csv_folder(spark, str(tmp_path / "in"), warehouse_dir)
+        assert_rows(
+            report.selectExpr(name, *report.columns[2:]),
+            [
+                ("inches", "landed", None, 3, 0, 30, Decimal(48)),
+                ("strays", "refused", 3, 0, 0, 0, 0),
+                ("unclosed", "refused", 3, 0, 0, 0, 0),
+                ("headless", "refused", 1, 0, 0, 0, 0),
+            ],
+        )
+    rejected = {"strays": (3, 6), "unclosed": (3, 4), "headless": (1, 2)}
+    assert_rows(
+        Warehouse(spark, warehouse_dir).read(REJECTED_RECORDS).selectExpr(name, "record_no", "record_text"),
+        [(file, number, files[file][number - 1]) for file, numbers in rejected.items() for number in numbers],
+    )
 
 
 def test_files_land_whole_or_not_at_all_and_never_twice(spark, tmp_path, warehouse_dir, either_layout):
@@ -135,7 +184,7 @@ def test_files_land_whole_or_not_at_all_and_never_twice(spark, tmp_path, warehou
     (inbox / "bare.csv").write_text("header\n")
     (inbox / "a [1].csv").write_text(f"header\n{SALE}")
     with warehouse.commit() as commit:
-        assert land_folder(commit, SALES, str(inbox), MARCH).count() == 2
+        assert land_folder(commit, SALES, str(inbox), MARCH).verdicts.count() == 2
 
     name = "url_decode(substring_index(source_file, '/', -1))"
     assert_rows(
@@ -163,7 +212,7 @@ def test_a_file_in_another_encoding_is_refused_rather_than_garbled(spark, tmp_pa
 
 def test_an_empty_folder_lands_nothing(spark, tmp_path):
     with Warehouse(spark).commit() as commit:
-        assert land_folder(commit, SALES, str(tmp_path), FEBRUARY).isEmpty()
+        assert land_folder(commit, SALES, str(tmp_path), FEBRUARY).verdicts.isEmpty()
 
 
 def test_misfits_are_written_with_their_raw_text(spark, odd_dir, warehouse_dir):
