@@ -5,7 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from starload.model.retail import CUSTOMERS, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_PROFILE, PRODUCTS, SALES
+from starload.model.retail import (
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_PROFILE,
+    FACT_SALES,
+    PRODUCTS,
+    SALES,
+)
 from starload.model.schema import Feed
 
 
@@ -50,11 +59,13 @@ class Constraints:
 
 @dataclass(frozen=True)
 class Unique:
-    """A value of `column` may belong to only one business key of `feed`."""
+    """A value of `column` may belong to only one `key` in `feed`. With `enforce` a conflict is an error, not a warning."""
 
     rule_id: str
     feed: Feed
     column: str
+    key: tuple[str, ...]
+    enforce: bool = False
 
 
 # The code lists of the source systems.
@@ -67,8 +78,9 @@ CREDIT_SCORES = Between(0, 800)
 OCCUPATIONS = OneOf(("Retired", "Job", "Business", "Social", "Student"))
 WEIGHT_UNITS = OneOf(("gm", "kg", "mg"))
 
-UNIQUE_EMAIL = Unique("unique_cust_01", CUSTOMERS, "email")
-UNIQUE_SKU = Unique("unique_prod_01", PRODUCTS, "sku")
+UNIQUE_EMAIL = Unique("unique_cust_01", CUSTOMERS, "email", CUSTOMERS.key)
+UNIQUE_SKU = Unique("unique_prod_01", PRODUCTS, "sku", PRODUCTS.key)
+UNIQUE_ORDER = Unique("unique_sales_01", SALES, "order_id", ("customer_id", "sales_date_key"))
 
 FEED_CONSTRAINTS = {
     CUSTOMERS: Constraints(
@@ -125,4 +137,19 @@ MART_CONSTRAINTS = {
         domains={"package_weight_unit": WEIGHT_UNITS, "status": FLAG},
     ),
     DIM_DATE: Constraints(key=("date_key",), required=tuple(DIM_DATE.columns), domains={}),
+    FACT_SALES: Constraints(
+        key=("sales_line_number",),
+        required=tuple(name for name in FACT_SALES.columns if name != "load_date"),
+        domains={},
+    ),
+}
+
+# Each foreign key of the facts, with all the tables and columns that must have its value.
+FACT_REFERENCES = {
+    "sales_date_key": ((DIM_DATE, "date_key"),),
+    "customer_id": ((DIM_CUSTOMER, "customer_id"), (DIM_PROFILE, "customer_id")),
 }
+
+# Measures are stored wide enough for any line, but are meant to stay within the range of a price.
+MEASURES = ("sales_value", "sales_cost", "margin")
+MEASURE_LIMIT = 10_000_000

@@ -137,7 +137,14 @@ AUDIT_RULES = Table(
 AUDIT_LOG = Table(
     LANDING_LAYER,
     "audit_logs",
-    (text("record_id", 100), text("table_name", 50), text("audit_rule_id", 50), text("description"), LOAD_DATE),
+    (
+        text("record_id", 100),
+        text("table_name", 50),
+        text("audit_rule_id", 50),
+        text("description"),
+        LOAD_DATE,
+        text("row_hash"),
+    ),
 )
 
 CUSTOMER_QUARANTINE = Table(LANDING_LAYER, "customer_audit", CUSTOMERS.fields)

@@ -19,7 +19,8 @@ from starload.model.schema import Feed
 from starload.operators.frames import literal_rows
 
 COLUMNS = ("audit_rule_id", "audit_rule_name", "description", "sql_constraint")
-MAX_RULES = 10_000
+MAX_RULES_SETTING = "spark.starload.maxRules"
+DEFAULT_MAX_RULES = 10_000
 
 
 class RuleError(ValueError):
@@ -68,9 +69,10 @@ class RuleCatalog:
     @classmethod
     def from_rows(cls, rows: DataFrame) -> RuleCatalog:
         """Fetch a rule table. Its rules become part of query plans, so an outsized one is refused."""
-        fetched = rows.select(*COLUMNS).take(MAX_RULES + 1)
-        if len(fetched) > MAX_RULES:
-            raise RuleError(f"the catalog holds more than {MAX_RULES} rules")
+        max_rules = int(rows.sparkSession.conf.get(MAX_RULES_SETTING, str(DEFAULT_MAX_RULES)))
+        fetched = rows.select(*COLUMNS).take(max_rules + 1)
+        if len(fetched) > max_rules:
+            raise RuleError(f"the catalog holds more than {max_rules} rules; raise {MAX_RULES_SETTING} to use it")
         return cls(Rule(*row) for row in fetched)
 
     def to_rows(self, spark: SparkSession) -> DataFrame:

@@ -28,6 +28,8 @@ from starload.plans.quality.scorecards import (
     sales_load_reconciliation,
 )
 from starload.plans.quality.uniqueness import (
+    chosen_unique_check,
+    configured_unique_checks,
     unique_email_check,
     unique_email_quarantine,
     unique_order_conflicts,
@@ -39,7 +41,9 @@ __all__ = [
     "audit_product_feed",
     "audit_review_sample",
     "audit_sales_feed",
+    "chosen_unique_check",
     "clean_customer_feed",
+    "configured_unique_checks",
     "customer_quarantine_merge",
     "dedup_customer_feed",
     "dedup_product_revisions",

@@ -1,4 +1,8 @@
-"""The audit log: one row per violation, stored by check and delivery so that a rerun replaces only its own rows."""
+"""The audit log: one row per violation, in a partition per check.
+
+Audits only ever append to it. Each entry has the `row_hash` of what broke the rule, by which a rerun knows what is
+logged already.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.columns import key_text
+from starload.functions.hashing import change_hash
 from starload.model.constraints import Unique
 from starload.model.retail import AUDIT_LOG
 from starload.model.schema import Feed
@@ -17,33 +22,56 @@ from starload.operators.rules import Rule, violations
 from starload.plans.feeds import fingerprint
 from starload.sources.warehouse import Commit
 
+# What a reader of the log is told, and what tells one finding from another.
+REPORTED = ("record_id", "table_name", "audit_rule_id", "description")
+FINDING = ["audit_rule_id", "row_hash"]
+
 
 def log_violations(
-    commit: Commit, feed: Feed, rows: DataFrame, rules: Sequence[Rule], deliveries: Sequence[date]
+    commit: Commit, feed: Feed, rows: DataFrame, rules: Sequence[Rule], delivery: date | None = None, batch: str = ""
 ) -> DataFrame:
-    """Log each of `rows`, which came in `deliveries`, once per rule that it breaks. Returns the entries as written."""
-    return _store(commit, log_entries(feed, rows, rules), f"{feed.name}_rules", deliveries)
+    """Log each of `rows` once per rule that it breaks, and return those entries, whether they are new or not.
 
+    Every copy of a row counts, in every delivery: only copies beyond those logged for that delivery are added. If all
+    rows came in one `delivery`, naming it spares reading the rest of the log.
+    """
+    check, entries = f"{feed.name}_rules", log_entries(feed, rows, rules).select(*AUDIT_LOG.columns)
+    if check not in commit.partitions(AUDIT_LOG):
+        return _append(commit, entries, check, batch)
+    logged = commit.read(AUDIT_LOG, partitions=[check])
+    if delivery:
+        logged = logged.where(F.col("load_date") == delivery)
+    # A rule that was only reworded has found nothing new.
+    absent = entries.drop("description").exceptAll(logged.drop("description"))
+    descriptions = F.create_map(*(F.lit(text) for rule in rules for text in (rule.id, rule.description)))
+    description = descriptions.cast("map<string, string>")[F.col("audit_rule_id")]
+    _append(commit, absent.withColumn("description", description), check, batch)
+    return entries
 
-def log_conflicts(
-    commit: Commit, unique: Unique, conflicting: DataFrame, rule: Rule, deliveries: Sequence[date]
-) -> DataFrame:
-    """Log each pair of a shared value and a key that holds it, under the delivery that first brought the pair."""
-    pair = list(dict.fromkeys([unique.column, *unique.feed.key]))
+
+def log_first_violations(commit: Commit, feed: Feed, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Like `log_violations` for distinct `rows`, but a row that any delivery had logged under a rule stays out."""
+    return _append_unknown(commit, log_entries(feed, rows, rules), f"{feed.name}_rules")
+
+
+def log_conflicts(commit: Commit, unique: Unique, conflicting: DataFrame, rule: Rule) -> DataFrame:
+    """Log each pair of a shared value and a key that holds it once, and return the entries, new or not."""
+    pair = list(dict.fromkeys([unique.column, *unique.key]))
     entries = least_per_key(conflicting, pair, ["load_date"]).select(
-        key_text(unique.feed.key).alias("record_id"),
+        key_text(unique.key).alias("record_id"),
         F.lit(unique.feed.landing.qualified_name).alias("table_name"),
         F.lit(rule.id).alias("audit_rule_id"),
-        F.lit(rule.description).alias("description"),
+        F.lit(rule.description).cast("string").alias("description"),
         "load_date",
+        change_hash(*pair).alias("row_hash"),
     )
-    return _store(commit, entries, rule.id, deliveries)
+    return _append_unknown(commit, entries, rule.id)
 
 
 def log_entries(feed: Feed, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each of `rows` once per rule that it breaks, with the log's columns added."""
     source = {"record_id": _record_id(feed), "table_name": F.lit(feed.landing.qualified_name)}
-    return violations(rows, rules).withColumns(source)
+    return violations(rows, rules).withColumns({**source, "row_hash": change_hash(*feed.columns)})
 
 
 def _record_id(feed: Feed) -> Column:
@@ -52,8 +80,15 @@ def _record_id(feed: Feed) -> Column:
     return F.col(feed.key[0]) if len(feed.key) == 1 else key_text(feed.key)
 
 
-def _store(commit: Commit, entries: DataFrame, check: str, deliveries: Sequence[date]) -> DataFrame:
-    audited = [delivery.isoformat() for delivery in deliveries]
+def _append_unknown(commit: Commit, entries: DataFrame, check: str) -> DataFrame:
+    entries = entries.select(*AUDIT_LOG.columns)
+    if check not in commit.partitions(AUDIT_LOG):
+        return _append(commit, entries, check)
+    known = commit.read(AUDIT_LOG, partitions=[check]).select(*FINDING).distinct()
+    _append(commit, entries.join(known, FINDING, "left_anti"), check)
+    return entries
+
+
+def _append(commit: Commit, entries: DataFrame, check: str, batch: str = "") -> DataFrame:
     # Violations are rare, so without gathering them every task of the scan would write tiny files.
-    gathered = entries.select(*AUDIT_LOG.columns).hint("rebalance", "load_date")
-    return commit.replace(AUDIT_LOG, gathered, batch=check, partition_by=F.col("load_date"), partitions=audited)
+    return commit.append(AUDIT_LOG, entries.hint("rebalance", "load_date"), batch, partition_by=F.lit(check))

@@ -6,8 +6,7 @@ leaves the feed as it is. Log and quarantine appear together, and a second run a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +14,7 @@ from starload.model.retail import CUSTOMERS, PRODUCTS, SALES
 from starload.model.schema import Feed
 from starload.operators.frames import cached
 from starload.operators.rules import Rule, failing_rows
-from starload.plans.feeds import delivery_dates
-from starload.plans.quality.audit_log import log_violations
+from starload.plans.quality.audit_log import REPORTED, log_violations
 from starload.plans.quality.quarantine import quarantine_failures, start_quarantine
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Warehouse
@@ -38,16 +36,16 @@ def audit_sales_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def audit_rows(
-    commit: Commit, feed: Feed, rows: DataFrame, rules: Sequence[Rule], deliveries: Sequence[date]
+    commit: Commit, feed: Feed, rows: DataFrame, rules: Sequence[Rule], log: Callable[..., DataFrame]
 ) -> DataFrame:
-    """Log and quarantine from one scan of `rows`, which came in `deliveries`. Returns the log entries as written."""
+    """Quarantine and `log` from one scan of `rows`, and return their log entries."""
     with cached(failing_rows(rows, rules)) as failing:
         quarantine_failures(commit, feed, failing, rules)
-        return log_violations(commit, feed, failing, rules, deliveries)
+        return log(commit, feed, failing, rules)
 
 
 def _audit(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> DataFrame:
     rows = inputs.feed(feed)
     rules = inputs.rules().checked(feed, rows)
     with start_quarantine(inputs, warehouse, feed).commit() as commit:
-        return audit_rows(commit, feed, rows, rules, delivery_dates(rows)).drop("load_date")
+        return audit_rows(commit, feed, rows, rules, log_violations).select(*REPORTED)

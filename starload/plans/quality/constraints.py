@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +69,13 @@ def mart_constraint_check(spark: SparkSession, data_dir: str, warehouse_dir: str
     return report
 
 
-def sales_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days, customers and products that sales name but neither a dimension nor a feed has."""
+def sales_foreign_key_check(
+    spark: SparkSession, data_dir: str, first: date = YEAR_START, last: date = YEAR_END
+) -> DataFrame:
+    """Find the customers and products that sales name but no table has, and their days outside `first` to `last`."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.feed(SALES)
-    days = calendar(spark, YEAR_START, YEAR_END).select(F.col("date_key").alias("sales_date_key"))
+    days = calendar(spark, first, last).select(F.col("date_key").alias("sales_date_key"))
     customers = union_all([inputs.table(DIM_CUSTOMER), inputs.feed(CUSTOMERS)])
     products = union_all([inputs.table(DIM_PRODUCT), inputs.feed(PRODUCTS)]).withColumnRenamed("sku", "product_sku")
 

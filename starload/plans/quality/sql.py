@@ -116,6 +116,30 @@ UNIQUE_EMAIL_QUARANTINE_SQL = f"SELECT * FROM {customer_quarantine('customer_aud
 
 UNIQUE_SKU_ENFORCE_SQL = f"SELECT * FROM product_load WHERE NOT {shared('product_load', 'sku', 'product_id')}"
 
+
+def _unique_check(feed: str, column: str, key: str, rule_id: str, identity: str, enforce: bool) -> str:
+    removed = "count(*) FILTER (is_shared)" if enforce else "0::BIGINT"
+    return f"""
+        SELECT '{feed}' AS feed, '{rule_id}' AS audit_rule_id, count(DISTINCT {column}) FILTER (is_shared) AS conflicts,
+               count(DISTINCT row({column}, {key})) FILTER (is_shared) AS log_rows,
+               count(DISTINCT row({identity})) FILTER (is_shared) AS quarantine_rows,
+               {removed} AS rows_removed, count(*) - {removed} AS rows_kept
+        FROM (SELECT *, {shared(feed, column, f"row({key})")} AS is_shared FROM {feed})"""
+
+
+_CUSTOMER_IDENTITY = f"customer_id, if(customer_id IS NULL, row({CUSTOMER_COLUMNS}), NULL)"
+_EMAIL_CHECK = ("customer_load", "email", "customer_id", "unique_cust_01", _CUSTOMER_IDENTITY)
+
+CHOSEN_UNIQUE_CHECK_SQL = _unique_check(*_EMAIL_CHECK, enforce=False)
+
+CONFIGURED_UNIQUE_CHECKS_SQL = " UNION ALL ".join(
+    [
+        _unique_check(*_EMAIL_CHECK, enforce=True),
+        _unique_check("product_load", "sku", "product_id", "unique_prod_01", "product_id, sku", enforce=False),
+        _unique_check("sales_load", "order_id", "customer_id, sales_date_key", "unique_sales_01", SALES_COLUMNS, True),
+    ]
+)
+
 UNIQUE_ORDER_CONFLICTS_SQL = """
 SELECT order_id, customer_id, sales_date_key, concat_ws(', ', customer_id, sales_date_key) AS record_id,
        count(*) OVER (PARTITION BY order_id) AS owners, count(*) AS row_count

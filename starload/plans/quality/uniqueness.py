@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import key_text
-from starload.model.constraints import UNIQUE_EMAIL, UNIQUE_SKU, Unique
-from starload.model.retail import CUSTOMERS, PRODUCTS, SALES
+from starload.model.constraints import UNIQUE_EMAIL, UNIQUE_ORDER, UNIQUE_SKU, Unique
+from starload.model.retail import AUDIT_LOG, AUDIT_RULES, CUSTOMERS, FEEDS, PRODUCTS, QUARANTINES, SALES, feed_named
+from starload.model.schema import Feed
 from starload.operators.checks import shared_values
-from starload.operators.frames import cached
-from starload.operators.rules import Rule
+from starload.operators.frames import cached, literal_rows
+from starload.operators.rules import Rule, RuleCatalog
 from starload.operators.skew import HotKeys, salted_join
-from starload.plans.feeds import delivery_dates
-from starload.plans.quality.audit_log import log_conflicts
+from starload.plans.parallel import concurrently
+from starload.plans.quality.audit_log import REPORTED, log_conflicts
 from starload.plans.quality.quarantine import (
     add_to_quarantine,
     quarantined_customers,
@@ -27,7 +29,27 @@ from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 from starload.sources.warehouse import Commit, Warehouse
 
-ORDER_OWNER = ("customer_id", "sales_date_key")
+ORDER_RULE = Rule(UNIQUE_ORDER.rule_id, "shared_order_id", "Several customers or days share this order id.", None)
+
+CONFIGURED_CHECKS = (
+    replace(UNIQUE_EMAIL, enforce=True),
+    replace(UNIQUE_SKU, key=("product_id",)),
+    replace(UNIQUE_ORDER, enforce=True),
+)
+MODES = {"warning": False, "error": True}
+
+CHECK_REPORT = (
+    "feed string, audit_rule_id string, conflicts bigint, log_rows bigint, quarantine_rows bigint, "
+    "rows_removed bigint, rows_kept bigint"
+)
+
+
+class Conflicts(NamedTuple):
+    """The shared `values` that a check found, its log `entries`, and the rows that it has `kept`."""
+
+    values: DataFrame
+    entries: DataFrame
+    kept: DataFrame
 
 
 def unique_email_check(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -35,7 +57,7 @@ def unique_email_check(spark: SparkSession, data_dir: str, warehouse_dir: str |
     inputs = Inputs(spark, data_dir)
     customers, rule = inputs.feed(CUSTOMERS), inputs.rules()[UNIQUE_EMAIL.rule_id]
     with start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS).commit() as commit:
-        return check_unique(commit, UNIQUE_EMAIL, customers, rule, delivery_dates(customers)).drop("load_date")
+        return check_unique(commit, UNIQUE_EMAIL, customers, rule).entries.select(*REPORTED)
 
 
 def unique_email_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,34 +77,79 @@ def unique_sku_enforce(spark: SparkSession, data_dir: str, warehouse_dir: str |
     products, rule = inputs.feed(PRODUCTS), inputs.rules()[UNIQUE_SKU.rule_id]
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.commit() as commit:
-        check_unique(commit, UNIQUE_SKU, products, rule, delivery_dates(products), enforce=True)
+        check_unique(commit, replace(UNIQUE_SKU, enforce=True), products, rule)
     return warehouse.read(PRODUCTS.working_copy).drop("copies")
 
 
 def unique_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the owners of each order id that more than one customer and day use, with their rows."""
     sales = Inputs(spark, data_dir).feed(SALES).where(F.col("order_id").isNotNull())
-    holdings = materialize(sales.groupBy("order_id", *ORDER_OWNER).agg(F.count("*").alias("row_count")))
+    holdings = materialize(sales.groupBy("order_id", *UNIQUE_ORDER.key).agg(F.count("*").alias("row_count")))
     conflicts = holdings.groupBy("order_id").agg(F.count("*").alias("owners")).where("owners > 1")
     return salted_join(holdings, conflicts, ["order_id"], "inner").select(
-        "order_id", *ORDER_OWNER, key_text(ORDER_OWNER).alias("record_id"), "owners", "row_count"
+        "order_id", *UNIQUE_ORDER.key, key_text(UNIQUE_ORDER.key).alias("record_id"), "owners", "row_count"
     )
 
 
-def check_unique(
-    commit: Commit, unique: Unique, rows: DataFrame, rule: Rule, deliveries: Sequence[date], enforce: bool = False
+def configured_unique_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Enforce unique emails and order ids and warn about shared SKUs; report what each check logged and removed.
+
+    The rule for order ids is added to the warehouse's copy of the catalog, unless the catalog has its own.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    catalog = RuleCatalog({rule.id: rule for rule in (ORDER_RULE, *inputs.rules())}.values())
+    report = run_unique_checks(warehouse, {feed: inputs.feed(feed) for feed in FEEDS}, catalog, CONFIGURED_CHECKS)
+    with warehouse.commit() as commit:
+        commit.replace(AUDIT_RULES, catalog.to_rows(spark))
+    return report
+
+
+def chosen_unique_check(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    feed: str = CUSTOMERS.name,
+    column: str = UNIQUE_EMAIL.column,
+    key: Sequence[str] = UNIQUE_EMAIL.key,
+    rule_id: str = UNIQUE_EMAIL.rule_id,
+    mode: str = "warning",
 ) -> DataFrame:
-    """Log and quarantine the keys that share a value, and return the log entries as written.
+    """Check that each value of any column of a feed has one key, in 'warning' or 'error' mode, and report on it."""
+    if mode not in MODES:
+        raise ValueError(f"the mode is {' or '.join(MODES)}, not {mode}")
+    inputs, unique = Inputs(spark, data_dir), Unique(rule_id, feed_named(feed), column, tuple(key), MODES[mode])
+    feeds = {unique.feed: inputs.feed(unique.feed)}
+    return run_unique_checks(Warehouse(spark, warehouse_dir), feeds, inputs.rules(), [unique])
+
 
-    With `enforce`, the feed's working copy becomes `rows` without any row that has a shared value. No owner is spared.
+def run_unique_checks(
+    warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], catalog: RuleCatalog, checks: Sequence[Unique]
+) -> DataFrame:
+    """Run each check in a commit of its own, on the rows that earlier checks kept. A missing rule stops them all."""
+    rules, remaining, report = [catalog[unique.rule_id] for unique in checks], dict(feeds), []
+    for unique, rule in zip(checks, rules):
+        rows = remaining[unique.feed]
+        with warehouse.commit() as commit:
+            shared, _, remaining[unique.feed] = check_unique(commit, unique, rows, rule)
+        stored = (warehouse.read(AUDIT_LOG, partitions=[rule.id]), warehouse.read(QUARANTINES[unique.feed]))
+        counted = (shared, *stored, rows, remaining[unique.feed])
+        *found, checked, kept = concurrently(warehouse.spark, *(table.count for table in counted))
+        report.append((unique.feed.name, rule.id, *found, checked - kept, kept))
+    return literal_rows(warehouse.spark, report, CHECK_REPORT)
+
+
+def check_unique(commit: Commit, unique: Unique, rows: DataFrame, rule: Rule) -> Conflicts:
+    """Log and quarantine the keys that share a value.
+
+    If the check is enforced, the feed's working copy becomes `rows` without any that has a shared value. No owner is
+    spared.
     """
     feed = unique.feed
-    shared = materialize(shared_values(rows, unique.column, feed.key))
+    shared = materialize(shared_values(rows, unique.column, unique.key))
     hot = HotKeys.of(rows, [unique.column])
     # A shared value that is part of the key identifies a record well enough even if the rest of the key is null.
     identity = F.struct(*feed.key) if unique.column in feed.key else record_identity(feed)
-    if enforce:
-        commit.replace(feed.working_copy, hot.join(rows, shared, "left_anti"))
+    kept = commit.replace(feed.working_copy, hot.join(rows, shared, "left_anti")) if unique.enforce else rows
     with cached(hot.join(rows, shared, "left_semi")) as conflicting:
-        add_to_quarantine(commit, feed, conflicting, identity)
-        return log_conflicts(commit, unique, conflicting, rule, deliveries)
+        add_to_quarantine(commit, feed, conflicting.withColumn("broken_rules", F.lit(rule.id)), identity)
+        return Conflicts(shared, log_conflicts(commit, unique, conflicting, rule), kept)

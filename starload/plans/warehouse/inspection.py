@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starload.model.constraints import UNIQUE_EMAIL, UNIQUE_SKU, Unique
 from starload.model.schema import Feed
 from starload.operators.rules import Rule, RuleCatalog
-from starload.plans.feeds import delivery_dates
+from starload.plans.quality.audit_log import log_first_violations
 from starload.plans.quality.audits import audit_rows
 from starload.plans.quality.uniqueness import check_unique
 from starload.sources.warehouse import Commit
@@ -30,8 +30,7 @@ class Inspection:
         return cls(feed, catalog.checked(feed, rows), uniqueness)
 
     def run(self, commit: Commit, rows: DataFrame) -> None:
-        """Row rules go first, so a key that fails both kinds is quarantined with a row that breaks one."""
-        deliveries = delivery_dates(rows)
-        audit_rows(commit, self.feed, rows, self.rules, deliveries)
+        """Audit distinct rows. Row rules go first, so a key that fails both kinds is quarantined with a broken row."""
+        audit_rows(commit, self.feed, rows, self.rules, log_first_violations)
         for unique, rule in self.uniqueness.items():
-            check_unique(commit, unique, rows, rule, deliveries)
+            check_unique(commit, unique, rows, rule)

@@ -17,10 +17,11 @@ from starload.model.retail import (
     SALES,
 )
 from starload.operators.frames import no_rows
-from starload.operators.rules import Rule, RuleError, violations
+from starload.operators.rules import MAX_RULES_SETTING, Rule, RuleError, violations
 from starload.plans import quality
 from starload.plans.quality.catalog import starter_rules
 from starload.plans.quality.cleaning import REMOVED_CUSTOMERS
+from starload.plans.quality.uniqueness import CONFIGURED_CHECKS, run_unique_checks
 from starload.sources.inputs import Inputs
 from starload.sources.rule_store import RuleStore
 from starload.sources.warehouse import Warehouse
@@ -130,6 +131,45 @@ def test_auditing_a_later_delivery_appends_to_the_log(spark, tmp_path, warehouse
     assert_rows(Warehouse(spark, warehouse_dir).read(AUDIT_LOG).select("load_date"), [(FEBRUARY,), (MARCH,)])
 
 
+def test_inputs_with_one_load_date_all_stay_in_the_log_with_their_repeats(spark, tmp_path, warehouse_dir):
+    for orders, logged in (("AA", 2), ("B", 3), ("AA", 3), ("AAAB", 4)):
+        data_dir = write_inputs(tmp_path / orders, sales_load=[sale(order, quantity=0) for order in orders])
+        assert quality.audit_sales_feed(spark, data_dir, warehouse_dir).count() == len(orders)
+        log = Warehouse(spark, warehouse_dir).read(AUDIT_LOG)
+        assert_rows(log.select("audit_rule_id", "description"), [("CHECK_SALES_02", "about CHECK_SALES_02")] * logged)
+
+
+def test_a_later_uniqueness_check_adds_only_new_pairs_to_the_log(spark, tmp_path, warehouse_dir):
+    for holders in ("AB", "BC"):
+        records = [customer(holder, email="shared@mail.example") for holder in holders]
+        quality.unique_email_check(spark, write_inputs(tmp_path / holders, customer_load=records), warehouse_dir)
+    assert_rows(Warehouse(spark, warehouse_dir).read(AUDIT_LOG).select("record_id"), [("A",), ("B",), ("C",)])
+
+
+def test_emails_and_orders_are_enforced_and_the_kept_rows_pass(spark, tmp_path, warehouse_dir):
+    records = [customer("C3"), *(customer(holder, email="shared@mail.example") for holder in ("C1", "C1", None))]
+    sales = [sale(), sale(), sale(customer_id=None), sale("O2"), sale("O2", quantity=2), sale(None, customer_id="C2")]
+    products = [product(owner, sku="S") for owner in ("P1", "P2")]
+    data_dir = write_inputs(tmp_path / "in", customer_load=records, sales_load=sales, product_load=products)
+    assert_rows(
+        quality.configured_unique_checks(spark, data_dir, warehouse_dir).drop("audit_rule_id"),
+        [("customer_load", 1, 2, 2, 3, 1), ("product_load", 1, 2, 2, 0, 2), ("sales_load", 1, 2, 2, 3, 3)],
+    )
+    warehouse = Warehouse(spark, warehouse_dir)
+    logged = warehouse.read(AUDIT_LOG).select("record_id")
+    assert_rows(logged, [("C1",), ("",), ("P1",), ("P2",), ("C1, 20230110",), ("20230110",)])
+
+    kept, catalog = {SALES: warehouse.read(SALES.working_copy)}, RuleStore(spark, warehouse_dir).catalog()
+    again = run_unique_checks(warehouse, kept, catalog, CONFIGURED_CHECKS[2:])
+    assert_rows(again, [("sales_load", "unique_sales_01", 0, 2, 2, 0, 3)])
+
+
+def test_the_limit_on_the_number_of_rules_is_a_setting(spark, configure, small_dir):
+    configure(MAX_RULES_SETTING, 3)
+    with pytest.raises(RuleError, match=MAX_RULES_SETTING):
+        Inputs(spark, small_dir).rules()
+
+
 def test_enforcing_unique_skus_logs_and_quarantines_each_owner(spark, tmp_path, warehouse_dir):
     sharing = [product(owner, sku="S", created_time=at(day)) for owner in ("P1", None) for day in (1, 2)]
     data_dir = write_inputs(tmp_path / "in", product_load=[*sharing, *[product("P2")] * 2, product("P3", sku=None)])
