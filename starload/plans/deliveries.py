@@ -2,24 +2,68 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.model.schema import Table
+from starload.operators.frames import union_all
 from starload.sources.warehouse import Commit, Snapshot
 
 
-def delivered_after(rows: DataFrame, last_done: str | None) -> DataFrame:
-    """The rows of deliveries later than the ISO date `last_done`; all rows if there is none."""
-    return rows if last_done is None else rows.where(F.col("load_date") > date.fromisoformat(last_done))
+@dataclass(frozen=True)
+class StagedAppends:
+    """Rows for `target` that are written once for a whole backlog, and then appended one delivery at a time."""
 
+    stage: Table
+    target: Table
 
-def split_by_delivery(commit: Commit, table: Table, rows: DataFrame) -> list[date]:
-    """Replace `table` with `rows`, one partition per delivery, and return the deliveries in ascending order."""
+    def write(self, commit: Commit, rows: DataFrame, partition: Column) -> list[date]:
+        """Replace the stage with `rows`, split by delivery and the target's `partition`. Returns the deliveries."""
+        labelled = rows.withColumn("_label", F.concat_ws("_", "load_date", partition)).hint("rebalance", "_label")
+        commit.replace(self.stage, labelled, partition_by=F.col("_label"))
+        return sorted({date.fromisoformat(label.partition("_")[0]) for label in commit.partitions(self.stage)})
+
+    def append(self, commit: Commit, delivery: date, batch: str) -> DataFrame:
+        """Make one staged delivery part of the target without copying it, and return its rows."""
+        prefix = f"{delivery}_"
+        own = {label: label.removeprefix(prefix) for label in commit.partitions(self.stage) if label.startswith(prefix)}
+        commit.attach(self.stage, self.target, batch, own)
+        return commit.read(self.stage, partitions=own)
+
+
+class DeliveryLedger:
+    """A checksum of each delivery that a job has finished, kept in the warehouse's progress under `name`."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self._checksums: dict[date, str] = {}
+
+    def open_pending(self, commit: Commit, *feeds: DataFrame) -> list[date]:
+        """Strike the deliveries that need loading off the ledger, and return them in ascending order.
+
+        A delivery needs loading if it is new, or if its rows have changed, as when a file lands late. All after it
+        then do too, so that later deliveries still win. Finding out takes one scan, and no shuffle of rows.
+        """
+        hashes = union_all(rows.select("load_date", F.xxhash64(*rows.columns).alias("hash")) for rows in feeds)
+        sums = hashes.groupBy("load_date").agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20,0)")))
+        self._checksums = {delivery: f"{rows}:{hash_sum}" for delivery, rows, hash_sum in sorted(sums.collect())}
+        finished = commit.progress(self.name, {})
+        pending = list(dropwhile(lambda day: finished.get(str(day)) == self._checksums[day], self._checksums))
+        commit.record_progress(self.name, finished | dict.fromkeys(map(str, pending)))
+        return pending
+
+    def record(self, commit: Commit, delivery: date) -> None:
+        """Enter a pending delivery as finished."""
+        commit.record_progress(self.name, commit.progress(self.name) | {str(delivery): self._checksums[delivery]})
+
+
+def split_by_delivery(commit: Commit, table: Table, rows: DataFrame) -> None:
+    """Replace `table` with `rows`, one partition per delivery."""
     commit.replace(table, rows, partition_by=F.col("load_date"))
-    return [date.fromisoformat(partition) for partition in commit.partitions(table)]
 
 
 def read_delivery(snapshot: Snapshot, table: Table, delivery: date) -> DataFrame:

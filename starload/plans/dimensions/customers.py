@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from starload.model.retail import CUSTOMER_TRACKED, CUSTOMERS, DIM_CUSTOMER, MART_LAYER, SALES, YEAR_CLOSE
 from starload.model.schema import Table, bigint, boolean, day, text
 from starload.operators.scd2 import ACTIVE, END, START, Scd2
-from starload.plans.deliveries import delivered_after, read_delivery, split_by_delivery
+from starload.plans.deliveries import DeliveryLedger, read_delivery, split_by_delivery
 from starload.plans.dimensions.staging import stage_and_publish
 from starload.plans.feeds import with_address
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Snapshot, Warehouse
 
 CUSTOMER_HISTORY = Scd2(CUSTOMERS.key, CUSTOMER_TRACKED)
-LAST_MERGED = "dim_customer/last_delivery"
 
 INFERRED_CUSTOMERS = Table(
     MART_LAYER,
@@ -36,17 +35,18 @@ def customer_scd2_load(
 
 
 def customer_scd2_by_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge and publish one delivery after another. A restart goes on after the last one that was published."""
-    inputs = Inputs(spark, data_dir)
+    """Merge and publish one delivery after another. A rerun starts at the first that is new or has gained rows."""
+    inputs, ledger = Inputs(spark, data_dir), DeliveryLedger("dim_customer/deliveries")
     warehouse = Warehouse(spark, warehouse_dir).start_from(inputs, DIM_CUSTOMER)
     with warehouse.commit() as commit:
-        pending = delivered_after(inputs.feed(CUSTOMERS), commit.progress(LAST_MERGED))
-        deliveries = split_by_delivery(commit, CUSTOMERS.working_copy, pending)
+        deliveries = ledger.open_pending(commit, inputs.feed(CUSTOMERS))
+        pending = inputs.feed(CUSTOMERS).where(F.col("load_date").isin(deliveries))
+        split_by_delivery(commit, CUSTOMERS.working_copy, pending)
     for delivery in deliveries:
         with warehouse.commit() as commit:
             records = read_delivery(commit, CUSTOMERS.working_copy, delivery)
             stage_and_publish(commit, DIM_CUSTOMER, merged_customers(commit, records, delivery))
-            commit.record_progress(LAST_MERGED, delivery.isoformat())
+            ledger.record(commit, delivery)
     return warehouse.read(DIM_CUSTOMER)
 
 

@@ -14,25 +14,36 @@ from starload.operators.frames import conform_strictly
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Warehouse
 
-
-def calendar_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write a calendar of whole years that covers the business year and every sale."""
-    span = years_of_sale(Inputs(spark, data_dir).feed(SALES))
+# A sale that claims to be older than this when it is delivered carries a placeholder, such as 1900-01-01.
+MAX_DAYS_LATE = 3 * 365
+
+
+def calendar_dimension_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """Write the calendar from `first` to `last`, by default the whole years of the business year and the sales."""
+    span = calendar_span(Inputs(spark, data_dir).feed(SALES), first, last)
     with Warehouse(spark, warehouse_dir).commit() as commit:
         return write_calendar(commit, *span)
 
 
-def years_of_sale(sales: DataFrame) -> tuple[date, date]:
-    """The first and last day of the years that the business year and `sales` span.
+def calendar_span(sales: DataFrame, first: date | None, last: date | None) -> tuple[date, date]:
+    """The given bounds, with a missing one taken from the years that the business year and `sales` span.
 
-    Only a sale whose date key and timestamp agree counts, so that a placeholder such as 99991231 cannot stretch them.
+    Placeholders cannot stretch it: a sale counts only if its date key and timestamp agree on a day that is neither
+    after its delivery nor more than `MAX_DAYS_LATE` before.
     """
+    if first and last:
+        return first, last
     sold_on = day_of("sales_timestamp")
-    years = sales.where(F.col("sales_date_key") == date_key(sold_on)).select(F.year(sold_on).alias("year"))
-    first, last = years.agg(F.min("year"), F.max("year")).first()
-    if first is None:
-        return YEAR_START, YEAR_END
-    return min(YEAR_START, date(first, 1, 1)), max(YEAR_END, date(last, 12, 31))
+    is_real = (F.col("sales_date_key") == date_key(sold_on)) & F.datediff("load_date", sold_on).between(0, MAX_DAYS_LATE)
+    years = [YEAR_START.year, YEAR_END.year]
+    years += filter(None, sales.where(is_real).agg(F.min(F.year(sold_on)), F.max(F.year(sold_on))).first())
+    return first or date(min(years), 1, 1), last or date(max(years), 12, 31)
 
 
 def write_calendar(commit: Commit, first: date, last: date) -> DataFrame:

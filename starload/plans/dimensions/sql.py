@@ -234,7 +234,9 @@ FROM (
 
 CALENDAR_DIMENSION_LOAD_SQL = """
 WITH years AS (
-    SELECT year(sales_timestamp) AS y FROM sales_load WHERE sales_date_key = strftime(sales_timestamp, '%Y%m%d')::INT
+    SELECT year(sales_timestamp) AS y FROM sales_load
+    WHERE sales_date_key = strftime(sales_timestamp, '%Y%m%d')::INT
+      AND sales_timestamp::DATE BETWEEN load_date - 1095 AND load_date
     UNION SELECT 2023
 ), days AS (
     SELECT unnest(generate_series(make_date(min(y), 1, 1), make_date(max(y), 12, 31), INTERVAL 1 DAY))::DATE AS d

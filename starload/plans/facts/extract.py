@@ -47,17 +47,22 @@ STAR_EXTRACT = Table(
 
 
 def sales_star_extract(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, months: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    months: Sequence[str] | None = None,
+    first: date = YEAR_START,
+    last: date = YEAR_END,
 ) -> DataFrame:
     """Write every sale line with its calendar, current product and current profile attributes.
 
-    The table has a partition per month (yyyymm, or 'undated' outside the calendar). With `months`, only those are
-    worked out and replaced.
+    The table has a partition per month (yyyymm, or 'undated' outside the calendar from `first` to `last`). With
+    `months`, only those are worked out and replaced.
     """
     inputs = Inputs(spark, data_dir)
     sales = inputs.feed(SALES)
-    # One year of days, which is safe to broadcast however many sales there are.
-    days = calendar(spark, YEAR_START, YEAR_END).withColumnRenamed("date_key", "sales_date_key")
+    # A row per day of the span, which is safe to broadcast however many sales there are.
+    days = calendar(spark, first, last).withColumnRenamed("date_key", "sales_date_key")
     lines = (
         sale_lines(sales)
         .withColumns(line_measures())

@@ -11,14 +11,17 @@ from starload.functions.dates import day_of, month_label
 from starload.functions.measures import line_measures
 from starload.model.retail import FACT_SALES, SALES, STAGES
 from starload.model.schema import Table
+from starload.operators.bloom import possible_matches
 from starload.operators.dedup import unseen_rows
 from starload.operators.numbering import number_rows
-from starload.plans.deliveries import read_delivery, split_by_delivery
+from starload.plans.deliveries import StagedAppends
+from starload.plans.feeds import sale_lines
 from starload.plans.upserts import partitions_of
 from starload.sources.inputs import Inputs
+from starload.sources.scratch import materialize, scratch_scope
 from starload.sources.warehouse import Commit, Snapshot, Warehouse
 
-FACT_STAGE = STAGES[FACT_SALES]
+NEW_FACTS = StagedAppends(STAGES[FACT_SALES], FACT_SALES)
 BACKLOG = "backlog"
 
 
@@ -32,56 +35,56 @@ def sales_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         deliveries = stage_new_lines(commit, Inputs(spark, data_dir).feed(SALES))
     for delivery in deliveries:
         with warehouse.commit() as commit:
-            append_delivery(commit, delivery)
+            NEW_FACTS.append(commit, delivery, batch=delivery.isoformat())
     return warehouse.read(FACT_SALES)
 
 
 def stage_new_lines(commit: Commit, sales: DataFrame) -> list[date]:
-    """Stage the lines of `sales` that the fact table lacks, and return the deliveries that bring any.
+    """Stage the lines of `sales` that the fact table lacks as `NEW_FACTS`, and return the deliveries that bring any.
 
-    A backlog of any number of deliveries is compared with itself and with the stored lines in one shuffle.
+    A backlog of any length is compared, numbered and written at once. The numbers go on from the stored maximum, so
+    the deliveries must be appended in order, and staged again if other facts are appended first.
     """
-    return split_by_delivery(commit, FACT_STAGE, as_facts(new_lines(commit, FACT_SALES, sales)))
+    with scratch_scope():
+        lines = materialize(new_lines(commit, FACT_SALES, sales), partition_by="load_date")
+        return NEW_FACTS.write(commit, as_facts(lines, _last_line_number(commit)), sale_month())
 
 
-def append_delivery(commit: Commit, delivery: date) -> DataFrame:
-    """Append one staged delivery as a batch of its own, and return its facts as written."""
-    return append_facts(commit, read_delivery(commit, FACT_STAGE, delivery), delivery.isoformat())
-
-
-def append_backlog(commit: Commit, lines: DataFrame) -> DataFrame:
+def append_backlog(commit: Commit, lines: DataFrame) -> None:
     """Append as one batch what is new among `lines`, which are distinct and were written with a partition per delivery.
 
     On a first load all of them are new, so they are numbered where they lie and need no staging.
     """
     if not commit.locations(FACT_SALES):
-        return append_facts(commit, as_facts(lines), BACKLOG)
-    stage_new_lines(commit, lines)
-    return append_facts(commit, commit.read(FACT_STAGE), BACKLOG)
-
-
-def append_facts(commit: Commit, staged: DataFrame, batch: str, table: Table = FACT_SALES) -> DataFrame:
-    """Number staged lines on from the stored maximum, the files of earlier deliveries first, and append them."""
-    numbered = number_rows(staged, "sales_line_number", after=_last_line_number(commit, table), order=["load_date"])
-    return commit.append(table, numbered, batch=batch, partition_by=sale_month())
+        commit.append(FACT_SALES, as_facts(lines, after=0), BACKLOG, partition_by=sale_month())
+        return
+    for delivery in stage_new_lines(commit, lines):
+        NEW_FACTS.append(commit, delivery, BACKLOG)
 
 
 def new_lines(snapshot: Snapshot, table: Table, sales: DataFrame) -> DataFrame:
-    """The distinct lines of `sales` that `table` lacks. Of the table, only the months that `sales` has are read."""
-    months = partitions_of(sales, sale_month()) if snapshot.partitions(table) else []
-    return unseen_rows(sales, snapshot.read(table, partitions=months), SALES.columns, arrival="load_date")
+    """The distinct lines of `sales` that `table` lacks.
+
+    Of the table, only the months that `sales` has are scanned, and only lines that may be among `sales` are shuffled.
+    """
+    if not (stored_months := list(snapshot.partitions(table))):
+        return sale_lines(sales)
+    overlapping = sales.where(sale_month().isin(stored_months))
+    stored = snapshot.read(table, partitions=partitions_of(overlapping, sale_month()))
+    return unseen_rows(sales, possible_matches(stored, overlapping, SALES.columns), SALES.columns, arrival="load_date")
 
 
-def as_facts(lines: DataFrame) -> DataFrame:
-    """Sale lines with their measures and load time; all that a fact has but its number."""
-    return lines.withColumns({**line_measures(), "update_time": F.col("load_date").cast("timestamp_ntz")})
+def as_facts(written: DataFrame, after: int) -> DataFrame:
+    """Written sale lines with their measures and load time, numbered on from `after` with earlier deliveries first."""
+    numbered = number_rows(written, "sales_line_number", after, order=["load_date"])
+    return numbered.withColumns({**line_measures(), "update_time": F.col("load_date").cast("timestamp_ntz")})
 
 
 def sale_month() -> Column:
     return month_label(day_of("sales_timestamp"))
 
 
-def _last_line_number(snapshot: Snapshot, table: Table) -> int:
+def _last_line_number(snapshot: Snapshot) -> int:
     """Numbers only rise, so the batch written last holds the maximum and no other is read."""
-    batches = snapshot.batches(table)
-    return snapshot.read(table, batches[-1]).agg(F.max("sales_line_number")).first()[0] if batches else 0
+    batches = snapshot.batches(FACT_SALES)
+    return snapshot.read(FACT_SALES, batches[-1]).agg(F.max("sales_line_number")).first()[0] if batches else 0

@@ -10,9 +10,8 @@ from starload.functions.measures import money_total, sales_value, total
 from starload.model.retail import MART_LAYER, SALES, STAGE_LAYER
 from starload.model.schema import Table, bigint, day, money
 from starload.operators.frames import union_all
-from starload.plans.deliveries import read_delivery, split_by_delivery
+from starload.plans.deliveries import StagedAppends
 from starload.plans.facts.sales import new_lines, sale_month
-from starload.plans.parallel import concurrently
 from starload.plans.upserts import rewrite_touched
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Warehouse
@@ -34,7 +33,7 @@ DAILY_SUMMARY = Table(
 
 # The lines that the summary counts, by which a line sent again is recognised, and those about to be counted.
 COUNTED_LINES = Table(MART_LAYER, "daily_product_sales_lines", SALES.delivered.fields)
-PENDING_LINES = Table(STAGE_LAYER, "daily_product_sales_lines", SALES.delivered.fields)
+PENDING_LINES = StagedAppends(Table(STAGE_LAYER, COUNTED_LINES.name, COUNTED_LINES.fields), COUNTED_LINES)
 
 
 def daily_summary_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -42,10 +41,10 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.commit() as commit:
         uncounted = new_lines(commit, COUNTED_LINES, Inputs(spark, data_dir).feed(SALES))
-        deliveries = split_by_delivery(commit, PENDING_LINES, uncounted)
+        deliveries = PENDING_LINES.write(commit, uncounted, sale_month())
     for delivery in deliveries:
         with warehouse.commit() as commit:
-            _count_lines(commit, read_delivery(commit, PENDING_LINES, delivery))
+            _count_lines(commit, PENDING_LINES.append(commit, delivery, batch=delivery.isoformat()))
     return warehouse.read(DAILY_SUMMARY)
 
 
@@ -58,12 +57,7 @@ def _count_lines(commit: Commit, lines: DataFrame) -> None:
         F.col("load_date").alias("first_load_date"),
         F.col("load_date").alias("last_load_date"),
     )
-    month = month_label(day_from_key("sales_date_key"))
-    concurrently(
-        commit.spark,
-        lambda: rewrite_touched(commit, DAILY_SUMMARY, month, increments, _add_up),
-        lambda: commit.append(COUNTED_LINES, lines, partition_by=sale_month()),
-    )
+    rewrite_touched(commit, DAILY_SUMMARY, month_label(day_from_key("sales_date_key")), increments, _add_up)
 
 
 def _add_up(stored: DataFrame, increments: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +22,6 @@ def by_feed(results: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(feed.name).alias("feed"), "*") for feed, rows in results.items())
 
 
-def delivery_dates(*feeds: DataFrame) -> list[date]:
-    """The days on which any of the feeds was delivered, ascending."""
-    days = union_all(rows.select("load_date") for rows in feeds).distinct()
-    return sorted(row.load_date for row in days.collect())
-
-
 def fingerprint(feed: Feed) -> Column:
     """The hash that landing stores: of a customer's identity and tracked values, or of the product of a sale."""
     parts = address_parts()

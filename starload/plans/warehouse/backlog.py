@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
@@ -25,6 +26,8 @@ from starload.model.retail import (
     YEAR_START,
 )
 from starload.model.schema import Feed
+from starload.operators.frames import no_rows
+from starload.operators.rules import RuleCatalog
 from starload.plans.dimensions.customers import merged_customers
 from starload.plans.dimensions.dates import write_calendar
 from starload.plans.dimensions.staging import stage_and_publish
@@ -38,60 +41,79 @@ from starload.plans.warehouse.dimensions import publish_dimensions, stage_dimens
 from starload.plans.warehouse.inspection import Inspection
 from starload.plans.warehouse.layers import create_missing_tables, row_counts
 from starload.sources.inputs import Inputs
+from starload.sources.scratch import scratch_scope
 from starload.sources.warehouse import Commit, Warehouse
 
 LOADED_TABLES = (AUDIT_LOG, *QUARANTINES.values(), *DIMENSIONS, FACT_SALES, DIM_DATE)
 
 
+@dataclass(frozen=True)
 class BacklogLoad:
-    """One run over all rows of the three `feeds`. Making it checks the rules, so a bad one stops it before a write."""
+    """One run over any rows of the three feeds, with the `inspections` of those feeds that are to be audited."""
 
-    def __init__(self, feeds: Mapping[Feed, DataFrame], catalog: RuleCatalog):
-        self.feeds = feeds
-        self.inspections = {feed: Inspection.prepare(catalog, feed, rows) for feed, rows in feeds.items()}
+    inspections: Mapping[Feed, Inspection]
 
-    def run(self, warehouse: Warehouse, load_time: datetime, calendar_span: tuple[date, date]) -> DataFrame:
-        """Load, and return the number of rows in each table that the load writes."""
+    @classmethod
+    def checked(cls, spark: SparkSession, catalog: RuleCatalog) -> BacklogLoad:
+        """A load that audits every feed. Making it checks the rules, so a bad one stops it before a write."""
+        return cls({feed: Inspection.prepare(catalog, feed, no_rows(spark, feed.delivered)) for feed in FEEDS})
+
+    def run(
+        self, warehouse: Warehouse, feeds: Mapping[Feed, DataFrame], load_time: datetime, calendar: tuple[date, date]
+    ) -> DataFrame:
+        """Load, write the `calendar` from its first to its last day, and return the number of rows in each table."""
         with warehouse.commit() as commit:
-            create_missing_tables(commit)
+            steps = (partial(self.apply, commit, feeds, load_time), partial(write_calendar, commit, *calendar))
+            concurrently(commit.spark, *steps)
+        return row_counts(warehouse, LOADED_TABLES, "row_count").drop("layer")
+
+    def apply(self, commit: Commit, feeds: Mapping[Feed, DataFrame], load_time: datetime) -> None:
+        """Remove duplicates, audit, merge and publish the dimensions, and append the facts."""
+        create_missing_tables(commit)
+        with scratch_scope():
             concurrently(
                 commit.spark,
-                partial(self._load_sales, commit),
-                partial(self._load_dimensions, commit, load_time),
-                partial(write_calendar, commit, *calendar_span),
+                partial(self._load_sales, commit, feeds[SALES]),
+                partial(self._load_dimensions, commit, feeds, load_time),
             )
-            publish_dimensions(commit)
-        return row_counts(warehouse, LOADED_TABLES, "row_count").drop("layer")
+        publish_dimensions(commit)
 
-    def _load_sales(self, commit: Commit) -> None:
-        lines = remove_duplicates(commit, SALES, self.feeds[SALES], partition_by=F.col("load_date"))
-        concurrently(
-            commit.spark, partial(append_backlog, commit, lines), partial(self.inspections[SALES].run, commit, lines)
-        )
+    def _load_sales(self, commit: Commit, sales: DataFrame) -> None:
+        lines = remove_duplicates(commit, SALES, sales, partition_by=F.col("load_date"))
+        concurrently(commit.spark, partial(append_backlog, commit, lines), partial(self._inspect, commit, SALES, lines))
 
-    def _load_dimensions(self, commit: Commit, load_time: datetime) -> None:
-        cleanups = (partial(remove_duplicates, commit, feed, self.feeds[feed]) for feed in (CUSTOMERS, PRODUCTS))
+    def _load_dimensions(self, commit: Commit, feeds: Mapping[Feed, DataFrame], load_time: datetime) -> None:
+        cleanups = (partial(remove_duplicates, commit, feed, feeds[feed]) for feed in (CUSTOMERS, PRODUCTS))
         customers, products = concurrently(commit.spark, *cleanups)
         concurrently(
             commit.spark,
             partial(stage_dimensions, commit, customers, products, load_time),
-            partial(self.inspections[CUSTOMERS].run, commit, customers),
-            partial(self.inspections[PRODUCTS].run, commit, products),
+            partial(self._inspect, commit, CUSTOMERS, customers),
+            partial(self._inspect, commit, PRODUCTS, products),
         )
 
+    def _inspect(self, commit: Commit, feed: Feed, rows: DataFrame) -> None:
+        if feed in self.inspections:
+            self.inspections[feed].run(commit, rows)
+
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_time: datetime = YEAR_CLOSE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load_time: datetime = YEAR_CLOSE,
+    first: date = YEAR_START,
+    last: date = YEAR_END,
 ) -> DataFrame:
     """Take the three feeds through duplicate removal, audits and quarantine to the dimensions, facts and calendar.
 
-    Rules are checked before anything is written, failing rows still load, and a second run changes no table. Returns
-    the number of rows in each table that the load writes.
+    Rules are checked before anything is written, failing rows still load, and a second run changes no table. The
+    calendar runs from `first` to `last`. Returns the number of rows in each table that the load writes.
     """
     inputs = Inputs(spark, data_dir)
-    load = BacklogLoad({feed: inputs.feed(feed) for feed in FEEDS}, inputs.rules())
+    load = BacklogLoad.checked(spark, inputs.rules())
     warehouse = start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS).start_from(inputs, *DIMENSIONS)
-    return load.run(warehouse, load_time, calendar_span=(YEAR_START, YEAR_END))
+    return load.run(warehouse, {feed: inputs.feed(feed) for feed in FEEDS}, load_time, (first, last))
 
 
 def customer_files_to_dimension(

@@ -13,9 +13,8 @@ from starload.model.retail import AUDIT_LOG, CUSTOMERS, DIMENSIONS, FACT_SALES,
 from starload.model.schema import Feed
 from starload.operators.frames import literal_rows
 from starload.operators.rules import RuleCatalog, failing_rows
-from starload.plans.deliveries import read_delivery, split_by_delivery
-from starload.plans.facts.sales import append_delivery, stage_new_lines
-from starload.plans.feeds import delivery_dates
+from starload.plans.deliveries import DeliveryLedger, read_delivery, split_by_delivery
+from starload.plans.facts.sales import NEW_FACTS, stage_new_lines
 from starload.plans.parallel import concurrently
 from starload.plans.quality.audit_log import log_violations
 from starload.plans.quality.audits import audit_rows
@@ -24,7 +23,7 @@ from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Snapshot, Warehouse
 
 COMPLETE = "complete_deliveries"
-LAST_WRITTEN = "last_written_delivery"
+UNFINISHED = "unfinished_batch"
 
 
 class DeliveryLoader:
@@ -33,6 +32,8 @@ class DeliveryLoader:
     A delivery takes two commits. The first writes its log and facts. The second publishes the dimensions and records
     it as complete. A delivery that was left between the two is written again, in place of its own rows only. With
     `quarantine`, the first commit also quarantines what it logs.
+
+    If rows arrive under a complete delivery, it and all after it are loaded again, which adds only what is new.
     """
 
     def __init__(
@@ -41,7 +42,8 @@ class DeliveryLoader:
         self.warehouse = warehouse
         self.feeds = feeds
         self.rules = {feed: catalog.checked(feed, rows) for feed, rows in feeds.items()}
-        self.audit = audit_rows if quarantine else log_violations
+        self.quarantine = quarantine
+        self.ledger = DeliveryLedger("loaded_deliveries")
 
     def run(self) -> list[date]:
         """Load all pending deliveries and return them."""
@@ -52,14 +54,15 @@ class DeliveryLoader:
 
     def stage_pending(self) -> list[date]:
         """Split what is not complete into deliveries without repeats, so that none has to scan the whole backlog."""
-        complete = [date.fromisoformat(delivery) for delivery in self.warehouse.progress(COMPLETE, {})]
-        backlog = {feed: rows.where(~F.col("load_date").isin(complete)) for feed, rows in self.feeds.items()}
-        pending = delivery_dates(*backlog.values())
-        # The facts have a stage of their own, so of the sales only those to be logged are needed again.
-        needed = {**backlog, SALES: failing_rows(backlog[SALES], self.rules[SALES])}
         with self.warehouse.commit() as commit:
-            if (unfinished := commit.progress(LAST_WRITTEN)) in map(date.isoformat, pending):
+            pending = self.ledger.open_pending(commit, *self.feeds.values())
+            backlog = {feed: rows.where(F.col("load_date").isin(pending)) for feed, rows in self.feeds.items()}
+            # The facts have a stage of their own, so of the sales only those to be logged are needed again.
+            needed = {**backlog, SALES: failing_rows(backlog[SALES], self.rules[SALES])}
+            unfinished = commit.progress(UNFINISHED) or ""
+            if unfinished.startswith(tuple(map(date.isoformat, pending))):
                 commit.clear(FACT_SALES, batch=unfinished)
+                commit.clear(AUDIT_LOG, batch=unfinished)
             splits = (
                 partial(split_by_delivery, commit, feed.working_copy, rows.distinct()) for feed, rows in needed.items()
             )
@@ -74,13 +77,16 @@ class DeliveryLoader:
         """Write a staged delivery's log and facts, and stage the dimensions that follow from it."""
         with self.warehouse.commit() as commit:
             rows = {feed: read_delivery(commit, feed.working_copy, delivery) for feed in FEEDS}
+            batch = f"{delivery}/{self.warehouse.version}"
+            log = partial(log_violations, delivery=delivery, batch=batch)
+            audit = partial(audit_rows, log=log) if self.quarantine else log
+            NEW_FACTS.append(commit, delivery, batch)
             concurrently(
                 commit.spark,
                 partial(stage_dimensions, commit, rows[CUSTOMERS], rows[PRODUCTS], delivery),
-                partial(append_delivery, commit, delivery),
-                *(partial(self.audit, commit, feed, rows[feed], self.rules[feed], [delivery]) for feed in FEEDS),
+                *(partial(audit, commit, feed, rows[feed], self.rules[feed]) for feed in FEEDS),
             )
-            commit.record_progress(LAST_WRITTEN, delivery.isoformat())
+            commit.record_progress(UNFINISHED, batch)
 
     def publish(self, delivery: date) -> None:
         """Publish the dimensions of the delivery just written, and record it as complete with their sizes."""
@@ -88,6 +94,8 @@ class DeliveryLoader:
             publish_dimensions(commit)
             sizes = concurrently(commit.spark, *(commit.read(dimension).count for dimension in DIMENSIONS))
             commit.record_progress(COMPLETE, {**commit.progress(COMPLETE, {}), delivery.isoformat(): sizes})
+            self.ledger.record(commit, delivery)
+            commit.record_progress(UNFINISHED, None)
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

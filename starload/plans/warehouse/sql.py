@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from starload.model.retail import CUSTOMERS
+from starload.model.retail import CUSTOMERS, DIM_DATE
 from starload.plans.dimensions.sql import (
+    CALENDAR_DIMENSION_LOAD_SQL,
     CUSTOMER_PROFILE_SCD1_LOAD_SQL,
     CUSTOMER_SCD2_LOAD_SQL,
     DELIVERIES,
@@ -14,6 +15,7 @@ from starload.plans.dimensions.sql import (
     merged_customers,
     published_customers,
 )
+from starload.plans.facts.sql import UNNUMBERED_FACTS_SQL
 from starload.plans.landing.sql import landed
 from starload.plans.quality.sql import (
     CUSTOMER_QUARANTINE_MERGE_SQL,
@@ -24,7 +26,7 @@ from starload.plans.quality.sql import (
     customer_quarantine,
     shared,
 )
-from starload.plans.sql import FEED_COLUMNS, LINES, distinct_rows, filled, violations
+from starload.plans.sql import FEED_COLUMNS, LINES, SALES_COLUMNS, distinct_rows, filled, violations
 
 
 def _count(rows: str) -> str:
@@ -55,18 +57,18 @@ CUSTOMER_FILES_TO_DIMENSION_SQL = published_customers(
     merged_customers("dim_customer", landed(CUSTOMERS), DELIVERIES[-1])
 )
 
-_SHARED_SKUS = f"SELECT DISTINCT product_id, sku FROM product_load WHERE {shared('product_load', 'sku', 'product_id')}"
+SHARED_SKUS = f"SELECT DISTINCT product_id, sku FROM product_load WHERE {shared('product_load', 'sku', 'product_id')}"
 
 _LOADED = {
     "audit_logs": [
         *(f"FROM {violations(feed, distinct_rows(feed))}" for feed in FEED_COLUMNS),
         UNIQUE_EMAIL_CHECK_SQL,
-        _SHARED_SKUS,
+        SHARED_SKUS,
     ],
     "customer_audit": [f"FROM {customer_quarantine(f'({CUSTOMER_QUARANTINE_MERGE_SQL})', SHARING_EMAIL)}"],
     "product_audit": [
         PRODUCT_QUARANTINE_SQL,
-        f"{_SHARED_SKUS} EXCEPT SELECT product_id, sku FROM ({PRODUCT_QUARANTINE_SQL})",
+        f"{SHARED_SKUS} EXCEPT SELECT product_id, sku FROM ({PRODUCT_QUARANTINE_SQL})",
     ],
     "sales_audit": [SALES_QUARANTINE_SQL],
     "dim_customer": [CUSTOMER_SCD2_LOAD_SQL],
@@ -80,6 +82,63 @@ WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, {' + '.join(map(_count, parts))} AS row_count" for table, parts in _LOADED.items()
 )
 
+# The declared length of each text column of the mart.
+_LENGTHS = {
+    "dim_customer": "customer_id:100 customer_type:1 name:100 gender:1 phone_number:20 city:50 state:50 country:50 "
+    "zipcode:20",
+    "dim_customer_profile": "customer_id:100 customer_band:1 customer_occupation_category:20",
+    "dim_product": "product_id:20 sku:50 name:20 package_type:20 product_category:20 product_size:20 "
+    "product_unit_size_desc:30 package_weight_unit:5 brand_name:50",
+    "fact_sales": "customer_id:100 product_id:20 product_sku:50 order_id:30",
+    "dim_date": "day_name:9 day_name_short:3 month_name:9 month_name_short:3",
+}
+_MEASURES = ["sales_value", "sales_cost", "margin"]
+
+
+def _check(table: str, column: str, check: str, offends: str) -> str:
+    violations = f"count(*) - count(DISTINCT {column})" if check == "key" else f"count(*) FILTER ({offends})"
+    return f"""
+        SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, count(*) AS rows_checked,
+               {violations} AS violations, {f"max(length({column}))" if check == "length" else "NULL"}::INT AS longest
+        FROM loaded_{table}"""
+
+
+def _lacks(table: str, column: str, value: str) -> str:
+    return f"({value} IS NOT NULL AND {value} NOT IN (SELECT {column} FROM loaded_{table} WHERE {column} IS NOT NULL))"
+
+
+_MART_CHECKS = [
+    *(
+        _check(table, name, "length", f"length({name}) > {limit}")
+        for table, lengths in _LENGTHS.items()
+        for name, limit in (declared.split(":") for declared in lengths.split())
+    ),
+    *(_check("dim_date", name, "required", f"{name} IS NULL") for name in DIM_DATE.columns),
+    *(
+        _check("fact_sales", name, "required", f"{name} IS NULL")
+        for name in ["sales_line_number", *SALES_COLUMNS.split(", "), *_MEASURES, "update_time"]
+    ),
+    *(_check("fact_sales", name, "precision", f"abs({name}) >= 10000000") for name in _MEASURES),
+    _check("dim_date", "date_key", "key", ""),
+    _check("fact_sales", "sales_line_number", "key", ""),
+    _check("fact_sales", "sales_date_key", "reference", _lacks("dim_date", "date_key", "sales_date_key")),
+    _check(
+        "fact_sales",
+        "customer_id",
+        "reference",
+        " OR ".join(_lacks(table, "customer_id", "customer_id") for table in ("dim_customer", "dim_customer_profile")),
+    ),
+]
+
+LOADED_MART_VALIDATION_SQL = f"""
+WITH loaded_dim_customer AS MATERIALIZED ({CUSTOMER_SCD2_LOAD_SQL}),
+loaded_dim_customer_profile AS MATERIALIZED ({CUSTOMER_PROFILE_SCD1_LOAD_SQL}),
+loaded_dim_product AS MATERIALIZED ({PRODUCT_SCD3_LOAD_SQL}),
+loaded_fact_sales AS MATERIALIZED (SELECT *, row_number() OVER () AS sales_line_number FROM ({UNNUMBERED_FACTS_SQL})),
+loaded_dim_date AS MATERIALIZED (FROM ({CALENDAR_DIMENSION_LOAD_SQL}) WHERE year = 2023)
+{" UNION ALL ".join(_MART_CHECKS)}
+"""
+
 
 def _after_delivery(number: int, delivery: date) -> str:
     delivered = {feed: f"(SELECT DISTINCT * FROM {feed} WHERE load_date = '{delivery}')" for feed in FEED_COLUMNS}

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and for comparing results with DuckDB."""
 
+import csv
 from collections import Counter
 from dataclasses import astuple
 from datetime import date, datetime, timedelta
@@ -107,17 +108,28 @@ def write_inputs(folder, **rows_by_table):
     return str(folder)
 
 
+def write_inbox(folder, **rows_by_subject):
+    """Write one CSV file for each named feed, in a subfolder of that name."""
+    for feed in (feed for feed in FEEDS if feed.subject in rows_by_subject):
+        Path(folder, feed.subject).mkdir(parents=True)
+        with open(Path(folder, feed.subject, "sent.csv"), "w", newline="") as file:
+            writer = csv.DictWriter(file, feed.columns, extrasaction="ignore", lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(rows_by_subject[feed.subject])
+    return str(folder)
+
+
 def duck(data_dir):
-    """A DuckDB connection with a view over each input table."""
+    """A DuckDB connection with a view over each table in the folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 
 def bag(rows, *columns):
     """The rows of a DataFrame, or the given columns of them, as a multiset of tuples."""
-    return _bag((rows.select(*columns) if columns else rows).toArrow())
+    return bag_of_table((rows.select(*columns) if columns else rows).toArrow())
 
 
 def assert_rows(rows, expected):
@@ -127,10 +139,10 @@ def assert_rows(rows, expected):
 def assert_matches_sql(rows, data_dir, sql):
     expected = duck(data_dir).sql(sql).to_arrow_table()
     assert rows.columns == expected.column_names
-    assert bag(rows) == _bag(expected)
+    assert bag(rows) == bag_of_table(expected)
 
 
-def _bag(table):
+def bag_of_table(table):
     def comparable(value):
         if isinstance(value, float):
             return f"{value:.9g}"

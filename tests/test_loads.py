@@ -1,5 +1,6 @@
 """Loads can be repeated, continued and interrupted without losing or doubling a row."""
 
+from datetime import date, datetime
 from decimal import Decimal
 from hashlib import sha256
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 
 from starload.jobs import JOBS
 from starload.model.retail import (
+    AUDIT_LOG,
     CORE_TABLES,
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -26,13 +28,26 @@ from starload.plans.dimensions.sql import CUSTOMER_SCD2_BY_DELIVERY_SQL, CUSTOME
 from starload.plans.facts.extract import STAR_EXTRACT
 from starload.plans.facts.sql import DAILY_SUMMARY_UPSERT_SQL, UNNUMBERED_FACTS_SQL, VERSIONS_OF_SALES_SQL
 from starload.plans.quality.sql import SALES_QUARANTINE_SQL
-from starload.plans.warehouse import backlog, warehouse_load
+from starload.plans.warehouse import backlog, loaded_mart_validation, warehouse_load
 from starload.plans.warehouse.incremental import DeliveryLoader
 from starload.plans.warehouse.layers import reset
+from starload.plans.warehouse.top_up import warehouse_top_up
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import APRIL, FEBRUARY, MARCH, assert_matches_sql, assert_rows, at, bag, customer, sale, write_inputs
+from tests.support import (
+    APRIL,
+    FEBRUARY,
+    MARCH,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    bag,
+    customer,
+    sale,
+    write_inbox,
+    write_inputs,
+)
 
 
 def contents(spark, warehouse_dir):
@@ -169,6 +184,67 @@ def test_a_restart_rewrites_only_the_unfinished_delivery(spark, tmp_path, wareho
     assert restarted.warehouse.read(DIM_CUSTOMER).count() == 1
 
 
+def test_rows_that_arrive_under_a_finished_date_are_loaded_once(spark, tmp_path, warehouse_dir):
+    sales, records = [sale("first", quantity=0)], [customer(credit_score=700, load_date=MARCH)]
+    loader(spark, write_inputs(tmp_path / "noon", sales_load=sales, customer_load=records), warehouse_dir).run()
+    late = {"sales_load": [*sales, sale("late", quantity=0)], "customer_load": [*records, customer(), customer("C2")]}
+    evening = loader(spark, write_inputs(tmp_path / "evening", **late), warehouse_dir)
+    assert evening.run() == [FEBRUARY, MARCH] and evening.run() == []
+    stored = evening.warehouse.read
+    assert_rows(stored(FACT_SALES).select("sales_line_number", "order_id"), [(1, "first"), (2, "late")])
+    assert_rows(stored(DIM_PROFILE).select("customer_id", "credit_score"), [("C1", 700), ("C2", 500)])
+    assert stored(AUDIT_LOG).count() == 2
+
+
+def test_a_customer_delivered_under_an_earlier_date_still_gets_a_version(spark, tmp_path, warehouse_dir):
+    records = [customer("prompt", load_date=MARCH), customer("late")]
+    for count in (1, 2):
+        data_dir = write_inputs(tmp_path / str(count), customer_load=records[:count])
+        merged = dimensions.customer_scd2_by_delivery(spark, data_dir, warehouse_dir)
+    assert_rows(merged.select("customer_id"), [("prompt",), ("late",)])
+
+
+def test_a_top_up_adds_only_what_is_new_and_takes_no_file_twice(spark, tmp_path, warehouse_dir):
+    failing, empty_sale = customer(gender="x"), sale(quantity=0)
+    data_dir = write_inputs(tmp_path / "in", customer_load=[failing], sales_load=[empty_sale])
+    warehouse_load(spark, data_dir, warehouse_dir)
+    renamed = failing | {"name": "New Name", "created_time": at(5)}
+    inbox = write_inbox(tmp_path / "inbox", customer=[failing, renamed], sales=[empty_sale, sale("O2"), sale("O2")])
+
+    warehouse, catalog = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).rules()
+    changes = warehouse_top_up(warehouse, inbox, catalog, FEBRUARY).where("rows_after != rows_before")
+    assert_rows(changes, [("audit_logs", 2, 3, 0), ("dim_customer", 1, 2, 1), ("fact_sales", 1, 2, 0)])
+    assert_rows(warehouse.read(FACT_SALES).select("sales_line_number", "order_id"), [(1, "O1"), (2, "O2")])
+    topped_up = contents(spark, warehouse_dir)
+    warehouse_top_up(warehouse, inbox, catalog, MARCH)
+    assert contents(spark, warehouse_dir) == topped_up
+
+
+def test_offending_rows_are_reported_and_stay_loaded_uncut(spark, tmp_path, warehouse_dir):
+    records = [customer(address=f"Street|{'x' * 80}|State|Land|1")]
+    sales = [sale(quantity=1_000_000), sale(sales_date_key=20230201, customer_id="c1", order_id=None)]
+    data_dir = write_inputs(tmp_path / "in", customer_load=records, sales_load=sales)
+    assert_rows(
+        loaded_mart_validation(spark, data_dir, warehouse_dir, last=date(2023, 1, 31)).where("violations > 0"),
+        [
+            ("dim_customer", "city", "length", 1, 1, 80),
+            ("fact_sales", "sales_value", "precision", 2, 1, None),
+            ("fact_sales", "order_id", "required", 2, 1, None),
+            ("fact_sales", "sales_date_key", "reference", 2, 1, None),
+            ("fact_sales", "customer_id", "reference", 2, 1, None),
+        ],
+    )
+    assert_rows(Warehouse(spark, warehouse_dir).read(DIM_CUSTOMER).select("city"), [("x" * 80,)])
+
+
+def test_placeholder_sales_cannot_stretch_the_calendar(spark, tmp_path):
+    times = [datetime(9999, 12, 31), datetime(1900, 1, 1), datetime(2022, 12, 31)]
+    sales = [sale(sales_date_key=int(f"{time:%Y%m%d}"), sales_timestamp=time) for time in times]
+    data_dir = write_inputs(tmp_path, sales_load=sales)
+    assert dimensions.calendar_dimension_load(spark, data_dir).count() == 730
+    assert dimensions.calendar_dimension_load(spark, data_dir, first=date(2023, 12, 1)).count() == 31
+
+
 def test_the_loaders_can_take_turns_without_changing_a_stored_fact(spark, tmp_path, warehouse_dir):
     def by_delivery(spark, data_dir, warehouse_dir):
         loader(spark, data_dir, warehouse_dir).run()
