@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame
 
 from starload.jobs import JOBS
 from starload.model.retail import AUDIT_RULES, FEEDS, SALES
-from starload.operators.rules import RuleError
-from starload.plans.dimensions.dates import write_calendar, years_of_sale
+from starload.operators.rules import RuleCatalog, RuleError
+from starload.plans.dimensions.dates import calendar_span, write_calendar
 from starload.plans.landing.files import land_folder
 from starload.plans.quality.catalog import starter_rules
 from starload.plans.warehouse.backlog import BacklogLoad
 from starload.plans.warehouse.incremental import DeliveryLoader, delivery_report
 from starload.plans.warehouse.layers import create_missing_tables, reset
+from starload.plans.warehouse.top_up import warehouse_top_up
+from starload.plans.warehouse.validation import validate_mart
 from starload.session import build_session
 from starload.sources.catalog import register_views
 from starload.sources.rule_store import RuleStore
 from starload.sources.warehouse import ConcurrentCommitError, Warehouse
 from starload.streaming.files import landing_flow
+from starload.streaming.views import LIVE_VIEWS
 
 SHOWN_ROWS = 50
 FEEDS_BY_SUBJECT = {feed.subject: feed for feed in FEEDS}
@@ -66,8 +69,8 @@ def land(args: argparse.Namespace) -> None:
     """Land the new CSV files of a feed, and list them with the refused ones first."""
     warehouse = _open(args)
     with warehouse.commit() as commit:
-        verdicts = land_folder(commit, FEEDS_BY_SUBJECT[args.feed], args.files, args.load_date, args.line_end)
-    _show(verdicts.orderBy("bad_records", ascending=False))
+        landed = land_folder(commit, FEEDS_BY_SUBJECT[args.feed], args.files, args.load_date, args.line_end)
+    _show(landed.verdicts.orderBy("bad_records", ascending=False))
     _print_version(warehouse)
 
 
@@ -81,23 +84,37 @@ def load(args: argparse.Namespace) -> None:
     """Load the landed feeds into the mart."""
     warehouse = _open(args)
     feeds = {feed: warehouse.read(feed.delivered) for feed in FEEDS}
-    catalog = RuleStore(warehouse.spark, args.rules or warehouse.root).catalog()
-    calendar_span = years_of_sale(feeds[SALES])
+    catalog, span = _catalog(args, warehouse), calendar_span(feeds[SALES], args.first, args.last)
     if args.by_delivery:
         DeliveryLoader(warehouse, feeds, catalog, quarantine=True).run()
         with warehouse.commit() as commit:
-            write_calendar(commit, *calendar_span)
+            write_calendar(commit, *span)
         _show(delivery_report(warehouse).orderBy("load_date", ascending=False))
     else:
-        _show(BacklogLoad(feeds, catalog).run(warehouse, datetime.now(), calendar_span))
+        _show(BacklogLoad.checked(warehouse.spark, catalog).run(warehouse, feeds, datetime.now(), span))
     _print_version(warehouse)
 
 
+def top_up(args: argparse.Namespace) -> None:
+    """Land the new CSV files of all feeds and load only their rows, in one commit."""
+    warehouse = _open(args)
+    _show(warehouse_top_up(warehouse, args.inbox, _catalog(args, warehouse), args.load_date, args.line_end))
+    _print_version(warehouse)
+
+
+def validate(args: argparse.Namespace) -> None:
+    """Report over-long text in the mart, and facts and days that break their declarations, the worst first."""
+    _deliver(validate_mart(_open(args)).orderBy("violations", ascending=False), args.output)
+
+
 def sql(args: argparse.Namespace) -> None:
     """Query the warehouse in Spark SQL, naming tables as layer.table."""
     warehouse = _open(args)
     register_views(warehouse)
-    _show(warehouse.spark.sql(args.query))
+    for name, resolve in LIVE_VIEWS.items():
+        if name in args.query.lower():
+            resolve(warehouse).createOrReplaceTempView(name)
+    _deliver(warehouse.spark.sql(args.query), args.output)
 
 
 def rollback(args: argparse.Namespace) -> None:
@@ -127,11 +144,7 @@ def run(args: argparse.Namespace) -> None:
         if "warehouse_dir" not in inspect.signature(job).parameters:
             raise SystemExit(f"starload: {args.job} writes to no warehouse")
         options["warehouse_dir"] = args.warehouse
-    result = job(build_session(args.master), args.input, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(job(build_session(args.master), args.input, **options), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[argparse.Namespace], None], needs_warehouse: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         if needs_warehouse:
             options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
@@ -148,31 +162,37 @@ def _parser() -> argparse.ArgumentParser:
 
     add(init).add_argument("--reset", action="store_true", help="also empty all layers but the mart and the rules")
 
-    once, ongoing = add(land), add(watch)
+    once, ongoing, late, whole = add(land), add(watch), add(top_up), add(load)
     for options in (once, ongoing):
         options.add_argument("feed", choices=FEEDS_BY_SUBJECT)
         options.add_argument("files", help="a folder of CSV files, or a pattern")
+    late.add_argument("inbox", help="a folder with subfolders customer, product and sales")
+    for options in (once, ongoing, late):
         options.add_argument(
             "--crlf", dest="line_end", action="store_const", const="\r\n", default="\n", help="records end in CR LF"
         )
-    once.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    for options in (once, late):
+        options.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
     ongoing.add_argument("--every", default="5 minutes", help="how often to look; default: %(default)s")
 
-    options = add(load)
-    options.add_argument("--rules", help="root folder of a rule store; by default, the warehouse's own rules")
-    options.add_argument("--by-delivery", action="store_true", help="audit and load each new delivery on its own")
+    for options in (late, whole):
+        options.add_argument("--rules", help="root folder of a rule store; by default, the warehouse's own rules")
+    whole.add_argument("--by-delivery", action="store_true", help="audit and load each new delivery on its own")
+    for end in ("first", "last"):
+        whole.add_argument(f"--{end}", type=date.fromisoformat, help=f"the calendar's {end} day; default: by the sales")
+
+    querying, checking, running = add(sql), add(validate), add(run, needs_warehouse=False)
+    for options in (querying, checking, running):
+        options.add_argument("--output", help="a new folder for the whole result, instead of showing its first rows")
+    querying.add_argument("query")
+    running.add_argument("job", choices=JOBS, metavar="JOB")
+    running.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
+    running.add_argument("--warehouse", help="where a job that writes keeps its tables; by default, scratch space")
+    running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
 
-    add(sql).add_argument("query")
     add(rollback).add_argument("version", type=int)
     add(expired).add_argument("version", type=int)
     add(jobs, needs_warehouse=False)
-
-    options = add(run, needs_warehouse=False)
-    options.add_argument("job", choices=JOBS, metavar="JOB")
-    options.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
-    options.add_argument("--warehouse", help="where a job that writes keeps its tables; by default, scratch space")
-    options.add_argument("--output", help="a new folder to write the result to, instead of showing its first rows")
-    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
     return parser
 
 
@@ -192,6 +212,17 @@ def _open(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(args.master), args.warehouse)
 
 
+def _catalog(args: argparse.Namespace, warehouse: Warehouse) -> RuleCatalog:
+    return RuleStore(warehouse.spark, args.rules or warehouse.root).catalog()
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 

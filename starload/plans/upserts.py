@@ -12,7 +12,6 @@ from starload.sources.warehouse import Commit
 
 BUCKETS_SETTING = "spark.starload.keyBuckets"
 BUCKETS = "key_buckets"
-MAX_PIECES = 16
 
 
 def rewrite_touched(
@@ -24,7 +23,8 @@ def rewrite_touched(
 ) -> DataFrame:
     """Replace the partitions that `changes` fall in with `merge(their stored rows, changes)`, and return them."""
     touched = partitions_of(changes, partition)
-    return replace_partitions(commit, table, partition, touched, merge(commit.read(table, partitions=touched), changes))
+    merged = merge(commit.read(table, partitions=touched), changes)
+    return commit.replace(table, _balanced(merged, partition), partition_by=F.col("_partition"), partitions=touched)
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
@@ -32,18 +32,10 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]
 
 
-def replace_partitions(
-    commit: Commit, table: Table, partition: Column, replaced: Sequence[str] | None, rows: DataFrame
-) -> DataFrame:
-    """Write `rows` in place of the given partitions, or of all if None, and return them as written."""
-    return commit.replace(table, _balanced(rows, partition), partition_by=F.col("_partition"), partitions=replaced)
-
-
 def append_partitions(commit: Commit, table: Table, partition: Column, rows: DataFrame) -> DataFrame:
-    """Add `rows` to their partitions and return them as written. A partition in too many pieces is rewritten as one."""
+    """Add `rows` to their partitions and return them as written. Pieces of a partition are merged as they pile up."""
     written = commit.append(table, _balanced(rows, partition), partition_by=F.col("_partition"))
-    if fragmented := [name for name, pieces in commit.partitions(table).items() if pieces > MAX_PIECES]:
-        replace_partitions(commit, table, partition, fragmented, commit.read(table, partitions=fragmented))
+    commit.compact(table)
     return written
 
 

@@ -17,30 +17,37 @@ from starload.model.retail import (
 )
 from starload.model.schema import Table, bigint, text, timestamp
 from starload.operators.dedup import greatest_per_key, least_per_key
-from starload.operators.frames import union_all
+from starload.operators.frames import conform
 from starload.operators.rules import RuleCatalog, breaks_any
 from starload.operators.scd2 import ACTIVE, END, START
 from starload.plans.dimensions.customers import CUSTOMER_HISTORY
 from starload.plans.feeds import with_address
 from starload.plans.parallel import concurrently
 from starload.plans.quality.audit_log import log_entries
-from starload.plans.upserts import key_bucket, replace_partitions, rewrite_touched
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Warehouse
 from starload.streaming.flow import Flow
-from starload.streaming.keyed import KeyedView
+from starload.streaming.keyed import KeyedTable, KeyedView
 
 LIVE_LOG = Table(LIVE_LAYER, "audit_logs", (*AUDIT_LOG.fields, timestamp("created_time")))
 CLEAN_RECORDS = Table(LIVE_LAYER, "customer_clean", CUSTOMERS.delivered.fields)
 FAILED_RECORDS = Table(LIVE_LAYER, "customer_failed", CUSTOMERS.delivered.fields)
 
 CUSTOMER_RECORDS = Table(LIVE_LAYER, "customer_records", DIM_CUSTOMER.pick("customer_id", *CUSTOMER_TRACKED, START))
-LIVE_CUSTOMERS = Table(LIVE_LAYER, "dim_customer", (*CUSTOMER_RECORDS.fields, *DIM_CUSTOMER.pick(END, ACTIVE)))
+LIVE_CUSTOMERS = KeyedTable(
+    Table(LIVE_LAYER, "dim_customer", (*CUSTOMER_RECORDS.fields, *DIM_CUSTOMER.pick(END, ACTIVE))), CUSTOMERS.key
+)
 
-LIVE_PROFILES = Table(LIVE_LAYER, "dim_customer_profile", (*DIM_PROFILE.fields, timestamp("as_of")))
+LIVE_PROFILES = KeyedTable(
+    Table(LIVE_LAYER, "dim_customer_profile", (*DIM_PROFILE.fields, timestamp("as_of"))),
+    CUSTOMERS.key,
+    precedence=("as_of", *PROFILE_ATTRIBUTES),
+)
 
 EMAIL_HOLDERS = Table(LIVE_LAYER, "email_holders", CUSTOMERS.delivered.pick("email", "customer_id", "created_time"))
-EMAIL_ALERTS = Table(LIVE_LAYER, "email_alerts", (text("email"), bigint("holders"), timestamp("conflict_since")))
+EMAIL_ALERTS = KeyedTable(
+    Table(LIVE_LAYER, "email_alerts", (text("email"), bigint("holders"), timestamp("conflict_since"))), ("email",)
+)
 
 
 def stream_customer_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -61,20 +68,20 @@ def stream_customer_audit(spark: SparkSession, data_dir: str, warehouse_dir: str
 def stream_customer_scd2(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build type-2 customer history from a stream of records that may arrive in any order."""
     records = Inputs(spark, data_dir).stream(CUSTOMERS)
-    return history_flow(Warehouse(spark, warehouse_dir), records).drain().read(LIVE_CUSTOMERS)
+    return LIVE_CUSTOMERS.read(history_flow(Warehouse(spark, warehouse_dir), records).drain())
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the stored profiles from a stream, so that a late record never overwrites a newer one."""
     inputs = Inputs(spark, data_dir)
     flow = profile_flow(Warehouse(spark, warehouse_dir), inputs.stream(CUSTOMERS), inputs.table(DIM_PROFILE))
-    return flow.drain().read(LIVE_PROFILES)
+    return LIVE_PROFILES.read(flow.drain())
 
 
 def stream_email_conflicts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raise an alert as soon as a second customer uses an email, however far apart their records arrive."""
     records = Inputs(spark, data_dir).stream(CUSTOMERS)
-    return email_flow(Warehouse(spark, warehouse_dir), records).drain().read(EMAIL_ALERTS)
+    return EMAIL_ALERTS.read(email_flow(Warehouse(spark, warehouse_dir), records).drain())
 
 
 def audit_flow(warehouse: Warehouse, records: DataFrame, catalog: RuleCatalog) -> Flow:
@@ -94,7 +101,7 @@ def audit_flow(warehouse: Warehouse, records: DataFrame, catalog: RuleCatalog) -
 
 def history_flow(warehouse: Warehouse, records: DataFrame) -> Flow:
     """Keep the versions current. Unchanged re-sends are kept too, since a late record can turn one into a version."""
-    view = KeyedView(CUSTOMERS.key, CUSTOMER_RECORDS, LIVE_CUSTOMERS, CUSTOMER_HISTORY.versions)
+    view = KeyedView(CUSTOMER_RECORDS, LIVE_CUSTOMERS, CUSTOMER_HISTORY.versions)
 
     def splice(commit: Commit, batch: DataFrame) -> None:
         view.add(commit, greatest_per_key(batch, ["customer_id", START], CUSTOMER_TRACKED))
@@ -104,24 +111,20 @@ def history_flow(warehouse: Warehouse, records: DataFrame) -> Flow:
 
 def profile_flow(warehouse: Warehouse, records: DataFrame, initial: DataFrame) -> Flow:
     """Keep each customer's newest profile and its time, `as_of`. A new table starts from the undated `initial` ones."""
-    if not warehouse.has(LIVE_PROFILES):
-        with warehouse.commit() as commit:
-            first = greatest_per_key(initial.where(none_null(CUSTOMERS.key)), CUSTOMERS.key, PROFILE_ATTRIBUTES)
-            replace_partitions(commit, LIVE_PROFILES, key_bucket(commit, CUSTOMERS.key), None, first)
-
-    def newest(stored: DataFrame, sent: DataFrame) -> DataFrame:
-        return greatest_per_key(union_all([stored, sent]), CUSTOMERS.key, ["as_of", *PROFILE_ATTRIBUTES])
 
-    def upsert(commit: Commit, batch: DataFrame) -> None:
-        rewrite_touched(commit, LIVE_PROFILES, key_bucket(commit, CUSTOMERS.key), batch, newest)
+    def upsert(commit: Commit, profiles: DataFrame) -> None:
+        LIVE_PROFILES.put(commit, greatest_per_key(profiles, CUSTOMERS.key, LIVE_PROFILES.precedence))
 
+    if not warehouse.has(LIVE_PROFILES.log):
+        with warehouse.commit() as commit:
+            upsert(commit, conform(initial.where(none_null(CUSTOMERS.key)), LIVE_PROFILES.current))
     dated = records.where(none_null(["customer_id", "created_time"])).withColumnRenamed("created_time", "as_of")
-    return Flow("customer_profiles", warehouse, dated.select(*LIVE_PROFILES.columns), upsert)
+    return Flow("customer_profiles", warehouse, dated.select(*LIVE_PROFILES.current.columns), upsert)
 
 
 def email_flow(warehouse: Warehouse, records: DataFrame) -> Flow:
     """Keep an alert for every email with several holders. A null customer id counts as one holder."""
-    view = KeyedView(("email",), EMAIL_HOLDERS, EMAIL_ALERTS, _alerts)
+    view = KeyedView(EMAIL_HOLDERS, EMAIL_ALERTS, _alerts)
     uses = records.where(F.col("email").isNotNull()).select(*EMAIL_HOLDERS.columns)
     return Flow("email_conflicts", warehouse, uses, lambda commit, batch: view.add(commit, _first_uses(batch)))
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.sources.scratch import scratch_scope
 from starload.sources.warehouse import Commit, Warehouse
 
 # State that never expires must not live on the heap. These apply unless the session has made its own choice.
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,8 @@ class Flow:
 
     After a crash Spark replays the last batch, and the number tells whether it had been committed. The checkpoint
     lies inside the warehouse. If the two disagree, as after a rollback, the stream stops rather than skip rows.
+
+    A batch leaves no scratch tables behind, and the tables that it changes are compacted as their folders pile up.
     """
 
     name: str
@@ -38,7 +43,7 @@ class Flow:
         """Start or resume with the arguments of `DataStreamWriter.trigger`, such as processingTime='1 minute'."""
         checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
         writer = self.rows.writeStream.foreachBatch(self._commit_once).option("checkpointLocation", checkpoint)
-        with _default_settings(self.rows.sparkSession, STATE_SETTINGS):
+        with _starting, _default_settings(self.rows.sparkSession, STATE_SETTINGS):
             return writer.outputMode("update").trigger(**trigger).start()
 
     def drain(self) -> Warehouse:
@@ -56,8 +61,11 @@ class Flow:
             # The rows are in the warehouse already, but stateful operators still have to see them.
             batch.write.format("noop").mode("append").save()
             return
-        with self.warehouse.commit() as commit:
+        with scratch_scope(), self.warehouse.commit() as commit:
             self.apply(commit, batch)
+            for table in commit.tables():
+                if commit.locations(table) != self.warehouse.locations(table):
+                    commit.compact(table)
             commit.record_progress(last_batch, number)
 
 

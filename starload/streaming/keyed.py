@@ -1,4 +1,4 @@
-"""Results that depend on all that a key has ever received, kept current key by key."""
+"""Tables that a stream keeps current key by key, writing no more than the keys that a batch changes."""
 
 from __future__ import annotations
 
@@ -6,12 +6,45 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starload.model.schema import Table
-from starload.operators.frames import union_all
-from starload.operators.skew import HotKeys
-from starload.plans.upserts import append_partitions, key_bucket, partitions_of, replace_partitions
-from starload.sources.warehouse import Commit
+from starload.model.schema import Table, bigint
+from starload.operators.skew import lookup_join, salted_join
+from starload.plans.upserts import append_partitions, key_bucket, partitions_of
+from starload.sources.scratch import materialize
+from starload.sources.warehouse import Commit, Snapshot
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """The table `current`, stored as a log of changes that is resolved when it is read and compacted as it grows.
+
+    A key's current rows are those that are greatest by the `precedence` columns, and then those written last.
+    """
+
+    current: Table
+    key: tuple[str, ...]
+    precedence: tuple[str, ...] = ()
+
+    @property
+    def log(self) -> Table:
+        return Table(self.current.layer, f"{self.current.name}_log", (*self.current.fields, bigint("change_no")))
+
+    def put(self, commit: Commit, rows: DataFrame) -> None:
+        """Offer `rows` in place of all rows of their keys."""
+        counter = f"changes/{self.log.qualified_name}"
+        commit.record_progress(counter, commit.progress(counter, 0) + 1)
+        commit.append(self.log, rows.withColumn("change_no", F.lit(commit.progress(counter))))
+        commit.compact(self.log, self._resolve)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        rows = snapshot.read(self.log)
+        return (self._resolve(rows) if len(snapshot.locations(self.log)) > 1 else rows).select(*self.current.columns)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        rank = F.struct(*self.precedence, "change_no")
+        best = rows.groupBy(*self.key).agg(F.max(rank).alias("_best"))
+        return salted_join(rows, best, self.key, "inner").where(rank == F.col("_best"))
 
 
 @dataclass(frozen=True)
@@ -19,21 +52,19 @@ class KeyedView:
     """`result` as `derive` computes it from all rows `received`, where each key's result depends on its own rows alone.
 
     A late row can change any part of its key's result, so the rows are kept. They lie in a table rather than in Spark's
-    per-key state, which would have to load a busy key whole into one task.
+    per-key state, which would have to load a busy key whole into one task. A key's result may change, but not vanish.
     """
 
-    key: tuple[str, ...]
     received: Table
-    result: Table
+    result: KeyedTable
     derive: Callable[[DataFrame], DataFrame]
 
     def add(self, commit: Commit, rows: DataFrame) -> None:
-        """Keep `rows` and derive their keys again. Only the hash buckets that hold these keys are read or rewritten."""
-        bucket = key_bucket(commit, self.key)
-        keys = append_partitions(commit, self.received, bucket, rows).select(*self.key).distinct()
-        touched = partitions_of(keys, bucket)
-        history = commit.read(self.received, partitions=touched)
-        hot = HotKeys.of(history, self.key)
-        derived = self.derive(hot.join(history, keys, "left_semi"))
-        unaffected = hot.join(commit.read(self.result, partitions=touched), keys, "left_anti")
-        replace_partitions(commit, self.result, bucket, touched, union_all([unaffected, derived]))
+        """Keep `rows` and derive their keys again, from one scan of the hash buckets that hold those keys."""
+        key, bucket, is_first = self.result.key, key_bucket(commit, self.result.key), not commit.has(self.received)
+        history = append_partitions(commit, self.received, bucket, rows)
+        if not is_first:
+            keys = materialize(history.select(*key).distinct())
+            stored = commit.read(self.received, partitions=partitions_of(keys, bucket))
+            history = materialize(lookup_join(stored, keys, key, "left_semi"))
+        self.result.put(commit, self.derive(history))

@@ -12,25 +12,22 @@ from starload.plans.feeds import price_points
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Warehouse
 from starload.streaming.flow import Flow
-from starload.streaming.keyed import KeyedView
+from starload.streaming.keyed import KeyedTable, KeyedView
 
 PRICE_POINTS = Table(LIVE_LAYER, "price_points", PRODUCTS.delivered.pick(*PRODUCTS.key, "created_time", "price"))
-LIVE_PRICES = Table(
-    LIVE_LAYER,
-    "product_prices",
-    (*PRODUCTS.delivered.pick(*PRODUCTS.key, "price", "last_price"), timestamp("price_since")),
-)
+PRICE_FIELDS = (*PRODUCTS.delivered.pick(*PRODUCTS.key, "price", "last_price"), timestamp("price_since"))
+LIVE_PRICES = KeyedTable(Table(LIVE_LAYER, "product_prices", PRICE_FIELDS), PRODUCTS.key)
 
 
 def stream_product_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each product's price, the price before it and the time of that change current from a stream."""
     revisions = Inputs(spark, data_dir).stream(PRODUCTS)
-    return price_flow(Warehouse(spark, warehouse_dir), revisions).drain().read(LIVE_PRICES)
+    return LIVE_PRICES.read(price_flow(Warehouse(spark, warehouse_dir), revisions).drain())
 
 
 def price_flow(warehouse: Warehouse, revisions: DataFrame) -> Flow:
     """Upsert the price table. A late revision takes its place by `created_time`, and may change the previous price."""
-    view = KeyedView(PRODUCTS.key, PRICE_POINTS, LIVE_PRICES, _prices_in_force)
+    view = KeyedView(PRICE_POINTS, LIVE_PRICES, _prices_in_force)
     priced = revisions.select(*PRICE_POINTS.columns)
     return Flow("product_prices", warehouse, priced, lambda commit, batch: view.add(commit, price_points(batch)))
 

@@ -10,7 +10,7 @@ from starload.functions.measures import line_measures, margin, money_total, sale
 from starload.model.retail import FACT_SALES, LIVE_LAYER, SALES
 from starload.model.schema import Table, bigint, money, timestamp
 from starload.operators.frames import cached, union_all
-from starload.plans.facts.sales import append_facts, as_facts
+from starload.plans.facts.sales import as_facts, sale_month
 from starload.plans.upserts import rewrite_touched
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
@@ -18,6 +18,7 @@ from starload.sources.warehouse import Commit, Warehouse
 from starload.streaming.flow import Flow, first_arrivals
 
 LIVE_FACTS = Table(LIVE_LAYER, "fact_sales", FACT_SALES.fields)
+LINES_NUMBERED = "stream/sales_facts/lines"
 HOURLY_SALES = Table(
     LIVE_LAYER,
     "hourly_sales",
@@ -41,7 +42,9 @@ def fact_flow(warehouse: Warehouse, sales: DataFrame) -> Flow:
     """Number the lines not seen before on from the stored maximum, and append them with their measures."""
 
     def append(commit: Commit, lines: DataFrame) -> None:
-        append_facts(commit, materialize(as_facts(lines)), batch=str(warehouse.version), table=LIVE_FACTS)
+        numbered = commit.progress(LINES_NUMBERED, 0)
+        added = commit.append(LIVE_FACTS, as_facts(materialize(lines), numbered), partition_by=sale_month())
+        commit.record_progress(LINES_NUMBERED, numbered + added.count())
 
     return Flow("sales_facts", warehouse, first_arrivals(sales, SALES.columns, "load_date"), append)
 

@@ -1,27 +1,30 @@
 """Joining the sales and customer streams: a sale is held until its customer is known, without a time limit.
 
-Spark's own stream-stream join could never forget a row without a watermark. Here only the sales that still wait are
-kept, in a table where people can see them.
+Spark's own stream-stream join could never forget a row without a watermark. Here a sale that has to wait is
+appended to a log, and counts as held while its customer is unknown. Released ones leave the log as it is compacted.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.model.retail import CUSTOMERS, DIM_CUSTOMER, LIVE_LAYER, SALES
 from starload.model.schema import Table
 from starload.operators.frames import cached, union_all
-from starload.operators.skew import salted_join
+from starload.operators.skew import lookup_join, salted_join
 from starload.plans.parallel import concurrently
-from starload.plans.upserts import append_partitions, key_bucket, partitions_of, replace_partitions
+from starload.plans.upserts import append_partitions, key_bucket, partitions_of
 from starload.sources.inputs import Inputs
-from starload.sources.warehouse import Commit, Warehouse
+from starload.sources.scratch import materialize
+from starload.sources.warehouse import Commit, Snapshot, Warehouse
 from starload.streaming.flow import Flow
 
 KNOWN_CUSTOMERS = Table(LIVE_LAYER, "known_customers", CUSTOMERS.delivered.pick("customer_id"))
 RELEASED_SALES = Table(LIVE_LAYER, "sales_released", SALES.delivered.fields)
-HELD_SALES = Table(LIVE_LAYER, "sales_held", SALES.delivered.fields)
+HELD_LOG = Table(LIVE_LAYER, "sales_held_log", SALES.delivered.fields)
 ANONYMOUS_SALES = Table(LIVE_LAYER, "sales_anonymous", SALES.delivered.fields)
 
 
@@ -30,8 +33,12 @@ def stream_sales_awaiting_customer(spark: SparkSession, data_dir: str, warehouse
     inputs = Inputs(spark, data_dir)
     streams = (inputs.stream(SALES), inputs.stream(CUSTOMERS))
     warehouse = waiting_flow(Warehouse(spark, warehouse_dir), *streams, inputs.table(DIM_CUSTOMER)).drain()
-    states = {"released_rows": RELEASED_SALES, "held_rows": HELD_SALES, "anonymous_rows": ANONYMOUS_SALES}
-    rows = union_all(warehouse.read(table).withColumn(state, F.lit(1)) for state, table in states.items())
+    states = {
+        "released_rows": warehouse.read(RELEASED_SALES),
+        "held_rows": held_sales(warehouse),
+        "anonymous_rows": warehouse.read(ANONYMOUS_SALES),
+    }
+    rows = union_all(sales.withColumn(state, F.lit(1)) for state, sales in states.items())
     return rows.groupBy("sales_date_key").agg(*(F.count(state).alias(state) for state in states))
 
 
@@ -51,23 +58,33 @@ def waiting_flow(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, k
     return Flow("waiting_sales", warehouse, arrivals, apply)
 
 
-def _release(commit: Commit, batch: DataFrame) -> None:
-    bucket = key_bucket(commit, CUSTOMERS.key)
-    named = batch.where(F.col("customer_id").isNotNull())
-    touched = partitions_of(named, bucket)
-    known_before = commit.read(KNOWN_CUSTOMERS, partitions=touched)
-    newcomers = _ids(named.where("NOT is_sale")).join(known_before, "customer_id", "left_anti")
-    concurrently(
-        commit.spark,
-        lambda: append_partitions(commit, KNOWN_CUSTOMERS, bucket, newcomers),
-        lambda: commit.append(ANONYMOUS_SALES, batch.where("is_sale AND customer_id IS NULL")),
-    )
+def held_sales(snapshot: Snapshot) -> DataFrame:
+    """The sales that still wait for their customer."""
+    return _still_held(snapshot, snapshot.read(HELD_LOG))
 
-    known = commit.read(KNOWN_CUSTOMERS, partitions=touched).withColumn("is_known", F.lit(True))
-    waiting = union_all([commit.read(HELD_SALES, partitions=touched), named.where("is_sale")])
-    with cached(salted_join(waiting, known, CUSTOMERS.key)) as checked:
-        commit.append(RELEASED_SALES, checked.where("is_known"))
-        replace_partitions(commit, HELD_SALES, bucket, touched, checked.where(F.col("is_known").isNull()))
+
+def _release(commit: Commit, batch: DataFrame) -> None:
+    """Stored rows are only scanned for the batch's customers. None is rewritten, nor shuffled for a small batch."""
+    bucket, named = key_bucket(commit, CUSTOMERS.key), materialize(_ids(batch))
+    stored = commit.read(KNOWN_CUSTOMERS, partitions=partitions_of(named, bucket))
+    known_before = materialize(lookup_join(stored, named, CUSTOMERS.key, "left_semi"))
+    newcomers = _ids(batch.where("NOT is_sale")).join(known_before, "customer_id", "left_anti")
+    newcomers = append_partitions(commit, KNOWN_CUSTOMERS, bucket, newcomers)
+
+    freed = lookup_join(commit.read(HELD_LOG), newcomers, CUSTOMERS.key, "left_semi")
+    known = known_before.union(newcomers).withColumn("is_known", F.lit(True))
+    with cached(salted_join(batch.where("is_sale AND customer_id IS NOT NULL"), known, CUSTOMERS.key)) as checked:
+        concurrently(
+            commit.spark,
+            lambda: commit.append(RELEASED_SALES, union_all([freed, checked.where("is_known")])),
+            lambda: commit.append(HELD_LOG, checked.where("is_known IS NULL")),
+            lambda: commit.append(ANONYMOUS_SALES, batch.where("is_sale AND customer_id IS NULL")),
+        )
+    commit.compact(HELD_LOG, partial(_still_held, commit))
+
+
+def _still_held(snapshot: Snapshot, sales: DataFrame) -> DataFrame:
+    return salted_join(sales, snapshot.read(KNOWN_CUSTOMERS), CUSTOMERS.key, "left_anti")
 
 
 def _ids(customers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from starload import cli
 from starload.jobs import JOBS
 from starload.model.retail import AUDIT_LOG, CUSTOMER_QUARANTINE, CUSTOMERS, DIM_DATE, FACT_SALES, PRODUCTS, SALES
 from starload.sources.warehouse import Warehouse
-from tests.support import bag, customer, product, sale
+from tests.support import bag, customer, product, sale, write_inbox
 
 
 @pytest.fixture
@@ -43,6 +43,11 @@ def test_from_files_to_the_mart_and_back(spark, command, tmp_path, warehouse_dir
     loaded = Warehouse(spark, warehouse_dir)
     assert [loaded.read(table).count() for table in (AUDIT_LOG, CUSTOMER_QUARANTINE, DIM_DATE)] == [1, 1, 365]
 
+    command("top-up", write_inbox(tmp_path / "late", sales=[sale("O3", customer_id="stranger")]), *there)
+    assert "customer_id" in command("validate", *there).splitlines()[3]
+    command("sql", "SELECT * FROM common_dims.dim_date", "--output", tmp_path / "days", *there)
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 365
+
     command("rollback", landed, *there)
     assert Warehouse(spark, warehouse_dir).read(FACT_SALES).isEmpty()
     assert "fact_sales" in command("expired", 99, *there)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starload.model.schema import Table, integer, text
 from starload.operators.frames import literal_rows, union_all
 from starload.plans import upserts
+from starload.plans.parallel import concurrently
 from starload.sources.catalog import register_views
-from starload.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from starload.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from starload.sources.warehouse import ConcurrentCommitError, Warehouse
 from tests.support import assert_rows
 
@@ -97,7 +98,7 @@ def test_an_upsert_leaves_untouched_partitions_alone(warehouse, rows):
 
 
 def test_appends_do_not_fragment_a_partition_without_end(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_PIECES", 2)
+    monkeypatch.setattr("starload.sources.warehouse.MERGED_AT_ONCE", 3)
     with warehouse.commit() as commit:
         for number in range(4):
             upserts.append_partitions(commit, LEFT, F.col("tag"), rows((number, "a")))
@@ -105,6 +106,25 @@ def test_appends_do_not_fragment_a_partition_without_end(warehouse, rows, monkey
     assert_rows(warehouse.read(LEFT), [(number, "a") for number in range(4)])
 
 
+def test_compaction_leaves_a_large_folder_alone_while_small_ones_pile_up(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr("starload.sources.warehouse.MERGED_AT_ONCE", 2)
+    with warehouse.commit() as commit:
+        commit.append(LEFT, spark.range(50_000))
+        large = commit.locations(LEFT)
+        for number in range(3):
+            commit.append(LEFT, rows((number, "a")))
+            commit.compact(LEFT)
+    assert warehouse.locations(LEFT)[:-1] == large and warehouse.read(LEFT).count() == 50_003
+
+
+def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside = concurrently(spark, lambda: materialize(spark.range(1)))[0].inputFiles()
+    assert inside and not any(Path(file.removeprefix("file:")).exists() for file in inside)
+    assert before.count() == 1
+
+
 def test_views_show_adopted_written_and_empty_tables(spark, warehouse, rows, tmp_path):
     rows((1, "x")).drop("tag").write.parquet(str(tmp_path / "outside"))
     with warehouse.commit() as commit:

@@ -3,6 +3,7 @@
 import os
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +13,15 @@ from starload import streaming
 from starload.model.retail import FEEDS, SALES
 from starload.plans.facts.sql import UNNUMBERED_FACTS_SQL
 from starload.sources.inputs import BATCH_BYTES_SETTING, Inputs
+from starload.sources.scratch import CHECKPOINT_SETTING
 from starload.sources.warehouse import Warehouse
 from starload.streaming import sql
 from starload.streaming.files import landing_flow, sales_file_totals
 from starload.streaming.flow import STATE_SETTINGS, Flow
 from starload.streaming.sales import LIVE_FACTS, fact_flow
+from starload.streaming.views import LIVE_VIEWS
 from tests.odd_tables import odd_tables
-from tests.support import arrow, assert_matches_sql, assert_rows, at, bag, customer, sale, write_inputs
+from tests.support import arrow, assert_matches_sql, assert_rows, at, bag, customer, product, sale, write_inputs
 
 SALE = "20230110,C1,P1,P1-A,O1,10.005,6.00,2,2023-01-10 00:00:00,2023-01-10 00:00:00"
 
@@ -78,6 +81,44 @@ def test_streamed_facts_are_stored_once_and_keep_their_numbers(spark, odd_dir, t
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_customer_scd2",
+        "stream_email_conflicts",
+        "stream_product_prices",
+        "stream_profile_upsert",
+        "stream_sales_awaiting_customer",
+    ],
+)
+def test_a_small_batch_writes_only_its_own_keys_and_leaves_no_scratch(spark, tmp_path, warehouse_dir, name):
+    arrivals, scratch = Arrivals(tmp_path / "in"), Path(spark.conf.get(CHECKPOINT_SETTING))
+    scratch_before, rows_written = set(scratch.glob("table-*")), []
+    for keys, day in ((range(2_000), 1), (range(1_990, 2_010), 2)):
+        data_dir = arrivals.send(
+            customer_load=[customer(f"C{n}", email=str(n // 2), name=str(day), created_time=at(day)) for n in keys],
+            product_load=[product(f"P{n}", created_time=at(day)) for n in keys],
+            sales_load=[sale(customer_id=f"C{n + 1_000}") for n in keys],
+        )
+        getattr(streaming, name)(spark, data_dir, warehouse_dir)
+        rows_written.append(sum(pq.read_metadata(file).num_rows for file in Path(warehouse_dir).rglob("*.parquet")))
+    assert 20 <= rows_written[1] - rows_written[0] <= 50
+    assert set(scratch.glob("table-*")) == scratch_before
+
+
+def test_logs_stay_short_and_right_over_many_batches(spark, configure, monkeypatch, tmp_path, warehouse_dir):
+    monkeypatch.setattr("starload.sources.warehouse.MERGED_AT_ONCE", 2)
+    configure(BATCH_BYTES_SETTING, 1)
+    arrivals = Arrivals(tmp_path / "in")
+    for day in (2, 5, 1, 4, 3):
+        data_dir = arrivals.send(customer_load=[customer(credit_score=day, created_time=at(day))])
+    streaming.stream_profile_upsert(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert_rows(LIVE_VIEWS["live_profiles"](warehouse).select("credit_score"), [(5,)])
+    (log,) = warehouse.tables()
+    assert len(warehouse.locations(log)) <= 2 and warehouse.read(log).count() <= 2
+
+
 def test_a_crash_before_the_commit_shows_nothing_and_loses_nothing(spark, configure, tmp_path, warehouse_dir):
     configure(BATCH_BYTES_SETTING, 1)
     arrivals = Arrivals(tmp_path / "in")
