@@ -1,11 +1,17 @@
-"""Every job whose result SQL can state, held against that SQL."""
+"""Every job whose result SQL can state, held against that SQL.
+
+On tables this small a job mostly waits for Spark, so the jobs of each class run side by side.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starload.jobs import AREAS, JOBS
+from starload.operators.skew import HOT_KEY_SETTING
 from tests.support import assert_matches_sql, write_inputs
 
 SQL = {
@@ -16,26 +22,69 @@ SQL = {
 }
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+JOBS_AT_ONCE = 4
+
+
+def side_by_side(request, check):
+    """Run `check` for each job that is selected in the requesting class, and give its outcome by name."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def assert_scalable(rows):
+    assert not UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    def outcomes(self, request, spark, small_dir):
+        write = DataFrameWriter.parquet
+
+        def check_and_write(writer, *arguments, **options):
+            assert_scalable(writer._df)
+            write(writer, *arguments, **options)
+
+        def check(name):
+            result = JOBS[name](spark, small_dir)
+            assert_scalable(result)
+            assert_matches_sql(result, small_dir, SQL[name])
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", check_and_write)
+            return side_by_side(request, check)
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_the_result_is_right_and_no_plan_written_or_returned_is_quadratic(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestOddRowsAndHotKeys:
+    @pytest.fixture(scope="class")
+    def outcomes(self, request, spark, odd_dir):
+        spark.conf.set(HOT_KEY_SETTING, "30")
+        yield side_by_side(request, lambda name: assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, SQL[name]))
+        spark.conf.unset(HOT_KEY_SETTING)
 
+    @pytest.mark.parametrize("name", SQL)
+    def test_the_result_is_right(self, outcomes, name):
+        outcomes[name].result()
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, small_dir, name, capsys):
-    result = JOBS[name](spark, small_dir)
-    assert_matches_sql(result, small_dir, SQL[name])
-    result.explain()
-    assert not UNSCALABLE.search(capsys.readouterr().out)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    def outcomes(self, request, spark, tmp_path_factory):
+        empty_dir = write_inputs(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", SQL)
-def test_odd_rows_and_hot_keys(spark, odd_dir, hot_keys, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, SQL[name])
+        def check(name):
+            result = JOBS[name](spark, empty_dir)
+            if name in SQL:
+                assert_matches_sql(result, empty_dir, SQL[name])
+            else:
+                assert result.count() == (41 if name == "approx_feed_cardinality" else 0)
 
+        return side_by_side(request, check)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, tmp_path, name):
-    empty_dir = write_inputs(tmp_path)
-    result = JOBS[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, empty_dir, SQL[name])
-    else:
-        assert result.count() == (41 if name == "approx_feed_cardinality" else 0)
+    @pytest.mark.parametrize("name", JOBS)
+    def test_the_result_is_right(self, outcomes, name):
+        outcomes[name].result()
