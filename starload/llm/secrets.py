@@ -37,14 +37,15 @@ KINDS = (*FORMS, RANDOM)
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 MAY_HOLD_SECRET = rf"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[0-9a-f]{{16}}|{CANDIDATE}"""
 
-# Forms that are no secret however they tokenize.
+# Forms that are no secret however they tokenize, starting with MD5 and the SHA family in hex.
+NAME_PART = r"(?:[A-Z]?[a-z]++|[A-Z]++)?[0-9]*+"
 HARMLESS = (
     r"(?:0x)?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})",
     r"(?:md5|sha1|sha256|sha384|sha512)-.*",  # subresource integrity
     r"[A-Z2-7]{32}",  # SHA-1 in base 32
     r"(?:[a-z/_-]*[/_-])?[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
     r"[0-7][0-9A-HJKMNP-TV-Z]{25}",  # ULID
-    r"(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?(?:[+/_-]++(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?)*+",  # words, numbers, paths
+    rf"{NAME_PART}(?:[+/_-]++{NAME_PART})*+",  # words, numbers, snake case, paths
     r"[a-z]*+(?:[A-Z][a-z]{2,}+)++[0-9]*+",  # camel case
 )
 
