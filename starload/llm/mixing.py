@@ -144,6 +144,5 @@ def _stream(inputs: DataFrame, settings: MixSettings) -> DataFrame:
     taken = placed.withColumn("offset", F.col("before") - F.col("source_start")).where("offset < quota")
     copies = taken.withColumn("epoch", F.explode(F.expr("sequence(0L, (quota - offset - 1) DIV source_size)")))
     started = copies.withColumn("start", F.col("offset") + F.col("epoch") * F.col("source_size"))
-    return started.withColumns(
-        {"words": F.least("size", F.col("quota") - F.col("start")), "block": F.expr(f"start DIV {settings.block_words}")}
-    )
+    words = F.least("size", F.col("quota") - F.col("start"))
+    return started.withColumns({"words": words, "block": F.expr(f"start DIV {settings.block_words}")})

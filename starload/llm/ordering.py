@@ -34,6 +34,6 @@ def quantile_cuts(rows: DataFrame, value: Column, row_count: int, parts: int) ->
     `before` counts the rows with a lesser value. Null is the least value.
     """
     histogram = materialize(rows.groupBy(value.alias("value")).agg(F.count("*").alias("copies")))
-    part_before, part_of_last = (f"({rank}) * {parts} DIV {row_count}" for rank in ("before - 1", "before + copies - 1"))
-    cuts = with_total_before(histogram, ["value"], "copies").where(f"before = 0 OR {part_before} < {part_of_last}")
+    enters_part = f"(before - 1) * {parts} DIV {row_count} < (before + copies - 1) * {parts} DIV {row_count}"
+    cuts = with_total_before(histogram, ["value"], "copies").where(f"before = 0 OR {enters_part}")
     return cuts.select("value", "before").toArrow().sort_by("before")

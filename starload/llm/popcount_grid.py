@@ -63,7 +63,8 @@ class PopcountGrid:
             crowded = materialize(self._crowded_cells(members))
             roomy = lookup_join(members, crowded.select("cell"), ["cell"], "left_anti")
             cells = roomy.repartition("cell").groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
-            links.append(cells.where("size(members) > 1").select("members").mapInArrow(link_cells, "a bigint, b bigint"))
+            shared = cells.where("size(members) > 1").select("members")
+            links.append(shared.mapInArrow(link_cells, "a bigint, b bigint"))
             if crowded.isEmpty():
                 return union_all(links)
             divided = lookup_join(members, crowded, ["cell"], "inner").withColumn("mask", F.explode("masks"))
@@ -76,7 +77,7 @@ class PopcountGrid:
         return [np.packbits(bits, bitorder="little").view("<i8").item() for bits in kept]
 
     def _crowded_cells(self, members: DataFrame) -> DataFrame:
-        """(cell, masks): the bits that vary inside the cell, dealt into more groups than two close members differ in."""
+        """(cell, masks): the bits that vary in the cell, dealt into more groups than two close members differ in."""
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         sizes = members.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
         bits = f"filter(transform(sequence(0, {BITS - 1}), at -> shiftleft(1L, at)), bit -> (varying & bit) != 0)"

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.documents import IDENTITY, identity, without
+from starload.llm.documents import identity
 from starload.llm.signals import text_signals
 from starload.operators.skew import lookup_join
 from starload.sources.scratch import materialize
@@ -61,32 +61,30 @@ def judge_quality(
     """
     signals = text_signals(text_column).alias("signals")
     measured = docs.select(*identity(id_column, text_column), domain(host_column).alias("host"), signals)
-    failed = F.array_compact(F.array(*(F.when(F.expr(broken), name) for name, broken in rules.items())))
-    checked = materialize(measured.select(*IDENTITY, "host", "signals.*").withColumn("failed_rules", failed))
-
-    counts = materialize(
-        checked.dropna(subset="host")
-        .groupBy("host")
-        .agg(
-            F.count("*").alias("documents"),
-            F.count_if(F.size("failed_rules") > 0).alias("failures"),
-            *(F.count_if(F.array_contains("failed_rules", name)).alias(name) for name in rules),
-        )
-    )
-    alpha, beta = beta_prior(counts)
-    shrunken = (F.col("failures") + alpha) / (F.col("documents") + alpha + beta)
-    is_rejected = F.least(shrunken, F.col("failures") / F.col("documents")) > max_host_failure_rate
-    hosts = counts.withColumns({"host_failure_rate": shrunken, "host_rejected": is_rejected})
-
+    checked = materialize(_with_failed_rules(measured, rules))
+    hosts = _judge_hosts(checked, rules, max_host_failure_rate)
     judged = lookup_join(checked, hosts.select("host", "host_failure_rate", "host_rejected"), ["host"])
     kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected").eqNullSafe(True)
     return QualityReport(judged.select(*checked.columns, "host_failure_rate", kept.alias("kept")), hosts)
 
 
-def drop_low_quality(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `judge_quality` keeps under every host that they have."""
-    report = judge_quality(docs, id_column=id_column, text_column=text_column, **rules)
-    return without(docs, report.documents.where("NOT kept"), id_column, text_column)
+def drop_low_quality(
+    docs: DataFrame,
+    rules: Mapping[str, str] = RULES,
+    *,
+    max_host_failure_rate: float = 0.5,
+    text_column: str = "text",
+    host_column: str = "source",
+) -> DataFrame:
+    """The rows of `docs` that `judge_quality` would keep, with all their columns.
+
+    The texts are measured twice, for the hosts and for themselves. That costs less than shuffling them to verdicts.
+    """
+    signals = text_signals(text_column).alias("signals")
+    rows = docs.select(F.struct("*").alias("row"), domain(host_column).alias("host"), signals)
+    checked = _with_failed_rules(rows, rules)
+    rejected = _judge_hosts(checked, rules, max_host_failure_rate).where("host_rejected").select("host")
+    return lookup_join(checked.where("size(failed_rules) = 0"), rejected, ["host"], "left_anti").select("row.*")
 
 
 def beta_prior(counts: DataFrame) -> tuple[float, float]:
@@ -112,3 +110,24 @@ def domain(location: Column | str) -> Column:
     """A URL's host in lower case and without "www.". Anything that is no URL stays as it is."""
     host = F.lower(F.try_parse_url(F.regexp_substr(location, F.lit(r"^\w+://[^/?#\s]+")), F.lit("HOST")))
     return F.coalesce(F.regexp_replace(host, r"^www\.", ""), location)
+
+
+def _with_failed_rules(measured: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    failed = F.array_compact(F.array(*(F.when(F.expr(broken), name) for name, broken in rules.items())))
+    return measured.select("*", "signals.*").drop("signals").withColumn("failed_rules", failed.cast("array<string>"))
+
+
+def _judge_hosts(checked: DataFrame, rules: Mapping[str, str], max_failure_rate: float) -> DataFrame:
+    counts = materialize(
+        checked.dropna(subset="host")
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if(F.size("failed_rules") > 0).alias("failures"),
+            *(F.count_if(F.array_contains("failed_rules", name)).alias(name) for name in rules),
+        )
+    )
+    alpha, beta = beta_prior(counts)
+    shrunken = (F.col("failures") + alpha) / (F.col("documents") + alpha + beta)
+    is_rejected = F.least(shrunken, F.col("failures") / F.col("documents")) > max_failure_rate
+    return counts.withColumns({"host_failure_rate": shrunken, "host_rejected": is_rejected})

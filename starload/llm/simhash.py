@@ -52,7 +52,8 @@ def near_duplicate_groups(
     """
     simhash = fingerprint(text_column, shingle_words).alias("fingerprint")
     printed = materialize(docs.select(*identity(id_column, text_column), simhash))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+    copies = printed.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
     roots = connected_components(grid.spanning_links(distinct)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted)
@@ -68,7 +69,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **search
+) -> DataFrame:
     """One row of each component of `near_duplicate_groups`, with all its columns: any one of those with its id."""
     groups = near_duplicate_groups(docs, id_column=id_column, text_column=text_column, **search)
     grouped = materialize(groups.where("component_size > 1").select(as_key(*IDENTITY), "component_id").distinct())

@@ -107,9 +107,8 @@ def write_archive(
     marked = lookup_join(rows, materialize(_originals(rows, min_revisit_bytes)), ["payload_digest"])
     is_original = F.col("page_id").eqNullSafe(F.col("refers_to")) & F.col("url").eqNullSafe(F.col("refers_to_url"))
     is_revisit = F.col("copies").isNotNull() & ~is_original
-    planned = marked.withColumns(
-        {"record_type": F.when(is_revisit, REVISIT).otherwise(RESPONSE), "refers_to": F.when(is_revisit, marked.refers_to)}
-    )
+    record_type = F.when(is_revisit, REVISIT).otherwise(RESPONSE)
+    planned = marked.withColumns({"record_type": record_type, "refers_to": F.when(is_revisit, F.col("refers_to"))})
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, Folder(pages.sparkSession, folder).uri, file_bytes, moment)
     planned.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
@@ -117,7 +116,7 @@ def write_archive(
 
 
 def coalesce_ranges(entries: Iterable[dict], max_gap_bytes: int, read_bytes: int) -> Iterator[list[dict]]:
-    """Runs of one file's sorted index entries to fetch in one read each. Only a single record can make a longer read."""
+    """Runs of one file's sorted index entries to fetch in one read each. Only a single record makes a longer one."""
     run = []
     for entry in entries:
         if run and (entry["offset"] - _end(run[-1]) > max_gap_bytes or _end(entry) - run[0]["offset"] > read_bytes):

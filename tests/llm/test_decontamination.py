@@ -53,7 +53,8 @@ def test_odd_rows(spark):
     item = prose("item", 15)
     leaking = [document(1, f"{prose(1, 200_000)} {item.upper()}!"), *[document(None, item.replace(" ", ",\n"))] * 2]
     items = benchmark(spark, [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "?!")])
-    assert bag(drop_contaminated(table(spark, [*odd_documents(), *leaking]), items)) == bag(table(spark, odd_documents()))
+    kept = drop_contaminated(table(spark, [*odd_documents(), *leaking]), items)
+    assert bag(kept) == bag(table(spark, odd_documents()))
 
 
 def test_an_empty_benchmark_leaks_nowhere(spark):

@@ -10,7 +10,6 @@ from starload.llm import queries
 from starload.llm.mixing import MixSettings, capped_targets, mix_sources
 from starload.llm.splitting_tree import deal_blocks, hypergeometric, permute, shard_ranges
 from tests.llm.corpus import DOCUMENTS, document, odd_documents, prose, table
-from tests.support import bag
 
 SMALL_BLOCKS = MixSettings(block_words=16, min_shards=5)
 

@@ -49,7 +49,8 @@ def test_the_prior_recovers_the_distribution_that_the_hosts_were_drawn_from(spar
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 60, 5_000)
     counts = list(zip(sizes.tolist(), rng.binomial(sizes, rng.beta(2, 8, len(sizes))).tolist()))
-    assert beta_prior(literal_rows(spark, counts, "documents bigint, failures bigint")) == pytest.approx((2, 8), rel=0.1)
+    prior = beta_prior(literal_rows(spark, counts, "documents bigint, failures bigint"))
+    assert prior == pytest.approx((2, 8), rel=0.1)
 
 
 def test_a_host_is_rejected_only_on_enough_evidence(spark, either_join):
@@ -61,10 +62,13 @@ def test_a_host_is_rejected_only_on_enough_evidence(spark, either_join):
         **{f"sound {number}": (1, 29) for number in range(40)},
     }
     texts = [(host, text) for host, (bad, good) in hosts.items() for text in ["junk"] * bad + [prose(0)] * good]
-    report = judge_quality(table(spark, [document(at, text, source=host) for at, (host, text) in enumerate(texts)]))
-    assert_rows(report.hosts.where("host_rejected").select("host", "documents", "too_short"), [("spam.example", 35, 30)])
+    docs = table(spark, [document(at, text, source=host) for at, (host, text) in enumerate(texts)])
+    report = judge_quality(docs)
+    rejected = report.hosts.where("host_rejected").select("host", "documents", "too_short")
+    assert_rows(rejected, [("spam.example", 35, 30)])
     kept = bag(report.documents.where("kept"), "host")
     assert [kept[host,] for host in ("spam.example", "unlucky", None, "sound 0")] == [0, 1, 1, 29]
+    assert bag(drop_low_quality(docs), "doc_id") == bag(report.documents.where("kept"), "doc_id")
 
 
 def test_odd_rows(spark):

@@ -53,7 +53,8 @@ def test_a_skewed_grid_falls_into_squares_that_a_reader_can_skip(spark, tmp_path
 def test_sample_documents(spark, medium_dir):
     rows = queries.shard_assignments(spark, medium_dir).collect()
     assert_even_and_gapless(rows, 40)
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"].encode() for row in docs}
     assert sorted(row[:3] for row in rows) == [(key, len(text) + 16, zlib.crc32(text)) for key, text in texts.items()]
 
 
