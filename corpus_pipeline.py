@@ -7,6 +7,8 @@ other columns, very long texts and extra columns pass through, and an empty tabl
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from starload.llm.decontamination import drop_contaminated
 from starload.llm.mixing import mix_sources
 from starload.llm.quality import drop_low_quality
 from starload.llm.queries import SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS, read_table
-from starload.llm.sharding import hilbert_shards
+from starload.llm.sharding import hilbert_shards, write_shards
 from starload.llm.simhash import drop_near_duplicates
-from starload.sources.scratch import materialize
+from starload.session import build_session
+from starload.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +59,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("input", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.input), args.output, SHARD_DIMENSIONS)
+
+
+if __name__ == "__main__":
+    main()
