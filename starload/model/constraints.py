@@ -59,7 +59,7 @@ class Constraints:
 
 @dataclass(frozen=True)
 class Unique:
-    """A value of `column` may belong to only one `key` in `feed`. With `enforce` a conflict is an error, not a warning."""
+    """A value of `column` may belong to only one `key` in `feed`. With `enforce`, conflicting rows are removed."""
 
     rule_id: str
     feed: Feed

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload.sources.scratch import materialize
 
@@ -17,10 +18,11 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 BROADCAST_SETTING = "spark.starload.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
-BYTES_PER_CELL = 32
+BYTES_PER_CELL = 16
 
-# Keys beyond the largest thousand hold under a thousandth of the rows each and take the ordinary path.
-MAX_HOT_KEYS = 1_000
+# The largest thousand keys are split, or one per shuffle partition if that is more. So a key that takes the ordinary
+# path is either below the threshold or smaller than an average partition.
+HOT_KEYS_SPLIT = 1_000
 PROBES_AT_THRESHOLD = 200
 
 # Hot keys are split finely enough to even out over the shuffle partitions, and no further.
@@ -50,9 +52,10 @@ class HotKeys:
         threshold = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, PROBES_AT_THRESHOLD / threshold)
         hits = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
-        hot = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        sizes = {row["hash"]: row["count"] / fraction for row in hot}
-        useful = WAYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        hot = hits.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        sizes = {row["hash"]: row["count"] / fraction for row in hot.take(max(HOT_KEYS_SPLIT, partitions))}
+        useful = WAYS_PER_PARTITION * partitions
         needed = math.ceil(WAYS_AT_THRESHOLD * sum(sizes.values()) / threshold)
         return cls(tuple(key), sizes, min(needed, useful, MAX_WAYS))
 
@@ -116,9 +119,9 @@ def tiled_join(tiled: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFr
     tiles = lookup_join(tiled, crowded, key).withColumn("_tile", F.pmod(F.xxhash64(*tiled.columns), "_tiles"))
     visitors = lookup_join(other, crowded, key).withColumn("_tile", F.explode_outer(F.expr("sequence(0, _tiles - 1)")))
     # An explicit count keeps Spark from merging the partitions because of their small input.
-    ways = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.drop("_tiles").fillna(0, "_tile").repartition(ways, *key, "_tile") for side in (tiles, visitors))
-    return left.join(right.hint("merge"), [*key, "_tile"]).drop("_tile")
+    ways, tile = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*key, "_tile"]
+    left, right = (side.drop("_tiles").fillna(0, "_tile").repartition(ways, *tile) for side in (tiles, visitors))
+    return left.join(right.hint("merge"), tile).drop("_tile")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -136,10 +139,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure `lookup` with one job, so it should be a written table. Nested columns must be of fixed size."""
     lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(lengths, F.lit(BYTES_PER_CELL * len(lookup.columns)).cast("bigint"))
+    row_bytes = sum(lengths, F.lit(BYTES_PER_CELL * _cells(lookup.schema)).cast("bigint"))
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(lookup.sparkSession)
 
 
+def _cells(dtype: T.DataType) -> int:
+    return 1 + sum(_cells(field.dataType) for field in dtype) if isinstance(dtype, T.StructType) else 1
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

@@ -40,9 +40,10 @@ def calendar_span(sales: DataFrame, first: date | None, last: date | None) -> tu
     if first and last:
         return first, last
     sold_on = day_of("sales_timestamp")
-    is_real = (F.col("sales_date_key") == date_key(sold_on)) & F.datediff("load_date", sold_on).between(0, MAX_DAYS_LATE)
+    is_timely = F.datediff("load_date", sold_on).between(0, MAX_DAYS_LATE)
+    real = sales.where(is_timely & (F.col("sales_date_key") == date_key(sold_on)))
     years = [YEAR_START.year, YEAR_END.year]
-    years += filter(None, sales.where(is_real).agg(F.min(F.year(sold_on)), F.max(F.year(sold_on))).first())
+    years += filter(None, real.agg(F.min(F.year(sold_on)), F.max(F.year(sold_on))).first())
     return first or date(min(years), 1, 1), last or date(max(years), 12, 31)
 
 

@@ -63,7 +63,9 @@ def audit_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_rules(rows: DataFrame, feed: Feed, present: Sequence[Rule]) -> list[tuple]:
     """The proposals for one feed, at most two per column. Each column is read four times at most."""
     histograms, common = _histograms(rows, feed), _common_values(rows, feed)
-    candidates = [rule for field in feed.fields for rule in _candidates(field, histograms[field.name], common[field.name])]
+    candidates = [
+        found for field in feed.fields for found in _candidates(field, histograms[field.name], common[field.name])
+    ]
     tests = [F.expr(candidate.condition) for candidate in candidates]
     trials = rows.withColumn("_known", breaks_any(present)).agg(
         F.count("*"), *(F.struct(F.count_if(test), F.count_if(test & ~F.col("_known"))) for test in tests)

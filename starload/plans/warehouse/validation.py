@@ -20,7 +20,11 @@ from starload.sources.warehouse import Snapshot, Warehouse
 
 
 def loaded_mart_validation(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first: date = YEAR_START, last: date = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first: date = YEAR_START,
+    last: date = YEAR_END,
 ) -> DataFrame:
     """Load the mart without audits, with a calendar from `first` to `last`, and report what breaks its declarations."""
     inputs = Inputs(spark, data_dir)
@@ -52,7 +56,8 @@ def _findings(snapshot: Snapshot, table: Table) -> Iterator[DataFrame]:
     limits = {field.name: field.max_length for field in table.fields if field.max_length}
 
     def named(column: str, check: str) -> list[Column]:
-        return [F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name")]
+        labels = {"table_name": table.name, "column_name": column, "check_name": check}
+        return [F.lit(label).alias(name) for name, label in labels.items()]
 
     def counted(column: str, check: str, offends: Column) -> Column:
         longest = F.max(F.length(column)) if check == "length" else F.lit(None).cast("int")

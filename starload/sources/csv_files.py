@@ -85,8 +85,8 @@ def _blocks(counted: DataFrame) -> DataFrame:
         .withColumn("earlier_records", F.zeroifnull(F.sum(_actual("starts")).over(_earlier(in_file))))
     )
     last_start = F.max(F.col("earlier_lines") + _actual("last_start")).over(whole_file)
-    unclosed_from = F.when(F.last(_ends_quoted("opens_quoted")).over(whole_file), last_start)
-    return blocks.select(*BLOCK, "opens_quoted", "earlier_lines", "earlier_records", unclosed_from.alias("unclosed_from"))
+    unclosed_from = F.when(F.last(_ends_quoted("opens_quoted")).over(whole_file), last_start).alias("unclosed_from")
+    return blocks.select(*BLOCK, "opens_quoted", "earlier_lines", "earlier_records", unclosed_from)
 
 
 def _with_beginnings(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -98,7 +98,7 @@ def _with_beginnings(rows: DataFrame, window: WindowSpec) -> DataFrame:
     flipped = rows.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(_earlier(window)) % 2 == 1)
     set_to = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
     anchored = flipped.withColumn("last_set", F.last(set_to, ignorenulls=True).over(_earlier(window)))
-    states = {f"quoted_{case}": F.coalesce("last_set", F.lit(first)) != F.col("flipped") for case, first in CASES.items()}
+    states = {f"quoted_{case}": F.coalesce("last_set", F.lit(CASES[case])) != F.col("flipped") for case in CASES}
     return anchored.withColumns(states).drop("flipped", "last_set")
 
 
