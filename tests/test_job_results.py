@@ -38,7 +38,8 @@ def assert_scalable(rows):
 
 class TestSampleTables:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, small_dir):
+    @classmethod
+    def outcomes(cls, request, spark, small_dir):
         write = DataFrameWriter.parquet
 
         def check_and_write(writer, *arguments, **options):
@@ -61,7 +62,8 @@ class TestSampleTables:
 
 class TestOddRowsAndHotKeys:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, odd_dir):
+    @classmethod
+    def outcomes(cls, request, spark, odd_dir):
         spark.conf.set(HOT_KEY_SETTING, "30")
         yield side_by_side(request, lambda name: assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, SQL[name]))
         spark.conf.unset(HOT_KEY_SETTING)
@@ -73,7 +75,8 @@ class TestOddRowsAndHotKeys:
 
 class TestEmptyTables:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, tmp_path_factory):
+    @classmethod
+    def outcomes(cls, request, spark, tmp_path_factory):
         empty_dir = write_inputs(tmp_path_factory.mktemp("empty"))
 
         def check(name):
