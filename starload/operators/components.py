@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.frames import union_all
 from starload.operators.skew import salted_join
+from starload.operators.union_find import united
 from starload.sources.scratch import materialize
 
 LINKS_PER_MERGE = 250_000
@@ -60,11 +61,7 @@ def _merge_locally(links: DataFrame) -> DataFrame:
     def to_stars(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
         left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = united(np.arange(len(nodes)), left, right)
         linked = np.flatnonzero(root != np.arange(len(nodes)))
         return pa.RecordBatch.from_arrays([nodes.take(linked), nodes.take(root[linked])], schema=batch.schema)
 
