@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 from starload.operators.frames import union_all
 from starload.operators.skew import lookup_join
+from starload.operators.union_find import united
 from starload.sources.scratch import materialize
 
 BITS = 64
+USUAL_CELL_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -33,17 +36,17 @@ class PopcountGrid:
     """Only `max_distance` decides the result; the other fields decide what it costs.
 
     Bit counts crowd around their mean, so short segments prune best. Six groups give 20 grids of some million cells,
-    which suits up to a billion fingerprints; eight give 56 grids with fifty times the cells. A cell with more than
-    `cell_capacity` members, as in a large family of near copies, is divided until its parts fit.
+    which suits 400 million fingerprints. Beyond that groups are added, so that cells keep their size as the corpus
+    grows. One with over `cell_capacity` members, as in a large family of near copies, is divided until its parts fit.
     """
 
     max_distance: int = 3
     segment_bits: int = 2
-    groups: int = 6
+    min_groups: int = 6
     cell_capacity: int = 1_024
 
     def __post_init__(self) -> None:
-        if BITS % self.segment_bits or not self.max_distance < self.groups <= BITS // self.segment_bits:
+        if BITS % self.segment_bits or not self.max_distance < self.min_groups <= BITS // self.segment_bits:
             raise ValueError("segments must fill 64 bits, and make more groups than max_distance")
         if self.cell_capacity < 2**self.max_distance:
             raise ValueError("a cell must hold 2 ** max_distance fingerprints, as so many can all be within range")
@@ -54,7 +57,8 @@ class PopcountGrid:
         A cell gives at most one pair for each member, so the output is linear even where all members are close.
         """
         points = materialize(fingerprints.select("fingerprint", _point(self.segment_bits).alias("point")))
-        gridded = points.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in self._grids()))))
+        grids = self._grids(self.group_count(points.count()))
+        gridded = points.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in grids))))
         members = gridded.select("fingerprint", _cell(F.lit(0), "point"))
 
         link_cells = partial(_link_cells, segment_bits=self.segment_bits, max_distance=self.max_distance)
@@ -70,10 +74,19 @@ class PopcountGrid:
             divided = lookup_join(members, crowded, ["cell"], "inner").withColumn("mask", F.explode("masks"))
             members = materialize(divided.select("fingerprint", _cell("cell", "fingerprint")))
 
-    def _grids(self) -> list[int]:
+    def group_count(self, fingerprints: int) -> int:
+        """The fewest groups with which so many unrelated fingerprints leave a cell no more than its usual size."""
+        segments = BITS // self.segment_bits
+        same_count = comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+        for groups in range(self.min_groups, 2 * self.min_groups):
+            if fingerprints * same_count ** (segments * (1 - self.max_distance / groups)) <= USUAL_CELL_SIZE:
+                break
+        return min(groups, segments)
+
+    def _grids(self, groups: int) -> list[int]:
         """For each grid, the bits of the coordinates that it keeps."""
-        group_of_bit = np.arange(BITS) // self.segment_bits % self.groups
-        kept = (~np.isin(group_of_bit, omitted) for omitted in combinations(range(self.groups), self.max_distance))
+        group_of_bit = np.arange(BITS) // self.segment_bits % groups
+        kept = (~np.isin(group_of_bit, omitted) for omitted in combinations(range(groups), self.max_distance))
         return [np.packbits(bits, bitorder="little").view("<i8").item() for bits in kept]
 
     def _crowded_cells(self, members: DataFrame) -> DataFrame:
@@ -125,14 +138,6 @@ def _link_cells(batches: Iterator[pa.RecordBatch], segment_bits: int, max_distan
             left = left[followers[left] >= gap]
             in_range = left[np.bitwise_count(points[left] ^ points[left + gap]) <= max_distance]
             close = in_range[np.bitwise_count(unsigned[in_range] ^ unsigned[in_range + gap]) <= max_distance]
-            roots = _united(roots, close, close + gap)
+            roots = united(roots, close, close + gap)
         linked = np.flatnonzero(roots != np.arange(len(cells)))
         yield pa.record_batch({"a": prints[linked], "b": prints[roots[linked]]})
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

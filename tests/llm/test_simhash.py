@@ -49,7 +49,7 @@ def test_points_differ_by_the_manhattan_distance_of_their_counts(segment_bits):
 
 @pytest.mark.parametrize(
     "grid",
-    [PopcountGrid(), PopcountGrid(cell_capacity=16), PopcountGrid(max_distance=5, segment_bits=8, groups=7)],
+    [PopcountGrid(), PopcountGrid(cell_capacity=16), PopcountGrid(max_distance=5, segment_bits=8, min_groups=7)],
     ids=["usual", "crowded cells", "other shape"],
 )
 def test_the_grid_loses_no_link(spark, grid):
@@ -69,6 +69,10 @@ def test_the_grid_loses_no_link(spark, grid):
     assert components(prints, links) == components(prints, close_pairs(prints, grid.max_distance))
 
 
+def test_the_grid_gets_finer_as_the_corpus_grows():
+    assert [PopcountGrid().group_count(10**power) for power in (3, 8, 9, 10, 11)] == [6, 6, 7, 8, 10]
+
+
 def test_sample_documents(spark, medium_dir):
     docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
     prints = {row["doc_id"]: simhash_by_hand(row["text"]) for row in docs}
