@@ -24,6 +24,7 @@ from starload.llm.batches import map_texts
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENCODED_AT_ONCE = 256
+MAX_RATIO = 1.9
 
 # Kinds of secret that their form gives away: the pattern, whose last group is the secret, and its least length.
 FORMS = {
@@ -49,45 +50,63 @@ HARMLESS = (
     r"[a-z]*+(?:[A-Z][a-z]{2,}+)++[0-9]*+",  # camel case
 )
 
+Span = tuple[str, int, int]
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def secret_spans(text: Column | str, vocabulary: str | None = None, max_characters_per_token: float = 1.9) -> Column:
+def secret_spans(text: Column | str, vocabulary: str | None = None, max_ratio: float = MAX_RATIO) -> Column:
     """The text's secrets as an array of (kind, start, end), in code points with the end excluded.
 
-    Spans are in order of start, then of `KINDS`. One of kind "random" is added unless it overlaps one found by its
-    form. `vocabulary` is a tiktoken rank file, by default `DEFAULT_VOCABULARY` in the folder that the environment's
-    TOKENIZER_DIR names; it is read here and travels to the tasks.
+    Spans are in order of start, then of `KINDS`. A candidate with at most `max_ratio` characters per token is of kind
+    "random", unless it overlaps a span found by its form. `vocabulary` is a tiktoken rank file, by default
+    `DEFAULT_VOCABULARY` in the folder that the environment's TOKENIZER_DIR names; it travels to the tasks.
 
     A null or empty text has no spans, and a long one is scanned whole. Being a column, it works on any table, empty
     or with repeated rows.
     """
-    lines = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
-    encoding = tiktoken.Encoding("secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = _load_encoding(vocabulary)
 
     def scan(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(pc.match_substring_regex(texts, MAY_HOLD_SECRET), texts, "").to_pylist()
-        return pa.array([_spans(text, encoding, max_characters_per_token) for text in suspects], SPANS)
+        return pa.array(_scan(texts, encoding, max_ratio), SPANS)
 
     return map_texts(scan, text, "array<struct<kind: string, start: int, end: int>>")
 
 
-def redact(text: Column | str, spans: Column | str, marker: str = "[SECRET]") -> Column:
-    """The text with `marker` in place of each run of overlapping `spans`. A null text stays null."""
+def redact_secrets(
+    text: Column | str, vocabulary: str | None = None, max_ratio: float = MAX_RATIO, marker: str = "[SECRET]"
+) -> Column:
+    """The text with `marker` in place of each run of overlapping `secret_spans`. A null text stays null."""
+    encoding = _load_encoding(vocabulary)
+
+    def redact(texts: pa.Array) -> pa.Array:
+        scanned = zip(texts.to_pylist(), _scan(texts, encoding, max_ratio))
+        return pa.array([marker.join(_between(whole, spans)) for whole, spans in scanned], texts.type)
+
+    return F.when(F.isnotnull(text), map_texts(redact, text, "string"))
+
+
+def _load_encoding(vocabulary: str | None) -> tiktoken.Encoding:
+    lines = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
+    return tiktoken.Encoding("secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def cut(done: Column, span: Column) -> Column:
-        kept = F.concat(F.substring(text, done["end"] + 1, span["start"] - done["end"]), F.lit(marker))
-        so_far = F.concat(done["text"], F.when(span["start"] >= done["end"], kept).otherwise(""))
-        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    def add_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+def _scan(texts: pa.Array, encoding: tiktoken.Encoding, max_ratio: float) -> list[list[Span]]:
+    """One pass of a linear-time matcher spares most texts the slower patterns."""
+    suspects = pc.if_else(pc.match_substring_regex(texts, MAY_HOLD_SECRET), texts, "")
+    return [_spans(text, encoding, max_ratio) for text in suspects.to_pylist()]
 
-    return F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), cut, add_rest)
+
+def _between(text: str, spans: list[Span]) -> Iterator[str]:
+    done = 0
+    for _, start, end in spans:
+        if start >= done:
+            yield text[done:start]
+        done = max(done, end)
+    yield text[done:]
 
 
-def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[tuple[str, int, int]]:
+def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[Span]:
     spans = list(_spans_by_form(text))
     taken = bytearray(len(text))
     for _, start, end in spans:
@@ -99,7 +118,7 @@ def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[tup
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _spans_by_form(text: str) -> Iterator[tuple[str, int, int]]:
+def _spans_by_form(text: str) -> Iterator[Span]:
     for kind, (pattern, least_length) in FORMS.items():
         for match in re.finditer(pattern, text):
             start, end = match.span(match.lastindex)
