@@ -7,11 +7,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording and the label that it stands for. An `exact` one must appear word for word."""
+    """A wording and the label that it stands for. An `exact` one must appear word for word.
+
+    Others may be edited a little, except in the `required` words, which tell the license from its look-alikes.
+    """
 
     label: str
     text: str
     exact: bool = False
+    required: str = ""
 
 
 PHRASES = (
@@ -22,17 +26,20 @@ PHRASES = (
 
 # The customary short notices of common licenses, and the opening words of their grants.
 NOTICES = (
-    Template("agpl", "under the terms of the GNU Affero General Public License", exact=True),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Template("agpl", "GNU Affero General Public License", exact=True),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", required="Apache 2"),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Template("cc-by", "Creative Commons Attribution", exact=True),
     Template("cc-by-nc", "CC BY-NC", exact=True),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", exact=True),
     Template("cc-by-nd", "CC BY-ND", exact=True),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives", exact=True),
     Template("cc-by-sa", "CC BY-SA", exact=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", exact=True),
     Template("cc0", "has waived all copyright and related or neighboring rights to this work"),
     Template("gpl-3.0", "GNU General Public License, version 3", exact=True),
     Template(
@@ -40,13 +47,17 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    Template("lgpl", "under the terms of the GNU Lesser General Public License", exact=True),
+    Template("lgpl", "GNU Lesser General Public License", exact=True),
     Template("mit", "under the MIT License", exact=True),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files",
     ),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template(
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        required="Mozilla 2",
+    ),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )

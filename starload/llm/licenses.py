@@ -25,6 +25,10 @@ from starload.operators.frames import literal_rows
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_DRIFT = 8
 
+TEMPLATE_SCHEMA = (
+    "template int, label string, exact boolean, wording array<string>, required array<string>, grams int, drift int"
+)
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -51,7 +55,8 @@ def scan_licenses(
     peaks = _merge_neighbours(diagonals)
 
     has_votes = F.col("pooled_votes") >= F.when(F.col("exact"), 1).otherwise(min_vote_share) * F.col("grams")
-    verified = _with_span(peaks).withColumn("similarity", F.when(has_votes, _similarity("span", "wording")))
+    is_plausible = has_votes & (F.size(F.array_except("required", "span")) == 0)
+    verified = _with_span(peaks).withColumn("similarity", F.when(is_plausible, _similarity("span", "wording")))
     is_notice = F.col("similarity") >= F.when(F.col("exact"), 1).otherwise(min_similarity)
     notice = F.struct("first_word", "last_word", "template", "label", "similarity")
     return verified.groupBy(*IDENTITY, "n_words").agg(
@@ -63,21 +68,27 @@ def _template_tables(
     spark: SparkSession, templates: Sequence[Template], gram_words: int
 ) -> tuple[DataFrame, DataFrame, set[int]]:
     """A row for each template, a row for each of their grams, and the gram widths in use."""
-    rows = []
+    if not templates:
+        raise ValueError("there are no templates to look for")
+    rows, widths = [], set()
     for number, template in enumerate(templates):
-        words = re.findall(WORD, template.text.encode().lower().decode())
+        words, required = _words(template.text), _words(template.required)
         if not words:
             raise ValueError(f"a template of {template.label} has no words")
         drift = 0 if template.exact else min(MAX_DRIFT, len(words) // 4)
-        rows.append((number, template.label, template.exact, words, max(1, len(words) - gram_words + 1), drift))
-    schema = "template int, label string, exact boolean, wording array<string>, grams int, drift int"
-    table = literal_rows(spark, rows, schema)
-    widths = {min(gram_words, len(words)) for _, _, _, words, _, _ in rows}
+        width = min(gram_words, len(words))
+        rows.append((number, template.label, template.exact, words, required, len(words) - width + 1, drift))
+        widths.add(width)
+    table = literal_rows(spark, rows, TEMPLATE_SCHEMA)
     grams = with_gram_hashes(table.withColumnRenamed("wording", "words"), widths).dropna(subset="gram_hash")
     own = grams.where(F.col("width") == F.least(F.size("words"), F.lit(gram_words)))
     return table, own.selectExpr("gram_hash", "template", "position AS offset", "size(words) AS length"), widths
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(WORD, text.encode().lower().decode())
+
+
 def _count_votes(text_grams: DataFrame, template_grams: DataFrame) -> DataFrame:
     """A row for each diagonal with its votes and the words around it. The first word also keeps its document's row."""
     hits = text_grams.join(F.broadcast(template_grams), "gram_hash", "left")

@@ -66,6 +66,12 @@ def test_a_notice_may_be_cut_off_by_either_end_of_the_text(spark):
     assert found == {0: [("mit", 0, 16, 0.85)], 1: [("mit", 0, 15, 0.8)]}
 
 
+def test_a_look_alike_with_another_name_or_version_gets_no_label(spark):
+    names = ["Apache Licence, Version 2.0", "Artistic License, Version 2.0", "Apache License, Version 1.0"]
+    found = notices(spark, numbered(f"Licensed under the {name}" for name in names))
+    assert found == {0: [("apache-2.0", 0, 7, 0.875)], 1: [], 2: []}
+
+
 def test_odd_rows(spark):
     ending = document(1, f"{prose(3, 200_000)} All rights reserved")
     twice = [document(2, "CC BY")] * 2
