@@ -17,7 +17,11 @@ IDENTITY = ("doc_id", "text_hash")
 
 def identity(id_column: str, text_column: str) -> list[Column]:
     """The `IDENTITY` columns, computed from a row of documents."""
-    return [F.col(id_column).alias("doc_id"), F.xxhash64(text_column, F.isnull(text_column)).alias("text_hash")]
+    return [F.col(id_column).alias("doc_id"), text_hash(text_column)]
+
+
+def text_hash(text_column: str) -> Column:
+    return F.xxhash64(text_column, F.isnull(text_column)).alias("text_hash")
 
 
 def as_key(*parts: Column | str) -> Column:

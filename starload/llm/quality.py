@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.documents import identity
+from starload.llm.documents import identity, text_hash
 from starload.llm.signals import text_signals
 from starload.operators.skew import lookup_join
 from starload.sources.scratch import materialize
@@ -37,7 +37,7 @@ MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH = 2.0, 1_000.0
 class QualityReport(NamedTuple):
     """`documents`: doc_id, text_hash, host, the signals, failed_rules, host_failure_rate and kept, for each input row.
 
-    `hosts`: host, documents, failures, a count for each rule, host_failure_rate and host_rejected.
+    `hosts`: host, its distinct documents, failures, a count for each rule, host_failure_rate and host_rejected.
     """
 
     documents: DataFrame
@@ -57,7 +57,8 @@ def judge_quality(
 
     A host is rejected if its own failure rate and the shrunken one are both above the limit; a tie passes. The host
     column holds URLs or plain names. A document with a null host is judged alone. A null text has no words, and a long
-    one is measured whole. Repeated rows all count, an empty table gives empty reports, and other columns are ignored.
+    one is measured whole. Equal texts count once for their host, so one stub served a million times cannot condemn it.
+    Repeated rows each get their verdict, an empty table gives empty reports, and other columns are ignored.
     """
     signals = text_signals(text_column).alias("signals")
     measured = docs.select(*identity(id_column, text_column), domain(host_column).alias("host"), signals)
@@ -81,7 +82,7 @@ def drop_low_quality(
     The texts are measured twice, for the hosts and for themselves. That costs less than shuffling them to verdicts.
     """
     signals = text_signals(text_column).alias("signals")
-    rows = docs.select(F.struct("*").alias("row"), domain(host_column).alias("host"), signals)
+    rows = docs.select(F.struct("*").alias("row"), text_hash(text_column), domain(host_column).alias("host"), signals)
     checked = _with_failed_rules(rows, rules)
     rejected = _judge_hosts(checked, rules, max_host_failure_rate).where("host_rejected").select("host")
     return lookup_join(checked.where("size(failed_rules) = 0"), rejected, ["host"], "left_anti").select("row.*")
@@ -119,7 +120,9 @@ def _with_failed_rules(measured: DataFrame, rules: Mapping[str, str]) -> DataFra
 
 def _judge_hosts(checked: DataFrame, rules: Mapping[str, str], max_failure_rate: float) -> DataFrame:
     counts = materialize(
-        checked.dropna(subset="host")
+        checked.select("host", "text_hash", "failed_rules")
+        .dropna(subset="host")
+        .distinct()
         .groupBy("host")
         .agg(
             F.count("*").alias("documents"),

@@ -61,8 +61,9 @@ def test_a_host_is_rejected_only_on_enough_evidence(spark, either_join):
         None: (30, 1),
         **{f"sound {number}": (1, 29) for number in range(40)},
     }
-    texts = [(host, text) for host, (bad, good) in hosts.items() for text in ["junk"] * bad + [prose(0)] * good]
-    docs = table(spark, [document(at, text, source=host) for at, (host, text) in enumerate(texts)])
+    pages = [(host, words) for host, (bad, good) in hosts.items() for words in [5] * bad + [60] * good]
+    rows = [document(at, prose(at, words), source=host) for at, (host, words) in enumerate(pages)]
+    docs = table(spark, [*rows, *(document(-at, "Page not found", source="sound 0") for at in range(1, 500))])
     report = judge_quality(docs)
     rejected = report.hosts.where("host_rejected").select("host", "documents", "too_short")
     assert_rows(rejected, [("spam.example", 35, 30)])
