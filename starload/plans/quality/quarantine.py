@@ -11,32 +11,26 @@ from starload.functions.columns import any_null, none_null
 from starload.model.retail import CUSTOMER_QUARANTINE, CUSTOMERS, PRODUCTS, QUARANTINES, SALES
 from starload.model.schema import Feed
 from starload.operators.dedup import absent_rows, least_per_key
-from starload.operators.frames import union_all
 from starload.operators.rules import Rule, breaks_any, broken_rule_ids, failing_rows
 from starload.operators.skew import salted_join
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
-from starload.sources.warehouse import Commit, Snapshot, Warehouse
-
-ADDED = "added"
+from starload.sources.warehouse import Commit, Warehouse
 
 
 def customer_quarantine_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add each failing customer's earliest failing record to the stored quarantine, unless the customer is in it."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir)
-    _fill(inputs, warehouse, CUSTOMERS)
-    return quarantined_customers(warehouse)
+    return _fill(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), CUSTOMERS)
 
 
 def product_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine one failing record per product and SKU: the first that was delivered."""
-    return _fill(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), PRODUCTS)
+    return _fill(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), PRODUCTS).drop("is_new")
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine each failing sale line once, with the list of the rules that it breaks."""
-    return _fill(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), SALES)
+    return _fill(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), SALES).drop("is_new")
 
 
 def quarantine_release(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,18 +47,23 @@ def quarantine_release(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return checked.select("customer_id", "verdict", "latest_time", "newer_rows", "failing_rows")
 
 
-def quarantine_failures(commit: Commit, feed: Feed, failing: DataFrame, rules: Sequence[Rule]) -> None:
-    """Quarantine rows that break some of `rules`. A table with the column `broken_rules` is told which."""
+def quarantine_failures(commit: Commit, feed: Feed, failing: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """`add_to_quarantine` for rows that break some of `rules`. A table with the column `broken_rules` is told which."""
     if "broken_rules" in QUARANTINES[feed].columns:
         failing = least_per_key(failing, feed.columns, ["load_date"], broken_rules=broken_rule_ids(rules))
-    add_to_quarantine(commit, feed, failing, record_identity(feed))
+    return add_to_quarantine(commit, feed, failing, record_identity(feed))
 
 
-def add_to_quarantine(commit: Commit, feed: Feed, rows: DataFrame, identity: Column) -> None:
-    """Insert the earliest of `rows` for each `identity` that the feed's quarantine lacks."""
+def add_to_quarantine(commit: Commit, feed: Feed, rows: DataFrame, identity: Column) -> DataFrame:
+    """Insert the earliest of `rows` for each `identity` that the feed's quarantine lacks.
+
+    Returns the whole quarantine as written, with `is_new` true for the rows that this call added.
+    """
     table = QUARANTINES[feed]
+    stored = commit.read(table)
     earliest_first = [name for name in ("load_date", "created_time", *table.columns) if name in table.columns]
-    commit.append(table, absent_rows(rows, commit.read(table), identity, earliest_first), batch=ADDED)
+    added = commit.append(table, absent_rows(rows, stored, identity, earliest_first))
+    return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
 def record_identity(feed: Feed) -> Column:
@@ -73,14 +72,6 @@ def record_identity(feed: Feed) -> Column:
     return F.struct(*feed.key, F.when(any_null(feed.key), content).alias("content")) if feed.key else content
 
 
-def quarantined_customers(snapshot: Snapshot) -> DataFrame:
-    """The customer quarantine; `is_new` marks the rows that audits added to those it started from."""
-    batches = snapshot.batches(CUSTOMER_QUARANTINE)
-    return union_all(
-        snapshot.read(CUSTOMER_QUARANTINE, batch).withColumn("is_new", F.lit(batch == ADDED)) for batch in batches
-    )
-
-
 def start_quarantine(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> Warehouse:
     """Let a new customer quarantine start as a copy of the stored one among the inputs. The others start empty."""
     if feed == CUSTOMERS and not warehouse.locations(CUSTOMER_QUARANTINE):
@@ -93,8 +84,7 @@ def _fill(inputs: Inputs, warehouse: Warehouse, feed: Feed) -> DataFrame:
     rows = inputs.feed(feed)
     rules = inputs.rules().checked(feed, rows)
     with start_quarantine(inputs, warehouse, feed).commit() as commit:
-        quarantine_failures(commit, feed, failing_rows(rows, rules), rules)
-    return warehouse.read(QUARANTINES[feed])
+        return quarantine_failures(commit, feed, failing_rows(rows, rules), rules)
 
 
 def _with_verdicts(quarantine: DataFrame, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -19,12 +19,7 @@ from starload.operators.rules import Rule, RuleCatalog
 from starload.operators.skew import HotKeys, salted_join
 from starload.plans.parallel import concurrently
 from starload.plans.quality.audit_log import REPORTED, log_conflicts
-from starload.plans.quality.quarantine import (
-    add_to_quarantine,
-    quarantined_customers,
-    record_identity,
-    start_quarantine,
-)
+from starload.plans.quality.quarantine import add_to_quarantine, record_identity, start_quarantine
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 from starload.sources.warehouse import Commit, Warehouse
@@ -65,10 +60,8 @@ def unique_email_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: s
     inputs = Inputs(spark, data_dir)
     customers = inputs.feed(CUSTOMERS)
     sharing = salted_join(customers, shared_values(customers, "email", CUSTOMERS.key), ["email"], "left_semi")
-    warehouse = start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS)
-    with warehouse.commit() as commit:
-        add_to_quarantine(commit, CUSTOMERS, sharing, record_identity(CUSTOMERS))
-    return quarantined_customers(warehouse)
+    with start_quarantine(inputs, Warehouse(spark, warehouse_dir), CUSTOMERS).commit() as commit:
+        return add_to_quarantine(commit, CUSTOMERS, sharing, record_identity(CUSTOMERS))
 
 
 def unique_sku_enforce(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -87,14 +87,16 @@ def stop(*_):
         "unique_email_check",
         "unique_email_quarantine",
         "unique_sku_enforce",
+        "configured_unique_checks",
         "scd2_history_repair",
     ],
 )
 def test_a_second_run_changes_nothing_and_inputs_stay_untouched(spark, odd_dir, warehouse_dir, job):
     inputs_before = digests(odd_dir)
-    first = bag(JOBS[job](spark, odd_dir, warehouse_dir)), contents(spark, warehouse_dir)
-    second = bag(JOBS[job](spark, odd_dir, warehouse_dir)), contents(spark, warehouse_dir)
-    assert first == second
+    first = bag(JOBS[job](spark, odd_dir, warehouse_dir).drop("is_new")), contents(spark, warehouse_dir)
+    again = JOBS[job](spark, odd_dir, warehouse_dir)
+    assert first == (bag(again.drop("is_new")), contents(spark, warehouse_dir))
+    assert "is_new" not in again.columns or again.where("is_new").isEmpty()
     assert digests(odd_dir) == inputs_before
 
 
