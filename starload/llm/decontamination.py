@@ -1,14 +1,16 @@
 """Finding benchmark items inside training documents, with built-in functions only.
 
 An item is short and a document may be long, so their Jaccard similarity says little. What counts is containment: the
-share of the item's word shingles that the document has. It is searched for with bottom-k MinHash.
+share of the item's word shingles that the document has. MinHash estimates it as the share of the item's k least hashes,
+its signature, that turn up among the document's least hashes, its sketch.
 
 Items are partitioned by size, and each partition tunes its search to its bounds (Zhu et al., "LSH Ensemble", 2016):
 
-* Its largest size sets the signature length k, one more than the shingles that a match may lack. So a document that
-  contains an item has one of the item's k least hashes for certain, however long the document is.
+* Its largest size sets k to over twice the shingles that a match may lack. So a match has most of the signature for
+  certain, while a document that shares only a stock phrase with the item does not.
 * Its smallest size says how long a document must be to be searched at all.
-* The greatest hash in its signatures is the ceiling up to which a document's least hashes make its sketch.
+* The greatest hash in its signatures is the ceiling up to which a document's hashes make its sketch. The sketch thus
+  grows with the document, as in scaled MinHash, and no item gets lost in a long one.
 
 Candidates are then verified on the shingles themselves.
 """
@@ -96,26 +98,27 @@ def _item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _signatures(items: DataFrame, share: Column) -> DataFrame:
-    """Each item's least hashes, with the bounds of its partition. Sizes double from one partition to the next."""
-    placed = items.withColumn("partition", F.floor(F.log2("size")))
-    bounds = placed.groupBy("partition").agg(
-        (F.max("size") - F.ceil(share * F.max("size")) + 1).alias("signature_length"),
-        F.ceil(share * F.min("size")).alias("least_words"),
-    )
-    signatures = placed.join(F.broadcast(bounds), "partition").where("rank <= signature_length")
+    """Each item's least hashes, how many a match must have, and its partition's bounds. Sizes double by partition."""
+    needed = F.ceil(share * F.col("size")).cast("bigint")
+    placed = items.withColumns({"partition": F.floor(F.log2("size")), "may_lack": F.col("size") - needed})
+    bounds = placed.groupBy("partition").agg((2 * F.max("may_lack") + 1).alias("k"), F.min(needed).alias("least_words"))
+    signatures = placed.join(F.broadcast(bounds), "partition").where("rank <= k")
     ceilings = signatures.groupBy("partition").agg(F.max("gram_hash").alias("ceiling"))
-    return signatures.join(F.broadcast(ceilings), "partition").select("item", "gram_hash", "least_words", "ceiling")
+    return signatures.join(F.broadcast(ceilings), "partition").selectExpr(
+        "item", "rank", "gram_hash", "least(k, size) - may_lack AS least_hits", "least_words", "ceiling"
+    )
 
 
 def _candidates(texts: DataFrame, signatures: DataFrame, widths: Collection[int]) -> DataFrame:
-    """The distinct (key, item) whose sketch and signature share a hash."""
+    """The (key, item) for which the document's sketch holds enough of the item's signature."""
     partitions = signatures.select("least_words", "ceiling").distinct().collect()
     ceiling = F.lit(None)
     for least_words, greatest_hash in sorted(partitions, key=lambda partition: partition.ceiling):
         ceiling = F.when(F.size("words") >= least_words, greatest_hash).otherwise(ceiling)
     sketches = _shingled(texts, widths).where(F.col("gram_hash") <= ceiling).select("key", "gram_hash")
-    hits = lookup_join(sketches, signatures.select("gram_hash", "item"), ["gram_hash"], "inner")
-    return hits.select("key", "item").distinct()
+    hits = lookup_join(sketches, signatures.drop("least_words", "ceiling"), ["gram_hash"], "inner")
+    counted = hits.groupBy("key", "item", "least_hits").agg(F.count_distinct("rank").alias("hits"))
+    return counted.where("hits >= least_hits").select("key", "item")
 
 
 def _shared_shingles(texts: DataFrame, candidates: DataFrame, items: DataFrame, widths: Collection[int]) -> DataFrame:
