@@ -1,4 +1,4 @@
-"""Surrogate keys without gaps, assigned without sorting the rows."""
+"""Surrogate keys without gaps, assigned without shuffling the rows."""
 
 from __future__ import annotations
 
@@ -12,38 +12,40 @@ from starload.operators.frames import literal_rows
 from starload.operators.timeline import Timeline, total_before
 from starload.sources.scratch import materialize
 
-MAX_BROADCAST_FILES = 500_000
+MAX_BROADCAST_RUNS = 500_000
 MIN_ROWS_PER_TASK = 20_000
 
 
 def number_rows(written: DataFrame, column: str, after: int = 0, order: Sequence[str] = ()) -> DataFrame:
     """Set `column` to after + 1, after + 2, ... on rows that are read straight from Parquet files.
 
-    A row's number is its index in its file plus the sizes of the files before. Files never change, so a task that
-    reruns gives the same numbers. Files are taken in order of their least `order` values, which must not be null, so
-    numbers rise with those columns if the files are partitioned by them.
+    Numbers rise with the `order` columns, which must not be null. Within a file, rows with equal values there must
+    stand together, in one run. A row's number is its place in its run plus the sizes of the runs before. Files never
+    change, so a task that reruns gives the same numbers.
     """
-    file_count = len(written.inputFiles())
-    if not file_count:
+    if not written.inputFiles():
         return written.withColumn(column, F.raise_error(F.lit("only written rows can be numbered")).cast("bigint"))
     placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
-    files = placed.groupBy("_file").agg(*(F.min(name).alias(name) for name in order), F.count("*").alias("_rows"))
-    add_offsets = _broadcast_offsets if file_count <= MAX_BROADCAST_FILES else _shuffle_offsets
-    offset = add_offsets(placed, files.withColumn("_hash", F.xxhash64("_file")), (*order, "_hash", "_file"))
-    return offset.withColumn(column, F.col("_offset") + F.col("_index") + after + 1).drop("_file", "_index", "_offset")
-
-
-def _broadcast_offsets(placed: DataFrame, files: DataFrame, order: Sequence[str]) -> DataFrame:
-    in_order = sorted(files.select(*order, "_rows").collect())
-    offsets = list(accumulate((file["_rows"] for file in in_order), initial=0))
-    pairs = [(file["_file"], offset) for file, offset in zip(in_order, offsets)]
-    by_file = literal_rows(placed.sparkSession, pairs, "_file string, _offset bigint")
-    # Many small files would otherwise make as many small tasks, and each of those its own small output files.
-    return placed.join(F.broadcast(by_file), "_file").coalesce(1 + offsets[-1] // MIN_ROWS_PER_TASK)
-
-
-def _shuffle_offsets(placed: DataFrame, files: DataFrame, order: Sequence[str]) -> DataFrame:
-    files = materialize(files.withColumn("_all", F.lit(0)))
+    run, rows = [*order, "_file"], F.count("*")
+    is_run = F.max("_index") - F.min("_index") + 1 == rows
+    size = F.when(is_run, rows).otherwise(F.raise_error(F.lit("a file is not sorted by the order of its numbers")))
+    runs = placed.groupBy(*run).agg(F.min("_index").alias("_first"), size.alias("_rows"))
+    runs = runs.select(*order, F.xxhash64("_file").alias("_hash"), "_file", "_first", "_rows")
+
+    known = sorted(runs.take(MAX_BROADCAST_RUNS + 1))
+    if len(known) <= MAX_BROADCAST_RUNS:
+        before = list(accumulate((found["_rows"] for found in known), initial=0))
+        schema = runs.withColumn("_before", F.col("_rows")).schema
+        offsets = literal_rows(written.sparkSession, [(*found, count) for found, count in zip(known, before)], schema)
+        # Many small files would otherwise make as many small tasks, and each of those its own small output files.
+        joined = placed.join(F.broadcast(offsets), run).coalesce(1 + before[-1] // MIN_ROWS_PER_TASK)
+    else:
+        joined = placed.join(_with_rows_before(runs, [*order, "_hash", "_file"]), run)
+    number = F.col("_before") + F.col("_index") - F.col("_first") + after + 1
+    return joined.withColumn(column, number).select(*dict.fromkeys([*written.columns, column]))
+
+
+def _with_rows_before(runs: DataFrame, order: Sequence[str]) -> DataFrame:
+    runs = materialize(runs.withColumn("_all", F.lit(0)))
     position, *then_by = order
-    by_file = Timeline.of(files, ["_all"], position).annotate(files, then_by, _offset=total_before(F.col("_rows")))
-    return placed.join(by_file.select("_file", "_offset"), "_file")
+    return Timeline.of(runs, ["_all"], position).annotate(runs, then_by, _before=total_before(F.col("_rows")))

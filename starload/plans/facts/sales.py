@@ -46,12 +46,12 @@ def stage_new_lines(commit: Commit, sales: DataFrame) -> list[date]:
     the deliveries must be appended in order, and staged again if other facts are appended first.
     """
     with scratch_scope():
-        lines = materialize(new_lines(commit, FACT_SALES, sales), partition_by="load_date")
+        lines = materialize(new_lines(commit, FACT_SALES, sales).sortWithinPartitions("load_date"))
         return NEW_FACTS.write(commit, as_facts(lines, _last_line_number(commit)), sale_month())
 
 
 def append_backlog(commit: Commit, lines: DataFrame) -> None:
-    """Append as one batch what is new among `lines`, which are distinct and were written with a partition per delivery.
+    """Append as one batch what is new among `lines`, which are distinct and were written sorted by delivery.
 
     On a first load all of them are new, so they are numbered where they lie and need no staging.
     """
@@ -75,7 +75,7 @@ def new_lines(snapshot: Snapshot, table: Table, sales: DataFrame) -> DataFrame:
 
 
 def as_facts(written: DataFrame, after: int) -> DataFrame:
-    """Written sale lines with their measures and load time, numbered on from `after` with earlier deliveries first."""
+    """Sale lines that were written sorted by delivery, with measures, load time and numbers on from `after`."""
     numbered = number_rows(written, "sales_line_number", after, order=["load_date"])
     return numbered.withColumns({**line_measures(), "update_time": F.col("load_date").cast("timestamp_ntz")})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.measures import total
@@ -46,18 +46,14 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_duplicates(
-    commit: Commit,
-    feed: Feed,
-    rows: DataFrame,
-    compared: Sequence[str] | None = None,
-    partition_by: Column | None = None,
+    commit: Commit, feed: Feed, rows: DataFrame, compared: Sequence[str] | None = None, sort_by: str | None = None
 ) -> DataFrame:
     """Replace the feed's working copy with one row per value of `compared` (default: all feed columns).
 
     The number of rows removed is logged, and kept in the warehouse as progress `duplicates_removed/<feed>`.
     """
     distinct = drop_duplicates(rows.select(*feed.delivered.columns), compared or feed.columns)
-    kept = commit.replace(feed.working_copy, distinct, partition_by=partition_by)
+    kept = commit.replace(feed.working_copy, distinct.sortWithinPartitions(sort_by) if sort_by else distinct)
     removed = kept.agg(total(F.col("copies") - 1)).first()[0]
     commit.record_progress(f"duplicates_removed/{feed.name}", removed)
     log.info("removed %d repeated rows from %s", removed, feed.name)

@@ -8,7 +8,6 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.model.retail import (
     AUDIT_LOG,
@@ -79,7 +78,7 @@ class BacklogLoad:
         publish_dimensions(commit)
 
     def _load_sales(self, commit: Commit, sales: DataFrame) -> None:
-        lines = remove_duplicates(commit, SALES, sales, partition_by=F.col("load_date"))
+        lines = remove_duplicates(commit, SALES, sales, sort_by="load_date")
         concurrently(commit.spark, partial(append_backlog, commit, lines), partial(self._inspect, commit, SALES, lines))
 
     def _load_dimensions(self, commit: Commit, feeds: Mapping[Feed, DataFrame], load_time: datetime) -> None:

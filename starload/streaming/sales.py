@@ -43,7 +43,8 @@ def fact_flow(warehouse: Warehouse, sales: DataFrame) -> Flow:
 
     def append(commit: Commit, lines: DataFrame) -> None:
         numbered = commit.progress(LINES_NUMBERED, 0)
-        added = commit.append(LIVE_FACTS, as_facts(materialize(lines), numbered), partition_by=sale_month())
+        facts = as_facts(materialize(lines.sortWithinPartitions("load_date")), after=numbered)
+        added = commit.append(LIVE_FACTS, facts, partition_by=sale_month())
         commit.record_progress(LINES_NUMBERED, numbered + added.count())
 
     return Flow("sales_facts", warehouse, first_arrivals(sales, SALES.columns, "load_date"), append)

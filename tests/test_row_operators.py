@@ -73,21 +73,27 @@ def test_conforming_strictly_fails_on_a_misfit(spark, column, value):
         conform_strictly(literal_rows(spark, [(value,)], f"{column} string"), PRICED).collect()
 
 
-@pytest.mark.parametrize("broadcast_files", [3, 2])
-def test_numbers_have_no_gaps_however_files_are_split(spark, configure, either_layout, monkeypatch, broadcast_files):
-    monkeypatch.setattr("starload.operators.numbering.MAX_BROADCAST_FILES", broadcast_files)
+@pytest.mark.parametrize("broadcast_runs", [7, 6])
+def test_numbers_have_no_gaps_however_files_are_split(spark, configure, either_layout, monkeypatch, broadcast_runs):
+    monkeypatch.setattr("starload.operators.numbering.MAX_BROADCAST_RUNS", broadcast_runs)
     configure("parquet.block.size", 2048)
-    written = materialize(spark.range(0, 5000, numPartitions=3))
-    whole = bag(number_rows(written, "number", after=10, order=["id"]))
+    written = materialize(spark.range(0, 5000, numPartitions=3).selectExpr("-(id DIV 1000) AS batch", "id"))
+    whole = bag(number_rows(written, "number", after=10, order=["batch"]))
     configure("spark.sql.files.maxPartitionBytes", 2048)
-    assert bag(number_rows(written, "number", after=10, order=["id"])) == whole
-    assert sorted(whole.elements()) == [(value, value + 11) for value in range(5000)]
+    assert bag(number_rows(written, "number", after=10, order=["batch"])) == whole
+    in_order = sorted((batch, number) for batch, _, number in whole.elements())
+    assert [number for _, number in in_order] == list(range(11, 5011))
+
+
+def test_rows_that_are_not_sorted_within_their_file_cannot_be_numbered_in_order(spark):
+    with pytest.raises(PySparkException, match="not sorted"):
+        number_rows(materialize(spark.range(0, 9, numPartitions=1).selectExpr("id % 2 AS odd")), "n", order=["odd"])
 
 
 def test_files_get_the_same_numbers_whether_or_not_their_offsets_are_broadcast(spark, monkeypatch):
     written = materialize(spark.range(0, 60, numPartitions=6))
     broadcast = bag(number_rows(written, "number"))
-    monkeypatch.setattr("starload.operators.numbering.MAX_BROADCAST_FILES", 1)
+    monkeypatch.setattr("starload.operators.numbering.MAX_BROADCAST_RUNS", 1)
     assert bag(number_rows(written, "number")) == broadcast
 
 
