@@ -120,6 +120,7 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
     """Fit on texts that are in memory. The same examples in the same order give the same model."""
     rng = np.random.default_rng(settings.seed)
     tokens = normal_words(texts)
+    pa.default_memory_pool().release_unused()
     model = _untrained(Vocabulary.fit(tokens, toxic, settings.vocabulary_size), settings, rng)
     windows, owners = _windows(tokens, settings)
     if not toxic[owners].any():

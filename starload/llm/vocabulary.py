@@ -20,6 +20,7 @@ from starload.llm.batches import Tokens, split_words
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 GRAM_BYTES = range(3, 8)
+COUNTING_SHARES = 7
 
 COMMON_DOCUMENTS = 200
 MIN_LOG_LIKELIHOOD_RATIO = 10.0
@@ -62,7 +63,7 @@ class Vocabulary:
         word_odds = _telling_log_odds(in_toxic, totals, base_rate)
         known_words = _strongest(word_odds, totals, (word_odds > 0) | (totals >= COMMON_DOCUMENTS), size)
         telling = []
-        for holders, codes in _character_grams(tokens.spellings):
+        for holders, codes in _in_shares(_character_grams(tokens.spellings)):
             grams, gram_ids = np.unique(codes, return_inverse=True)
             gram_totals = np.bincount(gram_ids, totals[holders])
             odds = _telling_log_odds(np.bincount(gram_ids, in_toxic[holders]), gram_totals, base_rate)
@@ -104,10 +105,20 @@ def _character_grams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarr
     utf8 = np.frombuffer(padded.buffers()[2] or b"", np.uint8, len(holders))
     codes = utf8.astype(np.int64)
     for length in range(2, GRAM_BYTES.stop):
-        codes = codes[:-1] << 8 | utf8[length - 1 :]
+        codes = codes[:-1]
+        codes <<= 8
+        codes |= utf8[length - 1 :]
         if length in GRAM_BYTES:
-            inside = np.flatnonzero(holders[: len(codes)] == holders[length - 1 :])
-            yield holders[inside], codes[inside]
+            inside = holders[: len(codes)] == holders[length - 1 :]
+            yield holders[: len(codes)][inside], codes[inside]
+
+
+def _in_shares(grams: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Equal n-grams fall in one share, so the shares can be counted in turn with a fraction of the memory."""
+    for holders, codes in grams:
+        shares = codes.astype(np.uint8) % COUNTING_SHARES
+        for share in range(COUNTING_SHARES):
+            yield holders[shares == share], codes[shares == share]
 
 
 def _telling_log_odds(in_toxic: np.ndarray, totals: np.ndarray, base_rate: float) -> np.ndarray:

@@ -1,11 +1,14 @@
 """The network's gradients, its windows, and its accuracy on held-out documents. The insults are made up."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from starload.llm import queries, recurrent
@@ -107,3 +110,10 @@ def test_held_out_sample_documents(spark, data_root):
     held_out = known[known.held_out]
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.8
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
+
+
+def test_a_task_can_score_without_a_copy_of_the_package(model, tmp_path):
+    task = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer)(pyarrow.array(['a'])); print(*sys.modules)"
+    shipped = cloudpickle.dumps(model.score_texts)
+    loaded = subprocess.run([sys.executable, "-c", task], input=shipped, cwd=tmp_path, capture_output=True, check=True)
+    assert b"numpy" in loaded.stdout and b"starload" not in loaded.stdout
