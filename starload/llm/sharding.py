@@ -21,6 +21,7 @@ from starload.sources.scratch import materialize
 
 POSITION_BITS = 63
 MAX_CURVE_BITS = 40
+RANGES_PER_TASK = 16
 BOUNDS = "_bounds"
 
 
@@ -42,8 +43,8 @@ def hilbert_shards(
     inputs, row_count = metadata.columns, max(1, metadata.count())
     scales = [quantile_cuts(metadata, F.col(name), row_count, 1 << bits)["value"] for name in inputs[1:]]
 
-    # Ranges of the curve are sorted by one task each. They are finer than the shards, and know their first rank.
-    range_count = 4 * max(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Each range of the curve knows its first rank and is sorted alone. Many to a task even out rows of unequal size.
+    range_count = RANGES_PER_TASK * max(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     whole_curve = pa.table({"value": [0], "before": [0]})
     ranges = quantile_cuts(metadata, _locate(inputs, scales, bits, whole_curve)["position"], row_count, range_count)
     located = rows.select("row", "tie", _locate(inputs, scales, bits, ranges).alias("at")).select("row", "tie", "at.*")
