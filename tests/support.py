@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -20,6 +21,8 @@ INPUT_TABLES = (*(feed.delivered for feed in FEEDS), *DIMENSIONS, CUSTOMER_QUARA
 
 FEBRUARY, MARCH, APRIL = date(2023, 2, 1), date(2023, 3, 1), date(2023, 4, 1)
 
+JOBS_AT_ONCE = 4
+
 
 def at(day):
     """Midnight of the given day of January 2023."""
@@ -127,6 +130,16 @@ def duck(data_dir):
     return connection
 
 
+def side_by_side(request, check):
+    """Run `check` for each `name` that is selected in the requesting class, and give the finished futures by name.
+
+    On tables this small a job mostly waits for Spark, so several run in the time of one.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def bag(rows, *columns):
     """The rows of a DataFrame, or the given columns of them, as a multiset of tuples."""
     return bag_of_table((rows.select(*columns) if columns else rows).toArrow())

@@ -1,10 +1,6 @@
-"""Every job whose result SQL can state, held against that SQL.
-
-On tables this small a job mostly waits for Spark, so the jobs of each class run side by side.
-"""
+"""Every job whose result SQL can state, held against that SQL."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -12,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from starload.jobs import AREAS, JOBS
 from starload.operators.skew import HOT_KEY_SETTING
-from tests.support import assert_matches_sql, write_inputs
+from tests.support import assert_matches_sql, side_by_side, write_inputs
 
 SQL = {
     name: sql
@@ -22,14 +18,6 @@ SQL = {
 }
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-JOBS_AT_ONCE = 4
-
-
-def side_by_side(request, check):
-    """Run `check` for each job that is selected in the requesting class, and give its outcome by name."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        return {name: pool.submit(check, name) for name in names}
 
 
 def assert_scalable(rows):

@@ -45,6 +45,7 @@ from tests.support import (
     bag,
     customer,
     sale,
+    side_by_side,
     write_inbox,
     write_inputs,
 )
@@ -74,30 +75,41 @@ def stop(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "warehouse_load",
-        "warehouse_load_restart",
-        "customer_files_to_dimension",
-        "land_sales_feed",
-        "audit_product_feed",
-        "audit_sales_feed",
-        "customer_quarantine_merge",
-        "unique_email_check",
-        "unique_email_quarantine",
-        "unique_sku_enforce",
-        "configured_unique_checks",
-        "scd2_history_repair",
-    ],
-)
-def test_a_second_run_changes_nothing_and_inputs_stay_untouched(spark, odd_dir, warehouse_dir, job):
-    inputs_before = digests(odd_dir)
-    first = bag(JOBS[job](spark, odd_dir, warehouse_dir).drop("is_new")), contents(spark, warehouse_dir)
-    again = JOBS[job](spark, odd_dir, warehouse_dir)
-    assert first == (bag(again.drop("is_new")), contents(spark, warehouse_dir))
-    assert "is_new" not in again.columns or again.where("is_new").isEmpty()
-    assert digests(odd_dir) == inputs_before
+class TestASecondRun:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, odd_dir, tmp_path_factory):
+        folder, inputs_before = tmp_path_factory.mktemp("twice"), digests(odd_dir)
+
+        def check(name):
+            warehouse_dir = str(folder / name)
+            first = bag(JOBS[name](spark, odd_dir, warehouse_dir).drop("is_new")), contents(spark, warehouse_dir)
+            again = JOBS[name](spark, odd_dir, warehouse_dir)
+            assert first == (bag(again.drop("is_new")), contents(spark, warehouse_dir))
+            assert "is_new" not in again.columns or again.where("is_new").isEmpty()
+            assert digests(odd_dir) == inputs_before
+
+        return side_by_side(request, check)
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "warehouse_load",
+            "warehouse_load_restart",
+            "customer_files_to_dimension",
+            "configured_unique_checks",
+            "land_sales_feed",
+            "audit_product_feed",
+            "audit_sales_feed",
+            "customer_quarantine_merge",
+            "unique_email_check",
+            "unique_email_quarantine",
+            "unique_sku_enforce",
+            "scd2_history_repair",
+        ],
+    )
+    def test_changes_nothing_and_inputs_stay_untouched(self, outcomes, name):
+        outcomes[name].result()
 
 
 def test_a_loaded_warehouse_no_longer_depends_on_its_inputs(spark, tmp_path, warehouse_dir):
