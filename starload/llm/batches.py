@@ -9,11 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 class Tokens(NamedTuple):
     """The tokens of several texts, end to end: token i is `spellings[ids[i]]` and stands in text `owners[i]`."""
@@ -29,9 +32,16 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, result
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk.fill_null("")) for chunk in chunks(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)(F.make_valid_utf8(text))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. Both sides keep several batches in memory, by default 64 MiB each."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices that each hold one text and under `CHUNK_BYTES` more."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starload.llm.batches import use_small_batches
 from starload.llm.warc_records import RESPONSE, REVISIT, decode_record, encode_record
 from starload.operators.skew import HotKeys, lookup_join
 from starload.sources.folders import Folder
@@ -111,6 +112,7 @@ def write_archive(
     planned = marked.withColumns({"record_type": record_type, "refers_to": F.when(is_revisit, F.col("refers_to"))})
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, Folder(pages.sparkSession, folder).uri, file_bytes, moment)
+    use_small_batches(pages.sparkSession)
     planned.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
     return WebArchive(pages.sparkSession, folder)
 
