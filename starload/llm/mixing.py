@@ -45,10 +45,10 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mixture:
-    """`inputs` has a row for each input row: key, size, source_size and target.
+    """`inputs` has a row for each input row: key, its offset in its source's stream, size, source_size and target.
 
-    `copies` has one for each time that the mix takes a document: key, size, epoch, words, shard and position. `words`
-    is the document's size, except that the last copy of each source stops where the source's target is reached.
+    `copies` has one for each time that the mix takes a row: key, offset, size, epoch, words, shard and position.
+    `words` is the document's size, except that the last copy of each source stops where its target is reached.
     """
 
     inputs: DataFrame
@@ -71,9 +71,9 @@ class Mixture:
         return ordered.select(row.alias("row")).select("row.*")
 
     def usage(self) -> DataFrame:
-        """One row per document: doc_id, source, size, source_size, target, and the words `taken` of all its rows."""
-        taken = self.copies.groupBy("key").agg(F.sum("words").alias("taken"))
-        used = self.inputs.dropDuplicates(["key"]).join(taken, "key", "left").fillna(0, "taken")
+        """For each input row, repeated or not: doc_id, source, size, source_size, target and its words `taken`."""
+        taken = self.copies.groupBy("key", "offset").agg(F.sum("words").alias("taken"))
+        used = self.inputs.join(taken, ["key", "offset"], "left").fillna(0, "taken")
         return used.select("key.doc_id", "key.source", "size", "source_size", "target", "taken")
 
 
@@ -104,17 +104,19 @@ def mix_sources(
     starts = accumulate(sizes.values(), initial=0)
     plan = list(zip(sizes, range(len(sizes)), sizes.values(), starts, map(float, targets), quotas))
     schema = "source string, source_no int, source_size bigint, source_start bigint, target double, quota bigint"
-    inputs = sized.join(F.broadcast(literal_rows(spark, plan, schema)), F.col("key.source").eqNullSafe(F.col("source")))
+    of_source = F.col("key.source").eqNullSafe(F.col("source"))
+    placed = _end_to_end(sized.join(F.broadcast(literal_rows(spark, plan, schema)), of_source), settings.seed)
 
     block_quotas = [-(-quota // settings.block_words) for quota in quotas]
     shards = max(settings.min_shards, -(-sum(block_quotas) // settings.shard_blocks))
     blocks = deal_blocks(spark, block_quotas, shards, settings.seed)
     # Spark takes the blocks to be as few as the shards that they are made from, and would broadcast them.
-    dealt = _stream(inputs, settings).join(blocks.hint("merge"), ["source_no", "block"])
+    dealt = _stream(placed, settings).join(blocks.hint("merge"), ["source_no", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("draw", "start"), "source_no", "start")
     position = (F.row_number().over(shuffled) - 1).alias("position")
-    copies = dealt.select("key", "size", "epoch", "words", "shard", position)
-    return Mixture(inputs.select("key", "size", "source_size", "target"), copies, packed(docs, *key), text_column)
+    inputs = placed.select("key", "offset", "size", "source_size", "target")
+    copies = dealt.select("key", "offset", "size", "epoch", "words", "shard", position)
+    return Mixture(inputs, copies, packed(docs, *key), text_column)
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], settings: MixSettings) -> list[Fraction]:
@@ -137,11 +139,16 @@ def _source_sizes(sized: DataFrame, max_sources: int) -> dict[str | None, int]:
     return dict(sorted(totals, key=lambda total: (total.source is None, total.source)))
 
 
-def _stream(inputs: DataFrame, settings: MixSettings) -> DataFrame:
-    """A row for each copy of a document that starts within its source's quota, with that `start` and its `block`."""
-    drawn = inputs.where("size > 0").withColumn("draw", F.xxhash64(F.lit(settings.seed), "key"))
+def _end_to_end(inputs: DataFrame, seed: int) -> DataFrame:
+    """Put each source's rows in the order of a seeded `draw`, and add the words before each as its `offset`."""
+    drawn = inputs.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     placed = with_total_before(drawn, ["source_no", "draw", "key"], "size")
-    taken = placed.withColumn("offset", F.col("before") - F.col("source_start")).where("offset < quota")
+    return placed.withColumn("offset", F.col("before") - F.col("source_start"))
+
+
+def _stream(placed: DataFrame, settings: MixSettings) -> DataFrame:
+    """A row for each copy of a document that starts within its source's quota, with that `start` and its `block`."""
+    taken = placed.where("size > 0 AND offset < quota")
     copies = taken.withColumn("epoch", F.explode(F.expr("sequence(0L, (quota - offset - 1) DIV source_size)")))
     started = copies.withColumn("start", F.col("offset") + F.col("epoch") * F.col("source_size"))
     words = F.least("size", F.col("quota") - F.col("start"))

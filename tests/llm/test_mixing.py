@@ -90,14 +90,23 @@ def test_the_mixed_texts_hold_the_targets_and_do_not_depend_on_partitioning(spar
 
 def test_odd_rows(spark):
     mixture = mix_sources(table(spark, odd_documents()), (1, 1))
-    usage = {row.doc_id: row for row in mixture.usage().where("doc_id IS NOT NULL").collect()}
-    assert [usage[doc_id].taken for doc_id in (900, 901, 902, 905)] == [0, 0, 0, 180]
+    used = mixture.usage().collect()
+    usage = {row.doc_id: row for row in used}
+    assert len(used) == len(odd_documents())
+    assert [sum(row.taken for row in used if row.doc_id == doc_id) for doc_id in (900, 901, 902, 905)] == [0, 0, 0, 180]
+    assert all(row.taken <= 3 * row.size for row in used)
     assert (usage[906].source_size, usage[906].target) == (200_245, 200_125)
     mixed = mixture.documents()
     assert mixed.columns == DOCUMENTS.names
     assert sum(len(row.text.encode().split()) for row in mixed.where("size = 'mine'").collect()) == 200_305
 
 
+def test_each_of_several_equal_rows_is_taken_at_most_three_times(spark):
+    rows = [document(1, prose(1, 10), source="rare")] * 3 + [document(2, prose(2, 970), source="common")]
+    usage = mix_sources(table(spark, rows), (1, 1), SMALL_BLOCKS).usage().select("doc_id", "size", "taken")
+    assert sorted(usage.collect()) == [(1, 10, 30)] * 3 + [(2, 970, 910)]
+
+
 def test_too_many_sources_and_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="max_sources"):
         mix_sources(table(spark, odd_documents(0)), (1,), MixSettings(max_sources=1))
