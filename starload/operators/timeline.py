@@ -2,12 +2,12 @@
 
 A window partitioned by key sorts all rows of a key in one task. Here the rows of hot keys are cut into slices at
 quantiles of their order, and each slice is a window partition of its own. What a slice needs from the others comes
-from a summary of one row per slice. Without hot keys the plan is a plain window.
+from a summary of one row per slice. All other keys go through a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -95,19 +95,27 @@ class Timeline:
     def annotate(self, rows: DataFrame, then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
         """Add one column per look. The key must not be null, and with position and `then_by` must tell rows apart.
 
-        With hot keys the result keeps a `_slice` column, which lets a further call reuse the partitioning.
+        With hot keys the result keeps a `_slice` column, null for the other keys, which lets a further call reuse the
+        partitioning. Only the rows of hot keys are written to scratch space.
         """
         order = (self.position, *then_by)
         if not self.hot:
-            window = Window.partitionBy(*self.key).orderBy(*order)
-            return rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
-
-        if SLICE not in rows.columns:
-            rows = materialize(rows.withColumn(SLICE, self._first_slice()))
-        summaries = (
-            rows.where(self.hot.is_hot())
-            .groupBy(*self.key, SLICE)
-            .agg(*(look.summarize(look.value, F.struct(*order)).alias(name) for name, look in looks.items()))
+            return self._annotate_whole(rows, order, looks)
+        if SLICE in rows.columns:
+            whole, sliced = rows.where(F.isnull(SLICE)), rows.where(F.isnotnull(SLICE))
+        else:
+            # Spark can tell that one half's slice is always null and the other's never, and so parts them for free.
+            whole = rows.where(~self.hot.is_hot()).withColumn(SLICE, F.lit(None).cast("int"))
+            sliced = materialize(rows.where(self.hot.is_hot()).withColumn(SLICE, self._first_slice())).fillna(0, SLICE)
+        return union_all([self._annotate_whole(whole, order, looks), self._annotate_sliced(sliced, order, looks)])
+
+    def _annotate_whole(self, rows: DataFrame, order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+        window = Window.partitionBy(*self.key).orderBy(*order)
+        return rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
+
+    def _annotate_sliced(self, rows: DataFrame, order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+        summaries = rows.groupBy(*self.key, SLICE).agg(
+            *(look.summarize(look.value, F.struct(*order)).alias(name) for name, look in looks.items())
         )
         across = Window.partitionBy(*self.key).orderBy(SLICE)
         from_outside = F.struct(*(look.over(F.col(name), across).alias(name) for name, look in looks.items()))

@@ -10,6 +10,7 @@ from starload.operators.frames import literal_rows
 from starload.operators.quantiles import equal_share_limits
 from starload.operators.skew import HOT_KEY_SETTING, HotKeys, salted_join, tiled_join
 from starload.operators.timeline import SLICE, Timeline, following, minimum, previous, total_before
+from starload.sources.scratch import materialize
 from tests.support import assert_rows, bag
 
 
@@ -79,6 +80,29 @@ def test_slices_follow_a_burst_in_time(spark, wide_shuffle):
     assert largest_task_share(sliced.where("before IS NOT NULL")) < 0.15
 
 
+def test_only_the_rows_of_hot_keys_are_written_to_scratch(spark, hot_keys, monkeypatch):
+    written = []
+
+    def noting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr("starload.operators.timeline.materialize", noting)
+    rows = spark.range(300).selectExpr("if(id < 100, 0, id DIV 2) AS key", "id AS time")
+    timeline, time = Timeline.of(rows, ["key"], "time"), F.col("time")
+    looked = timeline.annotate(timeline.annotate(rows, before=previous(time)), after=following(time))
+    window = Window.partitionBy("key").orderBy("time")
+    assert bag(looked.drop(SLICE)) == bag(rows.select("*", F.lag(time).over(window), F.lead(time).over(window)))
+    assert [table.count() for table in written] == [100]
+
+
+def test_two_looks_read_the_rows_of_ordinary_keys_once(spark, hot_keys, capsys):
+    rows = spark.range(300).selectExpr("if(id < 100, 0, id DIV 2) AS key", "id AS time")
+    timeline, time = Timeline.of(rows, ["key"], "time"), F.col("time")
+    timeline.annotate(timeline.annotate(rows, before=previous(time)), after=following(time)).explain()
+    assert capsys.readouterr().out.count("Range (") == 1
+
+
 def test_as_of_equals_brute_force(spark, either_layout):
     draw = random.Random(2)
     keys = draw.choices(["a", "a", "b", "c", None], k=200)
