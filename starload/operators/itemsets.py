@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.frames import union_all
-from starload.operators.skew import HotKeys, salted_join, tiled_join
+from starload.operators.skew import HotKeys, lookup_join, salted_join, tiled_join
 from starload.sources.scratch import materialize
 
 TILE_ITEMS = 256
@@ -29,15 +29,17 @@ class Baskets:
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """(a, b, baskets, baskets_a, baskets_b) for the items a < b that share at least `min_baskets` baskets.
 
-        A frequent pair must also occur outside any `min_baskets` - 1 baskets. So that many of the largest ones
-        propose no pairs, and only add to the counts of the pairs that the others propose.
+        Items in fewer baskets than that are not paired. A frequent pair must also occur outside any `min_baskets` - 1
+        baskets. So that many of the largest ones propose no pairs, and only add to the counts of those proposed.
         """
-        sizes = self.members.groupBy("basket").agg(F.ceil(F.count("*") / self.tile_items).alias("tiles"))
+        frequent = self.members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+        members = lookup_join(self.members, materialize(frequent), ["item"], "left_semi")
+        sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / self.tile_items).alias("tiles"))
         large = materialize(sizes.where("tiles > 1"))
         largest = [row.basket for row in large.orderBy(F.desc("tiles"), "basket").take(min_baskets)]
         is_aside = F.col("basket").isin(largest[: min_baskets - 1])
 
-        tiles = self._tiles(self.members.where(~is_aside), large)
+        tiles = self._tiles(members.where(~is_aside), large)
         proposed = _pairs_within(tiles)
         if len(largest) == min_baskets:
             proposed = union_all([proposed, _pairs_across(tiles.where("tiles > 1"))])

@@ -49,6 +49,18 @@ def test_giant_baskets_count_without_being_paired(spark):
     assert_rows(found, [("item1", "item2", 3, 3, 3)])
 
 
+def test_giant_baskets_of_frequent_items_are_not_paired_either(spark):
+    giant = [f"item{number}" for number in range(50_000)]
+    baskets = [giant, giant, ["item1", "item2"], *([item] for item in giant)]
+    assert_rows(baskets_of(spark, baskets, 256).frequent_pairs(3), [("item1", "item2", 3, 4, 4)])
+
+
+def test_rare_items_are_not_paired(spark):
+    # There are more giants than can be set aside, and pairing one would make 450 million rows.
+    giants = [["bread", "milk", *(f"rare{giant}-{number}" for number in range(30_000))] for giant in range(4)]
+    assert_rows(baskets_of(spark, giants, 256).frequent_pairs(3), [("bread", "milk", 4, 4, 4)])
+
+
 @cache
 def edits(one, other):
     if not one or not other:
