@@ -92,7 +92,8 @@ def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the base spans, those found by their form."""
-    scanned = read_table(spark, sf_dir, "documents").select("doc_id", secret_spans("text").alias("spans"))
+    docs = read_table(spark, sf_dir, "documents")
+    scanned = docs.select("doc_id", secret_spans("text", whole_matches=True).alias("spans"))
     base = F.filter("spans", lambda span: span["kind"] != RANDOM)
 
     def count(kind: str) -> Column:

@@ -54,20 +54,24 @@ Span = tuple[str, int, int]
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def secret_spans(text: Column | str, vocabulary: str | None = None, max_ratio: float = MAX_RATIO) -> Column:
+def secret_spans(
+    text: Column | str, vocabulary: str | None = None, max_ratio: float = MAX_RATIO, whole_matches: bool = False
+) -> Column:
     """The text's secrets as an array of (kind, start, end), in code points with the end excluded.
 
     Spans are in order of start, then of `KINDS`. A candidate with at most `max_ratio` characters per token is of kind
     "random", unless it overlaps a span found by its form. `vocabulary` is a tiktoken rank file, by default
     `DEFAULT_VOCABULARY` in the folder that the environment's TOKENIZER_DIR names; it travels to the tasks.
 
+    The span of an assignment is its value. With `whole_matches` it starts at the name that the value is assigned to.
+
     A null or empty text has no spans, and a long one is scanned whole. Being a column, it works on any table, empty
     or with repeated rows.
     """
     encoding = _load_encoding(vocabulary)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(_scan(texts, encoding, max_ratio), SPANS)
+        return pa.array(_scan(texts, encoding, max_ratio, whole_matches), SPANS)
 
     return map_texts(scan, text, "array<struct<kind: string, start: int, end: int>>")
 
@@ -91,10 +95,12 @@ def _load_encoding(vocabulary: str | None) -> tiktoken.Encoding:
     return tiktoken.Encoding("secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _scan(texts: pa.Array, encoding: tiktoken.Encoding, max_ratio: float) -> list[list[Span]]:
+def _scan(
+    texts: pa.Array, encoding: tiktoken.Encoding, max_ratio: float, whole_matches: bool = False
+) -> list[list[Span]]:
     """One pass of a linear-time matcher spares most texts the slower patterns."""
     suspects = pc.if_else(pc.match_substring_regex(texts, MAY_HOLD_SECRET), texts, "")
-    return [_spans(text, encoding, max_ratio) for text in suspects.to_pylist()]
+    return [_spans(text, encoding, max_ratio, whole_matches) for text in suspects.to_pylist()]
 
 
 def _between(text: str, spans: list[Span]) -> Iterator[str]:
@@ -106,10 +112,11 @@ def _between(text: str, spans: list[Span]) -> Iterator[str]:
     yield text[done:]
 
 
-def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[Span]:
-    spans = list(_spans_by_form(text))
-    taken = bytearray(len(text))
-    for _, start, end in spans:
+def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float, whole_matches: bool) -> list[Span]:
+    spans, taken = [], bytearray(len(text))
+    for kind, match in _matches_by_form(text):
+        start, end = match.span(match.lastindex)
+        spans.append((kind, match.start() if whole_matches else start, end))
         taken[start:end] = b"\1" * (end - start)
     for match in re.finditer(CANDIDATE, text):
         is_known = any(taken[match.start() : match.end()]) or any(re.fullmatch(form, match[0]) for form in HARMLESS)
@@ -118,12 +125,11 @@ def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[Spa
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _spans_by_form(text: str) -> Iterator[Span]:
+def _matches_by_form(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, least_length) in FORMS.items():
         for match in re.finditer(pattern, text):
-            start, end = match.span(match.lastindex)
-            if end - start >= least_length:
-                yield kind, start, end
+            if len(match[match.lastindex]) >= least_length:
+                yield kind, match
 
 
 def _characters_per_token(candidate: str, encoding: tiktoken.Encoding) -> float:

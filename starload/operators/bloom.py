@@ -19,9 +19,16 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, compared: Sequence[str]
     Each wanted value sets a few bits in one 64-bit word. There are never more words than may be broadcast, so with
     more than about eight values to a word the filter only gets less sharp.
     """
+    return split_by_match(rows, wanted, compared)[0]
+
+
+def split_by_match(rows: DataFrame, wanted: DataFrame, compared: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `possible_matches` and all other rows. Neither part is shuffled."""
     words = max(1, broadcast_bytes(rows.sparkSession) // BYTES_PER_WORD)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * turn}) & 63))" for turn in range(BITS_PER_VALUE))
     probe = {"_word": F.expr(f"pmod(shiftright(_hash, {6 * BITS_PER_VALUE}), {words})"), "_bits": F.expr(bits)}
     tested, added = (side.withColumn("_hash", F.xxhash64(*compared)).withColumns(probe) for side in (rows, wanted))
     filled = added.groupBy("_word").agg(F.bit_or("_bits").alias("_filled"))
-    return tested.join(F.broadcast(filled), "_word").where("(_bits & _filled) = _bits").select(*rows.columns)
+    probed = tested.join(F.broadcast(filled), "_word", "left")
+    passes = F.expr("(_bits & coalesce(_filled, 0L)) = _bits")
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)

@@ -2,6 +2,9 @@
 
 Everything here is an aggregation, never a window. Each task reduces a group to one row before the shuffle, so a
 group of any size costs no more than a small one. Nulls group together and sort lowest; text sorts by code point.
+
+Duplicates are the exception. Most of their groups are one row, so a task would hold all that it reads and save nothing.
+Of a large table only the huge groups are reduced first, and the rest after a shuffle into tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -11,7 +14,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.measures import total
 from starload.operators.frames import union_all
+from starload.operators.skew import HotKeys, task_count
+
+# Shuffles rows by some or all of the compared columns, into a number of tasks that None leaves to Spark.
+Layout = Callable[[DataFrame, int | None], DataFrame]
+
+
+def grouped_by(*columns: str) -> Layout:
+    """Rows that agree in `columns` share a task, so a join or window on these needs no further shuffle."""
+    return lambda rows, tasks: rows.repartition(tasks, *columns) if tasks else rows.repartition(*columns)
+
+
+def ranged_by(*columns: str) -> Layout:
+    """Each task holds one range of `columns`, so it writes to few partitions of a table that follows their order."""
+    order = list(dict.fromkeys(columns))
+    return lambda rows, tasks: rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -24,27 +43,35 @@ def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **t
     return _one_per_key(rows, key, order, F.min, totals)
 
 
-def drop_duplicates(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+def drop_duplicates(rows: DataFrame, compared: Sequence[str], layout: Layout | None = None) -> DataFrame:
     """One whole row per distinct value of `compared`, with the number of `copies` it stands for.
 
     The row that is least by the other columns survives, so the result does not depend on row order.
     """
     others = [name for name in rows.columns if name not in compared]
-    return least_per_key(rows, compared, others, copies=F.count("*")).select(*rows.columns, "copies")
+
+    def reduce(counted: DataFrame) -> DataFrame:
+        return least_per_key(counted, compared, others, copies=total("copies"))
+
+    counted = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    return _without_repeats(counted, compared, reduce, layout).select(*rows.columns, "copies")
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, compared: Sequence[str], arrival: str) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, stored: DataFrame, compared: Sequence[str], arrival: str, layout: Layout | None = None
+) -> DataFrame:
     """The distinct values of `compared` in `rows` that `stored` lacks, each with its earliest `arrival`.
 
-    One aggregation over both sides does the work of a duplicate removal and a null-safe anti-join.
+    One aggregation over both sides does the work of a duplicate removal and a null-safe anti-join. Only `rows` are
+    measured, so thin out a much larger `stored` first.
     """
-    both = union_all(
-        [
-            rows.select(*compared, arrival, F.lit(False).alias("_stored")),
-            stored.select(*compared, F.lit(True).alias("_stored")),
-        ]
-    )
-    sightings = both.groupBy(*compared).agg(F.min(arrival).alias(arrival), F.max("_stored").alias("_stored"))
+    sent = rows.select(*compared, arrival, F.lit(False).alias("_stored"))
+    known = stored.select(*compared, F.lit(True).alias("_stored"))
+
+    def reduce(seen: DataFrame) -> DataFrame:
+        return seen.groupBy(*compared).agg(F.min(arrival).alias(arrival), F.max("_stored").alias("_stored"))
+
+    sightings = _without_repeats(sent, compared, reduce, layout, known)
     return sightings.where(~F.col("_stored")).drop("_stored")
 
 
@@ -57,6 +84,23 @@ def absent_rows(rows: DataFrame, stored: DataFrame, identity: Column, order: Seq
     return candidates.join(stored.select(identity.alias("_identity")), "_identity", "left_anti").drop("_identity")
 
 
+def _without_repeats(
+    rows: DataFrame,
+    compared: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    layout: Layout | None,
+    *unmeasured: DataFrame,
+) -> DataFrame:
+    """`reduce` all rows to one per value of `compared`. It must take its own results as input too."""
+    tasks = task_count(rows)
+    if not tasks:
+        few = union_all([rows, *unmeasured])
+        return reduce(layout(few, None) if layout else few)
+    hot = HotKeys.of(rows, compared)
+    parts = [rows.where(~hot.is_hot()), reduce(rows.where(hot.is_hot()))] if hot else [rows]
+    return reduce((layout or grouped_by(*compared))(union_all([*parts, *unmeasured]), tasks))
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

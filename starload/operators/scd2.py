@@ -160,10 +160,13 @@ class Scd2:
     def _splice(self, stored: DataFrame, records: DataFrame, timeline: Timeline) -> DataFrame:
         rivals = union_all([stored.withColumn("_stored", F.lit(True)), records.withColumn("_stored", F.lit(False))])
         rank = ["_stored", *self.tracked, "update_time", ACTIVE, *stored.columns]
-        points = greatest_per_key(rivals, [*self.key, START], rank, _earliest=F.min(CREATED))
         values, was_stored = F.struct(*self.tracked), F.col("_stored")
         points = timeline.annotate(
-            points, _before=previous(values), _new_key=minimum(~was_stored), **{CREATED: minimum(F.col("_earliest"))}
+            rivals,
+            reduce=lambda rows: greatest_per_key(rows, [*self.key, START], rank, _earliest=F.min(CREATED)),
+            _before=previous(values),
+            _new_key=minimum(~was_stored),
+            **{CREATED: minimum(F.col("_earliest"))},
         )
         kept = points.where(was_stored | ~F.col("_before").eqNullSafe(values))
         was_active, is_open = F.col(ACTIVE) == 1, F.col(END).isNull()

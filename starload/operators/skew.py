@@ -20,6 +20,9 @@ BROADCAST_SETTING = "spark.starload.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 BYTES_PER_CELL = 16
 
+TASK_ROWS_SETTING = "spark.starload.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 # The largest thousand keys are split, or one per shuffle partition if that is more. So a key that takes the ordinary
 # path is either below the threshold or smaller than an average partition.
 HOT_KEYS_SPLIT = 1_000
@@ -32,6 +35,8 @@ MAX_WAYS = 16_384
 
 TILE_ROWS = 256
 
+SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -73,21 +78,36 @@ class HotKeys:
     def is_hot(self) -> Column:
         return self._is_among(self.sizes)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+    @property
+    def placement(self) -> tuple[str, ...]:
+        """The columns that decide the task of a `salted` row."""
+        return (*self.key, SALT) if self else self.key
+
+    def salted(self, rows: DataFrame, content: Sequence[str]) -> DataFrame:
+        """`rows` with all of `placement`. Rows of equal `content`, which must include the key, stay together."""
+        if not self:
+            return rows
+        salt = F.pmod(F.xxhash64(*content), self._salt_count()).cast("int")
+        return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", tasks: int | None = None) -> DataFrame:
         """Join `rows` to `lookup`, which has few rows per key; `how` is inner, left, left_semi or left_anti.
 
-        The rows of a hot key are salted over many tasks, and its lookup rows are repeated for each salt.
+        The rows of a hot key are salted over many tasks, and its lookup rows are repeated for each salt. Rows that are
+        `salted` keep their salt, and do not move if they already lie in as many `tasks` by their `placement`.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would show the repeated lookup rows")
-        if not self:
-            return rows.join(lookup, list(self.key), how)
-        if rows.select(*self.key).dtypes != lookup.select(*self.key).dtypes:
-            raise TypeError(f"both sides need the same types in {self.key}, or their hashes would differ")
-        salts = self._salt_count()
-        salted = rows.withColumn("_salt", F.when(self.is_hot(), scatter(rows, salts)).otherwise(0))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
+        if self:
+            if rows.select(*self.key).dtypes != lookup.select(*self.key).dtypes:
+                raise TypeError(f"both sides need the same types in {self.key}, or their hashes would differ")
+            salts = self._salt_count()
+            if SALT not in rows.columns:
+                rows = rows.withColumn(SALT, F.when(self.is_hot(), scatter(rows, salts)).otherwise(0))
+            lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        if tasks:
+            rows, lookup = (side.repartition(tasks, *self.placement) for side in (rows, lookup))
+        return rows.join(lookup, list(self.placement), how).drop(SALT)
 
     def _salt_count(self) -> Column:
         """Each hot key's share of the ways, raised to a power of two to keep the expression short; 1 for other keys."""
@@ -151,6 +171,14 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def task_count(rows: DataFrame) -> int | None:
+    """Count `rows` and give the number of tasks, in whole waves, that bounds the rows of each. None if they are few."""
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
+
+
 def scatter(rows: DataFrame, ways: Column) -> Column:
     """A number below `ways` that also spreads exact copies and, unlike a random one, is the same if a task reruns."""
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways).cast("int")

@@ -92,21 +92,37 @@ class Timeline:
     def key(self) -> tuple[str, ...]:
         return self.hot.key
 
-    def annotate(self, rows: DataFrame, then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
+    @property
+    def placement(self) -> tuple[str, ...]:
+        """The columns that decide the task of a row in `placed_as_of`."""
+        return (*self.key, SLICE) if self.hot else self.key
+
+    def annotate(
+        self,
+        rows: DataFrame,
+        then_by: Sequence[str] = (),
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+        **looks: Look,
+    ) -> DataFrame:
         """Add one column per look. The key must not be null, and with position and `then_by` must tell rows apart.
 
         With hot keys the result keeps a `_slice` column, null for the other keys, which lets a further call reuse the
         partitioning. Only the rows of hot keys are written to scratch space.
+
+        `reduce` is an aggregation within keys to apply first. For ordinary keys it shares the shuffle of the window.
         """
         order = (self.position, *then_by)
         if not self.hot:
-            return self._annotate_whole(rows, order, looks)
-        if SLICE in rows.columns:
+            return self._annotate_whole(reduce(rows.repartition(*self.key)) if reduce else rows, order, looks)
+        if SLICE in rows.columns and not reduce:
             whole, sliced = rows.where(F.isnull(SLICE)), rows.where(F.isnotnull(SLICE))
         else:
+            whole, hot = rows.where(~self.hot.is_hot()), rows.where(self.hot.is_hot())
+            if reduce:
+                whole, hot = reduce(whole.repartition(*self.key)), reduce(hot)
             # Spark can tell that one half's slice is always null and the other's never, and so parts them for free.
-            whole = rows.where(~self.hot.is_hot()).withColumn(SLICE, F.lit(None).cast("int"))
-            sliced = materialize(rows.where(self.hot.is_hot()).withColumn(SLICE, self._first_slice())).fillna(0, SLICE)
+            whole = whole.withColumn(SLICE, F.lit(None).cast("int"))
+            sliced = materialize(hot.withColumn(SLICE, self._first_slice())).fillna(0, SLICE)
         return union_all([self._annotate_whole(whole, order, looks), self._annotate_sliced(sliced, order, looks)])
 
     def _annotate_whole(self, rows: DataFrame, order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
@@ -133,19 +149,25 @@ class Timeline:
         `records` has one row per key and position, and no nulls in these or in `value`. Both sides are sorted
         together once, so the cost does not grow with rows times records as that of an interval join would.
         """
+        return self.placed_as_of(rows, records, value).drop(SLICE)
+
+    def placed_as_of(self, rows: DataFrame, records: DataFrame, value: str, tasks: int | None = None) -> DataFrame:
+        """`as_of` in any number of `tasks`. It keeps all of `placement`, over which a window needs no shuffle."""
         records = records.select(*self.key, self.position, value)
         if self.hot:
             rows = rows.withColumn(SLICE, self._first_slice()).withColumn(SLICE, self._scattered_slice(rows))
             records = records.withColumn(SLICE, self._first_slice())
             records = union_all([records, self._carried_over(records, value)])
         window = (
-            Window.partitionBy(*self.key, *([SLICE] if self.hot else []))
+            Window.partitionBy(*self.placement)
             .orderBy(self.position, "_asks")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         merged = union_all([rows.withColumn("_asks", F.lit(True)), records.withColumn("_asks", F.lit(False))])
+        if tasks:
+            merged = merged.repartition(tasks, *self.placement)
         answered = merged.withColumn(value, F.last(value, ignorenulls=True).over(window))
-        return answered.where("_asks").drop("_asks", SLICE)
+        return answered.where("_asks").drop("_asks")
 
     def _carried_over(self, records: DataFrame, value: str) -> DataFrame:
         """The record in force as each slice of a hot key opens. It has no position, so it sorts first."""

@@ -22,8 +22,11 @@ class StagedAppends:
     target: Table
 
     def write(self, commit: Commit, rows: DataFrame, partition: Column) -> list[date]:
-        """Replace the stage with `rows`, split by delivery and the target's `partition`. Returns the deliveries."""
-        labelled = rows.withColumn("_label", F.concat_ws("_", "load_date", partition)).hint("rebalance", "_label")
+        """Replace the stage with `rows`, split by delivery and the target's `partition`. Returns the deliveries.
+
+        Rows are written where they lie, so each task should hold those of few partitions.
+        """
+        labelled = rows.withColumn("_label", F.concat_ws("_", "load_date", partition))
         commit.replace(self.stage, labelled, partition_by=F.col("_label"))
         return sorted({date.fromisoformat(label.partition("_")[0]) for label in commit.partitions(self.stage)})
 
@@ -49,8 +52,13 @@ class DeliveryLedger:
         then do too, so that later deliveries still win. Finding out takes one scan, and no shuffle of rows.
         """
         hashes = union_all(rows.select("load_date", F.xxhash64(*rows.columns).alias("hash")) for rows in feeds)
-        sums = hashes.groupBy("load_date").agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20,0)")))
-        self._checksums = {delivery: f"{rows}:{hash_sum}" for delivery, rows, hash_sum in sorted(sums.collect())}
+        # Whole hashes would overflow a bigint, and wide decimals are slow to add, so they are summed in three pieces.
+        pieces = ("shiftright(hash, 44)", f"shiftright(hash, 22) & {2**22 - 1}", f"hash & {2**22 - 1}")
+        sums = hashes.groupBy("load_date").agg(F.count("*"), *(F.sum(F.expr(piece)) for piece in pieces))
+        self._checksums = {
+            delivery: f"{rows}:{(high << 44) + (middle << 22) + low}"
+            for delivery, rows, high, middle, low in sorted(sums.collect())
+        }
         finished = commit.progress(self.name, {})
         pending = list(dropwhile(lambda day: finished.get(str(day)) == self._checksums[day], self._checksums))
         commit.record_progress(self.name, finished | dict.fromkeys(map(str, pending)))

@@ -23,9 +23,9 @@ from starload.model.retail import (
 )
 from starload.model.schema import Table
 from starload.operators.calendar import calendar
-from starload.operators.skew import HotKeys
+from starload.operators.skew import HotKeys, task_count
 from starload.plans.current import current_products, current_profiles
-from starload.plans.feeds import sale_lines
+from starload.plans.feeds import sale_lines_by
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Warehouse
 
@@ -63,16 +63,18 @@ def sales_star_extract(
     sales = inputs.feed(SALES)
     # A row per day of the span, which is safe to broadcast however many sales there are.
     days = calendar(spark, first, last).withColumnRenamed("date_key", "sales_date_key")
+    products, customers, tasks = HotKeys.of(sales, SOLD_PRODUCT), HotKeys.of(sales, CUSTOMERS.key), task_count(sales)
+    kept = dict.fromkeys([*FROM_FACT, *FROM_CALENDAR, *products.placement])
     lines = (
-        sale_lines(sales)
+        sale_lines_by(sales, products)
         .withColumns(line_measures())
         .join(F.broadcast(days), "sales_date_key", "left")
-        .select(*FROM_FACT, *FROM_CALENDAR, month_label(F.col("date")).alias("booked_in"))
+        .select(*kept, month_label(F.col("date")).alias("booked_in"))
     )
     if months is not None:
         lines = lines.where(F.col("booked_in").isin(*months))
-    with_product = HotKeys.of(sales, SOLD_PRODUCT).join(lines, current_products(inputs, *FROM_PRODUCT))
-    wide = HotKeys.of(sales, CUSTOMERS.key).join(with_product, current_profiles(inputs, *FROM_PROFILE))
+    with_product = products.join(lines, current_products(inputs, *FROM_PRODUCT), tasks=tasks)
+    wide = customers.join(with_product, current_profiles(inputs, *FROM_PROFILE), tasks=tasks)
 
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.commit() as commit:

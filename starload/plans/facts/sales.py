@@ -12,7 +12,7 @@ from starload.functions.measures import line_measures
 from starload.model.retail import FACT_SALES, SALES, STAGES
 from starload.model.schema import Table
 from starload.operators.bloom import possible_matches
-from starload.operators.dedup import unseen_rows
+from starload.operators.dedup import ranged_by, unseen_rows
 from starload.operators.numbering import number_rows
 from starload.plans.deliveries import StagedAppends
 from starload.plans.feeds import sale_lines
@@ -24,6 +24,9 @@ from starload.sources.warehouse import Commit, Snapshot, Warehouse
 NEW_FACTS = StagedAppends(STAGES[FACT_SALES], FACT_SALES)
 BACKLOG = "backlog"
 
+# The further columns cut a crowded instant, or the lines without a time, into several ranges.
+BY_TIME_OF_SALE = ranged_by("sales_timestamp", *SALES.columns)
+
 
 def sales_fact_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each delivery's new sale lines, numbered without gaps and with their value, cost and margin.
@@ -63,15 +66,16 @@ def append_backlog(commit: Commit, lines: DataFrame) -> None:
 
 
 def new_lines(snapshot: Snapshot, table: Table, sales: DataFrame) -> DataFrame:
-    """The distinct lines of `sales` that `table` lacks.
+    """The distinct lines of `sales` that `table` lacks, each task holding those of one span of time.
 
     Of the table, only the months that `sales` has are scanned, and only lines that may be among `sales` are shuffled.
     """
     if not (stored_months := list(snapshot.partitions(table))):
-        return sale_lines(sales)
+        return sale_lines(sales, BY_TIME_OF_SALE)
     overlapping = sales.where(sale_month().isin(stored_months))
     stored = snapshot.read(table, partitions=partitions_of(overlapping, sale_month()))
-    return unseen_rows(sales, possible_matches(stored, overlapping, SALES.columns), SALES.columns, arrival="load_date")
+    candidates = possible_matches(stored, overlapping, SALES.columns)
+    return unseen_rows(sales, candidates, SALES.columns, arrival="load_date", layout=BY_TIME_OF_SALE)
 
 
 def as_facts(written: DataFrame, after: int) -> DataFrame:

@@ -57,7 +57,7 @@ def _count_lines(commit: Commit, lines: DataFrame) -> None:
         F.col("load_date").alias("first_load_date"),
         F.col("load_date").alias("last_load_date"),
     )
-    rewrite_touched(commit, DAILY_SUMMARY, month_label(day_from_key("sales_date_key")), increments, _add_up)
+    rewrite_touched(commit, DAILY_SUMMARY, month_label(day_from_key("sales_date_key")), increments, _add_up, GRAIN)
 
 
 def _add_up(stored: DataFrame, increments: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from starload.functions.columns import none_null
 from starload.functions.hashing import key_hash
 from starload.model.retail import CUSTOMER_TRACKED, CUSTOMERS, DIM_CUSTOMER, PRODUCTS, SALES, SOLD_PRODUCT
 from starload.model.schema import Feed
-from starload.operators.dedup import greatest_per_key, least_per_key
+from starload.operators.dedup import Layout, drop_duplicates, greatest_per_key, grouped_by
 from starload.operators.frames import union_all
+from starload.operators.skew import SALT, HotKeys
 from starload.sources.inputs import Inputs
 
 
@@ -34,9 +35,15 @@ def with_address(customers: DataFrame) -> DataFrame:
     return customers.withColumns(address_parts())
 
 
-def sale_lines(sales: DataFrame) -> DataFrame:
+def sale_lines(sales: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Each sale line once, however often it was sent, under the delivery that first brought it."""
-    return least_per_key(sales, SALES.columns, ["load_date"])
+    compared = [*SALES.columns, SALT] if SALT in sales.columns else SALES.columns
+    return drop_duplicates(sales.select(*compared, "load_date"), compared, layout).drop("copies")
+
+
+def sale_lines_by(sales: DataFrame, keys: HotKeys) -> DataFrame:
+    """`sale_lines`, salted and placed for a join or window on `keys`, so that one shuffle serves both steps."""
+    return sale_lines(keys.salted(sales, SALES.columns), grouped_by(*keys.placement))
 
 
 def price_points(products: DataFrame) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.functions.columns import none_null
 from starload.model.retail import CUSTOMERS, SALES, SOLD_PRODUCT
 from starload.operators.rules import breaks_any
-from starload.operators.skew import HotKeys
-from starload.plans.reports.prices import with_list_price
+from starload.operators.skew import HotKeys, lookup_join, task_count
+from starload.plans.feeds import sale_lines_by
+from starload.plans.reports.prices import price_timeline, with_list_price
 from starload.sources.inputs import Inputs
 from starload.sources.scratch import materialize
 
@@ -50,11 +52,17 @@ def sales_anomaly_scores(spark: SparkSession, data_dir: str, alarm: float = ALAR
     inputs = Inputs(spark, data_dir)
     sales = inputs.feed(SALES)
     passing = sales.where(~breaks_any(inputs.rules().checked(SALES, sales)))
-    lines = materialize(_with_signals(with_list_price(inputs, passing, SALES.columns)))
+    customers, products = HotKeys.of(passing, CUSTOMERS.key), price_timeline(inputs, passing)
+
+    # Lines lie by customer to lose their repeats, then by product to get their prices, and are summed where they lie.
+    bought = sale_lines_by(passing, customers).withColumn("signals", F.struct(_quantity_signal()))
+    bought = _with_sums(bought, customers, ["quantity"], "customer").select(*SALES.columns, "customer_quantity")
+    priced = _with_signals(with_list_price(inputs, bought, products, task_count(sales)))
+    lines = materialize(_with_sums(priced, products, SIGNALS, "product"))
     overall = _overall_norms(lines)
 
-    summed = HotKeys.of(lines, SOLD_PRODUCT).join(lines, _sums(lines, SOLD_PRODUCT, SIGNALS, "product"))
-    summed = HotKeys.of(lines, CUSTOMERS.key).join(summed, _sums(lines, CUSTOMERS.key, ["quantity"], "customer"))
+    summed = _with_hot_sums(lines, lines, products.hot, SIGNALS, "product")
+    summed = _with_hot_sums(summed, lines, customers, ["quantity"], "customer")
     norms = {signal: _norm_of_others("product", signal, overall[signal]) for signal in SIGNALS}
     usual, habit = norms["quantity"], _norm_of_others("customer", "quantity", overall["quantity"])
     expected = usual.centre + habit.centre - overall["quantity"].centre
@@ -75,9 +83,16 @@ def sales_anomaly_scores(spark: SparkSession, data_dir: str, alarm: float = ALAR
 def _with_signals(lines: DataFrame) -> DataFrame:
     """Add the struct `signals` in whole log points (hundredths of a natural logarithm), which sum exactly."""
     price = F.ln(F.abs("unit_price"))
-    logs = (price - F.ln("list_price"), F.ln("unit_cost") - price, F.ln(F.abs(F.col("quantity").cast("double"))))
-    points = (F.rint(100 * log).cast("bigint").alias(signal) for signal, log in zip(SIGNALS, logs))
-    return lines.withColumn("signals", F.struct(*points))
+    amounts = (_points(price - F.ln("list_price")).alias("price"), _points(F.ln("unit_cost") - price).alias("cost"))
+    return lines.withColumn("signals", F.struct(*amounts, _quantity_signal()))
+
+
+def _quantity_signal() -> Column:
+    return _points(F.ln(F.abs(F.col("quantity").cast("double")))).alias("quantity")
+
+
+def _points(log: Column) -> Column:
+    return F.rint(100 * log).cast("bigint")
 
 
 def _overall_norms(lines: DataFrame) -> dict[str, Norm]:
@@ -95,13 +110,27 @@ def _overall_norms(lines: DataFrame) -> dict[str, Norm]:
     return norms
 
 
-def _sums(lines: DataFrame, key: Sequence[str], signals: Sequence[str], group: str) -> DataFrame:
-    """Per key, a struct `<group>_<signal>` of each signal's count, sum and sum of squares."""
+def _with_sums(lines: DataFrame, layout: HotKeys | Timeline, signals: Sequence[str], group: str) -> DataFrame:
+    """Add a struct `<group>_<signal>` of each signal's `_sums` over the line's key, or over its part of a hot key."""
+    together = Window.partitionBy(*layout.placement)
+    sums = {name: _sums(name, lambda aggregate: aggregate.over(together)) for name in signals}
+    return lines.withColumns({f"{group}_{name}": F.when(none_null(layout.key), sums[name]) for name in signals})
+
+
+def _with_hot_sums(summed: DataFrame, lines: DataFrame, hot: HotKeys, signals: Sequence[str], group: str) -> DataFrame:
+    """In place of the sums over a part of a hot key, put those over all its `lines`."""
+    if not hot:
+        return summed
+    whole = lines.where(hot.is_hot()).groupBy(*hot.key).agg(*(_sums(name).alias(f"_{name}") for name in signals))
+    completed = {f"{group}_{name}": F.coalesce(f"_{name}", f"{group}_{name}") for name in signals}
+    return lookup_join(summed, materialize(whole), hot.key).withColumns(completed).select(*summed.columns)
 
-    def sums(value: Column) -> Column:
-        return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
 
-    return lines.groupBy(*key).agg(*(sums(F.col("signals")[name]).alias(f"{group}_{name}") for name in signals))
+def _sums(signal: str, scope: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
+    """A struct of the signal's count, sum and sum of squares."""
+    value = F.col("signals")[signal]
+    aggregates = {"n": F.count(value), "sum": F.sum(value), "squares": F.sum(value**2)}
+    return F.struct(*(scope(aggregate).alias(name) for name, aggregate in aggregates.items()))
 
 
 def _norm_of_others(group: str, signal: str, overall: Norm) -> Norm:

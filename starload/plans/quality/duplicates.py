@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starload.functions.measures import total
 from starload.model.retail import CUSTOMERS, FEEDS, PRODUCTS, SALES
 from starload.model.schema import Feed
-from starload.operators.dedup import drop_duplicates
+from starload.operators.dedup import Layout, drop_duplicates
 from starload.plans.feeds import by_feed
 from starload.sources.inputs import Inputs
 from starload.sources.warehouse import Commit, Warehouse
@@ -46,13 +46,18 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_duplicates(
-    commit: Commit, feed: Feed, rows: DataFrame, compared: Sequence[str] | None = None, sort_by: str | None = None
+    commit: Commit,
+    feed: Feed,
+    rows: DataFrame,
+    compared: Sequence[str] | None = None,
+    sort_by: str | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Replace the feed's working copy with one row per value of `compared` (default: all feed columns).
 
     The number of rows removed is logged, and kept in the warehouse as progress `duplicates_removed/<feed>`.
     """
-    distinct = drop_duplicates(rows.select(*feed.delivered.columns), compared or feed.columns)
+    distinct = drop_duplicates(rows.select(*feed.delivered.columns), compared or feed.columns, layout)
     kept = commit.replace(feed.working_copy, distinct.sortWithinPartitions(sort_by) if sort_by else distinct)
     removed = kept.agg(total(F.col("copies") - 1)).first()[0]
     commit.record_progress(f"duplicates_removed/{feed.name}", removed)

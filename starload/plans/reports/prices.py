@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from starload.functions.columns import none_null
 from starload.functions.measures import TOTAL_MONEY, money_total, sales_value
 from starload.model.retail import DIM_PRODUCT, PRODUCTS, SALES, SOLD_PRODUCT
 from starload.operators.frames import union_all
+from starload.operators.skew import task_count
 from starload.operators.timeline import Timeline, changes, total_before
 from starload.plans.feeds import price_points, sale_lines
 from starload.sources.inputs import Inputs
@@ -23,7 +22,8 @@ def sales_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, count the lines sold at, below and above the list price then in force, and value the difference."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.feed(SALES).where(none_null(SOLD_PRODUCT))
-    priced = with_list_price(inputs, sales, [*SOLD_PRODUCT, "sales_timestamp", "unit_price", "quantity"])
+    lines = sale_lines(sales).select(*SOLD_PRODUCT, "sales_timestamp", "unit_price", "quantity")
+    priced = with_list_price(inputs, lines, price_timeline(inputs, sales), task_count(sales))
     discount = F.col("list_price") - F.col("unit_price")
     return priced.groupBy(*SOLD_PRODUCT).agg(
         F.count_if(discount.isNull()).alias("unpriced_lines"),
@@ -85,11 +85,19 @@ def price_change_effect(spark: SparkSession, data_dir: str, days: int = 28) -> D
     )
 
 
-def with_list_price(inputs: Inputs, sales: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The `kept` columns of each distinct line of `sales`, and the `list_price` in force when it was sold, if any."""
-    revisions = union_all([inputs.table(DIM_PRODUCT), inputs.feed(PRODUCTS)])
-    prices = price_points(revisions).withColumnsRenamed({**AS_SOLD, "price": "list_price"})
-    return _timeline(sales, revisions).as_of(sale_lines(sales).select(*kept), prices, "list_price")
+def with_list_price(inputs: Inputs, lines: DataFrame, timeline: Timeline, tasks: int | None = None) -> DataFrame:
+    """Each of `lines` with the `list_price` in force when it was sold, if any, and its placement on `timeline`."""
+    prices = price_points(_known_revisions(inputs)).withColumnsRenamed({**AS_SOLD, "price": "list_price"})
+    return timeline.placed_as_of(lines, prices, "list_price", tasks)
+
+
+def price_timeline(inputs: Inputs, sales: DataFrame) -> Timeline:
+    """The layout in which the lines of `sales` meet their list prices."""
+    return _timeline(sales, _known_revisions(inputs))
+
+
+def _known_revisions(inputs: Inputs) -> DataFrame:
+    return union_all([inputs.table(DIM_PRODUCT), inputs.feed(PRODUCTS)])
 
 
 def _timeline(sales: DataFrame, revisions: DataFrame) -> Timeline:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.model.schema import Table
+from starload.operators.bloom import split_by_match
+from starload.operators.frames import union_all
 from starload.sources.warehouse import Commit
 
 BUCKETS_SETTING = "spark.starload.keyBuckets"
@@ -20,11 +22,19 @@ def rewrite_touched(
     partition: Column,
     changes: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    key: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the partitions that `changes` fall in with `merge(their stored rows, changes)`, and return them."""
+    """Replace the partitions that `changes` fall in with `merge(their stored rows, changes)`, and return them.
+
+    If `merge` changes a stored row only where its `key` is among the changes, naming that spares the rest a shuffle.
+    """
     touched = partitions_of(changes, partition)
-    merged = merge(commit.read(table, partitions=touched), changes)
-    return commit.replace(table, _balanced(merged, partition), partition_by=F.col("_partition"), partitions=touched)
+    stored, copied = commit.read(table, partitions=touched), []
+    if key and (stored_partitions := list(commit.partitions(table))):
+        stored, others = split_by_match(stored, changes.where(partition.cast("string").isin(stored_partitions)), key)
+        copied = [others.withColumn("_partition", partition)]
+    rows = union_all([_balanced(merge(stored, changes), partition), *copied])
+    return commit.replace(table, rows, partition_by=F.col("_partition"), partitions=touched)
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:

@@ -30,7 +30,7 @@ from starload.operators.rules import RuleCatalog
 from starload.plans.dimensions.customers import merged_customers
 from starload.plans.dimensions.dates import write_calendar
 from starload.plans.dimensions.staging import stage_and_publish
-from starload.plans.facts.sales import append_backlog
+from starload.plans.facts.sales import BY_TIME_OF_SALE, append_backlog
 from starload.plans.landing.files import land_records
 from starload.plans.landing.jobs import waiting_records
 from starload.plans.parallel import concurrently
@@ -78,7 +78,7 @@ class BacklogLoad:
         publish_dimensions(commit)
 
     def _load_sales(self, commit: Commit, sales: DataFrame) -> None:
-        lines = remove_duplicates(commit, SALES, sales, sort_by="load_date")
+        lines = remove_duplicates(commit, SALES, sales, sort_by="load_date", layout=BY_TIME_OF_SALE)
         concurrently(commit.spark, partial(append_backlog, commit, lines), partial(self._inspect, commit, SALES, lines))
 
     def _load_dimensions(self, commit: Commit, feeds: Mapping[Feed, DataFrame], load_time: datetime) -> None:

@@ -7,6 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.hashing import change_hash
 from starload.model.retail import FEEDS
 from starload.model.schema import Table
 from starload.operators.frames import no_rows, union_all
@@ -46,7 +47,11 @@ def warehouse_top_up(
 
 
 def _replaced(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """Files never change, so a table that still has all its folders has lost no row and need not be read."""
+    """The fingerprint of each row that the table has lost. Only fingerprints are shuffled, not the wide rows.
+
+    Files never change, so a table that still has all its folders has lost no row and need not be read.
+    """
+    fingerprint = change_hash(*table.columns).alias("row_hash")
     if set(before.locations(table)) <= set(after.locations(table)):
-        return no_rows(after.spark, table)
-    return before.read(table).exceptAll(after.read(table))
+        return no_rows(after.spark, table).select(fingerprint)
+    return before.read(table).select(fingerprint).exceptAll(after.read(table).select(fingerprint))

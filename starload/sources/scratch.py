@@ -11,11 +11,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starload.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 _scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch_scope", default=None)
 
@@ -25,11 +26,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that uses Zstandard's fastest level, for smaller files than Snappy's, unless the session has a codec."""
+    if rows.sparkSession.conf.get(CODEC_SETTING, None):
+        return rows.write
+    return rows.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts their lineage and tells Spark their true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    parquet_writer(rows).parquet(folder)
     if (written := _scope.get()) is not None:
         parent, _, name = folder.rpartition("/")
         written.append((Folder(spark, parent), name))

@@ -27,7 +27,7 @@ from starload.model.schema import Table
 from starload.operators.frames import conform, no_rows
 from starload.sources.folders import Folder
 from starload.sources.inputs import Inputs
-from starload.sources.scratch import scratch_folder
+from starload.sources.scratch import parquet_writer, scratch_folder
 
 MANIFESTS = "_manifests"
 PARTITION = "part"
@@ -160,11 +160,11 @@ class Commit(Snapshot):
     def _write(self, table: Table, rows: DataFrame, batch: str, partition_by: Column | None, drop: list) -> DataFrame:
         path = f"{table.layer}/{table.name}/{uuid4().hex}"
         if partition_by is None:
-            conform(rows, table).write.parquet(f"{self.root}/{path}")
+            parquet_writer(conform(rows, table)).parquet(f"{self.root}/{path}")
             written = [{"path": path, "batch": batch, "partition": None}]
         else:
             labelled = conform(rows.withColumn(PARTITION, partition_by.cast("string")), table, keep=[PARTITION])
-            labelled.write.partitionBy(PARTITION).parquet(f"{self.root}/{path}")
+            parquet_writer(labelled).partitionBy(PARTITION).parquet(f"{self.root}/{path}")
             written = [
                 {"path": f"{path}/{name}", "batch": batch, "partition": unquote(name.removeprefix(f"{PARTITION}="))}
                 for name in self._files.names(path)
