@@ -43,7 +43,7 @@ class DeliveryLedger:
 
     def __init__(self, name: str):
         self.name = name
-        self._checksums: dict[date, str] = {}
+        self.checksums: dict[date, str] = {}
 
     def open_pending(self, commit: Commit, *feeds: DataFrame) -> list[date]:
         """Strike the deliveries that need loading off the ledger, and return them in ascending order.
@@ -55,18 +55,18 @@ class DeliveryLedger:
         # Whole hashes would overflow a bigint, and wide decimals are slow to add, so they are summed in three pieces.
         pieces = ("shiftright(hash, 44)", f"shiftright(hash, 22) & {2**22 - 1}", f"hash & {2**22 - 1}")
         sums = hashes.groupBy("load_date").agg(F.count("*"), *(F.sum(F.expr(piece)) for piece in pieces))
-        self._checksums = {
+        self.checksums = {
             delivery: f"{rows}:{(high << 44) + (middle << 22) + low}"
             for delivery, rows, high, middle, low in sorted(sums.collect())
         }
         finished = commit.progress(self.name, {})
-        pending = list(dropwhile(lambda day: finished.get(str(day)) == self._checksums[day], self._checksums))
+        pending = list(dropwhile(lambda day: finished.get(str(day)) == self.checksums[day], self.checksums))
         commit.record_progress(self.name, finished | dict.fromkeys(map(str, pending)))
         return pending
 
     def record(self, commit: Commit, delivery: date) -> None:
         """Enter a pending delivery as finished."""
-        commit.record_progress(self.name, commit.progress(self.name) | {str(delivery): self._checksums[delivery]})
+        commit.record_progress(self.name, commit.progress(self.name) | {str(delivery): self.checksums[delivery]})
 
 
 def split_by_delivery(commit: Commit, table: Table, rows: DataFrame) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from starload.sources.warehouse import Snapshot, Warehouse
 
 COMPLETE = "complete_deliveries"
 UNFINISHED = "unfinished_batch"
+STAGED = "staged_backlog"
 
 
 class DeliveryLoader:
@@ -53,20 +55,20 @@ class DeliveryLoader:
         return pending
 
     def stage_pending(self) -> list[date]:
-        """Split what is not complete into deliveries without repeats, so that none has to scan the whole backlog."""
+        """Split what is not complete into deliveries without repeats, so that none has to scan the whole backlog.
+
+        What a stopped run had staged is used again, unless the feeds, the rules or the tables have changed since.
+        """
         with self.warehouse.commit() as commit:
             pending = self.ledger.open_pending(commit, *self.feeds.values())
-            backlog = {feed: rows.where(F.col("load_date").isin(pending)) for feed, rows in self.feeds.items()}
-            # The facts have a stage of their own, so of the sales only those to be logged are needed again.
-            needed = {**backlog, SALES: failing_rows(backlog[SALES], self.rules[SALES])}
+            is_staged = commit.progress(STAGED) == self._stage_fingerprint(commit)
             unfinished = commit.progress(UNFINISHED) or ""
             if unfinished.startswith(tuple(map(date.isoformat, pending))):
                 commit.clear(FACT_SALES, batch=unfinished)
                 commit.clear(AUDIT_LOG, batch=unfinished)
-            splits = (
-                partial(split_by_delivery, commit, feed.working_copy, rows.distinct()) for feed, rows in needed.items()
-            )
-            concurrently(commit.spark, partial(stage_new_lines, commit, backlog[SALES]), *splits)
+            if not is_staged:
+                self._stage(commit, pending)
+            commit.record_progress(STAGED, self._stage_fingerprint(commit))
         return pending
 
     def load(self, delivery: date) -> None:
@@ -87,6 +89,7 @@ class DeliveryLoader:
                 *(partial(audit, commit, feed, rows[feed], self.rules[feed]) for feed in FEEDS),
             )
             commit.record_progress(UNFINISHED, batch)
+            commit.record_progress(STAGED, self._stage_fingerprint(commit))
 
     def publish(self, delivery: date) -> None:
         """Publish the dimensions of the delivery just written, and record it as complete with their sizes."""
@@ -97,6 +100,21 @@ class DeliveryLoader:
             self.ledger.record(commit, delivery)
             commit.record_progress(UNFINISHED, None)
 
+    def _stage(self, commit: Commit, pending: list[date]) -> None:
+        backlog = {feed: rows.where(F.col("load_date").isin(pending)) for feed, rows in self.feeds.items()}
+        # The facts have a stage of their own, so of the sales only those to be logged are needed again.
+        needed = {**backlog, SALES: failing_rows(backlog[SALES], self.rules[SALES])}
+        splits = (
+            partial(split_by_delivery, commit, feed.working_copy, rows.distinct()) for feed, rows in needed.items()
+        )
+        concurrently(commit.spark, partial(stage_new_lines, commit, backlog[SALES]), *splits)
+
+    def _stage_fingerprint(self, snapshot: Snapshot) -> str:
+        """A digest of the stage and all that it depends on. Files never change, so their folders stand for tables."""
+        tables = (FACT_SALES, NEW_FACTS.stage, *(feed.working_copy for feed in self.feeds))
+        state = (self.ledger.checksums, self.rules[SALES], [snapshot.locations(table) for table in tables])
+        return sha256(repr(state).encode()).hexdigest()
+
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A recovery drill: abandon the load inside its last delivery, let a new run finish, and report each delivery."""

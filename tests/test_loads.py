@@ -330,3 +330,22 @@ def test_one_month_of_the_extract_can_be_read_and_replaced_alone(spark, tmp_path
     warehouse = Warehouse(spark, warehouse_dir)
     assert_rows(warehouse.read(STAR_EXTRACT).select("month", "sales_value"), [(1, 1), (2, 2), (None, 1)])
     assert_rows(warehouse.read(STAR_EXTRACT, partitions=["202301"]).select("month"), [(1,)])
+
+
+def test_a_restart_stages_again_only_if_its_feeds_or_its_stage_have_changed(spark, tmp_path, warehouse_dir):
+    def stop_after_writing(data_dir):
+        run = loader(spark, data_dir, warehouse_dir)
+        run.write(*run.stage_pending())
+        return run.warehouse.locations(FACT_SALES)
+
+    data_dir = write_inputs(tmp_path / "early", sales_load=[sale()])
+    first = stop_after_writing(data_dir)
+    assert stop_after_writing(data_dir) == first
+
+    JOBS["dedup_sales_feed"](spark, data_dir, warehouse_dir)
+    assert stop_after_writing(data_dir) != first
+
+    stop_after_writing(write_inputs(tmp_path / "late", sales_load=[sale(), sale("O2")]))
+    lines = Warehouse(spark, warehouse_dir).read(FACT_SALES)
+    assert_rows(lines.select("order_id"), [("O1",), ("O2",)])
+    assert_numbered_by_delivery(lines)
