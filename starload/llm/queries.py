@@ -91,7 +91,10 @@ def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of the base spans, those found by their form."""
+    """Where each document holds secrets, with counts and a digest of the base spans, those found by their form.
+
+    A base span is a whole match, so that of an assignment starts at its name.
+    """
     docs = read_table(spark, sf_dir, "documents")
     scanned = docs.select("doc_id", secret_spans("text", whole_matches=True).alias("spans"))
     base = F.filter("spans", lambda span: span["kind"] != RANDOM)
