@@ -6,6 +6,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,6 +181,19 @@ def task_count(rows: DataFrame) -> int | None:
     return math.ceil(needed / cores) * cores if needed > 1 else None
 
 
+def bounded_scans(written: DataFrame) -> list[DataFrame]:
+    """Scans that together read `written`, which must be whole Parquet files, in about `task_count` tasks.
+
+    Spark packs the files of a scan into one task per core, up to a limit on compressed bytes. That can be many millions
+    of rows, which a write by partition sorts and spills. So each wave of tasks gets a scan of its own.
+    """
+    spark, files = written.sparkSession, sorted(map(unquote, written.inputFiles()))
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) <= cores or (waves := (task_count(written) or cores) // cores) == 1:
+        return [written]
+    return [spark.read.schema(written.schema).parquet(*wave) for wave in batched(files, math.ceil(len(files) / waves))]
+
+
 def scatter(rows: DataFrame, ways: Column) -> Column:
     """A number below `ways` that also spreads exact copies and, unlike a random one, is the same if a task reruns."""
     return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways).cast("int")

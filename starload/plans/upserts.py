@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starload.model.schema import Table
 from starload.operators.bloom import split_by_match
 from starload.operators.frames import union_all
+from starload.operators.skew import bounded_scans
 from starload.sources.warehouse import Commit
 
 BUCKETS_SETTING = "spark.starload.keyBuckets"
@@ -31,7 +32,8 @@ def rewrite_touched(
     touched = partitions_of(changes, partition)
     stored, copied = commit.read(table, partitions=touched), []
     if key and (stored_partitions := list(commit.partitions(table))):
-        stored, others = split_by_match(stored, changes.where(partition.cast("string").isin(stored_partitions)), key)
+        overlapping = changes.where(partition.cast("string").isin(stored_partitions))
+        stored, others = split_by_match(union_all(bounded_scans(stored)), overlapping, key)
         copied = [others.withColumn("_partition", partition)]
     rows = union_all([_balanced(merge(stored, changes), partition), *copied])
     return commit.replace(table, rows, partition_by=F.col("_partition"), partitions=touched)
