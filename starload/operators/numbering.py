@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.frames import literal_rows
+from starload.operators.frames import literal_rows, union_all
 from starload.operators.timeline import Timeline, total_before
 from starload.sources.scratch import materialize
 
@@ -16,16 +16,21 @@ MAX_BROADCAST_RUNS = 500_000
 MIN_ROWS_PER_TASK = 20_000
 
 
-def number_rows(written: DataFrame, column: str, after: int = 0, order: Sequence[str] = ()) -> DataFrame:
-    """Set `column` to after + 1, after + 2, ... on rows that are read straight from Parquet files.
+def number_rows(
+    written: DataFrame | Sequence[DataFrame], column: str, after: int = 0, order: Sequence[str] = ()
+) -> DataFrame:
+    """Set `column` to after + 1, after + 2, ... on rows that one or more scans read straight from Parquet files.
 
     Numbers rise with the `order` columns, which must not be null. Within a file, rows with equal values there must
     stand together, in one run. A row's number is its place in its run plus the sizes of the runs before. Files never
     change, so a task that reruns gives the same numbers.
     """
+    scans = [written] if isinstance(written, DataFrame) else written
+    written = union_all(scans)
     if not written.inputFiles():
         return written.withColumn(column, F.raise_error(F.lit("only written rows can be numbered")).cast("bigint"))
-    placed = written.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+    place = {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
+    placed = union_all(scan.withColumns(place) for scan in scans)
     run, rows = [*order, "_file"], F.count("*")
     is_run = F.max("_index") - F.min("_index") + 1 == rows
     size = F.when(is_run, rows).otherwise(F.raise_error(F.lit("a file is not sorted by the order of its numbers")))

@@ -13,9 +13,10 @@ from starload.functions.columns import any_of, none_null
 from starload.functions.dates import time_literal
 from starload.functions.hashing import change_hash
 from starload.functions.measures import total
+from starload.operators.bloom import split_by_match
 from starload.operators.dedup import greatest_per_key
 from starload.operators.frames import union_all
-from starload.operators.skew import salted_join
+from starload.operators.skew import salted_join, task_count
 from starload.operators.timeline import Timeline, following, minimum, periods, previous
 
 START = "effective_start_date"
@@ -50,12 +51,13 @@ class Scd2:
         starts = union_all(rows.select(*self.key, START) for rows in (stored, records))
         timeline = Timeline.of(starts, self.key, START)
         touched = records.select(*self.key).distinct().withColumn("_touched", F.lit(True))
-        marked = timeline.hot.join(stored, touched)
-        # Spark cannot push this condition below the join, so both halves share one scan and shuffle of the dimension,
+        candidates, *bystanders = self._thinned(stored, records)
+        marked = timeline.hot.join(candidates, touched)
+        # Spark cannot push this condition below the join, so both halves share one scan and shuffle of the candidates,
         # unless hot keys make the splice a job of its own.
         involved = F.coalesce(F.col("_touched") & F.col(START).isNotNull(), F.lit(False))
 
-        left_aside = marked.where(~involved).withColumn(
+        left_aside = union_all([marked.where(~involved), *bystanders]).withColumn(
             "outcome", F.when(F.col(ACTIVE) == 1, "untouched").otherwise("history")
         )
         merged = union_all([left_aside, self._splice(marked.where(involved).drop("_touched"), records, timeline)])
@@ -157,6 +159,11 @@ class Scd2:
     def _fingerprint(self) -> Column:
         return change_hash(*self.key, *self.tracked)
 
+    def _thinned(self, stored: DataFrame, records: DataFrame) -> tuple[DataFrame, ...]:
+        """The stored rows that `records` may touch, then any others. Only a large dimension repays the second scan."""
+        hash_alike = stored.select(*self.key).dtypes == records.select(*self.key).dtypes
+        return split_by_match(stored, records, self.key) if hash_alike and task_count(stored) else (stored,)
+
     def _splice(self, stored: DataFrame, records: DataFrame, timeline: Timeline) -> DataFrame:
         rivals = union_all([stored.withColumn("_stored", F.lit(True)), records.withColumn("_stored", F.lit(False))])
         rank = ["_stored", *self.tracked, "update_time", ACTIVE, *stored.columns]

@@ -14,6 +14,7 @@ from starload.model.schema import Table
 from starload.operators.bloom import possible_matches
 from starload.operators.dedup import ranged_by, unseen_rows
 from starload.operators.numbering import number_rows
+from starload.operators.skew import bounded_scans
 from starload.plans.deliveries import StagedAppends
 from starload.plans.feeds import sale_lines
 from starload.plans.upserts import partitions_of
@@ -54,7 +55,7 @@ def stage_new_lines(commit: Commit, sales: DataFrame) -> list[date]:
 
 
 def append_backlog(commit: Commit, lines: DataFrame) -> None:
-    """Append as one batch what is new among `lines`, which are distinct and were written sorted by delivery.
+    """Append as one batch what is new among `lines`, whole files of distinct lines, each sorted by delivery.
 
     On a first load all of them are new, so they are numbered where they lie and need no staging.
     """
@@ -79,8 +80,8 @@ def new_lines(snapshot: Snapshot, table: Table, sales: DataFrame) -> DataFrame:
 
 
 def as_facts(written: DataFrame, after: int) -> DataFrame:
-    """Sale lines that were written sorted by delivery, with measures, load time and numbers on from `after`."""
-    numbered = number_rows(written, "sales_line_number", after, order=["load_date"])
+    """Whole files of sale lines, each sorted by delivery, with measures, load time and numbers on from `after`."""
+    numbered = number_rows(bounded_scans(written), "sales_line_number", after, order=["load_date"])
     return numbered.withColumns({**line_measures(), "update_time": F.col("load_date").cast("timestamp_ntz")})
 
 

@@ -25,6 +25,7 @@ from starload.model.retail import (
     YEAR_START,
 )
 from starload.model.schema import Feed
+from starload.operators.dedup import ranged_by
 from starload.operators.frames import no_rows
 from starload.operators.rules import RuleCatalog
 from starload.plans.dimensions.customers import merged_customers
@@ -82,7 +83,7 @@ class BacklogLoad:
         concurrently(commit.spark, partial(append_backlog, commit, lines), partial(self._inspect, commit, SALES, lines))
 
     def _load_dimensions(self, commit: Commit, feeds: Mapping[Feed, DataFrame], load_time: datetime) -> None:
-        cleanups = (partial(remove_duplicates, commit, feed, feeds[feed]) for feed in (CUSTOMERS, PRODUCTS))
+        cleanups = (partial(self._distinct_by_key, commit, feed, feeds[feed]) for feed in (CUSTOMERS, PRODUCTS))
         customers, products = concurrently(commit.spark, *cleanups)
         concurrently(
             commit.spark,
@@ -91,6 +92,10 @@ class BacklogLoad:
             partial(self._inspect, commit, PRODUCTS, products),
         )
 
+    def _distinct_by_key(self, commit: Commit, feed: Feed, rows: DataFrame) -> DataFrame:
+        """A key's records are much alike. Side by side they compress well, and later steps reduce them in place."""
+        return remove_duplicates(commit, feed, rows, sort_by=feed.key[0], layout=ranged_by(*feed.key, *feed.columns))
+
     def _inspect(self, commit: Commit, feed: Feed, rows: DataFrame) -> None:
         if feed in self.inspections:
             self.inspections[feed].run(commit, rows)

@@ -47,11 +47,11 @@ def warehouse_top_up(
 
 
 def _replaced(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """The fingerprint of each row that the table has lost. Only fingerprints are shuffled, not the wide rows.
+    """The fingerprint of each row that the table has lost. Only its 16 bytes are shuffled, not the wide row.
 
     Files never change, so a table that still has all its folders has lost no row and need not be read.
     """
-    fingerprint = change_hash(*table.columns).alias("row_hash")
+    fingerprint = F.unhex(F.replace(change_hash(*table.columns), F.lit("-"))).alias("row_hash")
     if set(before.locations(table)) <= set(after.locations(table)):
         return no_rows(after.spark, table).select(fingerprint)
     return before.read(table).select(fingerprint).exceptAll(after.read(table).select(fingerprint))
