@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.model.retail import DIM_PROFILE
 from starload.operators.dedup import drop_duplicates, unseen_rows
-from starload.plans import facts, learning, warehouse
+from starload.plans import facts, learning, quality, warehouse
 from starload.plans.deliveries import DeliveryLedger
 from starload.plans.facts import sql as facts_sql
 from starload.plans.warehouse.top_up import warehouse_top_up
@@ -117,3 +117,11 @@ def test_tables_are_written_with_zstandard_unless_a_codec_is_chosen(spark, confi
     with Warehouse(spark, warehouse_dir).commit() as commit:
         (file,) = commit.replace(DIM_PROFILE, spark.range(1, numPartitions=1)).inputFiles()
     assert file.endswith(f".{used}.parquet")
+
+
+@pytest.mark.parametrize("lines", [400, 4_000])
+def test_a_task_keeps_no_more_sale_lines_as_the_feed_grows(spark, tmp_path, small_tasks, written, lines):
+    sales = [sale(f"O{number}") for number in range(lines)]
+    kept = quality.dedup_sales_feed(spark, write_inputs(tmp_path, sales_load=[*sales, *[sale("again")] * lines]))
+    assert bag(kept, "copies") == {(1,): lines, (lines,): 1}
+    assert max(bag(written[0].select(F.spark_partition_id())).values()) <= 100
